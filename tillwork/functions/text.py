@@ -25,8 +25,8 @@ def valid_quantity(column: Column | str) -> Column:
 
     Only an optional plus sign and ASCII digits count: `+2` and `007` do, `3.0` and `1e2` don't.
     """
-    number = F.regexp_extract(stripped(column), r"\A\+?([0-9]+)\z", 1).try_cast("bigint")
-    return F.when(number > 0, number)
+    digits = F.regexp_extract(column, rf"\A[{WHITE_SPACE}]*+\+?0*+([0-9]+)[{WHITE_SPACE}]*\z", 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def matches(column: Column | str, text: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwork.errors import BrokenRules
 from tillwork.model import CASCADE, MODEL, RESTRICT, SET_NULL, Table, children_of, model_table
 from tillwork.operators.frames import union_all
+from tillwork.operators.integrity import count_violations
 from tillwork.operators.skew import lookup, with_match_flag
 from tillwork.runtime import materialise, small_frame
 from tillwork.tables import Change, Tables
@@ -71,6 +72,7 @@ def rekey_rows(tables: Tables, name: str, mapping: DataFrame) -> Change:
     table = model_table(name)
     new_key = [f"new_{column}" for column in table.key]
     mapping = materialise(mapping.select(*table.key, *new_key).distinct())
+    _check_mapping(mapping, table.key)
 
     def moved(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return (
@@ -80,9 +82,10 @@ def rekey_rows(tables: Tables, name: str, mapping: DataFrame) -> Change:
         )
 
     changed = {name: moved(tables[name], table.key)}
-    _check_new_keys(tables, table, mapping, changed[name])
     for child, field in children_of(name):
         changed[child.name] = moved(changed.get(child.name, tables[child.name]), [field.name])
+    if broken := count_violations(tables.after(Change(replace=changed)), [name], keys_only=True):
+        raise BrokenRules(broken)
     if not table.serial:
         return Change(replace=changed)
     highest = mapping.agg(F.max(new_key[0])).first()[0] or 0
@@ -125,17 +128,8 @@ def _follow_delete(
                 _follow_delete(tables, remaining, child, swept)
 
 
-def _check_new_keys(tables: Tables, table: Table, mapping: DataFrame, rekeyed: DataFrame) -> None:
-    faults = {
-        "a key in the mapping is null": mapping.where(" OR ".join(f"{c} IS NULL" for c in mapping.columns)),
-        "an old key has several new ones": mapping.groupBy(table.key).count().where("count > 1"),
-        "a new key is repeated": rekeyed.groupBy(table.key).count().where("count > 1"),
-    }
-    for field in table.foreign_keys:
-        if field.key:
-            used = rekeyed.select(field.name).distinct()
-            known = tables[field.parent].select(MODEL[field.parent].key).toDF(field.name)
-            faults[f"a new {field.name} is not in {field.parent}"] = used.join(known, field.name, "left_anti")
-    found = union_all(rows.selectExpr(f"'{table.name}: {rule}' AS rule") for rule, rows in faults.items())
-    if counts := dict(found.groupBy("rule").count().collect()):
-        raise BrokenRules(counts)
+def _check_mapping(mapping: DataFrame, old_key: Sequence[str]) -> None:
+    incomplete = mapping.where(" OR ".join(f"{column} IS NULL" for column in mapping.columns)).select(old_key)
+    ambiguous = mapping.groupBy(old_key).count().where("count > 1").select(old_key)
+    if faulty := incomplete.unionByName(ambiguous).first():
+        raise ValueError(f"the mapping must give {faulty.asDict()} exactly one new key, without nulls")

@@ -19,7 +19,7 @@ def page_rank(ordinary: DataFrame, wide: DataFrame | None, iterations: int, damp
     """
     pairs = count_pairs(ordinary)
     edges = pairs.selectExpr(
-        "inline(array(struct(item_a AS item, item_b AS target), struct(item_b AS item, item_a AS target)))",
+        "stack(2, item_a, item_b, item_b, item_a) AS (item, target)",
         "pair_count AS weight",
         "pair_count AS degree",
         "CAST(NULL AS bigint) AS hub",
@@ -36,7 +36,8 @@ def page_rank(ordinary: DataFrame, wide: DataFrame | None, iterations: int, damp
     scores = network.select("item", F.lit(1 / item_count).alias("score"))
     for step in range(1, iterations + 1):
         flows = (
-            network.join(scores, "item")
+            # Unlike a broadcast, this join needs no stage of its own: scores are already by item.
+            network.join(scores.hint("merge"), "item")
             .selectExpr("score / total_weight AS share", "inline(edges)")
             .selectExpr("target AS item", "hub", "share * weight AS flow")
         )

@@ -6,60 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.model import MODEL
-from tillwork.operators import integrity
+from tillwork.operators import raw_checks
 from tillwork.operators.frames import union_all
 from tillwork.operators.graphs import cut_off_nodes
+from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
-from tillwork.sources.raw_rows import is_among
+from tillwork.sources.raw_rows import typed
 
 LOADED = "loaded"
 
 
 def screen_rows(parsed: DataFrame) -> DataFrame:
-    """Add to parsed, stacked rows their outcome: the first fault found, or `LOADED`.
+    """Add to parsed rows their outcome: the first fault found, or `LOADED`.
 
     The faults are, in order: unreadable, null_value, out_of_range, duplicate_key, duplicate_value
     and orphan. Of duplicates the smallest row_id stays. Orphans take their children with them,
     and don't bring back a duplicate that lost to them.
     """
     own_fault = f"""
-        CASE WHEN NOT readable THEN 'unreadable'
-             WHEN size({integrity.null_columns_sql()}) > 0 THEN 'null_value'
-             WHEN size({integrity.out_of_range_sql()}) > 0 THEN 'out_of_range' END"""
-    rows = materialise(parsed.selectExpr("*", f"{own_fault} AS own_fault"))
+        CASE WHEN cells IS NULL THEN 'unreadable'
+             WHEN size({raw_checks.null_columns_sql()}) > 0 THEN 'null_value'
+             WHEN size({raw_checks.out_of_range_sql()}) > 0 THEN 'out_of_range' END"""
+    rows = materialise(parsed.selectExpr("row_id", "table_name", "cells", f"{own_fault} AS own_fault"))
     sound = rows.where("own_fault IS NULL")
-    duplicates = materialise(_duplicates(sound))
+    duplicates = _duplicates(sound)
     orphans = _orphans(sound.join(duplicates, "row_id", "left_anti"))
     faults = duplicates.unionByName(orphans.selectExpr("row_id", "'orphan' AS fault"))
-    return (
-        rows.join(faults, "row_id", "left")
-        .withColumn("outcome", F.expr(f"coalesce(own_fault, fault, '{LOADED}')"))
-        .drop("own_fault", "fault")
+    return rows.join(faults, "row_id", "left").selectExpr(
+        "row_id", "table_name", "cells", f"coalesce(own_fault, fault, '{LOADED}') AS outcome"
     )
 
 
 def _duplicates(rows: DataFrame) -> DataFrame:
-    """row_id and fault of the rows that repeat an earlier row's key or unique value."""
+    """row_id and fault of the rows that repeat an earlier row's key or, failing that, unique value."""
 
-    def later_rows(values: DataFrame) -> DataFrame:
-        firsts = values.groupBy("table_name", "rule", *integrity.KEY).agg(F.expr("min(row_id) AS row_id"))
-        return values.select("row_id").join(firsts, "row_id", "left_anti")
+    def later_rows(values: DataFrame, fault: str) -> DataFrame:
+        value = ["table_name", "rule", "row_key"]
+        holders = values.groupBy(value).agg(F.expr("min(row_id) AS first_id"), F.expr("count(*) AS count"))
+        later = lookup(values, materialise(holders.where("count > 1")), value, "inner").where("row_id > first_id")
+        return materialise(later.selectExpr("row_id", f"'{fault}' AS fault"))
 
-    values = integrity.unique_values(rows)
-    by_key = later_rows(values.where(f"rule = '{integrity.PRIMARY_KEY}'"))
-    by_value = later_rows(
-        values.where(f"rule <> '{integrity.PRIMARY_KEY}'").join(by_key, "row_id", "left_anti")
-    )
-    return by_key.selectExpr("row_id", "'duplicate_key' AS fault").unionByName(
-        by_value.selectExpr("row_id", "'duplicate_value' AS fault")
-    )
-
-
-@cache
-def _generation(table: str) -> int:
-    """The longest chain of other tables that `table` depends on."""
-    parents = {field.parent for field in MODEL[table].foreign_keys} - {table}
-    return max((_generation(parent) + 1 for parent in parents), default=0)
+    is_key = F.col("rule") == raw_checks.PRIMARY_KEY
+    by_key = later_rows(raw_checks.unique_values(rows).where(is_key), "duplicate_key")
+    with_unique_column = [name for name, table in MODEL.items() if any(field.unique for field in table.fields)]
+    survivors = _of_tables(rows, with_unique_column).join(by_key, "row_id", "left_anti")
+    return by_key.unionByName(later_rows(raw_checks.unique_values(survivors).where(~is_key), "duplicate_value"))
 
 
 def _orphans(rows: DataFrame) -> DataFrame:
@@ -68,12 +59,25 @@ def _orphans(rows: DataFrame) -> DataFrame:
     Categories can descend from each other at any depth. All other tables are settled one
     generation of the model at a time, so each row's links are looked up only once.
     """
-    categories = rows.where("table_name = 'product_type'")
-    cut_off = cut_off_nodes(categories.selectExpr("type_id AS node", "parent_type_id AS parent"))
-    orphans = [categories.join(cut_off.toDF("type_id"), "type_id", "left_semi").select("row_id")]
+    categories = materialise(
+        typed(rows, "product_type").selectExpr("row_id", "type_id AS node", "parent_type_id AS parent")
+    )
+    orphans = [categories.join(cut_off_nodes(categories), "node", "left_semi").select("row_id")]
     for generation in range(1, max(map(_generation, MODEL)) + 1):
-        elders = rows.where(is_among([name for name in MODEL if _generation(name) < generation]))
-        children = rows.where(is_among([name for name in MODEL if _generation(name) == generation]))
-        loaded = elders.join(union_all(orphans), "row_id", "left_anti")
-        orphans.append(materialise(integrity.broken_links(children, loaded).select("row_id").distinct()))
+        children = [name for name in MODEL if _generation(name) == generation]
+        parents = [field.parent for name in children for field in MODEL[name].foreign_keys]
+        loaded = _of_tables(rows, parents).join(union_all(orphans), "row_id", "left_anti")
+        broken = raw_checks.broken_links(_of_tables(rows, children), loaded)
+        orphans.append(materialise(broken.select("row_id").distinct()))
     return union_all(orphans)
+
+
+@cache
+def _generation(table: str) -> int:
+    """The longest chain of other tables that `table` depends on."""
+    parents = {field.parent for field in MODEL[table].foreign_keys} - {table}
+    return max((_generation(parent) + 1 for parent in parents), default=0)
+
+
+def _of_tables(rows: DataFrame, tables: list[str]) -> DataFrame:
+    return rows.where(F.col("table_name").isin(tables))

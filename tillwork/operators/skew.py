@@ -10,37 +10,51 @@ from pyspark.sql import functions as F
 
 from tillwork.runtime import materialise, shuffle_partitions
 
-# The session setting for the number of rows above which one key's rows are spread over tasks.
+# The session setting for the number of rows up to which a key is never worth spreading.
 HOT_KEY_ROWS_SETTING = "spark.tillwork.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 
+# About the least that a stored row takes. Input too small to hold a hot key isn't searched.
+_BYTES_PER_ROW = 10
+
 SLICE = "slice_no"
 _SALT = "salt"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate: close for files, and far too large for the result of a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for `table` is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether `table` is within the session's broadcast threshold."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for rows with a hot key, or None if no key is hot.
 
-    At most as many keys are hot as a shuffle has tasks: any further key holds no more rows than
-    an average task does. Null is a key like any other.
+    A key is hot if it has more rows than an average task of a shuffle gets, so there are fewer hot
+    keys than tasks. Null is a key like any other.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    tasks = shuffle_partitions(spark)
+    least = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < least * _BYTES_PER_ROW:
+        return None
     fingerprint = F.xxhash64(*key)
+    # All light keys are pooled in one row, so that the same pass also tells the total.
     heaviest = (
-        rows.groupBy(fingerprint)
+        rows.groupBy(fingerprint.alias("fingerprint"))
         .count()
-        .where(f"count > {threshold}")
-        .orderBy(F.desc("count"))
-        .take(shuffle_partitions(spark))
+        .groupBy(F.expr(f"IF(count > {least}, fingerprint, NULL)"))
+        .agg(F.expr("sum(count) AS size"))
+        .orderBy(F.desc("size"))
+        .take(tasks)
     )
-    return fingerprint.isin([row[0] for row in heaviest]) if heaviest else None
+    total = sum(size for _, size in heaviest)
+    hot = [found for found, size in heaviest if found is not None and size * tasks > total]
+    return fingerprint.isin(hot) if hot else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

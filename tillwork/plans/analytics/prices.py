@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.model import SHELF
 from tillwork.operators.skew import SLICE, split_hot_groups
+from tillwork.runtime import materialise
 from tillwork.sources.dataset import Source, open_tables
 
 _SALE_ORDER = ["sale_date", "sale_id"]
@@ -17,10 +18,14 @@ def price_history(spark: SparkSession, source: Source) -> DataFrame:
 
     A period is an unbroken run of sales at one price; it lasts until the next one starts.
     """
-    lines = open_tables(spark, source).sale_lines.select(*SHELF, *_SALE_ORDER, "unit_price", "quantity")
-    ordinary, hot = split_hot_groups(lines, SHELF, _SALE_ORDER)
-    periods = _price_runs(ordinary, SHELF)
-    return periods if hot is None else periods.unionByName(_join_slices(_price_runs(hot, [*SHELF, SLICE])))
+    tables = open_tables(spark, source)
+    # A shelf has at most one line per sale, so slicing a hot store's sales slices all its shelves.
+    ordinary, hot = split_hot_groups(tables.sale.select("store_id", *_SALE_ORDER), ["store_id"], _SALE_ORDER)
+    if hot is None:
+        return _price_runs(tables.sale_detail.join(ordinary, "sale_id"), SHELF)
+    sales = ordinary.unionByName(hot, allowMissingColumns=True)
+    runs = materialise(_price_runs(tables.sale_detail.join(sales, "sale_id"), [*SHELF, SLICE]))
+    return runs.where(f"{SLICE} IS NULL").drop(SLICE).unionByName(_join_slices(runs.where(f"{SLICE} IS NOT NULL")))
 
 
 def price_elasticity(spark: SparkSession, source: Source, *, min_lines: int = 30) -> DataFrame:
@@ -54,16 +59,25 @@ def price_elasticity(spark: SparkSession, source: Source, *, min_lines: int = 30
 
 def _price_runs(lines: DataFrame, within: Sequence[str]) -> DataFrame:
     """The runs of equal prices within each group of lines, numbered from 1."""
-    in_turn = Window.partitionBy(*within).orderBy(*_SALE_ORDER)
-    changes = ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(in_turn))
-    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    next_start = F.lead("valid_from").over(Window.partitionBy(*within).orderBy("period_no"))
+    # Leading with a hash lets the sort tell groups apart by their first eight bytes.
+    in_turn = f"PARTITION BY group_hash, {', '.join(within)} ORDER BY {', '.join(_SALE_ORDER)}"
     return (
-        lines.withColumn("changes", changes)
-        .withColumn("period_no", F.count_if("changes").over(so_far))
-        .groupBy(*within, "period_no", "unit_price")
-        .agg(F.min("sale_date").alias("valid_from"), F.sum("quantity").alias("total_quantity"))
-        .select(*within, "period_no", "unit_price", "valid_from", next_start.alias("valid_to"), "total_quantity")
+        lines.selectExpr(f"xxhash64({', '.join(within)}) AS group_hash", *within, *_SALE_ORDER, "unit_price", "quantity")
+        .selectExpr(
+            "*",
+            f"lag(unit_price) OVER ({in_turn}) AS price_before",
+            f"sum(quantity) OVER ({in_turn} ROWS UNBOUNDED PRECEDING) - quantity AS units_before",
+            f"sum(quantity) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS all_units",
+        )
+        .where("unit_price IS DISTINCT FROM price_before")
+        .selectExpr(
+            *within,
+            f"BIGINT(row_number() OVER ({in_turn})) AS period_no",
+            "unit_price",
+            "sale_date AS valid_from",
+            f"lead(sale_date) OVER ({in_turn}) AS valid_to",
+            f"coalesce(lead(units_before) OVER ({in_turn}), all_units) - units_before AS total_quantity",
+        )
     )
 
 

@@ -70,8 +70,10 @@ def stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
     )
     later_days = Window.partitionBy(SHELF).orderBy(F.desc("movement_day")).rowsBetween(Window.unboundedPreceding, -1)
     gone_since = F.coalesce(F.expr("sum(sold_units - received_units)").over(later_days), F.lit(0))
-    return days.join(tables.store_inventory, SHELF).select(
-        *days.columns, (F.col("stock_quantity") + gone_since).alias("closing_stock")
+    return (
+        days.withColumn("gone_since", gone_since)
+        .join(tables.store_inventory, SHELF)
+        .selectExpr(*days.columns, "stock_quantity + gone_since AS closing_stock")
     )
 
 

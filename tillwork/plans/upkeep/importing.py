@@ -14,7 +14,7 @@ from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
 from tillwork.sources.dataset import target_dataset, working_dataset
 from tillwork.sources.export import read_export
-from tillwork.sources.raw_rows import parse_rows, readable_rows
+from tillwork.sources.raw_rows import parse_rows, readable_rows, typed
 from tillwork.tables import Change
 
 QUARANTINE = "quarantine"
@@ -29,24 +29,22 @@ def import_raw_export(
     The other rows go to the table `quarantine`, with payload and reason. If `strict`, any such
     row raises `BrokenRules` instead, and nothing is published.
     """
-    screened = screen_rows(parse_rows(read_export(spark, source, "import_row"), now))
-    kept_payload = F.expr(f"IF(outcome = '{LOADED}', NULL, payload)")
+    raw = read_export(spark, source, "import_row")
     # Sorted like this, each table's write can skip the pages that hold the other tables' rows.
-    rows = materialise(screened.withColumn("payload", kept_payload).sortWithinPartitions("outcome", "table_name"))
-    rejected = rows.where(f"outcome <> '{LOADED}'").selectExpr(
-        "row_id", "table_name AS target_table", "payload", "outcome AS reason"
-    )
+    rows = materialise(screen_rows(parse_rows(raw, now)).sortWithinPartitions("table_name"))
+    rejected = rows.where(F.col("outcome") != LOADED).selectExpr("row_id", "outcome AS reason")
     if strict and (reasons := dict(rejected.groupBy("reason").count().collect())):
         raise BrokenRules(reasons)
-    loaded = {name: rows.where(f"outcome = '{LOADED}' AND table_name = '{name}'") for name in MODEL}
-    target_dataset(spark, dataset).commit(Change(replace={**loaded, QUARANTINE: rejected}), afresh=True)
+    loaded = rows.where(F.col("outcome") == LOADED)
+    tables = {name: typed(loaded, name) for name in MODEL} | {QUARANTINE: raw.join(rejected, "row_id")}
+    target_dataset(spark, dataset).commit(Change(replace=tables), afresh=True)
     return rows.selectExpr("row_id", "table_name AS target_table", "outcome")
 
 
 def apply_defaults(spark: SparkSession, source: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Fill the omitted points, totals and dates of raw rows, leaving explicit nulls alone."""
     tables = [name for name, table in MODEL.items() if any(field.default is not None for field in table.fields)]
-    return readable_rows(read_export(spark, source, "import_row"), now, tables).select(
+    return typed(readable_rows(read_export(spark, source, "import_row"), now, tables), *tables).select(
         "row_id", "table_name", "point", "total_amount", "sale_date", "order_date", "defaulted_count"
     )
 
@@ -59,7 +57,8 @@ def assign_sale_ids(
     The ids are reserved in the data set, so neither a later import nor a checkout reuses one.
     """
     target = working_dataset(spark, source, dataset)
-    parsed = readable_rows(read_export(spark, source, "import_row"), now, ["sale", "sale_detail"])
+    tables = ["sale", "sale_detail"]
+    parsed = typed(readable_rows(read_export(spark, source, "import_row"), now, tables), *tables)
     rows = materialise(parsed.selectExpr("row_id", "table_name", "sale_id AS old_sale_id", "sale_date"))
     headers, last_id = assign_ids(
         first_per(rows.where("table_name = 'sale' AND old_sale_id IS NOT NULL"), ["old_sale_id"], "row_id"),

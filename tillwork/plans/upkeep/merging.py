@@ -9,7 +9,7 @@ from tillwork.operators.merging import IMPORTED_CUSTOMER_IDS, absorb_customers,
 from tillwork.runtime import materialise
 from tillwork.sources.dataset import working_dataset
 from tillwork.sources.export import read_export
-from tillwork.sources.raw_rows import readable_rows
+from tillwork.sources.raw_rows import readable_rows, typed
 
 
 def merge_duplicate_customers(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
@@ -53,7 +53,8 @@ def merge_imported_customers(spark: SparkSession, source: str, *, dataset: str |
 
 def _incoming_customers(raw: DataFrame) -> DataFrame:
     """The export's sound customers, one per id and then per phone, with their membership."""
-    rows = materialise(readable_rows(raw, tables=["customer", "member"])).where(
+    tables = ["customer", "member"]
+    rows = materialise(typed(readable_rows(raw, tables=tables), *tables)).where(
         "customer_id IS NOT NULL AND (phone_number IS NOT NULL OR (member_name IS NOT NULL AND point >= 0))"
     )
     firsts = first_per(rows, ["table_name", "customer_id"], "row_id").withColumnRenamed("customer_id", "imported_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.retail import line_value
-from tillwork.operators import integrity
+from tillwork.operators import raw_checks
 from tillwork.operators.frames import union_all
 from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
@@ -15,19 +15,19 @@ from tillwork.sources.raw_rows import readable_rows
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """Every null in a key or mandatory column of the raw export's readable rows."""
-    nulls = f"explode({integrity.null_columns_sql()}) AS column_name"
+    nulls = f"explode({raw_checks.null_columns_sql()}) AS column_name"
     return _readable(spark, source).selectExpr("row_id", "table_name", nulls)
 
 
 def check_ranges(spark: SparkSession, source: str) -> DataFrame:
     """Negative stock, prices, points and totals, and quantities below 1, in the raw export."""
-    return _readable(spark, source).selectExpr("row_id", "table_name", f"inline({integrity.out_of_range_sql()})")
+    return _readable(spark, source).selectExpr("row_id", "table_name", f"inline({raw_checks.out_of_range_sql()})")
 
 
 def check_unique(spark: SparkSession, source: str) -> DataFrame:
     """Primary keys, brand names and customer phones that several rows of the raw export hold."""
     return (
-        integrity.unique_values(_readable(spark, source))
+        raw_checks.unique_values(_readable(spark, source))
         .groupBy("table_name", "rule", "row_key")
         .agg(F.expr("count(*) AS row_count"), F.expr("min(row_id) AS first_row_id"))
         .where("row_count > 1")
@@ -36,10 +36,8 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Every foreign key in the raw export that names no readable row of its parent table."""
-    rows = materialise(_readable(spark, source).select("row_id", "table_name", *integrity.KEY_COLUMNS))
-    return integrity.broken_links(rows, rows).selectExpr(
-        "row_id", "table_name", "column_name", "parent_table", "link_key AS missing_key"
-    )
+    rows = materialise(_readable(spark, source))
+    return raw_checks.broken_links(rows, rows)
 
 
 def audit_business_rules(spark: SparkSession, source: Source) -> DataFrame:

@@ -76,6 +76,6 @@ cells AS (
              WHEN kind = 'number' THEN json_kind LIKE '%BIGINT' AND TRY_CAST(written AS BIGINT) IS NOT NULL
              WHEN kind = 'time' THEN
                  strftime(try_strptime(written, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM written
-             ELSE json_kind = 'VARCHAR' END
+             ELSE true END
     ) OVER (PARTITION BY row_id)
 )

@@ -1,96 +1,90 @@
-"""Reading an unchecked export, in which every row is a table name and a JSON payload."""
+"""Reading an unchecked export, in which every row is a table name and a JSON payload.
+
+Parsed rows of all tables share one narrow shape: row_id, table_name, and `cells`, the row's values
+as text in its table's column order. So one pass can check all 17 tables at once.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwork.functions.clock import moment_sql, parse_time_sql
-from tillwork.model import COLUMN_TYPES, DEFAULT_NOW, MODEL, NOW, NUMBER, TIME, Field
+from tillwork.functions.clock import parse_time_sql
+from tillwork.model import COLUMN_TYPES, DEFAULT_NOW, MODEL, NOW, NUMBER, TEXT, TIME, Table
 
-# Spark's JSON reader ignores whatever follows the first value. Wrapped in a list that ends with
-# its own hash, a payload is one whole value exactly if the hash comes out as the second element.
-_WRAPPED = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
-_WHOLE_OBJECT = (
-    "try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(payload) "
-    r"AND payload RLIKE r'\A\s*\{'"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 )
 
 
-def parse_rows(
-    raw: DataFrame, now: datetime = DEFAULT_NOW, tables: Sequence[str] = tuple(MODEL)
-) -> DataFrame:
-    """Parse the payloads of all `tables` in one pass, each by its own table's schema.
+def parse_rows(raw: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Every raw row with its payload and cells, which are null if the row is unreadable.
+
+    A row is unreadable if it names no model table, its payload isn't one whole JSON object, or a
+    value doesn't fit its column: numbers must be 64-bit JSON integers, and times real times written
+    `YYYY-MM-DD HH:MM:SS`. An omitted column takes its default, counted in defaulted_count, while
+    an explicit null stays null.
+    """
+    parsed = f"inline_outer({_parse_sql(list(MODEL), now)})"
+    return raw.selectExpr("row_id", "target_table AS table_name", "payload", parsed)
+
+
+def readable_rows(raw: DataFrame, now: datetime = DEFAULT_NOW, tables: Sequence[str] = tuple(MODEL)) -> DataFrame:
+    """Like `parse_rows`, but only the readable rows of `tables`, and without their payload."""
+    wanted = raw.where(F.col("target_table").isin(*tables))
+    return wanted.selectExpr("row_id", "target_table AS table_name", f"inline({_parse_sql(tables, now)})")
+
+
+def cell_sql(table: Table, column: str) -> str:
+    """SQL for a column's text in a parsed row of `table`."""
+    return f"get(cells, {table.columns.index(column)})"
+
+
+def typed(rows: DataFrame, *tables: str) -> DataFrame:
+    """The parsed rows of `tables`, with typed columns in place of cells; null where a table lacks one."""
+
+    def column_sql(column: str) -> str:
+        holders = (MODEL[name] for name in tables if column in MODEL[name].columns)
+        cases = " ".join(f"WHEN '{table.name}' THEN {cell_sql(table, column)}" for table in holders)
+        return f"try_cast(CASE table_name {cases} END AS {COLUMN_TYPES[column]}) AS {column}"
+
+    columns = dict.fromkeys(column for name in tables for column in MODEL[name].columns)
+    return rows.where(F.col("table_name").isin(*tables)).selectExpr("* EXCEPT (cells)", *map(column_sql, columns))
+
+
+def _parse_sql(tables: Sequence[str], now: datetime) -> str:
+    """SQL for a list that holds the row's (cells, defaulted_count) if it is readable."""
+    cases = " ".join(f"WHEN '{name}' THEN {_parse_table_sql(MODEL[name], now)}" for name in tables)
+    return f"CASE target_table {cases} END"
+
 
-    The result is *stacked*: beside row_id, table_name and payload it has every column of the
-    tables, null where the row's table lacks it. An omitted column takes its default, counted in
-    defaulted_count, while an explicit null stays null.
+def _parse_table_sql(table: Table, now: datetime) -> str:
+    """`_parse_sql` for one table. The payload is parsed once, by that table's schema.
 
-    `readable` is false if the table isn't among `tables`, the payload isn't one whole JSON object,
-    or a value doesn't fit its column. Numbers must be 64-bit JSON integers, and times real times
-    written `YYYY-MM-DD HH:MM:SS`.
+    Spark's JSON reader ignores whatever follows the first value. So the payload is put in a list,
+    followed by an object that holds its hash: it is whole only if that object comes out second.
     """
-    holders: dict[str, list[str]] = {}
-    defaults: dict[str, str] = {}
-    for table in tables:
-        for field in MODEL[table].fields:
-            holders.setdefault(field.name, []).append(table)
-            if field.default is not None:
-                defaults[field.name] = _default_sql(field, now)
-
-    omitted = {name: f"{is_among(holders[name])} AND given_{name} IS NULL" for name in defaults}
-    fitting = (
-        f"({name} IS NOT NULL OR given_{name} IS NULL OR is_variant_null(given_{name}))"
-        for name in holders
-    )
-    return (
-        raw.selectExpr("row_id", "target_table AS table_name", "payload", f"{_WRAPPED} AS wrapped")
-        .selectExpr(
-            "*",
-            *(
-                f"IF({is_among(names)}, variant_get(wrapped, '$[0].{name}'), NULL) AS given_{name}"
-                for name, names in holders.items()
-            ),
-        )
-        .selectExpr("*", *(f"{_typed_sql(name)} AS {name}" for name in holders))
-        .selectExpr(
-            "row_id",
-            "table_name",
-            "payload",
-            f"({is_among(tables)} AND {_WHOLE_OBJECT} AND {' AND '.join(fitting)}) IS TRUE AS readable",
-            " + ".join(["0L", *(f"IF({test}, 1, 0)" for test in omitted.values())])
-            + " AS defaulted_count",
-            *(
-                f"IF({omitted[name]}, {defaults[name]}, {name}) AS {name}" if name in defaults else name
-                for name in holders
-            ),
-        )
-    )
-
-
-def readable_rows(
-    raw: DataFrame, now: datetime = DEFAULT_NOW, tables: Sequence[str] = tuple(MODEL)
-) -> DataFrame:
-    """Only the readable rows of `tables`, stacked, with defaults applied."""
-    parsed = parse_rows(raw.where(is_among(tables, "target_table")), now, tables)
-    # A plain filter would be pushed below the parse, with a copy of the parse for every column
-    # that it tests. Exploding a list of one element or none filters in place.
-    return parsed.selectExpr("*", "explode(array_repeat(true, INT(readable))) AS kept").drop(
-        "kept", "readable", "payload"
-    )
-
-
-def is_among(tables: Sequence[str], column: str = "table_name") -> str:
-    """SQL that tells whether a stacked row belongs to one of the model `tables`."""
-    return f"{column} IN ({', '.join(repr(MODEL[table].name) for table in tables)})"
-
-
-def _default_sql(field: Field, now: datetime) -> str:
-    return moment_sql(now) if field.default == NOW else f"{field.default}L"
-
-
-def _typed_sql(name: str) -> str:
-    """SQL for the given JSON value as the column's type; null unless it is of that very type."""
-    json_type = "BIGINT" if COLUMN_TYPES[name] == NUMBER else "STRING"
-    value = f"IF(schema_of_variant(given_{name}) = '{json_type}', given_{name}::{json_type}, NULL)"
-    return parse_time_sql(value) if COLUMN_TYPES[name] == TIME else value
+    seal = table.columns[0]
+    sealed = f"""concat('{{"items":[', payload, ',{{"{seal}":', xxhash64(payload), '}}]}}')"""
+    columns = ", ".join(f"{field.name}: {NUMBER if field.type == NUMBER else TEXT}" for field in table.fields)
+    document = f"from_json({sealed}, 'items array<struct<{columns}>>, fault string', {_STRICT_JSON})"
+
+    tests = [
+        "doc.fault IS NULL",
+        "get(doc.items, 0) IS NOT NULL",
+        f"try_cast(get(doc.items, 1).{seal} AS bigint) = xxhash64(payload)",
+    ]
+    cells, defaults_used = [], ["0L"]
+    for field in table.fields:
+        cell = f"STRING(get(doc.items, 0).{field.name})"
+        if field.type == TIME:
+            tests.append(f"({cell} IS NULL OR {parse_time_sql(cell)} IS NOT NULL)")
+        if field.default is not None:
+            omitted = f"{cell} IS NULL AND NOT array_contains(json_object_keys(payload), '{field.name}')"
+            default = f"{now:%Y-%m-%d %H:%M:%S}" if field.default == NOW else field.default
+            cell = f"IF({omitted}, '{default}', {cell})"
+            defaults_used.append(f"INT({omitted})")
+        cells.append(cell)
+    parsed = f"struct(array({', '.join(cells)}) AS cells, {' + '.join(defaults_used)} AS defaulted_count)"
+    return f"transform(filter(array({document}), doc -> {' AND '.join(tests)}), doc -> {parsed})"
