@@ -3,6 +3,7 @@
 Which keys count as hot changes only how work is spread, never a result.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ HOT_KEY_ROWS = 100_000
 # About the least that a stored row takes. Input too small to hold a hot key isn't searched.
 _BYTES_PER_ROW = 10
 
+# Salts fall on tasks at random, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 16
+
 SLICE = "slice_no"
 _SALT = "salt"
 
@@ -31,8 +35,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for rows with a hot key, or None if no key is hot.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The xxhash64 of each hot key, with the number of average tasks that its rows would fill.
 
     A key is hot if it has more rows than an average task of a shuffle gets, so there are fewer hot
     keys than tasks. Null is a key like any other.
@@ -41,35 +45,35 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     tasks = shuffle_partitions(spark)
     least = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     if estimated_bytes(rows) < least * _BYTES_PER_ROW:
-        return None
-    fingerprint = F.xxhash64(*key)
+        return {}
     # All light keys are pooled in one row, so that the same pass also tells the total.
     heaviest = (
-        rows.groupBy(fingerprint.alias("fingerprint"))
+        rows.groupBy(F.xxhash64(*key).alias("fingerprint"))
         .count()
         .groupBy(F.expr(f"IF(count > {least}, fingerprint, NULL)"))
         .agg(F.expr("sum(count) AS size"))
         .orderBy(F.desc("size"))
         .take(tasks)
     )
-    total = sum(size for _, size in heaviest)
-    hot = [found for found, size in heaviest if found is not None and size * tasks > total]
-    return fingerprint.isin(hot) if hot else None
+    average = sum(size for _, size in heaviest) / tasks
+    return {found: math.ceil(size / average) for found, size in heaviest if found is not None and size > average}
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be very uneven, to a `table` with one row per key.
 
-    A small table is broadcast. Otherwise the rows of hot keys are salted over all tasks, and
-    only those keys' table rows are copied. `how` is inner, left, left_semi or left_anti.
+    A small table is broadcast. Otherwise the rows of hot keys are salted in proportion to their
+    number, and only those keys' table rows are copied. `how` is inner, left, left_semi or left_anti.
     """
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    is_hot = hot_key_test(rows, key)
-    if is_hot is None:
+    hot = hot_keys(rows, key)
+    if not hot:
         return rows.join(table, key, how)
-    ways = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    fingerprint = F.xxhash64(*key)
+    salts = F.expr(f"map({', '.join(f'{found}L, {tasks * _SALTS_PER_TASK}' for found, tasks in hot.items())})")
+    ways = F.when(fingerprint.isin(list(hot)), salts[fingerprint]).otherwise(1)
     # The salt comes from the row's own values, so a retried task sends it to the same place.
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), ways))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -90,8 +94,9 @@ def split_hot_groups(
     Hot groups are cut into slices that follow `order` and that fit a task. The column `SLICE`
     rises along a group; the cut is stored, so every later step sees the same slices.
     """
-    is_hot = hot_key_test(rows, group)
-    if is_hot is None:
+    fingerprints = list(hot_keys(rows, group))
+    if not fingerprints:
         return rows, None
+    is_hot = F.xxhash64(*group).isin(fingerprints)
     hot = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
     return rows.where(~is_hot), materialise(hot.withColumn(SLICE, F.spark_partition_id()))

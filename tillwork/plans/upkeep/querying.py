@@ -4,7 +4,8 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillwork.errors import StatementRefused
 from tillwork.operators.console import Console
@@ -49,7 +50,7 @@ def adhoc_sql(spark: SparkSession, source: str, *, statements: Sequence[str] = A
     report = []
     for number, statement in enumerate(statements, start=1):
         try:
-            report.append((number, "ok", console.run(statement).count()))
+            report.append((number, "ok", _run_in_full(console.run(statement))))
         except StatementRefused as refusal:
             log.warning("statement %d: %s", number, refusal)
             report.append((number, "refused", None))
@@ -57,3 +58,10 @@ def adhoc_sql(spark: SparkSession, source: str, *, statements: Sequence[str] = A
             log.warning("statement %d failed: %s", number, error.getCondition())
             report.append((number, "error", None))
     return small_frame(spark, report, "statement_no bigint, status string, row_count bigint")
+
+
+def _run_in_full(rows: DataFrame) -> int:
+    """The number of rows. A plain count would skip the columns, and with them their errors."""
+    seen = Observation()
+    rows.observe(seen, F.expr("count(*) AS row_count")).write.format("noop").mode("append").save()
+    return seen.get["row_count"]
