@@ -37,8 +37,8 @@ def test_wide_baskets_count_in_full(spark, mixed_baskets, monkeypatch, job):
 
 def test_a_lone_giant_basket_is_never_paired_with_itself(spark):
     lines = [(0, item) for item in range(20_000)] + [(1, 7), (1, 9)]
-    pairs = baskets.count_pairs(*baskets.split_wide(small_frame(spark, lines, "sale_id bigint, item int"), 20_000), 2)
-    assert rows(pairs) == [(7, 9, 2)]
+    gathered = baskets.gather_baskets(small_frame(spark, lines, "sale_id bigint, item int"))
+    assert rows(baskets.count_pairs(gathered.ordinary, gathered.wide, min_count=2)) == [(7, 9, 2)]
 
 
 def test_two_milks_count_the_bread_once_by_name_and_twice_by_line(spark):

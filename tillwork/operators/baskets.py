@@ -1,11 +1,11 @@
 """Counting which items share baskets, exactly, at a cost that grows with the number of lines.
 
-*Basket lines* have a sale_id and an item, unique together, and may have units. Items are small
-integers that stand for barcodes or names, which keeps the shuffles narrow.
+Items are small integers that stand for barcodes or names. Lines are shuffled once, into a stored
+table of *baskets*: sale_id, size, the sorted items and, optionally, their units.
 
-An ordinary basket adds at most `WIDE_BASKET / 2` counter increments per line, and these are
-summed inside the task before anything is shuffled. Wide baskets, whose pairs would outnumber
-their lines by far, are counted by other means, and none is left out or cut short.
+An ordinary basket adds at most `WIDE_BASKET / 2` counter increments per line, and these are summed
+inside the task before anything is shuffled. Wide baskets, whose pairs would outnumber their lines
+by far, are counted by other means. No basket is left out or cut short.
 """
 
 from typing import NamedTuple
@@ -24,153 +24,104 @@ WIDE_BASKET = 100
 # An item in fewer wide baskets than this is looked up in them rather than paired within them.
 _FEW_WIDE_BASKETS = 8
 
-PAIR = ["item_a", "item_b"]
+_PAIR = ["item_a", "item_b"]
 
 
-class BasketTotals(NamedTuple):
-    """The number of baskets, of pair occurrences in all of them, and of items in the widest."""
+class Baskets(NamedTuple):
+    """The ordinary baskets, the wide ones if there are any, and the totals over both."""
 
-    baskets: int
-    pairs: int
-    widest: int
-
-
-def basket_totals(sale_detail: DataFrame) -> BasketTotals:
-    """Measure the baskets from their sizes alone."""
-    sizes = sale_detail.groupBy("sale_id").count()
-    totals = sizes.selectExpr("count(*)", "sum(count * (count - 1) div 2)", "max(count)").first()
-    return BasketTotals(*(value or 0 for value in totals))
+    ordinary: DataFrame
+    wide: DataFrame | None
+    basket_count: int
+    pair_count: int
 
 
 def number_items(labels: DataFrame, order: Order) -> DataFrame:
-    """Add the column item, which counts the rows in `order`."""
+    """Add the column item, which counts the rows from 1 in `order`."""
     return assign_ids(labels, "item", order).rows.withColumn("item", F.expr("INT(item)"))
 
 
-def barcode_items(
-    sale_detail: DataFrame, min_baskets: int = 1, order: Order = ("barcode_number",)
-) -> tuple[DataFrame, DataFrame]:
-    """The items (item, barcode_number, basket_count) and basket lines of sold barcodes.
+def gather_baskets(lines: DataFrame) -> Baskets:
+    """The baskets of lines that have a unique (sale_id, item) and, optionally, units."""
+    baskets = materialise(_gather(lines))
+    count, pairs, widest = baskets.selectExpr("count(*)", "sum(size * (size - 1L) div 2)", "max(size)").first()
+    wide = baskets.where(f"size > {WIDE_BASKET}") if count and widest > WIDE_BASKET else None
+    return Baskets(baskets.where(f"size <= {WIDE_BASKET}"), wide, count, pairs or 0)
 
-    A barcode in fewer than `min_baskets` baskets can't be part of a set that is in that many, so
-    it is left out of both.
-    """
+
+def barcode_baskets(sale_detail: DataFrame) -> tuple[DataFrame, Baskets]:
+    """Every sold barcode's item and basket_count, numbered from rare to common, and the baskets."""
     counts = sale_detail.groupBy("barcode_number").agg(F.expr("count(*) AS basket_count"))
-    items = number_items(counts.where(f"basket_count >= {min_baskets:d}"), order)
-    lines = sale_detail.select("sale_id", "barcode_number")
-    coded = lookup(lines, items.select("barcode_number", "item"), "barcode_number", "inner")
-    return items, coded.drop("barcode_number")
+    items = number_items(counts, ["basket_count", "barcode_number"])
+    lines = lookup(sale_detail.select("sale_id", "barcode_number"), items, "barcode_number", "inner")
+    return items, gather_baskets(lines.select("sale_id", "item"))
+
 
+def without_rare_items(items: DataFrame, baskets: Baskets, min_count: int) -> Baskets:
+    """`barcode_baskets` less the items in under `min_count` baskets, which no frequent set holds."""
+    rare = items.where(f"basket_count < {min_count:d}").count()
+    common = F.expr(f"filter(items, item -> item > {rare})")
+    wide = None if baskets.wide is None else baskets.wide.withColumn("items", common)
+    return baskets._replace(ordinary=baskets.ordinary.withColumn("items", common), wide=wide)
 
-def split_wide(lines: DataFrame, widest: int) -> tuple[DataFrame, DataFrame | None]:
-    """The lines of ordinary baskets, and those of wide ones if `widest` says there may be any."""
-    if widest <= WIDE_BASKET:
-        return lines, None
-    wide_ids = materialise(lines.groupBy("sale_id").count().where(f"count > {WIDE_BASKET}"))
-    wide = materialise(lines.join(wide_ids, "sale_id", "left_semi"))
-    return lines.join(wide_ids, "sale_id", "left_anti"), wide
+
+def lines_of(baskets: DataFrame) -> DataFrame:
+    """Baskets taken apart into their lines again."""
+    if "units" in baskets.columns:
+        return baskets.selectExpr("sale_id", "inline(arrays_zip(items, units)) AS (item, units)")
+    return baskets.selectExpr("sale_id", "explode(items) AS item")
 
 
 def count_pairs(ordinary: DataFrame, wide: DataFrame | None = None, min_count: int = 1) -> DataFrame:
     """item_a < item_b with pair_count, the exact number of baskets that hold both.
 
-    If the lines have units, units_a and units_b sum them over those baskets. The result has every
+    If the baskets have units, units_a and units_b sum them over those baskets. The result has every
     pair that shares an ordinary basket or at least `min_count` baskets, and may have others.
 
     A pair that no ordinary basket holds can only reach `min_count` if both items recur in wide
     baskets. So only recurring items are paired there, in strips spread over the cluster; for the
     other items, the known pairs are looked up in the few wide baskets that hold them.
     """
-    known = _sum_pairs(_occurrences(_gather(ordinary)))
+    known = _sum_pairs(_occurrences(ordinary))
     if wide is None:
         return known
-    known = materialise(known)
-    recurring_items = wide.groupBy("item").count().where(f"count >= {min(min_count, _FEW_WIDE_BASKETS):d}")
-    recurring = wide.join(recurring_items, "item", "left_semi")
-    occasional = wide.join(recurring_items, "item", "left_anti")
-    return _sum_pairs(
-        union_all(
-            [
-                known,
-                _occurrences(_strips(_gather(recurring))),
-                _find_in_baskets(known, occasional, "a", wide, "b"),
-                _find_in_baskets(known, occasional, "b", recurring, "a"),
-            ]
-        )
-    )
-
-
-def frequent_pairs(sale_detail: DataFrame, widest: int, min_count: int) -> DataFrame:
-    """Every pair of barcodes in at least `min_count` baskets.
-
-    Beside pair_count stand barcode_number and basket_count, ending in _a for the smaller barcode
-    and in _b for the larger.
+    known, lines = materialise(known), materialise(lines_of(wide))
+    recurring_items = lines.groupBy("item").count().where(f"count >= {min(min_count, _FEW_WIDE_BASKETS):d}")
+    recurring = lines.join(recurring_items, "item", "left_semi")
+    occasional = lines.join(recurring_items, "item", "left_anti")
+    in_wide_baskets = [
+        _occurrences(_strips(_gather(recurring))),
+        _find_in_baskets(known, occasional, "a", lines, "b"),
+        _find_in_baskets(known, occasional, "b", recurring, "a"),
+    ]
+    return _sum_pairs(union_all([known, *in_wide_baskets]))
+
+
+def frequent_pairs(items: DataFrame, baskets: Baskets, min_count: int) -> DataFrame:
+    """From `barcode_baskets`: every pair in at least `min_count` baskets, once.
+
+    Beside pair_count stand the columns of `items` for both sides, ending in _a and _b.
     """
-    items, lines = barcode_items(sale_detail, min_count)
-    pairs = count_pairs(*split_wide(lines, widest), min_count).where(f"pair_count >= {min_count:d}")
+    common = without_rare_items(items, baskets, min_count)
+    pairs = count_pairs(common.ordinary, common.wide, min_count).where(f"pair_count >= {min_count:d}")
     for side in "ab":
         pairs = pairs.join(items.toDF(*(f"{column}_{side}" for column in items.columns)), f"item_{side}")
     return pairs
 
 
-def frequent_itemsets(lines: DataFrame, widest: int, min_count: int) -> DataFrame:
-    """Every itemset of two or more items in at least `min_count` baskets, with basket_count.
-
-    Sets grow one item per pass. A *branch* is a frequent set together with those later items of a
-    basket that are known to extend it frequently; equal branches merge into one with a weight.
-    Numbering items from rare to common keeps the branches short.
-    """
-    pairs = count_pairs(*split_wide(lines, widest), min_count).where(f"pair_count >= {min_count:d}")
-    level = materialise(
-        pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "pair_count AS basket_count")
-    )
-    paired = level.selectExpr("explode(array_append(prefix, item)) AS item").distinct()
-    branches = _gather(lookup(lines, paired, "item", "left_semi")).selectExpr(
-        "CAST(array() AS array<int>) AS prefix", "items", "1L AS weight"
-    )
-    levels = [level]
-    while not level.isEmpty():
-        extensions = level.groupBy("prefix").agg(F.expr("collect_list(item) AS extensions"))
-        branches = materialise(
-            lookup(_grow(branches).where("size(items) > 1"), extensions, "prefix", "inner")
-            .selectExpr("prefix", "array_intersect(items, extensions) AS items", "weight")
-            .where("size(items) > 1")
-            .groupBy("prefix", "items")
-            .agg(F.expr("sum(weight) AS weight"))
-        )
-        level = materialise(
-            _grow(branches)
-            .selectExpr("prefix", "explode(items) AS item", "weight")
-            .groupBy("prefix", "item")
-            .agg(F.expr("sum(weight) AS basket_count"))
-            .where(f"basket_count >= {min_count:d}")
-        )
-        levels.append(level)
-    return union_all(levels).selectExpr("array_append(prefix, item) AS itemset", "basket_count")
-
-
-def _grow(branches: DataFrame) -> DataFrame:
-    """Move each item of a branch into its prefix in turn, keeping the items after it."""
-    return branches.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
-        "array_append(prefix, item) AS prefix", "slice(items, place + 2, size(items)) AS items", "weight"
-    )
-
-
 def _gather(lines: DataFrame) -> DataFrame:
-    """One row per basket: its sorted items and, if the lines have them, their units."""
     if "units" not in lines.columns:
         baskets = lines.groupBy("sale_id").agg(F.expr("sort_array(collect_list(item)) AS items"))
-        return baskets.drop("sale_id")
+        return baskets.selectExpr("*", "size(items) AS size")
     baskets = lines.groupBy("sale_id").agg(F.expr("sort_array(collect_list(struct(item, units))) AS lines"))
-    return baskets.selectExpr("lines.item AS items", "lines.units AS units")
+    return baskets.selectExpr("sale_id", "lines.item AS items", "lines.units AS units", "size(lines) AS size")
 
 
 def _strips(baskets: DataFrame) -> DataFrame:
     """Spread wide baskets over the cluster, as one tail for every `WIDE_BASKET` of their items."""
-    starts = f"explode(sequence(1, size(items), {WIDE_BASKET})) AS start"
-    tails = (f"slice({column}, start, size(items)) AS {column}" for column in baskets.columns)
-    tasks = shuffle_partitions(baskets.sparkSession)
-    return baskets.selectExpr("*", starts).selectExpr(*tails).repartition(tasks)
+    starts = f"explode(sequence(1, size, {WIDE_BASKET})) AS start"
+    tails = (f"slice({column}, start, size) AS {column}" for column in ("items", "units") if column in baskets.columns)
+    return baskets.selectExpr("*", starts).selectExpr(*tails).repartition(shuffle_partitions(baskets.sparkSession))
 
 
 def _occurrences(baskets: DataFrame) -> DataFrame:
@@ -182,20 +133,20 @@ def _occurrences(baskets: DataFrame) -> DataFrame:
     return (
         baskets.selectExpr("*", f"posexplode(slice(items, 1, {WIDE_BASKET})) AS (a, item_a)")
         .selectExpr("*", "posexplode(slice(items, a + 2, size(items))) AS (b, item_b)")
-        .selectExpr(*PAIR, "1L AS pair_count", *units)
+        .selectExpr(*_PAIR, "1L AS pair_count", *units)
     )
 
 
 def _find_in_baskets(
     pairs: DataFrame, first_lines: DataFrame, first: str, second_lines: DataFrame, second: str
 ) -> DataFrame:
-    """The occurrences of `pairs`, with side `first` among `first_lines` and `second` likewise."""
+    """The occurrences of `pairs` with side `first` among `first_lines`, and `second` likewise."""
 
     def side(lines: DataFrame, suffix: str) -> DataFrame:
         return lines.withColumnsRenamed({"item": f"item_{suffix}", "units": f"units_{suffix}"})
 
     return (
-        pairs.selectExpr(*PAIR, "1L AS pair_count")
+        pairs.selectExpr(*_PAIR, "1L AS pair_count")
         .join(side(first_lines, first), f"item_{first}")
         .join(side(second_lines, second), ["sale_id", f"item_{second}"])
         .drop("sale_id")
@@ -203,5 +154,5 @@ def _find_in_baskets(
 
 
 def _sum_pairs(occurrences: DataFrame) -> DataFrame:
-    sums = (F.expr(f"sum({name}) AS {name}") for name in occurrences.columns if name not in PAIR)
-    return occurrences.groupBy(PAIR).agg(*sums)
+    sums = (F.expr(f"sum({name}) AS {name}") for name in occurrences.columns if name not in _PAIR)
+    return occurrences.groupBy(_PAIR).agg(*sums)

@@ -3,29 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.baskets import count_pairs
+from tillwork.operators.baskets import Baskets, count_pairs
 from tillwork.runtime import materialise
 
 # Spark re-plans a query after every shuffle, so long chains of steps are cut this often.
 _STEPS_PER_QUERY = 5
 
 
-def page_rank(ordinary: DataFrame, wide: DataFrame | None, iterations: int, damping: float) -> DataFrame:
+def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """item, total_weight and score for every item that shares a basket with another.
 
     The weight between two items is the number of baskets holding both. Ordinary baskets are
     boiled down to those weights once, so the iterations never see the sales again. A wide basket
     stays a hub instead: it gathers its items' shares and hands each the sum of the others'.
     """
-    pairs = count_pairs(ordinary)
-    edges = pairs.selectExpr(
+    edges = count_pairs(baskets.ordinary).selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (item, target)",
         "pair_count AS weight",
         "pair_count AS degree",
         "CAST(NULL AS bigint) AS hub",
     )
-    if wide is not None:
-        edges = edges.unionByName(_hub_edges(wide))
+    if baskets.wide is not None:
+        edges = edges.unionByName(_hub_edges(baskets.wide))
     network = materialise(
         edges.groupBy("item").agg(
             F.expr("sum(degree) AS total_weight"),
@@ -41,8 +40,8 @@ def page_rank(ordinary: DataFrame, wide: DataFrame | None, iterations: int, damp
             .selectExpr("score / total_weight AS share", "inline(edges)")
             .selectExpr("target AS item", "hub", "share * weight AS flow")
         )
-        if wide is not None:
-            flows = _through_hubs(flows, wide)
+        if baskets.wide is not None:
+            flows = _through_hubs(flows, baskets.wide)
         score = (1 - damping) / item_count + damping * F.sum("flow")
         scores = flows.groupBy("item").agg(score.alias("score"))
         if step % _STEPS_PER_QUERY == 0:
@@ -52,15 +51,15 @@ def page_rank(ordinary: DataFrame, wide: DataFrame | None, iterations: int, damp
 
 def _hub_edges(wide: DataFrame) -> DataFrame:
     """Per wide line, an edge into the hub and one that takes the item's own share back out."""
-    sized = wide.join(wide.groupBy("sale_id").count(), "sale_id")
-    inward = sized.selectExpr("item", "NULL AS target", "1L AS weight", "count AS degree", "sale_id AS hub")
-    own = wide.selectExpr("item", "item AS target", "-1L AS weight", "-1L AS degree", "NULL AS hub")
+    lines = wide.selectExpr("sale_id", "size", "explode(items) AS item")
+    inward = lines.selectExpr("item", "NULL AS target", "1L AS weight", "size AS degree", "sale_id AS hub")
+    own = lines.selectExpr("item", "item AS target", "-1L AS weight", "-1L AS degree", "NULL AS hub")
     return inward.unionByName(own)
 
 
 def _through_hubs(flows: DataFrame, wide: DataFrame) -> DataFrame:
     """Pass what flowed into each hub on to all its items. Direct flows stay as they are."""
-    members = wide.selectExpr("sale_id AS hub", "item AS member")
+    members = wide.selectExpr("sale_id AS hub", "explode(items) AS member")
     return (
         flows.groupBy("item", "hub")
         .agg(F.expr("sum(flow) AS flow"))

@@ -9,6 +9,7 @@ from tillwork.errors import StatementRefused
 from tillwork.functions.text import WHITE_SPACE
 from tillwork.model import MODEL
 from tillwork.runtime import small_frame
+from tillwork.sources.sqlite import stored_name
 from tillwork.tables import Tables
 
 _LIST_TABLES = re.compile(r"show\s+tables", re.IGNORECASE)
@@ -19,12 +20,16 @@ _ESCAPE_HATCHES = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethod
 
 
 class Console:
-    """Offers the model tables as temporary views of their session, and runs only queries."""
+    """Offers the model tables as temporary views of their session, and runs only queries.
+
+    A table also answers to its name in the shop application's databases, such as SaleDetail.
+    """
 
     def __init__(self, tables: Tables):
         self._spark = tables.spark
         for name in MODEL:
-            tables[name].createOrReplaceTempView(name)
+            for view in {name, stored_name(name).lower()}:
+                tables[name].createOrReplaceTempView(view)
 
     def run(self, statement: str, args: dict | list | None = None) -> DataFrame:
         """The rows of a query, of `SHOW TABLES` or of `DESCRIBE <table>`.

@@ -33,25 +33,15 @@ def price_elasticity(spark: SparkSession, source: Source, *, min_lines: int = 30
 
     The slope is the elasticity. It needs `min_lines` paid lines and two different prices.
     """
-    per_price = (
+    return (
         open_tables(spark, source)
         .sale_detail.where("unit_price > 0 AND quantity > 0")
-        .groupBy("barcode_number", "unit_price")
-        .agg(F.expr("count(*) AS n"), F.expr("avg(ln(quantity)) AS y"))
-        .selectExpr("*", "ln(unit_price) AS x")
-    )
-    # Centring before multiplying keeps the sums accurate where prices differ only slightly.
-    product = "OVER (PARTITION BY barcode_number)"
-    means = (f"sum(n * {axis}) {product} / sum(n) {product} AS mean_{axis}" for axis in "xy")
-    slope = "try_divide(sum(n * (x - mean_x) * (y - mean_y)), sum(n * pow(x - mean_x, 2)))"
-    return (
-        per_price.selectExpr("*", *means)
         .groupBy("barcode_number")
         .agg(
-            F.expr("sum(n) AS line_count"),
-            F.expr("count(*) AS price_count"),
-            F.expr(f"round({slope}, 6) AS elasticity"),
-            F.expr(f"round(max(mean_y) - {slope} * max(mean_x), 6) AS intercept"),
+            F.expr("count(*) AS line_count"),
+            F.expr("count(DISTINCT unit_price) AS price_count"),
+            F.expr("round(regr_slope(ln(quantity), ln(unit_price)), 6) AS elasticity"),
+            F.expr("round(regr_intercept(ln(quantity), ln(unit_price)), 6) AS intercept"),
         )
         .where(f"line_count >= {min_lines:d} AND price_count > 1")
     )

@@ -3,28 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.baskets import barcode_items, basket_totals, frequent_itemsets, frequent_pairs
+from tillwork.operators.baskets import barcode_baskets, frequent_pairs, without_rare_items
+from tillwork.operators.itemsets import frequent_itemsets
 from tillwork.sources.dataset import Source, open_tables
 
 
 def basket_pair_rules(spark: SparkSession, source: Source, *, min_baskets: int = 5) -> DataFrame:
     """Support, confidence and lift, in both directions, of pairs in at least `min_baskets` baskets."""
-    lines = open_tables(spark, source).sale_detail
-    totals = basket_totals(lines)
+    items, baskets = barcode_baskets(open_tables(spark, source).sale_detail)
     return (
-        frequent_pairs(lines, totals.widest, min_baskets)
+        frequent_pairs(items, baskets, min_baskets)
         .selectExpr(
             """stack(2, barcode_number_a, barcode_number_b, basket_count_a,
                         barcode_number_b, barcode_number_a, basket_count_b)
                AS (antecedent, consequent, antecedent_count)""",
             "pair_count",
-            f"pair_count * {totals.baskets}D / (DOUBLE(basket_count_a) * basket_count_b) AS lift",
+            f"pair_count * {baskets.basket_count}D / (DOUBLE(basket_count_a) * basket_count_b) AS lift",
         )
         .selectExpr(
             "antecedent",
             "consequent",
             "pair_count",
-            f"pair_count / {totals.baskets}D AS support",
+            f"pair_count / {baskets.basket_count}D AS support",
             "pair_count / antecedent_count AS confidence",
             "lift",
         )
@@ -37,24 +37,21 @@ def approx_heavy_pairs(spark: SparkSession, source: Source, *, one_in: int = 500
     Few products are common enough to be part of such a pair. Once the others are set aside,
     counting exactly costs no more than a sketch would, so the counts have no error at all.
     """
-    lines = open_tables(spark, source).sale_detail
-    totals = basket_totals(lines)
-    return frequent_pairs(lines, totals.widest, _share(totals.pairs, one_in)).selectExpr(
-        "barcode_number_a AS barcode_a",
-        "barcode_number_b AS barcode_b",
+    items, baskets = barcode_baskets(open_tables(spark, source).sale_detail)
+    return frequent_pairs(items, baskets, _share(baskets.pair_count, one_in)).selectExpr(
+        "least(barcode_number_a, barcode_number_b) AS barcode_a",
+        "greatest(barcode_number_a, barcode_number_b) AS barcode_b",
         "pair_count",
-        f"{totals.pairs}L AS total_pairs",
+        f"{baskets.pair_count}L AS total_pairs",
     )
 
 
 def frequent_baskets(spark: SparkSession, source: Source, *, min_baskets: int = 5, one_in: int = 5000) -> DataFrame:
     """All sets of products, of any size, in at least `min_baskets` and one in `one_in` baskets."""
-    sale_detail = open_tables(spark, source).sale_detail
-    totals = basket_totals(sale_detail)
-    min_count = max(min_baskets, _share(totals.baskets, one_in))
-    items, lines = barcode_items(sale_detail, min_count, order=["basket_count", "barcode_number"])
+    items, baskets = barcode_baskets(open_tables(spark, source).sale_detail)
+    min_count = max(min_baskets, _share(baskets.basket_count, one_in))
     return (
-        frequent_itemsets(lines, totals.widest, min_count)
+        frequent_itemsets(without_rare_items(items, baskets, min_count), min_count)
         .selectExpr("*", "explode(itemset) AS item")
         .join(items.select("item", "barcode_number"), "item")
         .groupBy("itemset", "basket_count")
@@ -62,7 +59,7 @@ def frequent_baskets(spark: SparkSession, source: Source, *, min_baskets: int =
             F.expr("array_join(sort_array(collect_list(barcode_number)), ',') AS barcodes"),
             F.expr("count(*) AS set_size"),
         )
-        .selectExpr("barcodes", "set_size", "basket_count", f"basket_count / {totals.baskets}D AS support")
+        .selectExpr("barcodes", "set_size", "basket_count", f"basket_count / {baskets.basket_count}D AS support")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.text import matches, or_default
-from tillwork.operators.baskets import basket_totals, count_pairs, number_items, split_wide
+from tillwork.operators.baskets import count_pairs, gather_baskets, lines_of, number_items
 from tillwork.operators.sequencing import top_within
 from tillwork.operators.skew import lookup
 from tillwork.sources.dataset import Source, open_tables
@@ -64,13 +64,13 @@ def bought_together_all(spark: SparkSession, source: Source, *, k: int = 3) -> D
         .groupBy("sale_id", "item")
         .agg(F.sum("quantity").alias("units"))
     )
-    ordinary, wide = split_wide(lines, basket_totals(tables.sale_detail).widest)
-    companions = count_pairs(ordinary, wide, min_count=2).selectExpr(
+    baskets = gather_baskets(lines)
+    companions = count_pairs(baskets.ordinary, baskets.wide, min_count=2).selectExpr(
         "stack(2, item_a, item_b, units_b, item_b, item_a, units_a) AS (item, other, units)", "pair_count"
     )
-    if wide is not None:
+    if baskets.wide is not None:
         companions = (
-            companions.unionByName(_one_off_companions(wide, k))
+            companions.unionByName(_one_off_companions(lines_of(baskets.wide), k))
             .groupBy("item", "other")
             .agg(F.expr("max(units) AS units"), F.expr("max(pair_count) AS pair_count"))
         )
@@ -84,14 +84,14 @@ def bought_together_all(spark: SparkSession, source: Source, *, k: int = 3) -> D
     )
 
 
-def _one_off_companions(wide: DataFrame, k: int) -> DataFrame:
+def _one_off_companions(wide_lines: DataFrame, k: int) -> DataFrame:
     """The only companions that can reach the top `k` on the strength of one wide basket alone.
 
     They are that basket's own best lines: any other line is beaten by `k` of these.
     """
-    best = top_within(wide, "place", ["sale_id"], [F.desc("units"), "item"], k + 1)
+    best = top_within(wide_lines, "place", ["sale_id"], [F.desc("units"), "item"], k + 1)
     return (
-        wide.select("sale_id", "item")
+        wide_lines.select("sale_id", "item")
         .join(best.selectExpr("sale_id", "item AS other", "units"), "sale_id")
         .where("item <> other")
         .selectExpr("item", "other", "units", "1L AS pair_count")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.baskets import barcode_items, basket_totals, frequent_pairs, split_wide
+from tillwork.operators.baskets import barcode_baskets, frequent_pairs
 from tillwork.operators.centrality import page_rank
 from tillwork.operators.graphs import connected_components
 from tillwork.runtime import materialise
@@ -18,7 +18,7 @@ def product_families(spark: SparkSession, source: Source, *, min_baskets: int =
     """
     tables = open_tables(spark, source)
     links = materialise(
-        frequent_pairs(tables.sale_detail, basket_totals(tables.sale_detail).widest, min_baskets)
+        frequent_pairs(*barcode_baskets(tables.sale_detail), min_baskets)
         .where(f"pair_count * {one_in:d} >= basket_count_a + basket_count_b - pair_count")
         .selectExpr("barcode_number_a AS a", "barcode_number_b AS b")
     )
@@ -41,7 +41,6 @@ def product_centrality(
     spark: SparkSession, source: Source, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Rank products by how central they are to baskets, to find those that must never run out."""
-    sale_detail = open_tables(spark, source).sale_detail
-    items, lines = barcode_items(sale_detail)
-    scores = page_rank(*split_wide(lines, basket_totals(sale_detail).widest), iterations, damping)
+    items, baskets = barcode_baskets(open_tables(spark, source).sale_detail)
+    scores = page_rank(baskets, iterations, damping)
     return scores.join(items, "item").select("barcode_number", "total_weight", "score")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.clock import moment_sql
 from tillwork.model import SHELF
-from tillwork.operators.sequencing import assign_ids, place_within, top_within
-from tillwork.operators.skew import lookup
-from tillwork.runtime import concurrently, materialise
+from tillwork.operators.sequencing import assign_ids, top_within
+from tillwork.operators.skew import lookup, with_match_flag
+from tillwork.runtime import materialise
 from tillwork.sources.dataset import Source, open_tables
 
 CUTOFF = datetime(2025, 6, 1)
@@ -17,63 +17,72 @@ CUTOFF = datetime(2025, 6, 1)
 # How many of a member's stores shape the recommendations.
 USUAL_STORES = 2
 
-# What the chain's own best sellers weigh beside a member's stores, which weigh 1 together.
-_CHAIN_WEIGHT = 0.02
-
 
 def recommend_products(spark: SparkSession, source: Source, *, cutoff: datetime = CUTOFF, k: int = 10) -> DataFrame:
     """Recommend to each member `k` products that they hadn't bought before `cutoff`.
 
-    Small shops carry very different ranges, so what people buy next depends above all on where
-    they shop. A member is modelled as a mixture of their usual stores and of the chain, and a
-    product scores its share of the lines in each. Candidates are read off the top of those
-    rankings, just deep enough to get past what the member has bought.
+    Small shops carry very different ranges, so what people buy next depends above all on where they
+    shop. A member is modelled as a mixture of their usual stores. Each of those proposes its best
+    sellers that are new to the member, scored by the chance that the member's next line is that
+    product there. Where the main store runs out of ideas, the chain's best sellers follow, with
+    scores below zero.
     """
     tables = open_tables(spark, source)
-    purchases = materialise(
-        tables.sale_lines.where(f"sale_date < {moment_sql(cutoff)}").groupBy("customer_id", *SHELF).count()
+    known = tables.sale.where(f"sale_date < {moment_sql(cutoff)}")
+    sales = with_match_flag(known, tables.member, "customer_id", "is_member").selectExpr(
+        "sale_id", "store_id", "IF(is_member, customer_id, NULL) AS customer_id"
     )
-    own = purchases.where("customer_id IS NOT NULL")
-    bought = own.select("customer_id", "barcode_number").distinct().join(tables.member, "customer_id", "left_semi")
-    by_store, by_chain = concurrently(
-        spark, {"store": lambda: _store_rankings(purchases), "chain": lambda: _chain_ranking(purchases)}
-    ).values()
-
-    depths = bought.groupBy("customer_id").agg(F.expr(f"count(*) + {k:d} AS depth"))
-    places = "explode(sequence(1L, depth)) AS place"
-    in_stores = _usual_stores(own).join(depths, "customer_id").selectExpr("customer_id", "store_id", "weight", places)
-    in_chain = depths.selectExpr("customer_id", f"{_CHAIN_WEIGHT}D AS weight", places)
+    purchases = materialise(tables.sale_detail.join(sales, "sale_id").groupBy("customer_id", *SHELF).count())
+    proposals = materialise(_store_proposals(purchases, k))
     scored = (
-        lookup(in_stores, by_store, ["store_id", "place"], "inner")
-        .drop("store_id")
-        .unionByName(lookup(in_chain, by_chain, "place", "inner"))
+        proposals.selectExpr("customer_id", "inline(arrays_zip(proposed, chances)) AS (barcode_number, chance)")
+        .unionByName(_chain_proposals(purchases, proposals.where("bought IS NOT NULL"), k), allowMissingColumns=True)
         .groupBy("customer_id", "barcode_number")
         # Whole numbers add up alike in any order, which makes recommendations repeat exactly.
-        .agg(F.expr("sum(BIGINT(weight * share * 1e15)) / 1e15 AS score"))
-        .join(bought, ["customer_id", "barcode_number"], "left_anti")
+        .agg(F.expr("coalesce(sum(BIGINT(chance * 1e15)) / 1e15, 1 / min(place) - 2) AS score"))
     )
     best = top_within(scored, "ranking", ["customer_id"], [F.desc("score"), "barcode_number"], k)
     return best.select("customer_id", "ranking", "barcode_number", "score")
 
 
-def _usual_stores(purchases: DataFrame) -> DataFrame:
-    """Each customer's most used stores, weighted by their share of the customer's lines."""
-    visits = purchases.groupBy("customer_id", "store_id").agg(F.expr("sum(count) AS lines"))
-    usual = top_within(visits, "rank", ["customer_id"], [F.desc("lines"), "store_id"], USUAL_STORES)
-    return usual.selectExpr("customer_id", "store_id", "lines / sum(lines) OVER (PARTITION BY customer_id) AS weight")
-
+def _store_proposals(purchases: DataFrame, k: int) -> DataFrame:
+    """Per member and usual store: up to `k` proposed barcodes, and their chances.
 
-def _store_rankings(purchases: DataFrame) -> DataFrame:
-    """Each product's place and share of the lines in each store."""
-    shelves = purchases.groupBy(SHELF).agg(F.expr("sum(count) AS lines"))
-    place = place_within(["store_id"], [F.desc("lines"), "barcode_number"]).alias("place")
-    share = F.expr("lines / sum(lines) OVER (PARTITION BY store_id) AS share")
-    return materialise(shelves.select(*SHELF, place, share))
+    Where the main store proposes fewer than `k`, the row also has what the member has bought.
+    Neither that list nor a store's ranking can be longer than the catalog.
+    """
+    rankings = (
+        purchases.groupBy(SHELF)
+        .agg(F.expr("sum(count) AS lines"))
+        .groupBy("store_id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(lines, barcode_number)), false) AS ranking"),
+            F.expr("sum(lines) AS store_lines"),
+        )
+        .selectExpr("store_id", "store_lines", "ranking.barcode_number AS barcodes", "ranking.lines AS lines")
+    )
+    own = purchases.where("customer_id IS NOT NULL")
+    bought = own.groupBy("customer_id").agg(F.collect_set("barcode_number").alias("bought"))
+    visits = own.groupBy("customer_id", "store_id").agg(F.expr("sum(count) AS own_lines"))
+    usual = top_within(visits, "place", ["customer_id"], [F.desc("own_lines"), "store_id"], USUAL_STORES)
+    weighted = usual.selectExpr("*", "own_lines / sum(own_lines) OVER (PARTITION BY customer_id) AS weight")
+    chance = "weight * element_at(lines, INT(array_position(barcodes, barcode))) / store_lines"
+    return (
+        lookup(materialise(weighted.join(bought, "customer_id")), rankings, "store_id", "inner")
+        .selectExpr("*", f"slice(array_except(slice(barcodes, 1, size(bought) + {k:d}), bought), 1, {k:d}) AS proposed")
+        .selectExpr(
+            "customer_id",
+            "proposed",
+            f"transform(proposed, barcode -> {chance}) AS chances",
+            f"IF(place = 1 AND size(proposed) < {k:d}, bought, NULL) AS bought",
+        )
+    )
 
 
-def _chain_ranking(purchases: DataFrame) -> DataFrame:
-    """Each product's place and share of the lines in the whole chain."""
+def _chain_proposals(purchases: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The chain's best sellers with their place, deep enough for `k` to be new to each member."""
     products = purchases.groupBy("barcode_number").agg(F.expr("sum(count) AS lines"))
-    ranked = assign_ids(products, "place", [F.desc("lines"), "barcode_number"]).rows
-    total = ranked.agg(F.sum("lines")).first()[0] or 1
-    return ranked.selectExpr("barcode_number", "place", f"lines / {total}D AS share")
+    ranking = assign_ids(products, "place", [F.desc("lines"), "barcode_number"]).rows
+    places = members.selectExpr("customer_id", f"explode(sequence(1L, size(bought) + {k:d}L)) AS place")
+    bought = members.selectExpr("customer_id", "explode(bought) AS barcode_number")
+    return lookup(places, ranking.drop("lines"), "place", "inner").join(bought, bought.columns, "left_anti")

@@ -14,20 +14,14 @@ from tillwork.tables import Tables
 def purchase_order_status(spark: SparkSession, source: Source) -> DataFrame:
     """Every order with its store and supplier: `Pending`, or `Supplied` once per receipt."""
     tables = open_tables(spark, source)
-    orders = _with_supplier_name(tables, _with_city(tables, tables.purchase_order))
-    statuses = "IF(count IS NULL, array('Pending'), array_repeat('Supplied', INT(count)))"
+    receipts = tables.supply_record.select("order_id", "receipt_id")
+    supplied = lookup(receipts, tables.purchase_order, "order_id", "inner")
+    orders = supplied.unionByName(unreceived(tables.purchase_order, tables), allowMissingColumns=True)
     return (
-        orders.join(tables.supply_record.groupBy("order_id").count(), "order_id", "left")
-        .selectExpr(
-            "order_id",
-            "store_id",
-            "city",
-            "supplier_id",
-            "supplier_name",
-            "order_date",
-            f"explode({statuses}) AS supply_status",
-        )
-        .orderBy("order_id")
+        _with_supplier_name(tables, _with_city(tables, orders))
+        .withColumn("supply_status", F.expr("IF(receipt_id IS NULL, 'Pending', 'Supplied')"))
+        .orderBy("order_id", "receipt_id")
+        .select("order_id", "store_id", "city", "supplier_id", "supplier_name", "order_date", "supply_status")
     )
 
 

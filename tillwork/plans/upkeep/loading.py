@@ -78,6 +78,13 @@ def dataset_status(spark: SparkSession, source: str) -> DataFrame:
     return statuses.join(_row_counts(after.tables, counted), "table_name", "left")
 
 
+def compact_dataset(spark: SparkSession, source: str, *, tables: Sequence[str] = tuple(MODEL)) -> DataFrame:
+    """Rewrite `tables`, which many appends have scattered, and list the folders no longer in use."""
+    dataset = open_dataset(spark, source)
+    dataset.commit(Change(replace={name: dataset.tables[name].hint("rebalance") for name in tables}))
+    return small_frame(spark, [(folder,) for folder in dataset.unlisted_folders()], "unused_folder string")
+
+
 def ingest_databases(
     spark: SparkSession, paths: Sequence[str], dataset: str | None = None, tables: Sequence[str] = tuple(MODEL)
 ) -> DataSet:

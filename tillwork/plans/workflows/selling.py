@@ -35,8 +35,9 @@ def accrue_points(spark: SparkSession, source: str, *, dataset: str | None = Non
     """
     target = working_dataset(spark, source, dataset)
     tables = target.tables
-    credited_up_to, newest = target.progress.get(_CREDITED_UP_TO), tables.last_id("sale")
-    if credited_up_to != newest:
+    credited_up_to = target.progress.get(_CREDITED_UP_TO)
+    newest = tables.sale.agg(F.max("sale_id")).first()[0] or 0
+    if credited_up_to is None or newest > credited_up_to:
         sales = tables.sale if credited_up_to is None else tables.sale.where(f"sale_id > {credited_up_to}")
         if TILL.outcome_table in tables:
             rung_up = tables[TILL.outcome_table].where("sale_id IS NOT NULL")

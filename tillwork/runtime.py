@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwork.sources.files import Folder
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -27,6 +31,9 @@ SESSION_DEFAULTS = {
 
 ACTIONS_AT_ONCE = 8
 
+# The folders that `materialise` has made within the innermost `temporary_steps` block.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Jobs also run on any other classic session."""
@@ -69,16 +76,33 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
+    _temporary_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """At the end of this block, remove the tables that `materialise` has made within it.
+
+    For long-running work that has published its results by then, such as a batch of a stream.
+    """
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in made:
+            Folder(spark, folder).remove()
+
+
 def concurrently(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for key, action in actions.items()
         }
         return {key: future.result() for key, future in running.items()}

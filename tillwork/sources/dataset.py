@@ -121,6 +121,17 @@ class DataSet:
         self.version, self._listing = self.version + 1, listing
         log.info("published version %d of %s", self.version, self.root)
 
+    def unlisted_folders(self) -> list[str]:
+        """The folders of rows that this version no longer lists, or that a stopped job left.
+
+        They are the operator's to remove, once no job or other data set reads older versions.
+        """
+        entries = self._listing["tables"]
+        listed = {"/".join(folder.split("/")[:3]) for entry in entries.values() for folder in entry["folders"]}
+        tables = (name for name in Folder(self.spark, self.root).names() if not name.startswith("_"))
+        runs = (f"./{table}/{run}" for table in tables for run in Folder(self.spark, f"{self.root}/{table}").names())
+        return [self._locate(folder) for folder in runs if folder not in listed]
+
     def _is_exported(self, table: str) -> bool:
         return table in MODEL and self._listing["export"] is not None
 

@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for folders that this run has made."""
+        self._system.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         """The contents of a small file in the folder."""
         stream = self._system.open(self._to_path(self._path, name))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillwork.errors import TillworkError
-from tillwork.runtime import small_frame
+from tillwork.runtime import small_frame, temporary_steps
 from tillwork.sources.dataset import DataSet
 from tillwork.sources.files import Folder
 from tillwork.tables import Change
@@ -41,7 +41,8 @@ def run_stream(
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         if name not in dataset.progress or batch_no > dataset.progress[name]:
-            dataset.commit(step(dataset, batch) | Change(progress={name: batch_no}))
+            with temporary_steps(dataset.spark):
+                dataset.commit(step(dataset, batch) | Change(progress={name: batch_no}))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = stream.writeStream.foreachBatch(publish).trigger(**trigger).start(checkpointLocation=checkpoint)
