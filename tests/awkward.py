@@ -29,6 +29,7 @@ QUANTITIES = [
     *"1111222346", "+2", "007", " 3\n", "\N{NO-BREAK SPACE}1", "0", "-1", "3.0", "1e2", "1_0", "３", "", None,
     str(2**40), str(2**63),
 ]
+WRITTEN_TIMES = [*["2025-03-09 02:30:00", "2025-01-02 03:04:05"] * 9, "2025-02-30 10:00:00", "2025-1-2", ""]
 MOMENTS = [
     datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2), datetime(2025, 3, 8, 23, 59), datetime(2025, 4, 1),
     datetime(2025, 3, 31, 23, 59, 59), datetime(2025, 6, 1), datetime(2025, 6, 2, 22, 30), datetime(2025, 6, 3, 7, 30),
@@ -46,15 +47,17 @@ def awkward_tables(seed=1):
     def barcodes(most):
         return dice.sample(BARCODES[:-2], dice.randint(0, most))
 
+    def buyer(no):
+        return dice.choice([None, -3, no % 17 - 3])
+
+    def ordered_lines():
+        return [(code, dice.randint(1, 9)) for code in barcodes(3)]
+
     sales = [
-        (BIG + 3 * no, dice.choice([1, 1, 1, 2, 3, 4, 5, 6]), dice.choice([None, -3, no % 17 - 3]), moment(), 50 * (no % 7))
-        for no in range(220)
+        (BIG + 3 * no, dice.choice([1, 1, 1, 2, 3, 4, 5, 6]), buyer(no), moment(), 50 * (no % 7)) for no in range(220)
     ]
     sales.append((-1, 1, 15, datetime(2025, 3, 31, 23, 59, 59), 199))
-    orders = [
-        (BIG + no, dice.randint(1, 3), dice.choice([1, 1, 2]), moment(), [(code, dice.randint(1, 9)) for code in barcodes(3)])
-        for no in range(40)
-    ]
+    orders = [(BIG + no, dice.randint(1, 3), dice.choice([1, 1, 2]), moment(), ordered_lines()) for no in range(40)]
     receipts = [
         (no * 5, order[0], dice.randint(1, 3), order[3] + timedelta(hours=dice.choice([-1, 0, 30, 168, 169])),
          [(code, dice.randint(1, 9)) for code, _ in order[4][: dice.randint(0, 3)]])
@@ -62,7 +65,7 @@ def awkward_tables(seed=1):
     ]
     parents = [None, *range(0, 20), 23, 21, 22, 21, 25, None]
     return {
-        "store": [(no, f"state {no % 2}", f"city {no % 3}", "street", "1", *hours) for no, hours in enumerate(HOURS, 1)],
+        "store": [(no, f"state {no % 2}", f"city {no % 3}", "road", "1", *hours) for no, hours in enumerate(HOURS, 1)],
         "product": [
             (code, name, dice.choice([None, "", "1L"]), None, no % 6, BRANDS[no % 6])
             for no, (code, name) in enumerate(zip(BARCODES, NAMES))
@@ -124,7 +127,7 @@ def _requests(dice):
 def _raw_rows(dice):
     def value(field):
         if field.type == TIME:
-            return dice.choice([*["2025-03-09 02:30:00", "2025-01-02 03:04:05"] * 9, "2025-02-30 10:00:00", "2025-1-2", ""])
+            return dice.choice(WRITTEN_TIMES)
         if field.type != NUMBER:
             return dice.choice(PHONES + ["new"] if field.name == "phone_number" else ["a", "A", "é|", "01", "1", ""])
         sound = dice.randint(0, 7) if field.key or field.parent else dice.randint(-1, 9)

@@ -22,13 +22,20 @@ def mixed_baskets(tmp_path_factory):
     return write_export(
         tmp_path_factory.mktemp("baskets"),
         product=[(code, f"name {no % 80}", None, None, 1, "brand") for no, code in enumerate(codes)],
-        sale_detail=[(no, code, dice.randint(1, 3), 1) for no, basket in enumerate(contents) for code in sorted(basket)],
+        sale_detail=[(no, code, dice.randint(1, 3), 1) for no, held in enumerate(contents) for code in sorted(held)],
     )
 
 
 @pytest.mark.parametrize(
     "job",
-    [basket_pair_rules, approx_heavy_pairs, frequent_baskets, bought_together_all, product_families, product_centrality],
+    [
+        basket_pair_rules,
+        approx_heavy_pairs,
+        frequent_baskets,
+        bought_together_all,
+        product_families,
+        product_centrality,
+    ],
 )
 def test_wide_baskets_count_in_full(spark, mixed_baskets, monkeypatch, job):
     monkeypatch.setattr(baskets, "WIDE_BASKET", 4)

@@ -51,7 +51,8 @@ def test_a_blocked_row_keeps_its_children_while_the_others_go(spark, tables):
 
 def test_a_cascade_reaches_grandchildren_and_frees_no_id(tables):
     after = tables.after(delete_rows(tables, [Deletion("purchase_order")]))
-    assert [rows(after[name]) for name in ("purchase_order_detail", "supply_record", "supply_record_detail")] == [[]] * 3
+    for name in ("purchase_order_detail", "supply_record", "supply_record_detail"):
+        assert rows(after[name]) == []
     assert (after.last_id("purchase_order"), after.last_id("supply_record")) == (5, 6)
 
 
@@ -62,7 +63,8 @@ def test_keys_can_be_swapped_in_a_table_that_points_at_itself(spark, tables):
 
 
 def test_a_raised_serial_key_raises_the_last_id(spark, tables):
-    after = tables.after(rekey_rows(tables, "sale", small_frame(spark, [(8, 80)], "sale_id bigint, new_sale_id bigint")))
+    mapping = small_frame(spark, [(8, 80)], "sale_id bigint, new_sale_id bigint")
+    after = tables.after(rekey_rows(tables, "sale", mapping))
     assert after.last_id("sale") == 80
 
 

@@ -42,6 +42,7 @@ def test_anything_that_could_change_data_is_refused(console, tmp_path, statement
 def test_queries_take_arguments_recursion_and_harmless_words(console):
     assert rows(console.run("\n select city FROM store WHERE store_id = :id ; ", {"id": 2})) == [("city 2",)]
     assert rows(console.run("SELECT 'reflect(); DELETE' -- insert")) == [("reflect(); DELETE",)]
+    assert rows(console.run("SELECT * FROM NonMember")) == rows(console.run("TABLE non_member"))
     descendants = """
         WITH RECURSIVE below AS (
             SELECT 18L AS id UNION ALL SELECT type_id FROM product_type JOIN below ON parent_type_id = id

@@ -1,6 +1,7 @@
 """Data sets change all at once or not at all, and are checked when loaded and opened."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,10 @@ from tests.support import rows, tables_of
 from tillwork import Change, DataSet, open_tables
 from tillwork.errors import BrokenRules, ConflictingWrite, MissingTables
 from tillwork.model import MODEL, REQUIRED_TABLES
-from tillwork.plans.upkeep.loading import dataset_status, load_dataset, open_dataset
-from tillwork.runtime import shared_folder
+from tillwork.plans.upkeep.loading import compact_dataset, dataset_status, load_dataset, open_dataset
+from tillwork.plans.upkeep.quality import check_dataset
+from tillwork.runtime import concurrently, materialise, shared_folder, temporary_steps
+from tillwork.sources.files import Folder
 
 
 def brands(spark, *ids):
@@ -83,6 +86,32 @@ def test_a_load_replaces_the_tables_unless_it_breaks_a_rule(spark, dataset):
     assert brand_ids(spark, dataset) == [2, 3]
 
 
+def test_a_check_lists_the_broken_rules(spark):
+    assert rows(check_dataset(spark, tables_of(spark, non_member=[(1,)]))) == [
+        ("non_member.customer_id is not in customer", 1)
+    ]
+
+
+def test_compacting_keeps_the_rows_and_lists_the_old_folders_without_removing_them(spark, dataset):
+    publish_empty(spark, dataset, MODEL)
+    stored = DataSet(spark, dataset)
+    stored.commit(Change(append={"brand": brands(spark, 1), "notes": brands(spark, 1)}))
+    stored.commit(Change(append={"brand": brands(spark, 2)}), without=["notes"])
+    old_folders = sorted(str(folder) for name in ("brand", "notes") for folder in Path(dataset, name).iterdir())
+
+    assert [row[0] for row in rows(compact_dataset(spark, dataset, tables=["brand"]))] == old_folders
+    assert brand_ids(spark, dataset) == [1, 2] and len(DataSet(spark, dataset).tables.brand.inputFiles()) == 1
+    assert all(Path(folder).exists() for folder in old_folders)
+
+
+def test_only_the_steps_made_within_a_temporary_block_are_removed(spark):
+    kept = materialise(brands(spark, 1))
+    with temporary_steps(spark):
+        passing = concurrently(spark, {"in a thread": lambda: materialise(kept)})["in a thread"]
+        assert rows(passing) == rows(kept)
+    assert not Folder(spark, passing.inputFiles()[0]).exists() and rows(kept) == [(1, "brand 1")]
+
+
 def test_opening_creates_the_supply_tables_once(spark, dataset):
     publish_empty(spark, dataset, REQUIRED_TABLES)
     statuses = {row[0]: row[1:] for row in rows(dataset_status(spark, dataset))}

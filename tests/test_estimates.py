@@ -24,7 +24,8 @@ def test_buyers_are_within_five_percent(spark, samples):
     estimated = rows(approx_buyers_by_product(spark, folder))
 
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert all(mine[3] >= 1 and abs(mine[3] - true[3]) <= max(0.05 * true[3], 2) for mine, true in zip(estimated, exact))
+    for (*_, estimate), (*_, buyers) in zip(estimated, exact):
+        assert estimate >= 1 and abs(estimate - buyers) <= max(0.05 * buyers, 2)
 
 
 def test_a_buyer_in_several_months_counts_once_overall(spark):

@@ -1,6 +1,6 @@
 """The models beat their baselines on held-out records, which they never see."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -50,6 +50,20 @@ def test_demand_forecast_beats_last_week(spark, folder):
     assert rows(blind.drop("actual_units")) == rows(forecasts.drop("actual_units"))
 
 
+def test_demand_forecast_follows_the_seasons_of_a_large_chain(spark):
+    # At this volume noise is slight, and a forecast that lags the season loses to last week.
+    dice = np.random.default_rng(0)
+    days = np.arange(181)
+    lines = [
+        (day, str(product), units, 1)
+        for product in range(12)
+        for day, units in enumerate(dice.poisson(5e4 * (1 + days % 7 / 9) * (2 + np.sin(days / 58 + product))).tolist())
+    ]
+    sales = [(day, 1, None, datetime(2025, 1, 1) + timedelta(day), 0) for day in range(181)]
+    errors = forecast_errors(demand_forecast(spark, tables_of(spark, sale=sales, sale_detail=lines)))
+    assert errors["forecast"] <= 0.8 * errors["baseline"]
+
+
 def test_recommendations_beat_the_most_popular_products(spark, folder):
     lines = """
         SELECT DISTINCT customer_id, barcode_number, sale_date < '2025-06-01' AS is_past
@@ -111,7 +125,8 @@ def test_delivery_times_beat_the_median(spark, folder):
     np.testing.assert_allclose(orders.actual_hours, facts.hours[facts.is_new])
 
     median = facts.hours[facts.is_known.fillna(False)].median()
-    assert (orders.predicted_hours - orders.actual_hours).abs().mean() <= 0.8 * (median - orders.actual_hours).abs().mean()
+    error = (orders.predicted_hours - orders.actual_hours).abs().mean()
+    assert error <= 0.8 * (median - orders.actual_hours).abs().mean()
     assert (orders.predicted_hours >= 0).all()
 
     blind = without_future(spark, folder, "supply_record", "to_date(supplied_at) < '2025-06-01'")

@@ -17,12 +17,13 @@ def runs(request, spark, samples, awkward, tmp_path_factory):
     folders = {"sample": str(samples / "sf0.001"), "awkward": awkward}
     folder = folders.get(case) or write_export(tmp_path_factory.mktemp("empty"))
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    names = [chosen["name"] for chosen in selected if chosen["runs"] == case]
 
     def run(name):
         return JOBS[name](spark, folder).toArrow()
 
     with settings(spark, STRAINED if case == "awkward" else {}), ThreadPoolExecutor(6) as pool:
-        yield folder, {chosen["name"]: pool.submit(run, chosen["name"]) for chosen in selected if chosen["runs"] == case}
+        yield folder, {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

@@ -21,14 +21,13 @@ READABLE = [
     '{"sale_\\u0069d": 1, "SALE_ID": "other", "fault": 1, "items": 2, "quantity": "not a column of sale"}',
     '{"sale_date": "2024-02-29 23:59:59", "extra": {"deep": [1.5, null]}}',
 ]
+BAD_TIMES = ['"2025-02-29 10:00:00"', '"2025-01-01 24:00:00"', '"2025-01-01"', '"2025-01-01T10:00:00"', '""', 5]
 UNREADABLE = [
-    *(None, "", " ", "null", "1", '""', "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", '{}],"more":[1', '{"sale_id": 1'),
+    *(None, "", " ", "null", "1", '""', "[]", "[{}]"),
+    *("{} x", "{}{}", "{},{}", "{}]}", '{}],"more":[1', '{"sale_id": 1'),
     *("{'sale_id': 1}", "{sale_id: 1}", '{"sale_id": 1,}', '{"extra": NaN}', '{"extra": "a\tb"}'),
     *(f'{{"sale_id": {value}}}' for value in ("1.0", "1e2", '"1"', '""', "01", "true", "[1]", "{}", 2**63)),
-    *(
-        f'{{"sale_date": {value}}}'
-        for value in ('"2025-02-29 10:00:00"', '"2025-01-01 24:00:00"', '"2025-01-01"', '"2025-01-01T10:00:00"', '""', 5)
-    ),
+    *(f'{{"sale_date": {value}}}' for value in BAD_TIMES),
 ]
 
 
@@ -41,7 +40,11 @@ def test_only_whole_objects_with_fitting_values_are_readable(spark):
 
 def test_only_omitted_columns_take_their_default(spark, tmp_path):
     now = datetime(2025, 3, 9, 2, 30)
-    raw = [(1, "sale", "{}"), (2, "sale", '{"sale_date": null, "total_amount": -5}'), (3, "member", '{"x": {"point": 1}}')]
+    raw = [
+        (1, "sale", "{}"),
+        (2, "sale", '{"sale_date": null, "total_amount": -5}'),
+        (3, "member", '{"x": {"point": 1}}'),
+    ]
     assert rows(apply_defaults(spark, write_export(tmp_path, import_row=raw), now=now)) == [
         (1, "sale", None, 0, now, None, 2),
         (2, "sale", None, -5, None, None, 0),

@@ -114,5 +114,6 @@ def test_daily_sales_count_a_repeated_batch_once_and_leave_other_days_alone(spar
         merge_daily_sales(DataSet(spark, dataset), sales((3, 3), (4, 2)))
 
     summary = DataSet(spark, dataset).tables[DAILY_SALES]
-    assert rows(summary.selectExpr("day(sale_day)", "sale_count", "total_sales")) == [(1, 1, 10), (2, 2, 20), (3, 1, 10)]
+    days = rows(summary.selectExpr("day(sale_day)", "sale_count", "total_sales"))
+    assert days == [(1, 1, 10), (2, 2, 20), (3, 1, 10)]
     assert len(first_day_files) == 1 and first_day_files[0] in summary.inputFiles()

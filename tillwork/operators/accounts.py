@@ -86,8 +86,13 @@ def update_accounts(tables: Tables, resolved: DataFrame, earned: DataFrame | Non
     created = resolved.where("created_by IS NOT NULL").selectExpr("customer_id", "phone AS phone_number")
     joined = resolved.where("joined_by IS NOT NULL").select("customer_id", "member_name", "point")
     listed = resolved.where("listed_by IS NOT NULL AND joined_by IS NULL").select("customer_id")
-    non_members = tables.non_member.join(joined, "customer_id", "left_anti").unionByName(listed)
-    change = Change(append={"customer": created}, replace={"non_member": non_members})
+    converted = resolved.where("was_non_member AND joined_by IS NOT NULL")
+    change = Change(append={"customer": created})
+    if converted.isEmpty():
+        change |= Change(append={"non_member": listed})
+    else:
+        staying = tables.non_member.join(converted, "customer_id", "left_anti")
+        change |= Change(replace={"non_member": staying.unionByName(listed)})
     if earned is None:
         return change | Change(append={"member": joined})
     return change | Change(replace={"member": credit_points(tables.member.unionByName(joined), earned)})

@@ -6,11 +6,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillwork.operators import accounts, checkout, ordering, receiving
+from tillwork.operators.frames import history_of, union_all
 from tillwork.runtime import materialise
 from tillwork.sources import requests
 from tillwork.tables import Change, Tables
 
 
+def not_yet_applied(batch: DataFrame, tables: Tables, *outcome_tables: str) -> DataFrame:
+    """Drop the requests that already have an outcome, so that reruns and resends do nothing."""
+    applied = [tables[name].select("request_id") for name in outcome_tables if name in tables]
+    if not applied:
+        return batch
+    return batch.join(history_of(union_all(applied), batch, "request_id"), "request_id", "left_anti")
+
+
 class Desk(NamedTuple):
     """A workflow, shared by its batch job and its stream."""
 
@@ -20,8 +29,7 @@ class Desk(NamedTuple):
 
     def open_requests(self, tables: Tables, log: DataFrame) -> DataFrame:
         """The desk's requests in `log` that have no outcome yet."""
-        typed = requests.requests_of(log, *self.kinds)
-        return requests.not_yet_applied(typed, tables, self.outcome_table)
+        return not_yet_applied(requests.requests_of(log, *self.kinds), tables, self.outcome_table)
 
     def handle(self, tables: Tables, log: DataFrame) -> Change:
         """The change that applies the desk's open requests."""

@@ -16,3 +16,14 @@ def first_per(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the smallest `order` for each key. Each task passes on only its own best."""
     others = [column for column in rows.columns if column not in key]
     return rows.groupBy(*key).agg(F.min_by(F.struct(*others), order).alias("first")).select(*key, "first.*")
+
+
+def history_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a long `history` whose numeric `key` occurs in a `batch`.
+
+    The batch's range of keys lets the scan skip most files, and a small batch spares the rest
+    a shuffle.
+    """
+    keys = batch.select(key).distinct()
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(F.lit(lowest), F.lit(highest))).join(keys, key, "left_semi")

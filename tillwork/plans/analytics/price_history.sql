@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT *, row_number() OVER (PARTITION BY store_id, barcode_number ORDER BY sale_date, sale_id) AS turn,
-           row_number() OVER (PARTITION BY store_id, barcode_number, unit_price ORDER BY sale_date, sale_id) AS price_turn
+           row_number() OVER (PARTITION BY store_id, barcode_number, unit_price ORDER BY sale_date, sale_id)
+               AS price_turn
     FROM sale_detail JOIN sale USING (sale_id)
 )
 SELECT store_id, barcode_number, row_number() OVER shelf AS period_no, unit_price, min(sale_date) AS valid_from,

@@ -52,7 +52,7 @@ def _price_runs(lines: DataFrame, within: Sequence[str]) -> DataFrame:
     # Leading with a hash lets the sort tell groups apart by their first eight bytes.
     in_turn = f"PARTITION BY group_hash, {', '.join(within)} ORDER BY {', '.join(_SALE_ORDER)}"
     return (
-        lines.selectExpr(f"xxhash64({', '.join(within)}) AS group_hash", *within, *_SALE_ORDER, "unit_price", "quantity")
+        lines.withColumn("group_hash", F.xxhash64(*within))
         .selectExpr(
             "*",
             f"lag(unit_price) OVER ({in_turn}) AS price_before",

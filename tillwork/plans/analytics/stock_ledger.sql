@@ -8,7 +8,8 @@ movements AS (
     FROM receipt_lines JOIN purchase_order USING (order_id)
 ),
 daily AS (
-    SELECT store_id, barcode_number, movement_day, sum(sold)::BIGINT AS sold_units, sum(received)::BIGINT AS received_units
+    SELECT store_id, barcode_number, movement_day, sum(sold)::BIGINT AS sold_units,
+           sum(received)::BIGINT AS received_units
     FROM movements
     GROUP BY ALL
 )

@@ -10,7 +10,6 @@ from tillwork.functions.text import matches, or_default
 from tillwork.operators.similarity import similar_sets
 from tillwork.operators.skew import lookup
 from tillwork.sources.dataset import Source, open_tables
-from tillwork.tables import Tables
 
 TextPairs = Sequence[tuple[str, str]]
 

@@ -1,5 +1,6 @@
 SELECT store_id, city,
-       row_number() OVER (PARTITION BY store_id ORDER BY total_quantity DESC, total_sales DESC, product_name) AS ranking,
+       row_number() OVER (PARTITION BY store_id ORDER BY total_quantity DESC, total_sales DESC, product_name)
+           AS ranking,
        product_name, total_quantity, total_sales
 FROM (
     SELECT store_id, product_name, sum(quantity)::BIGINT AS total_quantity,

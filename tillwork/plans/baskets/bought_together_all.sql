@@ -1,5 +1,7 @@
 WITH named AS (
-    SELECT sale_id, product_name, sum(quantity) AS units FROM sale_detail JOIN product USING (barcode_number) GROUP BY ALL
+    SELECT sale_id, product_name, sum(quantity) AS units
+    FROM sale_detail JOIN product USING (barcode_number)
+    GROUP BY ALL
 )
 SELECT product_name,
        row_number() OVER (PARTITION BY product_name ORDER BY together_sale_count DESC, total_quantity DESC, other_name)

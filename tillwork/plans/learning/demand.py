@@ -1,12 +1,12 @@
 """Forecasting chain-wide demand."""
 
 import logging
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.operators.forecasting import PRODUCT_DAY, Forecaster
 from tillwork.runtime import materialise
 from tillwork.sources.dataset import Source, open_tables
 
@@ -14,39 +14,33 @@ log = logging.getLogger(__name__)
 
 FORECAST_START = date(2025, 6, 17)
 
-# The ages, in days, at which a day's sales may count half. A back-test picks one.
-HALF_LIVES = (28, 14, 56, 7)
-
-_PRODUCT_DAY = ["barcode_number", "sale_day"]
-
 
 def demand_forecast(spark: SparkSession, source: Source, *, start: date = FORECAST_START, days: int = 14) -> DataFrame:
     """Forecast each product's daily units for `days` days from `start`, from earlier sales only.
 
-    A forecast is the product's level times the chain's factor for that weekday. The level is an
-    average that forgets old days at the rate that would have forecast the `days` days before
-    `start` best. Beside it stand the actual units, and as a baseline those of the same weekday in
-    the last known week. The errors of both are logged.
+    The forecast follows the product's level and trend and the chain's weekly rhythm, smoothed in
+    the way that would have done best on the days before `start`. Beside it stand the actual units,
+    and as a baseline those of the same weekday in the last known week. Both errors are logged.
     """
     daily = materialise(
         open_tables(spark, source)
         .sale_lines.groupBy("barcode_number", F.to_date("sale_date").alias("sale_day"))
         .agg(F.expr("sum(quantity) AS units"))
     )
-    model = _SeasonalAverage(daily.where(f"sale_day < DATE '{start}'"), start)
-    half_life = model.best_half_life(days)
+    forecaster = Forecaster(daily, start)
+    smoothing = forecaster.best_smoothing(days)
     last_week = daily.where(f"datediff(DATE '{start}', sale_day) BETWEEN 1 AND 7").selectExpr(
         "barcode_number", "weekday(sale_day) AS weekday", "units AS baseline_units"
     )
     forecasts = materialise(
-        model.forecast(start, days, [half_life])
+        forecaster.forecast(days, smoothing)
         .selectExpr("*", "weekday(sale_day) AS weekday")
-        .join(daily.withColumnRenamed("units", "actual_units"), _PRODUCT_DAY, "left")
+        .join(daily.withColumnRenamed("units", "actual_units"), PRODUCT_DAY, "left")
         .join(last_week, ["barcode_number", "weekday"], "left")
-        .selectExpr(*_PRODUCT_DAY, "actual_units", "baseline_units", f"forecast_{half_life} AS forecast_units")
+        .select(*PRODUCT_DAY, "actual_units", "baseline_units", "forecast_units")
         .fillna(0, ["actual_units", "baseline_units"])
     )
-    log.info("half-life %d days; root mean squared errors: %s", half_life, forecast_errors(forecasts))
+    log.info("%s gives these root mean squared errors: %s", smoothing, forecast_errors(forecasts))
     return forecasts
 
 
@@ -54,43 +48,3 @@ def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
     """The root mean squared errors of the forecast and of the baseline."""
     errors = (f"sqrt(avg(pow({name}_units - actual_units, 2))) AS {name}" for name in ("forecast", "baseline"))
     return forecasts.selectExpr(*errors).first().asDict()
-
-
-class _SeasonalAverage:
-    """Daily units per product before `end`, with the weekly rhythm that all products share."""
-
-    def __init__(self, daily: DataFrame, end: date):
-        self._daily, self._end = daily, end
-        per_weekday = (f"sum(IF(weekday(sale_day) = {weekday}, units, 0))" for weekday in range(7))
-        first_day, *units = daily.selectExpr("min(sale_day)", *per_weekday).first()
-        self._days = [end - timedelta(age + 1) for age in range((end - (first_day or end)).days)]
-        occurrences = [sum(day.weekday() == weekday for day in self._days) for weekday in range(7)]
-        # A weekday that hasn't occurred yet is taken to be an average one.
-        average = sum(units) / len(self._days) if self._days else 0.0
-        self._factors = [total / count if count else average for total, count in zip(units, occurrences)]
-
-    def forecast(self, start: date, days: int, half_lives: Sequence[int]) -> DataFrame:
-        """A column forecast_<half-life> per product sold before `start` and day from then on."""
-
-        def level(half_life: int) -> str:
-            past = (day for day in self._days if day < start)
-            exposure = sum(self._factors[day.weekday()] * 0.5 ** ((start - day).days / half_life) for day in past)
-            weight = f"pow(0.5, datediff(DATE '{start}', sale_day) / {half_life})"
-            # Decimals add up alike in any order, which makes forecasts repeat exactly.
-            return f"DOUBLE(sum(CAST(units * {weight} AS decimal(28, 9)))) / {exposure or 1}D AS level_{half_life}"
-
-        factor = f"array({', '.join(f'{factor}D' for factor in self._factors)})[weekday(sale_day)]"
-        return (
-            self._daily.where(f"sale_day < DATE '{start}'")
-            .groupBy("barcode_number")
-            .agg(*(F.expr(level(half_life)) for half_life in half_lives))
-            .selectExpr("*", f"explode(sequence(DATE '{start}', DATE '{start + timedelta(days - 1)}')) AS sale_day")
-            .selectExpr(*_PRODUCT_DAY, *(f"level_{life} * {factor} AS forecast_{life}" for life in half_lives))
-        )
-
-    def best_half_life(self, days: int) -> int:
-        """The half-life that forecasts the last `days` known days with the least squared error."""
-        trial = self.forecast(self._end - timedelta(days), days, HALF_LIVES)
-        squares = (f"sum(pow(forecast_{life} - coalesce(units, 0), 2))" for life in HALF_LIVES)
-        errors = trial.join(self._daily, _PRODUCT_DAY, "left").selectExpr(*squares).first()
-        return min(zip(HALF_LIVES, errors), key=lambda tried: round(tried[1] or 0, 3))[0]

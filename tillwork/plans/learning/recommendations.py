@@ -25,7 +25,7 @@ def recommend_products(spark: SparkSession, source: Source, *, cutoff: datetime
     shop. A member is modelled as a mixture of their usual stores. Each of those proposes its best
     sellers that are new to the member, scored by the chance that the member's next line is that
     product there. Where the main store runs out of ideas, the chain's best sellers follow, with
-    scores below zero.
+    scores just above zero.
     """
     tables = open_tables(spark, source)
     known = tables.sale.where(f"sale_date < {moment_sql(cutoff)}")
@@ -39,7 +39,7 @@ def recommend_products(spark: SparkSession, source: Source, *, cutoff: datetime
         .unionByName(_chain_proposals(purchases, proposals.where("bought IS NOT NULL"), k), allowMissingColumns=True)
         .groupBy("customer_id", "barcode_number")
         # Whole numbers add up alike in any order, which makes recommendations repeat exactly.
-        .agg(F.expr("coalesce(sum(BIGINT(chance * 1e15)) / 1e15, 1 / min(place) - 2) AS score"))
+        .agg(F.expr("coalesce(sum(BIGINT(chance * 1e15)) / 1e15, 1e-15 / min(place)) AS score"))
     )
     best = top_within(scored, "ranking", ["customer_id"], [F.desc("score"), "barcode_number"], k)
     return best.select("customer_id", "ranking", "barcode_number", "score")

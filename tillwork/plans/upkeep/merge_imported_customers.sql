@@ -13,13 +13,16 @@ imported AS (
 kept AS (FROM imported QUALIFY row_id = min(row_id) OVER (PARTITION BY table_name, imported_id)),
 incoming AS (
     SELECT customers.row_id, customers.phone_number, members.imported_name, members.imported_point
-    FROM (FROM kept WHERE table_name = 'customer' QUALIFY row_id = min(row_id) OVER (PARTITION BY phone_number)) customers
+    FROM (
+        FROM kept WHERE table_name = 'customer' QUALIFY row_id = min(row_id) OVER (PARTITION BY phone_number)
+    ) customers
     LEFT JOIN (FROM kept WHERE table_name = 'member') members USING (imported_id)
 )
 SELECT coalesce(customer_id, (SELECT coalesce(max(customer_id), 0) FROM customer_account)
                              + row_number() OVER (PARTITION BY customer_id ORDER BY row_id)) AS customer_id,
        phone_number,
-       CASE WHEN row_id IS NULL THEN 'existing' WHEN account.is_member IS NULL THEN 'imported' ELSE 'both' END AS origin,
+       CASE WHEN row_id IS NULL THEN 'existing' WHEN account.is_member IS NULL THEN 'imported' ELSE 'both' END
+           AS origin,
        account.is_member IS TRUE OR imported_point IS NOT NULL AS is_member,
        if(account.is_member, member_name, imported_name) AS member_name,
        if(account.is_member, coalesce(point, 0) + coalesce(imported_point, 0), imported_point) AS point

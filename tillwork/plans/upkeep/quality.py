@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillwork.functions.retail import line_value
 from tillwork.operators import raw_checks
 from tillwork.operators.frames import union_all
+from tillwork.operators.integrity import count_violations
 from tillwork.operators.skew import lookup
-from tillwork.runtime import materialise
+from tillwork.runtime import materialise, small_frame
 from tillwork.sources.dataset import Source, open_tables
 from tillwork.sources.export import read_export
 from tillwork.sources.raw_rows import readable_rows
@@ -40,6 +41,12 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     return raw_checks.broken_links(rows, rows)
 
 
+def check_dataset(spark: SparkSession, source: Source) -> DataFrame:
+    """The rules of the model that typed tables break, with the number of rows; none if they are sound."""
+    broken = count_violations(open_tables(spark, source))
+    return small_frame(spark, sorted(broken.items()), "rule string, row_count bigint")
+
+
 def audit_business_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Records that keep the model's rules but break one that only the workflows keep."""
     tables = open_tables(spark, source)

@@ -5,7 +5,9 @@ low AS (
     FROM store_inventory
     JOIN product USING (barcode_number)
     LEFT JOIN (
-        SELECT barcode_number, first(supplier_id ORDER BY supply_price, supplier_id) AS supplier_id FROM offers GROUP BY ALL
+        SELECT barcode_number, first(supplier_id ORDER BY supply_price, supplier_id) AS supplier_id
+        FROM offers
+        GROUP BY ALL
     ) USING (barcode_number)
     ANTI JOIN pending_lines USING (store_id, barcode_number)
     WHERE stock_quantity <= 10

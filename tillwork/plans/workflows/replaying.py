@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.model import SHELF
-from tillwork.operators.desks import DESKS, GOODS_IN, MEMBERSHIP, PURCHASING, TILL
+from tillwork.operators.desks import DESKS, GOODS_IN, MEMBERSHIP, PURCHASING, TILL, not_yet_applied
 from tillwork.operators.frames import union_all
 from tillwork.operators.replay import replay, replay_stock
 from tillwork.runtime import materialise
 from tillwork.sources.dataset import working_dataset
 from tillwork.sources.export import read_export
-from tillwork.sources.requests import ORDER, RECEIPT, SALE, not_yet_applied, requests_of
+from tillwork.sources.requests import ORDER, RECEIPT, SALE, requests_of
 from tillwork.tables import Change
 
 REPLAYED_STOCK_REQUESTS = "replayed_stock_requests"
@@ -55,7 +55,8 @@ def replay_stock_requests(spark: SparkSession, source: str, *, dataset: str | No
     target = working_dataset(spark, source, dataset)
     tables = target.tables
     typed = requests_of(read_export(spark, source, "request_log"), SALE, RECEIPT)
-    requests = materialise(not_yet_applied(typed, tables, REPLAYED_STOCK_REQUESTS))
+    applied_by = (REPLAYED_STOCK_REQUESTS, TILL.outcome_table, GOODS_IN.outcome_table)
+    requests = materialise(not_yet_applied(typed, tables, *applied_by))
     movements, receipts = replay_stock(tables, requests)
     tallies = movements.groupBy(SHELF).agg(
         F.expr("sum(IF(accepted AND units < 0, -units, 0)) AS sold_units"),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.text import stripped, valid_quantity
-from tillwork.tables import Tables
 
 SALE = "sale"
 ORDER = "order"
@@ -45,14 +44,3 @@ def entries_of(requests: DataFrame, *carried: str) -> DataFrame:
         stripped("entry.barcode_number").alias("barcode_number"),
         valid_quantity("entry.quantity").alias("quantity"),
     )
-
-
-def not_yet_applied(requests: DataFrame, tables: Tables, *outcome_tables: str) -> DataFrame:
-    """Drop the requests that already have an outcome, so that reruns and resends do nothing."""
-    arriving = requests.select("request_id")
-    for name in outcome_tables:
-        if name in tables:
-            # Narrowing the long history to this batch first lets a small batch spare it the shuffle.
-            seen = tables[name].select("request_id").join(arriving, "request_id", "left_semi")
-            requests = requests.join(seen, "request_id", "left_anti")
-    return requests

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.clock import week_start
 from tillwork.functions.retail import line_value
+from tillwork.operators.frames import history_of
 from tillwork.operators.rankings import rank_product_names
 from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
@@ -50,8 +51,7 @@ def _refresh_ranking(k: int, dataset: DataSet, batch: DataFrame) -> Change:
     lines = batch.where("barcode_number IS NOT NULL").select("sale_id", "barcode_number", *_MEASURES)
     if PLACED_SALES in tables:
         lines = lines.unionByName(tables[WAITING_LINES])
-        awaited = tables[PLACED_SALES].join(lines.select("sale_id").distinct(), "sale_id", "left_semi")
-        sales = sales.unionByName(awaited)
+        sales = sales.unionByName(history_of(tables[PLACED_SALES], lines, "sale_id"))
 
     figures = lines.join(sales, "sale_id").drop("sale_id")
     combine = dict.fromkeys(_MEASURES, "sum")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tillwork.functions.retail import line_value
 from tillwork.model import SHELF
 from tillwork.operators.checkout import demands
-from tillwork.operators.desks import GOODS_IN, MEMBERSHIP, TILL, Desk
+from tillwork.operators.desks import GOODS_IN, MEMBERSHIP, TILL, Desk, not_yet_applied
 from tillwork.operators.ordering import REORDER_THRESHOLD
 from tillwork.operators.receiving import DELIVERED_LINES
 from tillwork.operators.stock import adjust_stock, settle_movements
 from tillwork.runtime import materialise
 from tillwork.sources.dataset import DataSet, working_dataset
 from tillwork.sources.export import stream_export
-from tillwork.sources.requests import SALE, not_yet_applied, requests_of
+from tillwork.sources.requests import SALE, requests_of
 from tillwork.streaming.runner import CATCH_UP, Pace, run_stream
 from tillwork.tables import Change, Tables
 
