@@ -52,6 +52,11 @@ def test_slices_are_small_and_follow_the_order(uneven, strained):
     assert slices == sorted(slices) and max(Counter(slices).values()) < 60
 
 
+def test_no_task_sums_a_whole_hot_group(uneven, strained):
+    totals = running_total(uneven.dropna(), "total", "no", ["key"], ["no"]).selectExpr("*", "spark_partition_id()")
+    assert max(Counter(task for key, *_, task in rows(totals) if key == 0).values()) < 60
+
+
 def test_running_totals_carry_across_slices(uneven, either_way):
     totals = running_total(uneven.dropna(), "total", "no", ["key"], ["no"])
     hot = range(0, 900, 3)

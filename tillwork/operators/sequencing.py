@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.operators.skew import SLICE, split_hot_groups
+from tillwork.operators.skew import SLICE, join_slices, split_hot_groups
 from tillwork.runtime import materialise
 
 Order = Sequence[Column | str]
@@ -72,9 +72,7 @@ def running_total(
         .agg(F.sum(amount).alias("carried"))
         .withColumn("carried", summed("carried", group, [SLICE]) - F.col("carried"))
     )
-    hot_totals = hot.join(carried, piece).withColumn(
-        name, F.col("carried") + summed(amount, piece, order)
-    )
+    hot_totals = join_slices(hot, carried, group).withColumn(name, F.col("carried") + summed(amount, piece, order))
     return totals.unionByName(hot_totals.drop("carried", SLICE))
 
 

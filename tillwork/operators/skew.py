@@ -100,3 +100,13 @@ def split_hot_groups(
     is_hot = F.xxhash64(*group).isin(fingerprints)
     hot = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
     return rows.where(~is_hot), materialise(hot.withColumn(SLICE, F.spark_partition_id()))
+
+
+def join_slices(hot: DataFrame, per_slice: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the columns of `per_slice` to the hot rows, and give every slice a task of its own.
+
+    `per_slice` has one row per group and slice. That is fewer than two rows per shuffle task, which
+    bounds the broadcast.
+    """
+    joined = hot.join(F.broadcast(per_slice), [*group, SLICE])
+    return joined.repartitionById(shuffle_partitions(hot.sparkSession), F.col(SLICE))

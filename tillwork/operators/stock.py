@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwork.model import SHELF
-from tillwork.operators.skew import SLICE, split_hot_groups
+from tillwork.operators.skew import SLICE, join_slices, split_hot_groups
 from tillwork.runtime import materialise
 
 TURN = ["request_id", "line_no"]
@@ -85,7 +85,7 @@ def _settle_hot_shelves(movements: DataFrame) -> DataFrame:
     """
 
     def walk_from(openings: DataFrame) -> DataFrame:
-        return _walk(movements.join(openings, _SHELF_SLICE), _SHELF_SLICE, "opening")
+        return _walk(join_slices(movements, openings, SHELF), _SHELF_SLICE, "opening")
 
     guesses = movements.selectExpr(*_SHELF_SLICE, "stock_quantity AS opening").distinct()
     walks = _summarise(walk_from(guesses))

@@ -25,7 +25,7 @@ def price_history(spark: SparkSession, source: Source) -> DataFrame:
         return _price_runs(tables.sale_detail.join(ordinary, "sale_id"), SHELF)
     sales = ordinary.unionByName(hot, allowMissingColumns=True)
     runs = materialise(_price_runs(tables.sale_detail.join(sales, "sale_id"), [*SHELF, SLICE]))
-    return runs.where(f"{SLICE} IS NULL").drop(SLICE).unionByName(_join_slices(runs.where(f"{SLICE} IS NOT NULL")))
+    return runs.where(f"{SLICE} IS NULL").drop(SLICE).unionByName(_mend_cuts(runs.where(f"{SLICE} IS NOT NULL")))
 
 
 def price_elasticity(spark: SparkSession, source: Source, *, min_lines: int = 30) -> DataFrame:
@@ -71,7 +71,7 @@ def _price_runs(lines: DataFrame, within: Sequence[str]) -> DataFrame:
     )
 
 
-def _join_slices(runs: DataFrame) -> DataFrame:
+def _mend_cuts(runs: DataFrame) -> DataFrame:
     """Renumber the runs of a hot shelf's slices, merging those that a cut went through."""
     along = f"OVER (PARTITION BY {', '.join(SHELF)} ORDER BY {SLICE})"
     seams = (

@@ -7,25 +7,23 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.clock import moment_sql
 from tillwork.model import SHELF
-from tillwork.operators.sequencing import assign_ids, top_within
+from tillwork.operators.sequencing import assign_ids, place_within, top_within
 from tillwork.operators.skew import lookup, with_match_flag
-from tillwork.runtime import materialise
+from tillwork.runtime import concurrently, materialise
 from tillwork.sources.dataset import Source, open_tables
 
 CUTOFF = datetime(2025, 6, 1)
 
-# How many of a member's stores shape the recommendations.
-USUAL_STORES = 2
+_CHOICE = ["customer_id", "barcode_number"]
 
 
 def recommend_products(spark: SparkSession, source: Source, *, cutoff: datetime = CUTOFF, k: int = 10) -> DataFrame:
     """Recommend to each member `k` products that they hadn't bought before `cutoff`.
 
     Small shops carry very different ranges, so what people buy next depends above all on where they
-    shop. A member is modelled as a mixture of their usual stores. Each of those proposes its best
-    sellers that are new to the member, scored by the chance that the member's next line is that
-    product there. Where the main store runs out of ideas, the chain's best sellers follow, with
-    scores just above zero.
+    shop. A member's peers are therefore the shoppers at the store where they have bought most. A
+    product scores 1 plus its share of those peers' lines; one that they never buy scores just its
+    share of the whole chain's lines.
     """
     tables = open_tables(spark, source)
     known = tables.sale.where(f"sale_date < {moment_sql(cutoff)}")
@@ -33,56 +31,53 @@ def recommend_products(spark: SparkSession, source: Source, *, cutoff: datetime
         "sale_id", "store_id", "IF(is_member, customer_id, NULL) AS customer_id"
     )
     purchases = materialise(tables.sale_detail.join(sales, "sale_id").groupBy("customer_id", *SHELF).count())
-    proposals = materialise(_store_proposals(purchases, k))
-    scored = (
-        proposals.selectExpr("customer_id", "inline(arrays_zip(proposed, chances)) AS (barcode_number, chance)")
-        .unionByName(_chain_proposals(purchases, proposals.where("bought IS NOT NULL"), k), allowMissingColumns=True)
-        .groupBy("customer_id", "barcode_number")
-        # Whole numbers add up alike in any order, which makes recommendations repeat exactly.
-        .agg(F.expr("coalesce(sum(BIGINT(chance * 1e15)) / 1e15, 1e-15 / min(place)) AS score"))
-    )
-    best = top_within(scored, "ranking", ["customer_id"], [F.desc("score"), "barcode_number"], k)
-    return best.select("customer_id", "ranking", "barcode_number", "score")
+    own = purchases.where("customer_id IS NOT NULL")
+    bought, homes, by_store, by_chain = concurrently(
+        spark,
+        {
+            "bought": lambda: materialise(own.select(_CHOICE).distinct()),
+            "homes": lambda: materialise(_home_stores(own)),
+            "by store": lambda: materialise(_store_rankings(purchases)),
+            "by chain": lambda: _chain_ranking(purchases),
+        },
+    ).values()
+    from_peers = materialise(_best_unbought(homes, bought, by_store, k))
+    short = homes.drop("store_id").join(from_peers.where(F.col("ranking") == k), "customer_id", "left_anti")
+    picked = from_peers.join(short, "customer_id", "left_semi")
+    taken = bought.join(short, "customer_id", "left_semi").unionByName(picked.select(_CHOICE))
+    from_chain = _best_unbought(short, materialise(taken), by_chain, k)
+    return _best(from_peers.unionByName(from_chain), k)
 
 
-def _store_proposals(purchases: DataFrame, k: int) -> DataFrame:
-    """Per member and usual store: up to `k` proposed barcodes, and their chances.
+def _home_stores(purchases: DataFrame) -> DataFrame:
+    visits = purchases.groupBy("customer_id", "store_id").agg(F.expr("sum(count) AS lines"))
+    return visits.groupBy("customer_id").agg(F.expr("max(struct(lines, store_id)).store_id AS store_id"))
 
-    Where the main store proposes fewer than `k`, the row also has what the member has bought.
-    Neither that list nor a store's ranking can be longer than the catalog.
-    """
-    rankings = (
-        purchases.groupBy(SHELF)
-        .agg(F.expr("sum(count) AS lines"))
-        .groupBy("store_id")
-        .agg(
-            F.expr("sort_array(collect_list(struct(lines, barcode_number)), false) AS ranking"),
-            F.expr("sum(lines) AS store_lines"),
-        )
-        .selectExpr("store_id", "store_lines", "ranking.barcode_number AS barcodes", "ranking.lines AS lines")
-    )
-    own = purchases.where("customer_id IS NOT NULL")
-    bought = own.groupBy("customer_id").agg(F.collect_set("barcode_number").alias("bought"))
-    visits = own.groupBy("customer_id", "store_id").agg(F.expr("sum(count) AS own_lines"))
-    usual = top_within(visits, "place", ["customer_id"], [F.desc("own_lines"), "store_id"], USUAL_STORES)
-    weighted = usual.selectExpr("*", "own_lines / sum(own_lines) OVER (PARTITION BY customer_id) AS weight")
-    chance = "weight * element_at(lines, INT(array_position(barcodes, barcode))) / store_lines"
-    return (
-        lookup(materialise(weighted.join(bought, "customer_id")), rankings, "store_id", "inner")
-        .selectExpr("*", f"slice(array_except(slice(barcodes, 1, size(bought) + {k:d}), bought), 1, {k:d}) AS proposed")
-        .selectExpr(
-            "customer_id",
-            "proposed",
-            f"transform(proposed, barcode -> {chance}) AS chances",
-            f"IF(place = 1 AND size(proposed) < {k:d}, bought, NULL) AS bought",
-        )
-    )
+
+def _store_rankings(purchases: DataFrame) -> DataFrame:
+    shelves = purchases.groupBy(SHELF).agg(F.expr("sum(count) AS lines"))
+    score = F.expr("1 + lines / sum(lines) OVER (PARTITION BY store_id) AS score")
+    return shelves.select(*SHELF, place_within(["store_id"], [F.desc("lines"), "barcode_number"]).alias("place"), score)
 
 
-def _chain_proposals(purchases: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """The chain's best sellers with their place, deep enough for `k` to be new to each member."""
+def _chain_ranking(purchases: DataFrame) -> DataFrame:
     products = purchases.groupBy("barcode_number").agg(F.expr("sum(count) AS lines"))
     ranking = assign_ids(products, "place", [F.desc("lines"), "barcode_number"]).rows
-    places = members.selectExpr("customer_id", f"explode(sequence(1L, size(bought) + {k:d}L)) AS place")
-    bought = members.selectExpr("customer_id", "explode(bought) AS barcode_number")
-    return lookup(places, ranking.drop("lines"), "place", "inner").join(bought, bought.columns, "left_anti")
+    all_lines = ranking.agg(F.sum("lines")).first()[0] or 1
+    return ranking.selectExpr("barcode_number", "place", f"lines / {all_lines}D AS score")
+
+
+def _best_unbought(members: DataFrame, bought: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
+    """Each member's `k` best new products in a ranking, which is their store's if they have one.
+
+    For someone who has bought n products, these lie within the first n + k places.
+    """
+    depths = members.join(bought.groupBy("customer_id").count(), "customer_id")
+    places = depths.selectExpr(*members.columns, f"explode(sequence(1L, count + {k:d})) AS place")
+    key = [column for column in places.columns if column in ranking.columns]
+    return _best(lookup(places, ranking, key, "inner").join(bought, _CHOICE, "left_anti"), k)
+
+
+def _best(choices: DataFrame, k: int) -> DataFrame:
+    best = top_within(choices, "ranking", ["customer_id"], [F.desc("score"), "barcode_number"], k)
+    return best.select("customer_id", "ranking", "barcode_number", "score")
