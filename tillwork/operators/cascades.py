@@ -15,7 +15,6 @@ from tillwork.runtime import materialise, small_frame
 from tillwork.tables import Change, Tables
 
 REFUSED_DELETES = "refused_deletes"
-_REFUSAL_SCHEMA = "table_name string, row_key string, blocking_table string"
 
 
 class Deletion(NamedTuple):
@@ -32,34 +31,12 @@ def delete_rows(tables: Tables, deletions: Sequence[Deletion]) -> Change:
     restricting key still points at is kept with all its children, while the other rows go;
     `REFUSED_DELETES` lists each such row with a table that blocks it.
     """
-    remaining: dict[str, DataFrame] = {}
-    refusals = [small_frame(tables.spark, [], _REFUSAL_SCHEMA)]
+    sweep = _Sweep(tables)
     for name, selection in deletions:
-        table = model_table(name)
-        current = tables.after(Change(replace=remaining))
-        rows = current[name]
-        by_condition = isinstance(selection, str)
-        asked = rows.where(selection) if by_condition else rows.join(selection, table.key, "left_semi")
-        doomed = asked.select(table.key)
-        blockers = _blockers(current, table)
-        if blockers is not None:
-            verdicts = materialise(doomed.join(blockers, table.key, "left"))
-            doomed = verdicts.where("blocking_table IS NULL").select(table.key)
-            refusals.append(
-                verdicts.where("blocking_table IS NOT NULL").selectExpr(
-                    f"'{name}' AS table_name", f"STRING({table.key[0]}) AS row_key", "blocking_table"
-                )
-            )
-        elif not by_condition:
-            doomed = materialise(doomed)
-        if by_condition and blockers is None:
-            remaining[name] = rows.where(f"({selection}) IS NOT TRUE")
-        else:
-            remaining[name] = rows.join(doomed, table.key, "left_anti")
-        _follow_delete(tables, remaining, table, doomed)
+        sweep.delete(model_table(name), selection)
     return Change(
-        replace={**remaining, REFUSED_DELETES: union_all(refusals)},
-        last_ids={name: tables.last_id(name) for name in remaining if MODEL[name].serial},
+        replace={**sweep.remaining, REFUSED_DELETES: union_all(sweep.refusals)},
+        last_ids={name: tables.last_id(name) for name in sweep.remaining if MODEL[name].serial},
     )
 
 
@@ -92,40 +69,66 @@ def rekey_rows(tables: Tables, name: str, mapping: DataFrame) -> Change:
     return Change(replace=changed, last_ids={name: max(highest, tables.last_id(name))})
 
 
-def _blockers(tables: Tables, table: Table) -> DataFrame | None:
-    """Each key of `table` that a restricting key points at, with a blocking_table.
+class _Sweep:
+    """The tables that a series of deletions has changed so far, and the rows it has refused."""
 
-    Looking one step down is enough: the model restricts no table that a cascade can reach.
-    """
-    users = [
-        tables[child.name].selectExpr(f"{field.name} AS {table.key[0]}", f"{number} AS blocker")
-        for number, (child, field) in enumerate(children_of(table.name))
-        if field.on_delete is RESTRICT
-    ]
-    if not users:
-        return None
-    names = F.lit([child.name for child, _ in children_of(table.name)])
-    return union_all(users).groupBy(table.key).agg(F.get(names, F.min("blocker")).alias("blocking_table"))
-
-
-def _follow_delete(
-    tables: Tables, remaining: dict[str, DataFrame], table: Table, doomed: DataFrame
-) -> None:
-    """Update `remaining` with what deleting the `doomed` keys does to the table's descendants."""
-    for child, field in children_of(table.name):
-        rows = remaining.get(child.name, tables[child.name])
-        gone = doomed.toDF(field.name)
-        if field.on_delete is SET_NULL:
-            remaining[child.name] = (
-                with_match_flag(rows, gone, field.name, "parent_gone")
-                .withColumn(field.name, F.expr(f"IF(parent_gone, NULL, {field.name})"))
-                .drop("parent_gone")
-            )
-        elif field.on_delete is CASCADE:
-            remaining[child.name] = lookup(rows, gone, field.name, "left_anti")
-            if children_of(child.name):
-                swept = lookup(rows, gone, field.name, "left_semi").select(child.key)
-                _follow_delete(tables, remaining, child, swept)
+    def __init__(self, tables: Tables):
+        self._tables = tables
+        self.remaining: dict[str, DataFrame] = {}
+        self.refusals = [small_frame(tables.spark, [], "table_name string, row_key string, blocking_table string")]
+
+    def delete(self, table: Table, selection: str | DataFrame) -> None:
+        rows = self._rows(table)
+        blockers = self._blockers(table)
+        if isinstance(selection, str) and blockers is None:
+            # Nothing can be refused, so the table itself needs no join.
+            doomed = rows.where(selection).select(table.key)
+            self.remaining[table.name] = rows.where(f"({selection}) IS NOT TRUE")
+        else:
+            asked = rows.where(selection) if isinstance(selection, str) else rows.join(selection, table.key, "semi")
+            doomed = self._refuse_blocked(table, asked.select(table.key), blockers)
+            self.remaining[table.name] = rows.join(doomed, table.key, "left_anti")
+        self._follow(table, doomed)
+
+    def _rows(self, table: Table) -> DataFrame:
+        return self.remaining.get(table.name, self._tables[table.name])
+
+    def _blockers(self, table: Table) -> DataFrame | None:
+        """Each key of `table` that a restricting key points at, with a blocking_table.
+
+        Looking one step down is enough: the model restricts no table that a cascade can reach.
+        """
+        holders = [
+            self._rows(child).select(field.name).distinct().toDF(*table.key).withColumn("holder", F.lit(child.name))
+            for child, field in children_of(table.name)
+            if field.on_delete is RESTRICT
+        ]
+        return union_all(holders).groupBy(table.key).agg(F.min("holder").alias("blocking_table")) if holders else None
+
+    def _refuse_blocked(self, table: Table, keys: DataFrame, blockers: DataFrame | None) -> DataFrame:
+        """Note the keys that are blocked, and return the others."""
+        if blockers is None:
+            return materialise(keys)
+        verdicts = materialise(keys.join(blockers, table.key, "left"))
+        refusal = (f"'{table.name}' AS table_name", f"STRING({table.key[0]}) AS row_key", "blocking_table")
+        self.refusals.append(verdicts.where("blocking_table IS NOT NULL").selectExpr(*refusal))
+        return verdicts.where("blocking_table IS NULL").select(table.key)
+
+    def _follow(self, table: Table, doomed: DataFrame) -> None:
+        """Apply what deleting the `doomed` keys does to the table's descendants."""
+        for child, field in children_of(table.name):
+            gone = doomed.toDF(field.name)
+            if field.on_delete is SET_NULL:
+                self.remaining[child.name] = (
+                    with_match_flag(self._rows(child), gone, field.name, "parent_gone")
+                    .withColumn(field.name, F.expr(f"IF(parent_gone, NULL, {field.name})"))
+                    .drop("parent_gone")
+                )
+            elif field.on_delete is CASCADE:
+                rows = self._rows(child)
+                self.remaining[child.name] = lookup(rows, gone, field.name, "left_anti")
+                if children_of(child.name):
+                    self._follow(child, lookup(rows, gone, field.name, "left_semi").select(child.key))
 
 
 def _check_mapping(mapping: DataFrame, old_key: Sequence[str]) -> None:

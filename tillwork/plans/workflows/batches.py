@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tillwork.operators.desks import Desk
+from tillwork.runtime import temporary_steps
 from tillwork.sources.dataset import working_dataset
 from tillwork.sources.export import read_export
 from tillwork.tables import Tables
@@ -11,5 +12,6 @@ from tillwork.tables import Tables
 def run_desk(desk: Desk, spark: SparkSession, source: str, dataset: str | None) -> Tables:
     """Apply the desk's open requests in the log of `source`, and return the published tables."""
     target = working_dataset(spark, source, dataset)
-    target.commit(desk.handle(target.tables, read_export(spark, source, "request_log")))
+    with temporary_steps(spark):
+        target.commit(desk.handle(target.tables, read_export(spark, source, "request_log")))
     return target.tables

@@ -7,7 +7,7 @@ from tillwork.model import SHELF
 from tillwork.operators.desks import DESKS, GOODS_IN, MEMBERSHIP, PURCHASING, TILL, not_yet_applied
 from tillwork.operators.frames import union_all
 from tillwork.operators.replay import replay, replay_stock
-from tillwork.runtime import materialise
+from tillwork.runtime import materialise, temporary_steps
 from tillwork.sources.dataset import working_dataset
 from tillwork.sources.export import read_export
 from tillwork.sources.requests import ORDER, RECEIPT, SALE, requests_of
@@ -36,7 +36,8 @@ def replay_request_log(spark: SparkSession, source: str, *, dataset: str | None
     kinds = (kind for desk in DESKS for kind in desk.kinds)
     requests = requests_of(read_export(spark, source, "request_log"), *kinds)
     requests = not_yet_applied(requests, tables, *(desk.outcome_table for desk in DESKS))
-    target.commit(replay(tables, materialise(requests)))
+    with temporary_steps(spark):
+        target.commit(replay(tables, materialise(requests)))
     published = target.tables
     return union_all(
         published[desk.outcome_table].selectExpr(

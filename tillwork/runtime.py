@@ -25,6 +25,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing rather than sorting wherever the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let the passes of a loop and the batches of a stream reuse their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than most small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -84,7 +87,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """At the end of this block, remove the tables that `materialise` has made within it.
 
-    For long-running work that has published its results by then, such as a batch of a stream.
+    For work that has published its results by then, such as a batch of a stream.
     """
     made: list[str] = []
     outer = _temporary_folders.set(made)

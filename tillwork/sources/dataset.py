@@ -15,9 +15,10 @@ import json
 import logging
 import uuid
 from collections.abc import Collection
-from copy import deepcopy
 from datetime import date
 from functools import partial
+from posixpath import basename
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,8 +36,33 @@ log = logging.getLogger(__name__)
 Source = str | Tables
 
 
-def _blank_listing() -> dict:
-    return {"export": None, "tables": {}, "last_ids": {}, "progress": {}}
+class _Stored(NamedTuple):
+    """Where a table's rows are. Folders that start with `./` lie below the data set's root."""
+
+    schema: dict
+    folders: list[str]
+    extends_export: bool = False
+
+
+class _Listing(NamedTuple):
+    """One version. Model tables that aren't among `tables` are read from the `export`, if any."""
+
+    export: str | None
+    tables: dict[str, _Stored]
+    last_ids: dict[str, int]
+    progress: dict[str, int]
+
+    @classmethod
+    def from_json(cls, text: str) -> _Listing:
+        listing = cls(**json.loads(text))
+        return listing._replace(tables={name: _Stored(**stored) for name, stored in listing.tables.items()})
+
+    def to_json(self) -> str:
+        tables = {name: stored._asdict() for name, stored in self.tables.items()}
+        return json.dumps(self._asdict() | {"tables": tables})
+
+
+_NOTHING = _Listing(None, {}, {}, {})
 
 
 class DataSet:
@@ -44,52 +70,56 @@ class DataSet:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        self.version = int(published[-1].removesuffix(".json")) if published else 0
-        self._listing = (
-            json.loads(self._versions.read_text(published[-1])) if published else _blank_listing()
-        )
-
-    def start_from(self, source: str) -> None:
-        """Begin with the tables of an export or of another data set, without copying them.
-
-        Tables are read from `source` until a job replaces them, so it must stay in place.
-        """
-        origin = DataSet(self.spark, Folder(self.spark, source).uri)
-        self._listing = origin._listing
-        if not origin.version:
-            self._listing["export"] = origin.root
-        for entry in self._listing["tables"].values():
-            entry["folders"] = [origin._locate(folder) for folder in entry["folders"]]
+        self.version, self._listing = 0, _NOTHING
+        if published := [name for name in self._versions.names() if name.endswith(".json")]:
+            self.version = int(published[-1].removesuffix(".json"))
+            self._listing = _Listing.from_json(self._versions.read_text(published[-1]))
 
     def __contains__(self, table: str) -> bool:
-        return table in self._listing["tables"] or self._is_exported(table)
+        return table in self._listing.tables or (table in MODEL and self._listing.export is not None)
 
     @property
     def progress(self) -> dict[str, int]:
         """How far each resumable job has come."""
-        return dict(self._listing["progress"])
+        return dict(self._listing.progress)
 
     @property
     def tables(self) -> Tables:
         """The model tables of this version, and whatever logs and summaries jobs have added."""
-        export = self._listing["export"]
-        base = export_tables(self.spark, export) if export else Tables(self.spark, {})
-        written = {name: partial(self._read, name, base) for name in self._listing["tables"]}
-        return base.overlay(written, self._listing["last_ids"])
+        listing = self._listing
+        base = export_tables(self.spark, listing.export) if listing.export else Tables(self.spark, {})
+
+        def read(name: str) -> DataFrame:
+            rows = self._scan(listing.tables[name])
+            return base[name].unionByName(rows) if listing.tables[name].extends_export else rows
+
+        return base.overlay({name: partial(read, name) for name in listing.tables}, listing.last_ids)
+
+    def periods(self, table: str, periods: Collection[date]) -> DataFrame:
+        """Only the given periods of a table that is kept period by period."""
+        stored = self._listing.tables[table]
+        wanted = {f"{PERIOD}={period}" for period in periods}
+        return self._scan(stored._replace(folders=[path for path in stored.folders if basename(path) in wanted]))
 
     def require_model(self) -> None:
         """Refuse a data set that lacks required tables, naming all of them."""
         if missing := [name for name in REQUIRED_TABLES if name not in self]:
             raise MissingTables(self.root, missing)
 
-    def periods(self, table: str, periods: Collection[date]) -> DataFrame:
-        """Only the given periods of a table that is kept period by period."""
-        entry = self._listing["tables"][table]
-        wanted = tuple(f"/{PERIOD}={period}" for period in periods)
-        return self._scan(entry, [path for path in entry["folders"] if path.endswith(wanted)])
+    def start_from(self, source: str) -> None:
+        """Begin with the tables of an export or of another data set, without copying them.
+
+        Tables are read from `source` until a job replaces them, so it must stay as it is.
+        """
+        origin = DataSet(self.spark, Folder(self.spark, source).uri)
+        shared = {
+            name: stored._replace(folders=[origin._locate(folder) for folder in stored.folders])
+            for name, stored in origin._listing.tables.items()
+        }
+        export = origin._listing.export if origin.version else origin.root
+        self._listing = origin._listing._replace(export=export, tables=shared)
 
     def commit(self, change: Change, *, afresh: bool = False, without: Collection[str] = ()) -> None:
         """Write `change` and publish it as the next version.
@@ -97,26 +127,15 @@ class DataSet:
         With `afresh`, it is all that this version holds. Written tables named in `without` are no
         longer listed.
         """
-        run = uuid.uuid4().hex
-        writes = {
-            name: partial(self._write, name, rows, run, name in change.replace_periods)
-            for name, rows in change.frames.items()
-        }
-        listing = _blank_listing() if afresh else deepcopy(self._listing)
-        for name, entry in concurrently(self.spark, writes).items():
-            untouched = {"folders": [], "extends_export": not afresh and self._is_exported(name)}
-            before = listing["tables"].get(name, untouched)
-            if name in change.append:
-                entry["folders"] = before["folders"] + entry["folders"]
-                entry["extends_export"] = before["extends_export"]
-            elif name in change.replace_periods:
-                renewed = tuple(path[path.rindex("/") :] for path in entry["folders"])
-                entry["folders"] += [path for path in before["folders"] if not path.endswith(renewed)]
-            listing["tables"][name] = entry
-        listing["tables"] = {name: entry for name, entry in listing["tables"].items() if name not in without}
-        listing["last_ids"].update(change.last_ids)
-        listing["progress"].update(change.progress)
-        if not self._versions.publish_text(f"{self.version + 1:012d}.json", json.dumps(listing)):
+        before = _NOTHING if afresh else self._listing
+        written = concurrently(self.spark, {name: partial(self._write, name, change, before) for name in change.frames})
+        listing = _Listing(
+            before.export,
+            {name: stored for name, stored in (before.tables | written).items() if name not in without},
+            {**before.last_ids, **change.last_ids},
+            {**before.progress, **change.progress},
+        )
+        if not self._versions.publish_text(f"{self.version + 1:012d}.json", listing.to_json()):
             raise ConflictingWrite(f"{self.root} changed while this job ran; run the job again")
         self.version, self._listing = self.version + 1, listing
         log.info("published version %d of %s", self.version, self.root)
@@ -124,46 +143,39 @@ class DataSet:
     def unlisted_folders(self) -> list[str]:
         """The folders of rows that this version no longer lists, or that a stopped job left.
 
-        They are the operator's to remove, once no job or other data set reads older versions.
+        They are the administrator's to remove, once no job or other data set reads older versions.
         """
-        entries = self._listing["tables"]
-        listed = {"/".join(folder.split("/")[:3]) for entry in entries.values() for folder in entry["folders"]}
+        folders = (folder for stored in self._listing.tables.values() for folder in stored.folders)
+        listed = {folder.partition(f"/{PERIOD}=")[0] for folder in folders}
         tables = (name for name in Folder(self.spark, self.root).names() if not name.startswith("_"))
         runs = (f"./{table}/{run}" for table in tables for run in Folder(self.spark, f"{self.root}/{table}").names())
         return [self._locate(folder) for folder in runs if folder not in listed]
 
-    def _is_exported(self, table: str) -> bool:
-        return table in MODEL and self._listing["export"] is not None
-
     def _locate(self, folder: str) -> str:
         return self.root + folder[1:] if folder.startswith("./") else folder
 
-    def _read(self, name: str, export: Tables) -> DataFrame:
-        entry = self._listing["tables"][name]
-        rows = self._scan(entry, entry["folders"])
-        return export[name].unionByName(rows) if entry["extends_export"] else rows
-
-    def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        if not folders:
+    def _scan(self, stored: _Stored) -> DataFrame:
+        schema = StructType.fromJson(stored.schema)
+        if not stored.folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
+        return self.spark.read.schema(schema).parquet(*map(self._locate, stored.folders))
 
-    def _write(self, name: str, rows: DataFrame, run: str, by_period: bool) -> dict:
-        rows = conformed(name, rows)
-        folder = f"./{name}/{run}"
+    def _write(self, name: str, change: Change, before: _Listing) -> _Stored:
+        """Write the change's rows for one table, and tell where all its rows are afterwards."""
+        rows = conformed(name, change.frames[name])
+        folder = f"./{name}/{uuid.uuid4().hex}"
         path = self._locate(folder)
-        if not by_period:
-            rows.write.parquet(path)
-            return {"schema": rows.schema.jsonValue(), "folders": [folder], "extends_export": False}
-        # Rebalancing gives each period few files, and splits a period that is too big for a task.
-        rows.hint("rebalance", PERIOD).write.partitionBy(PERIOD).parquet(path)
-        periods = [part for part in Folder(self.spark, path).names() if part.startswith(PERIOD)]
-        return {
-            "schema": rows.drop(PERIOD).schema.jsonValue(),
-            "folders": [f"{folder}/{period}" for period in periods],
-            "extends_export": False,
-        }
+        earlier = before.tables.get(name, _Stored({}, [], name in MODEL and before.export is not None))
+        if name in change.replace_periods:
+            # Rebalancing gives each period few files, and splits a period that is too big for a task.
+            rows.hint("rebalance", PERIOD).write.partitionBy(PERIOD).parquet(path)
+            renewed = [part for part in Folder(self.spark, path).names() if part.startswith(PERIOD)]
+            kept = [old for old in earlier.folders if basename(old) not in renewed]
+            return _Stored(rows.drop(PERIOD).schema.jsonValue(), kept + [f"{folder}/{part}" for part in renewed])
+        rows.write.parquet(path)
+        if name in change.append:
+            return _Stored(rows.schema.jsonValue(), [*earlier.folders, folder], earlier.extends_export)
+        return _Stored(rows.schema.jsonValue(), [folder])
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:

@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(path)
+        self._path = self._to_path(str(path))
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @property
