@@ -6,6 +6,7 @@ import pytest
 
 from tests.awkward import BIG
 from tests.support import in_order, rows, settings, tables_of
+from tillwork.errors import MissingTables
 from tillwork.jobs import all_jobs
 from tillwork.plans.analytics.best_sellers import top_products_by_store
 from tillwork.plans.analytics.stores import stores_where_b_outsells_a
@@ -14,6 +15,7 @@ from tillwork.plans.reports.catalog import assign_suppliers, product_by_barcode,
 from tillwork.plans.reports.inventory import inventory_by_store, inventory_report, low_stock
 from tillwork.plans.reports.purchasing import pending_orders, purchase_order_lines
 from tillwork.plans.reports.sales import purchase_history, sale_line_report
+from tillwork.plans.upkeep.loading import copy_to_catalog, table_row_counts
 
 READ_ONLY = [job for job in all_jobs().values() if re.search(r"\.(reports|analytics)\.", job.__module__)]
 
@@ -91,3 +93,15 @@ def test_no_plan_pairs_all_rows_or_broadcasts_unchecked_or_sorts_in_one_task(spa
 def test_best_sellers_read_only_the_columns_they_need_and_cut_before_ranking(spark, awkward, capsys):
     steps = plan(top_products_by_store(spark, awkward), capsys, "formatted")
     assert "ReadSchema: struct<sale_id:bigint,store_id:bigint>" in steps and "WindowGroupLimit" in steps
+
+
+def test_sales_in_the_catalog_meet_their_lines_without_a_shuffle(spark, awkward, tmp_path, capsys, strained):
+    spark.sql(f"CREATE DATABASE analytics LOCATION '{tmp_path}'")
+    with pytest.raises(MissingTables):
+        top_products_by_store(spark, "catalog:analytics")
+    assert rows(copy_to_catalog(spark, awkward, database="analytics")) == rows(table_row_counts(spark, awkward))
+
+    plain, bucketed = (top_products_by_store(spark, source) for source in (awkward, "catalog:analytics"))
+    assert "hashpartitioning(sale_id" in plan(plain, capsys)
+    assert "hashpartitioning(sale_id" not in plan(bucketed, capsys)
+    assert in_order(bucketed) == in_order(plain)

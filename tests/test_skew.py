@@ -7,10 +7,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import ordered, rows, settings
+from tests.support import assert_matches_plain_sql, ordered, rows, settings, write_export
 from tillwork.operators.sequencing import assign_ids, running_total
 from tillwork.operators.skew import SLICE, hot_keys, lookup, split_hot_groups
 from tillwork.operators.stock import settle_movements
+from tillwork.plans.analytics.planning import stock_transfers
 from tillwork.runtime import small_frame
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -98,3 +99,16 @@ def test_stock_is_settled_as_a_queue_would_settle_it(spark, strained, stock, cho
     dice.shuffle(movements)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert rows(settle_movements(small_frame(spark, movements, MOVEMENTS))) == ordered(expected)
+
+
+def test_transfers_in_a_city_with_most_of_the_stores(spark, tmp_path, strained):
+    dice = random.Random(4)
+    export = write_export(
+        tmp_path,
+        store=[(no, "state", "capital" if no % 5 else "town", *["x"] * 4) for no in range(150)],
+        store_inventory=[(no, "a", dice.choice([0, 3, 10, 11, 40, 41, 47, 150]), 1) for no in range(150)]
+        + [(no, "b", dice.choice([0, 5, 44]), 1) for no in range(30)],
+    )
+    transfers = stock_transfers(spark, export).toArrow()
+    assert transfers.num_rows > 50
+    assert_matches_plain_sql(stock_transfers, export, transfers)

@@ -10,12 +10,14 @@ from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.errors import TillworkError
 from tillwork.jobs import Job, all_jobs
 from tillwork.plans.upkeep.loading import dataset_status, open_dataset
 from tillwork.runtime import build_session
+from tillwork.sources.catalog import CATALOG_PREFIX
 from tillwork.sources.dataset import DataSet
 from tillwork.sources.files import Folder
 from tillwork.streaming.runner import Pace
@@ -34,6 +36,11 @@ _OPTIONS = {
     Pace: {"type": lambda text: Pace(**json.loads(text)), "metavar": "JSON"},
 }
 
+_HELP = {
+    "dataset": "the data set to change; without one, the job is a trial",
+    "pace": 'such as {"files_per_batch": 10, "interval": "1 minute"}; by default, catch up and stop',
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Open the source, run the named job, and show or store its result. Returns the exit code."""
@@ -43,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillwork").setLevel(logging.INFO)
     try:
         result = _run(build_session(f"tillwork {name}"), all_jobs()[name], source, options)
-    except (TillworkError, FileNotFoundError, ValueError) as refusal:
+    except (TillworkError, AnalysisException, FileNotFoundError, ValueError) as refusal:
         print(f"{name}: {refusal}", file=sys.stderr)
         return 1
     if output:
@@ -54,10 +61,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, job: Job, source: str, options: dict) -> DataFrame:
-    if not Folder(spark, source).exists():
-        raise FileNotFoundError(f"there is no folder {source}")
-    if job is not dataset_status and DataSet(spark, source).version:
-        open_dataset(spark, source)
+    if not source.startswith(CATALOG_PREFIX):
+        if not Folder(spark, source).exists():
+            raise FileNotFoundError(f"there is no folder {source}")
+        if job is not dataset_status and DataSet(spark, source).version:
+            open_dataset(spark, source)
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation is DataFrame:
             options[name] = spark.read.parquet(options[name])
@@ -71,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("source", help="the folder to read")
+        command.add_argument("source", help="the folder to read, or catalog:<database>")
         command.add_argument("--output", help="a new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -84,10 +92,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     required = parameter.default is parameter.empty
+    usual = _HELP.get(parameter.name, f"default: {parameter.default}")
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         required=required,
         default=argparse.SUPPRESS,
-        help=None if required else f"default: {parameter.default}".replace("%", "%%"),
+        help=None if required else usual.replace("%", "%%"),
         **_OPTIONS.get(kind, {"type": json.loads, "metavar": "JSON"}),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.baskets import Baskets, count_pairs
+from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
 
 # Spark re-plans a query after every shuffle, so long chains of steps are cut this often.
@@ -14,55 +15,46 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """item, total_weight and score for every item that shares a basket with another.
 
     The weight between two items is the number of baskets holding both. Ordinary baskets are
-    boiled down to those weights once, so the iterations never see the sales again. A wide basket
+    boiled down to those weights once, so the iterations never see their lines again. A wide basket
     stays a hub instead: it gathers its items' shares and hands each the sum of the others'.
     """
-    edges = count_pairs(baskets.ordinary).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, target)",
-        "pair_count AS weight",
-        "pair_count AS degree",
-        "CAST(NULL AS bigint) AS hub",
-    )
-    if baskets.wide is not None:
-        edges = edges.unionByName(_hub_edges(baskets.wide))
-    network = materialise(
-        edges.groupBy("item").agg(
-            F.expr("sum(degree) AS total_weight"),
-            F.expr("collect_list(struct(target, hub, weight)) AS edges"),
-        )
-    )
+    network = materialise(_network(baskets))
     item_count = max(network.count(), 1)
-    scores = network.select("item", F.lit(1 / item_count).alias("score"))
+    scores = network.select("item", "total_weight", F.lit(1 / item_count).alias("score"))
+    score = ((1 - damping) / item_count + damping * F.sum("flow")).alias("score")
     for step in range(1, iterations + 1):
-        flows = (
-            # Unlike a broadcast, this join needs no stage of its own: scores are already by item.
-            network.join(scores.hint("merge"), "item")
-            .selectExpr("score / total_weight AS share", "inline(edges)")
-            .selectExpr("target AS item", "hub", "share * weight AS flow")
-        )
+        shares = scores.selectExpr("item", "score / total_weight AS share")
+        flows = _along_edges(network, shares)
         if baskets.wide is not None:
-            flows = _through_hubs(flows, baskets.wide)
-        score = (1 - damping) / item_count + damping * F.sum("flow")
-        scores = flows.groupBy("item").agg(score.alias("score"))
-        if step % _STEPS_PER_QUERY == 0:
+            flows = flows.unionByName(_through_hubs(baskets.wide, shares))
+        # Weights are mutual, so those that arrive at an item add up to its own total again.
+        scores = flows.groupBy("item").agg(F.expr("sum(weight) AS total_weight"), score)
+        if baskets.wide is not None or step % _STEPS_PER_QUERY == 0:
             scores = materialise(scores)
-    return network.select("item", "total_weight").join(scores, "item")
+    return scores
 
 
-def _hub_edges(wide: DataFrame) -> DataFrame:
-    """Per wide line, an edge into the hub and one that takes the item's own share back out."""
-    lines = wide.selectExpr("sale_id", "size", "explode(items) AS item")
-    inward = lines.selectExpr("item", "NULL AS target", "1L AS weight", "size AS degree", "sale_id AS hub")
-    own = lines.selectExpr("item", "item AS target", "-1L AS weight", "-1L AS degree", "NULL AS hub")
-    return inward.unionByName(own)
+def _network(baskets: Baskets) -> DataFrame:
+    """Each item's total_weight, and its edges from ordinary baskets: at most one per other item."""
+    weights = count_pairs(baskets.ordinary).selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (item, neighbour)", "pair_count AS weight"
+    )
+    if baskets.wide is not None:
+        in_hubs = baskets.wide.selectExpr("explode(items) AS item", "size - 1L AS weight")
+        weights = weights.unionByName(in_hubs, allowMissingColumns=True)
+    return weights.groupBy("item").agg(
+        F.expr("sum(weight) AS total_weight"),
+        F.expr("collect_list(struct(neighbour, weight)) FILTER (WHERE neighbour IS NOT NULL) AS edges"),
+    )
 
 
-def _through_hubs(flows: DataFrame, wide: DataFrame) -> DataFrame:
-    """Pass what flowed into each hub on to all its items. Direct flows stay as they are."""
-    members = wide.selectExpr("sale_id AS hub", "explode(items) AS member")
-    return (
-        flows.groupBy("item", "hub")
-        .agg(F.expr("sum(flow) AS flow"))
-        .join(members, "hub", "left")
-        .selectExpr("coalesce(item, member) AS item", "flow")
-    )
+def _along_edges(network: DataFrame, shares: DataFrame) -> DataFrame:
+    # Unlike a broadcast, this join needs no stage of its own: the shares are already by item.
+    edges = network.join(shares.hint("merge"), "item").selectExpr("share", "inline(edges)")
+    return edges.selectExpr("neighbour AS item", "weight", "share * weight AS flow")
+
+
+def _through_hubs(wide: DataFrame, shares: DataFrame) -> DataFrame:
+    lines = wide.selectExpr("sale_id", "explode(items) AS item", "size - 1L AS weight")
+    others = "sum(share) OVER (PARTITION BY sale_id) - share"
+    return lookup(lines, shares, "item", "inner").selectExpr("item", "weight", f"{others} AS flow")

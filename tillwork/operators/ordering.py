@@ -123,13 +123,18 @@ def shelves_to_reorder(tables: Tables, threshold: int) -> DataFrame:
     return low.select(*SHELF, "stock_quantity").join(pending_units(tables), SHELF, "left_anti")
 
 
+def require_useful_target(threshold: int, target: int) -> None:
+    """Refuse a target that would leave a refilled shelf low or empty."""
+    if target <= max(threshold, 0):
+        raise ValueError(f"the target {target} must be positive and above the threshold {threshold}")
+
+
 def reorder(tables: Tables, threshold: int, target: int, now: datetime) -> Change:
     """Order low shelves up to `target`: one order per store and cheapest supplier.
 
     A store's most urgent order gets its first id. `LATEST_REORDER` shows every shelf considered.
     """
-    if target <= max(threshold, 0):
-        raise ValueError(f"the target {target} must be positive and above the threshold {threshold}")
+    require_useful_target(threshold, target)
     sources = cheapest_offers(tables).select("barcode_number", "supplier_id")
     shelves = materialise(lookup(shelves_to_reorder(tables, threshold), sources, "barcode_number"))
     orders, last_id = assign_ids(

@@ -1,6 +1,8 @@
 """The batch jobs. Each is a function of a session and a source that returns a DataFrame.
 
-A job that only reads takes as `source` the folder of an export or of a data set, or open `Tables`.
+A job that only reads takes as `source` the folder of an export or of a data set, a database as
+`catalog:<name>`, or open `Tables`.
+
 A job that changes tables also takes `dataset`, the folder to change, and never touches `source`.
 A new `dataset` starts from the tables of `source`; without one, the job runs as a trial.
 """

@@ -9,7 +9,8 @@ from tillwork.errors import BrokenRules, MissingTables
 from tillwork.model import MODEL, REQUIRED_TABLES, SUPPLY_TABLES
 from tillwork.operators.frames import union_all
 from tillwork.operators.integrity import count_violations
-from tillwork.runtime import small_frame
+from tillwork.runtime import shuffle_partitions, small_frame
+from tillwork.sources.catalog import catalog_tables, save_to_catalog
 from tillwork.sources.dataset import DataSet, Source, open_tables, target_dataset
 from tillwork.sources.files import Folder
 from tillwork.sources.sqlite import read_databases
@@ -85,6 +86,15 @@ def compact_dataset(spark: SparkSession, source: str, *, tables: Sequence[str] =
     return small_frame(spark, [(folder,) for folder in dataset.unlisted_folders()], "unused_folder string")
 
 
+def copy_to_catalog(spark: SparkSession, source: Source, *, database: str, buckets: int | None = None) -> DataFrame:
+    """Copy the tables into an empty database, with sales bucketed for analytics, and count their rows.
+
+    Jobs that only read can then take the source `catalog:<database>`.
+    """
+    save_to_catalog(open_tables(spark, source), database, buckets or shuffle_partitions(spark))
+    return _row_counts(catalog_tables(spark, database), MODEL)
+
+
 def ingest_databases(
     spark: SparkSession, paths: Sequence[str], dataset: str | None = None, tables: Sequence[str] = tuple(MODEL)
 ) -> DataSet:

@@ -4,8 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.errors import StatementRefused
 from tillwork.operators.console import Console
@@ -62,6 +61,4 @@ def adhoc_sql(spark: SparkSession, source: str, *, statements: Sequence[str] = A
 
 def _run_in_full(rows: DataFrame) -> int:
     """The number of rows. A plain count would skip the columns, and with them their errors."""
-    seen = Observation()
-    rows.observe(seen, F.expr("count(*) AS row_count")).write.format("noop").mode("append").save()
-    return seen.get["row_count"]
+    return rows.selectExpr("count(*)", "max(length(STRING(struct(*))))").first()[0]

@@ -1,6 +1,7 @@
 """What the requests that are still open would do, stage by stage. These jobs publish nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwork.model import SHELF
 from tillwork.operators import checkout
@@ -27,6 +28,21 @@ def allocate_stock(spark: SparkSession, source: str) -> DataFrame:
     return entries.select("request_id", "line_no", "outcome", "unit_price", "stock_after")
 
 
+def lost_sales(spark: SparkSession, source: str) -> DataFrame:
+    """The demand that each shelf has to turn away for lack of stock, from which cart on, and its worth.
+
+    Refused quantities can be of any size, so their sums are doubles.
+    """
+    tables, carts = _open_carts(spark, source)
+    refused = checkout.decide_entries(tables.store_inventory, carts).where("outcome = 'insufficient_stock'")
+    return refused.groupBy(SHELF).agg(
+        F.expr("count(*) AS refused_entries"),
+        F.expr("min(request_id) AS first_request_id"),
+        F.expr("sum(DOUBLE(quantity)) AS lost_units"),
+        F.expr("sum(DOUBLE(quantity) * unit_price) AS lost_revenue"),
+    )
+
+
 def resolve_customers(spark: SparkSession, source: str) -> DataFrame:
     """The account that each phone on a sellable cart has or would get, and the cart creating it."""
     tables, carts = _open_carts(spark, source)

@@ -26,13 +26,14 @@ from pyspark.sql.types import StructType
 from tillwork.errors import ConflictingWrite, MissingTables
 from tillwork.model import MODEL, REQUIRED_TABLES
 from tillwork.runtime import concurrently, scratch_folder, small_frame
+from tillwork.sources.catalog import CATALOG_PREFIX, catalog_tables
 from tillwork.sources.export import export_tables
 from tillwork.sources.files import Folder
 from tillwork.tables import PERIOD, Change, Tables, conformed
 
 log = logging.getLogger(__name__)
 
-# What a job reads: the folder of an export or a data set, or tables that are already open.
+# What a job reads: the folder of an export or a data set, `catalog:<database>`, or open tables.
 Source = str | Tables
 
 
@@ -179,9 +180,11 @@ class DataSet:
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The model tables of an export or a data set, for reading."""
+    """The model tables of an export, a data set or a database of the catalog, for reading."""
     if isinstance(source, Tables):
         return source
+    if str(source).startswith(CATALOG_PREFIX):
+        return catalog_tables(spark, source.removeprefix(CATALOG_PREFIX))
     dataset = DataSet(spark, source)
     if not dataset.version:
         return export_tables(spark, source)
