@@ -19,6 +19,4 @@ def points_for_sale() -> Column:
 
 def customer_type() -> Column:
     """`Member`, else `NonMember`, else `Unknown`, from an account's two flags."""
-    return F.expr(
-        "CASE WHEN is_member THEN 'Member' WHEN is_non_member THEN 'NonMember' ELSE 'Unknown' END"
-    )
+    return F.expr("CASE WHEN is_member THEN 'Member' WHEN is_non_member THEN 'NonMember' ELSE 'Unknown' END")

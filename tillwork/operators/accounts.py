@@ -75,9 +75,7 @@ def resolve_accounts(tables: Tables, visits: DataFrame) -> DataFrame:
             "CASE WHEN is_member THEN point WHEN joined_by IS NOT NULL THEN 0 END AS point",
         )
     )
-    numbered = assign_ids(
-        phones, "new_id", ["created_by", "phone"], tables.last_id("customer"), "customer_id IS NULL"
-    )
+    numbered = assign_ids(phones, "new_id", ["created_by", "phone"], tables.last_id("customer"), "customer_id IS NULL")
     return numbered.rows.withColumn("customer_id", F.coalesce("customer_id", "new_id")).drop("new_id")
 
 

@@ -57,17 +57,13 @@ def decide_entries(inventory: DataFrame, carts: DataFrame, deliveries: DataFrame
     `deliveries`, shaped as for `settle_movements`, refill shelves between the carts.
     """
     priced = materialise(price_entries(inventory, carts))
-    movements = priced.where("outcome = 'priced'").selectExpr(
-        *_ENTRY_COLUMNS, "stock_quantity", "-quantity AS units"
-    )
+    movements = priced.where("outcome = 'priced'").selectExpr(*_ENTRY_COLUMNS, "stock_quantity", "-quantity AS units")
     if deliveries is not None:
         movements = movements.unionByName(deliveries, allowMissingColumns=True)
     decided = (
         settle_movements(movements)
         .where("units < 0")
-        .selectExpr(
-            *_ENTRY_COLUMNS, "IF(accepted, 'admitted', 'insufficient_stock') AS outcome", "stock_after"
-        )
+        .selectExpr(*_ENTRY_COLUMNS, "IF(accepted, 'admitted', 'insufficient_stock') AS outcome", "stock_after")
     )
     refused = priced.where("outcome <> 'priced'").drop("stock_quantity")
     return decided.unionByName(refused, allowMissingColumns=True)

@@ -39,7 +39,5 @@ class Desk(NamedTuple):
 TILL = Desk((requests.SALE,), checkout.CART_OUTCOMES, checkout.checkout)
 PURCHASING = Desk((requests.ORDER,), ordering.ORDER_OUTCOMES, ordering.place_orders)
 GOODS_IN = Desk((requests.RECEIPT,), receiving.RECEIPT_OUTCOMES, receiving.receive)
-MEMBERSHIP = Desk(
-    (requests.MEMBER, requests.NON_MEMBER), accounts.REGISTRATION_OUTCOMES, accounts.register
-)
+MEMBERSHIP = Desk((requests.MEMBER, requests.NON_MEMBER), accounts.REGISTRATION_OUTCOMES, accounts.register)
 DESKS = (TILL, PURCHASING, GOODS_IN, MEMBERSHIP)

@@ -106,9 +106,7 @@ def place_orders(tables: Tables, requests: DataFrame) -> Change:
     )
     return Change(
         append={
-            "purchase_order": orders.selectExpr(
-                "order_id", "store_id", "supplier_id", "requested_at AS order_date"
-            ),
+            "purchase_order": orders.selectExpr("order_id", "store_id", "supplier_id", "requested_at AS order_date"),
             "purchase_order_detail": lines,
             ORDER_OUTCOMES: outcomes,
             SKIPPED_ORDER_ENTRIES: entries.where("reason IS NOT NULL"),
@@ -167,9 +165,7 @@ def reorder(tables: Tables, threshold: int, target: int, now: datetime) -> Chang
     )
 
 
-def suppliers_by_rule(
-    products: DataFrame, rules: Sequence[SupplierRule], default: Sequence[int]
-) -> DataFrame:
+def suppliers_by_rule(products: DataFrame, rules: Sequence[SupplierRule], default: Sequence[int]) -> DataFrame:
     """Pair each product with the suppliers of the first rule that has a keyword in its name."""
 
     def ids(suppliers: Sequence[int]):

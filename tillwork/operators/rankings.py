@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.retail import line_value
-from tillwork.model import SHELF
 from tillwork.operators.sequencing import top_within
+from tillwork.operators.skew import lookup
 from tillwork.tables import Tables
 
 
-def sales_per_shelf(tables: Tables) -> DataFrame:
-    """total_quantity and total_sales, at the prices paid, per store and barcode."""
-    return tables.sale_lines.groupBy(SHELF).agg(
-        F.sum("quantity").alias("total_quantity"), F.sum(line_value()).alias("total_sales")
+def sales_per_barcode(tables: Tables, area: str) -> DataFrame:
+    """total_quantity and total_sales, at the prices paid, per barcode and `area`, a column of store."""
+    sales = tables.sale.select("sale_id", "store_id")
+    if area != "store_id":
+        sales = lookup(sales, tables.store.select("store_id", area), "store_id", "inner")
+    return (
+        tables.sale_detail.join(sales, "sale_id")
+        .groupBy(area, "barcode_number")
+        .agg(F.sum("quantity").alias("total_quantity"), F.sum(line_value()).alias("total_sales"))
     )
 
 

@@ -51,8 +51,13 @@ def unique_values(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("row_id", "table_name", f"inline({_list_by_table(values)})").where("row_key IS NOT NULL")
 
 
-def broken_links(rows: DataFrame, parents: DataFrame) -> DataFrame:
-    """The foreign keys of `rows` that name no row of `parents`. A null one passes.
+def parent_keys(rows: DataFrame) -> DataFrame:
+    """The table_name and key of each row that others may point at. Such a key is the first column."""
+    return rows.where(F.col("table_name").isin(_PARENTS)).selectExpr("table_name", "get(cells, 0) AS row_key")
+
+
+def broken_links(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The foreign keys of `rows` that aren't among `known`, distinct `parent_keys`. A null one passes.
 
     Each has row_id, table_name, column_name, parent_table and missing_key.
     """
@@ -63,11 +68,8 @@ def broken_links(rows: DataFrame, parents: DataFrame) -> DataFrame:
             yield f"struct({names}, {cell_sql(table, field.name)} AS missing_key)"
 
     links = rows.selectExpr("row_id", "table_name", f"inline({_list_by_table(foreign_keys)})")
-    # The key of every table that others point at is its first column.
-    known = parents.where(F.col("table_name").isin(_PARENTS)).selectExpr(
-        "table_name AS parent_table", "get(cells, 0) AS missing_key"
-    )
-    broken = lookup(links.where("missing_key IS NOT NULL"), known.distinct(), known.columns, "left_anti")
+    target = ["parent_table", "missing_key"]
+    broken = lookup(links.where("missing_key IS NOT NULL"), known.toDF(*target), target, "left_anti")
     return broken.select(links.columns)
 
 

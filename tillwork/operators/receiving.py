@@ -118,9 +118,7 @@ def receive(tables: Tables, requests: DataFrame) -> Change:
         .drop("stock_quantity", "so_far")
     )
     inventory = adjust_stock(tables.store_inventory, deliveries.movements)
-    return book_receipts(deliveries) | Change(
-        append={DELIVERED_LINES: logged}, replace={"store_inventory": inventory}
-    )
+    return book_receipts(deliveries) | Change(append={DELIVERED_LINES: logged}, replace={"store_inventory": inventory})
 
 
 def receive_all_pending(tables: Tables, now: datetime) -> Change:

@@ -28,9 +28,7 @@ def replay(tables: Tables, requests: DataFrame) -> Change:
 
     carts = checkout.check_stores(tables, of_kind(SALE))
     entries = materialise(checkout.decide_entries(tables.store_inventory, carts, deliveries.movements))
-    movements = checkout.sold_movements(entries).unionByName(
-        deliveries.movements, allowMissingColumns=True
-    )
+    movements = checkout.sold_movements(entries).unionByName(deliveries.movements, allowMissingColumns=True)
 
     registrations = of_kind(MEMBER, NON_MEMBER).select(accounts.VISIT_COLUMNS)
     visits = checkout.buying_visits(carts, entries).unionByName(registrations)
@@ -60,9 +58,7 @@ def replay_stock(tables: Tables, requests: DataFrame) -> tuple[DataFrame, Change
 
 def _forget_future_orders(receipts: DataFrame, order_outcomes: DataFrame) -> DataFrame:
     """Blank the order_id of receipts that name an order which only a later request places."""
-    placed = order_outcomes.where("order_id IS NOT NULL").selectExpr(
-        "order_id", "request_id AS placed_by"
-    )
+    placed = order_outcomes.where("order_id IS NOT NULL").selectExpr("order_id", "request_id AS placed_by")
     return (
         lookup(receipts, placed, "order_id")
         .withColumn("order_id", F.expr("IF(placed_by > request_id, NULL, order_id)"))

@@ -67,9 +67,9 @@ def _orphans(rows: DataFrame) -> DataFrame:
         children = [name for name in MODEL if _generation(name) == generation]
         parents = [field.parent for name in children for field in MODEL[name].foreign_keys]
         loaded = _of_tables(rows, parents).join(union_all(orphans), "row_id", "left_anti")
-        broken = raw_checks.broken_links(_of_tables(rows, children), loaded)
-        orphans.append(materialise(broken.select("row_id").distinct()))
-    return union_all(orphans)
+        broken = raw_checks.broken_links(_of_tables(rows, children), raw_checks.parent_keys(loaded))
+        orphans.append(materialise(broken.select("row_id")))
+    return union_all(orphans).distinct()
 
 
 @cache

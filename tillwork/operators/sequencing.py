@@ -24,9 +24,7 @@ class Numbered(NamedTuple):
     last_id: int
 
 
-def assign_ids(
-    rows: DataFrame, name: str, order: Order, after: int = 0, only: str = "true"
-) -> Numbered:
+def assign_ids(rows: DataFrame, name: str, order: Order, after: int = 0, only: str = "true") -> Numbered:
     """Give rows the consecutive ids `after + 1`, `after + 2`, ... in `order`.
 
     Rows that fail the SQL condition `only` get a null id. `order` must tell all rows apart; the
@@ -40,18 +38,14 @@ def assign_ids(
     )
     partition = F.expr(f"CAST(shiftright({name}, {_POSITION_BITS}) AS int)")
     sizes = dict(ordered.where("NOT unnumbered").groupBy(partition).count().collect())
-    last_ids = list(
-        accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0) + 1)), initial=after)
-    )
+    last_ids = list(accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0) + 1)), initial=after))
     before = F.expr(f"array({', '.join(f'{last}L' for last in last_ids)})")
     position = F.expr(f"IF(unnumbered, NULL, {name} % {2**_POSITION_BITS} + 1)")
     numbered = ordered.withColumn(name, F.get(before, partition) + position)
     return Numbered(numbered.drop("unnumbered"), last_ids[-1])
 
 
-def running_total(
-    rows: DataFrame, name: str, amount: Column | str, group: Sequence[str], order: Order
-) -> DataFrame:
+def running_total(rows: DataFrame, name: str, amount: Column | str, group: Sequence[str], order: Order) -> DataFrame:
     """Add the column `name`: `amount` summed along `order` within each group, this row included.
 
     Groups may be of any size. A hot group is summed slice by slice, each slice starting from the

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
 
 # The chance of missing a pair that is only just similar enough. Closer pairs are missed less.
@@ -16,12 +17,12 @@ MISS_CHANCE = 0.005
 # About how much two unrelated shops' ranges overlap at most, since all stock the staples.
 _UNRELATED_SIMILARITY = 0.25
 
-# A bucket's members are compared in blocks of about this many, each block in a task of its own.
+# Large groups are cut into blocks of about this many members, which are joined in separate tasks.
 _BLOCK_SIZE = 200
 
 
 def similar_sets(members: DataFrame, min_percent: int) -> DataFrame:
-    """From distinct (owner, element): owner_a < owner_b, shared_count and similarity.
+    """From distinct (owner id, element): owner_a < owner_b, shared_count and similarity.
 
     A pair is similar if the elements in both sets are at least `min_percent` of those in either.
     Equal sets are merged first. MinHash bands then propose candidates, and each candidate is
@@ -32,31 +33,32 @@ def similar_sets(members: DataFrame, min_percent: int) -> DataFrame:
     owners = materialise(
         members.groupBy("owner")
         .agg(F.expr("sort_array(collect_list(element)) AS elements"))
-        .selectExpr("*", "sha2(to_json(elements), 256) AS set_id")
+        .selectExpr("*", "sha2(to_json(elements), 256) AS digest")
+    )
+    # A distinct set goes by the id of its first owner.
+    sets = materialise(
+        owners.groupBy("digest").agg(
+            F.expr("min(owner) AS set_id"), F.expr("count(*) AS owner_count"), F.expr("first(elements) AS elements")
+        )
     )
-    sets = owners.select("set_id", "elements").dropDuplicates(["set_id"])
-    candidates = _bucket_mates(_buckets(sets, *band_shape(owners.count(), min_percent / 100)))
     near = (
-        candidates.join(sets.toDF("set_a", "elements_a"), "set_a")
-        .join(sets.toDF("set_b", "elements_b"), "set_b")
+        _bucket_mates(_buckets(sets, *_band_shape(sets.count(), min_percent / 100)))
+        .unionByName(sets.where("owner_count > 1").selectExpr("set_id AS set_a", "set_id AS set_b"))
+        .join(sets.selectExpr("set_id AS set_a", "elements AS elements_a"), "set_a")
+        .join(sets.selectExpr("set_id AS set_b", "elements AS elements_b", "owner_count"), "set_b")
         .selectExpr(
             "set_a",
             "set_b",
+            "owner_count",
             "BIGINT(size(array_intersect(elements_a, elements_b))) AS shared_count",
             "size(elements_a) + size(elements_b) - shared_count AS either_count",
         )
         .where(f"shared_count * 100 >= either_count * {min_percent:d}")
     )
-    equal = (
-        owners.groupBy("set_id", F.expr("BIGINT(size(elements)) AS size"))
-        .count()
-        .where("count > 1")
-        .selectExpr("set_id AS set_a", "set_id AS set_b", "size AS shared_count", "size AS either_count")
-    )
-    return _between_owners(near.unionByName(equal), owners)
+    return _between_owners(near, lookup(owners.drop("elements"), sets.drop("elements"), "digest", "inner"))
 
 
-def band_shape(set_count: int, min_similarity: float) -> tuple[int, int]:
+def _band_shape(set_count: int, min_similarity: float) -> tuple[int, int]:
     """The number of bands and of hashes in each.
 
     Bands lengthen with the number of sets, which keeps the chance candidates per set few.
@@ -82,36 +84,38 @@ def _buckets(sets: DataFrame, bands: int, length: int) -> DataFrame:
                 yield pa.record_batch([batch["set_id"], bucket.view(np.int64)], ["set_id", "bucket"])
 
     hashed = sets.selectExpr("set_id", "transform(elements, element -> xxhash64(element)) AS hashes")
-    return materialise(hashed.mapInArrow(sign, "set_id string, bucket bigint"))
+    return materialise(hashed.mapInArrow(sign, "set_id bigint, bucket bigint"))
 
 
 def _bucket_mates(buckets: DataFrame) -> DataFrame:
     """The distinct set_a < set_b that share a bucket."""
-    shared = buckets.groupBy("bucket").count().where("count > 1")
-    members = buckets.join(shared.selectExpr("bucket", f"ceil(count / {_BLOCK_SIZE}) AS blocks"), "bucket")
-    visitors = members.selectExpr("bucket", "explode(sequence(0, blocks - 1)) AS block", "set_id AS set_a")
-    residents = members.selectExpr("bucket", "pmod(xxhash64(set_id), blocks) AS block", "set_id AS set_b")
-    return (
-        visitors.join(residents, ["bucket", "block"]).where("set_a < set_b").select("set_a", "set_b").distinct()
-    )
+    members = lookup(buckets, materialise(buckets.groupBy("bucket").count().where("count > 1")), "bucket", "inner")
+    visitors = members.selectExpr("bucket", _every_block("count"), "set_id AS set_a")
+    residents = members.selectExpr("bucket", _own_block("set_id", "count"), "set_id AS set_b")
+    mates = visitors.join(residents.hint("merge"), ["bucket", "block"]).where("set_a < set_b")
+    return mates.select("set_a", "set_b").distinct()
 
 
 def _between_owners(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Turn pairs of sets into the pairs of their owners, a block of owners at a time."""
-    blocks = owners.groupBy("set_id").agg(F.expr(f"ceil(count(*) / {_BLOCK_SIZE}) AS blocks"))
-    residents = owners.join(blocks, "set_id").selectExpr(
-        "set_id AS set_b", "pmod(xxhash64(owner), blocks) AS block", "owner AS second"
-    )
+    """Turn pairs of sets, with the owner_count of set_b, into the pairs of their owners."""
+    visitors = set_pairs.join(owners.selectExpr("set_id AS set_a", "owner AS visitor"), "set_a")
+    residents = owners.selectExpr("set_id AS set_b", _own_block("owner", "owner_count"), "owner AS resident")
     return (
-        set_pairs.join(owners.selectExpr("set_id AS set_a", "owner AS first"), "set_a")
-        .join(blocks.withColumnRenamed("set_id", "set_b"), "set_b")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-        .join(residents, ["set_b", "block"])
-        .where("set_a <> set_b OR first < second")
+        visitors.selectExpr("*", _every_block("owner_count"))
+        .join(residents.hint("merge"), ["set_b", "block"])
+        .where("set_a <> set_b OR visitor < resident")
         .selectExpr(
-            "least(first, second) AS owner_a",
-            "greatest(first, second) AS owner_b",
+            "least(visitor, resident) AS owner_a",
+            "greatest(visitor, resident) AS owner_b",
             "shared_count",
             "shared_count / either_count AS similarity",
         )
     )
+
+
+def _own_block(member: str, group_size: str) -> str:
+    return f"pmod(xxhash64({member}), ceil({group_size} / {_BLOCK_SIZE})) AS block"
+
+
+def _every_block(group_size: str) -> str:
+    return f"explode(sequence(0, ceil({group_size} / {_BLOCK_SIZE}) - 1)) AS block"

@@ -1,13 +1,13 @@
 """What sells best where.
 
-Lines are summed per store and barcode before anything is looked up, so the busiest store and the
+Lines are summed per area and barcode before any name is looked up, so the busiest store and the
 most popular product weigh no more in later steps than any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.rankings import rank_product_names, sales_per_shelf
+from tillwork.operators.rankings import rank_product_names, sales_per_barcode
 from tillwork.operators.sequencing import top_within
 from tillwork.sources.dataset import Source, open_tables
 from tillwork.tables import Tables
@@ -17,7 +17,7 @@ def top_products_by_store(spark: SparkSession, source: Source, *, k: int = 20) -
     """The `k` best-selling product names of each store, by units and then revenue."""
     tables = open_tables(spark, source)
     return (
-        _top_names(tables, sales_per_shelf(tables), "store_id", k)
+        _top_names(tables, "store_id", k)
         .join(tables.store, "store_id")
         .select("store_id", "city", "ranking", "product_name", "total_quantity", "total_sales")
         .orderBy("store_id", "ranking")
@@ -26,9 +26,8 @@ def top_products_by_store(spark: SparkSession, source: Source, *, k: int = 20) -
 
 def top_products_by_state(spark: SparkSession, source: Source, *, k: int = 20) -> DataFrame:
     """The `k` best-selling product names of each state, by units and then revenue."""
-    tables = open_tables(spark, source)
     return (
-        _top_names(tables, _sales_per_area(tables, "state"), "state", k)
+        _top_names(open_tables(spark, source), "state", k)
         .select("state", "ranking", "product_name", "total_quantity", "total_sales")
         .orderBy("state", "ranking")
     )
@@ -36,33 +35,22 @@ def top_products_by_state(spark: SparkSession, source: Source, *, k: int = 20) -
 
 def top_barcodes_by_store(spark: SparkSession, source: Source, *, k: int = 20) -> DataFrame:
     """The `k` best-selling barcodes of each store, by units alone."""
-    tables = open_tables(spark, source)
-    return _top_barcodes(tables, sales_per_shelf(tables), "store_id", "rank_in_store", k)
+    return _top_barcodes(open_tables(spark, source), "store_id", "rank_in_store", k)
 
 
 def top_barcodes_by_city(spark: SparkSession, source: Source, *, k: int = 20) -> DataFrame:
     """The `k` best-selling barcodes of each city name, by units alone."""
-    tables = open_tables(spark, source)
-    return _top_barcodes(tables, _sales_per_area(tables, "city"), "city", "rank_in_city", k)
-
-
-def _sales_per_area(tables: Tables, area: str) -> DataFrame:
-    return (
-        sales_per_shelf(tables)
-        .join(tables.store, "store_id")
-        .groupBy(area, "barcode_number")
-        .agg(F.expr("sum(total_quantity) AS total_quantity"), F.expr("sum(total_sales) AS total_sales"))
-    )
+    return _top_barcodes(open_tables(spark, source), "city", "rank_in_city", k)
 
 
-def _top_names(tables: Tables, sales: DataFrame, area: str, k: int) -> DataFrame:
+def _top_names(tables: Tables, area: str, k: int) -> DataFrame:
     # An area has one row per barcode by now, so one shuffle can serve both merging and ranking.
-    named = sales.repartition(area).join(tables.product_names, "barcode_number")
+    named = sales_per_barcode(tables, area).repartition(area).join(tables.product_names, "barcode_number")
     return rank_product_names(named, [area], k)
 
 
-def _top_barcodes(tables: Tables, sales: DataFrame, area: str, rank: str, k: int) -> DataFrame:
-    units = sales.selectExpr(area, "barcode_number", "total_quantity AS total_qty")
+def _top_barcodes(tables: Tables, area: str, rank: str, k: int) -> DataFrame:
+    units = sales_per_barcode(tables, area).selectExpr(area, "barcode_number", "total_quantity AS total_qty")
     return (
         top_within(units, rank, [area], [F.desc("total_qty"), "barcode_number"], k)
         .join(tables.product_names, "barcode_number")

@@ -38,7 +38,7 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Every foreign key in the raw export that names no readable row of its parent table."""
     rows = materialise(_readable(spark, source))
-    return raw_checks.broken_links(rows, rows)
+    return raw_checks.broken_links(rows, raw_checks.parent_keys(rows).distinct())
 
 
 def check_dataset(spark: SparkSession, source: Source) -> DataFrame:

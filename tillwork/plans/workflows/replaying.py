@@ -51,7 +51,8 @@ def replay_stock_requests(spark: SparkSession, source: str, *, dataset: str | No
     """Replay only the stock effects of carts and deliveries, and write the final inventory.
 
     A delivery refills the shelf for the carts after it, but rescues none before it. Returns every
-    shelf with what this run sold, received and refused there.
+    shelf with what this run sold, received and refused there. No sale is posted, so this job takes
+    the place of a checkout, in a data set that only follows stock.
     """
     target = working_dataset(spark, source, dataset)
     tables = target.tables

@@ -99,9 +99,7 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             Folder(spark, folder).remove()
 
 
-def concurrently(
-    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
-) -> dict[Key, Result]:
+def concurrently(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = {

@@ -37,9 +37,7 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_export(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_export(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One record table or feed as a stream of its files, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:

@@ -156,9 +156,7 @@ class Tables:
         """The date of the chain's latest sale, which analyses take for today."""
         return self.sale.selectExpr("to_date(max(sale_date))").first()[0]
 
-    def overlay(
-        self, readers: Mapping[str, Callable[[], DataFrame]], last_ids: Mapping[str, int]
-    ) -> Tables:
+    def overlay(self, readers: Mapping[str, Callable[[], DataFrame]], last_ids: Mapping[str, int]) -> Tables:
         """A bundle in which `readers` stand in for this one's tables of the same names."""
         stale = {view for view, sources in VIEW_SOURCES.items() if sources & readers.keys()}
         kept = {name: reader for name, reader in self._readers.items() if name not in stale}
