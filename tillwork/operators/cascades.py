@@ -94,16 +94,19 @@ class _Sweep:
         return self.remaining.get(table.name, self._tables[table.name])
 
     def _blockers(self, table: Table) -> DataFrame | None:
-        """Each key of `table` that a restricting key points at, with a blocking_table.
+        """Each key of `table` that a restricting key points at, with the first such blocking_table.
 
         Looking one step down is enough: the model restricts no table that a cascade can reach.
         """
-        holders = [
-            self._rows(child).select(field.name).distinct().toDF(*table.key).withColumn("holder", F.lit(child.name))
-            for child, field in children_of(table.name)
-            if field.on_delete is RESTRICT
-        ]
-        return union_all(holders).groupBy(table.key).agg(F.min("holder").alias("blocking_table")) if holders else None
+        restricting = [(child, field) for child, field in children_of(table.name) if field.on_delete is RESTRICT]
+        if not restricting:
+            return None
+        uses = union_all(
+            self._rows(child).selectExpr(f"{field.name} AS {table.key[0]}", f"{number} AS holder")
+            for number, (child, field) in enumerate(restricting)
+        )
+        first_holder = F.get(F.lit([child.name for child, _ in restricting]), F.min("holder"))
+        return uses.groupBy(table.key).agg(first_holder.alias("blocking_table"))
 
     def _refuse_blocked(self, table: Table, keys: DataFrame, blockers: DataFrame | None) -> DataFrame:
         """Note the keys that are blocked, and return the others."""
