@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args
@@ -42,14 +42,15 @@ _HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Open the source, run the named job, and show or store its result. Returns the exit code."""
-    options = vars(_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(_parser(jobs).parse_args(arguments))
     name, source, output, shown = (options.pop(key) for key in ("job", "source", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillwork").setLevel(logging.INFO)
     try:
-        result = _run(build_session(f"tillwork {name}"), all_jobs()[name], source, options)
+        result = _run(build_session(f"tillwork {name}"), jobs[name], source, options)
     except (TillworkError, AnalysisException, FileNotFoundError, ValueError) as refusal:
         print(f"{name}: {refusal}", file=sys.stderr)
         return 1
@@ -72,10 +73,10 @@ def _run(spark: SparkSession, job: Job, source: str, options: dict) -> DataFrame
     return job(spark, source, **options)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwork", description="Run a job on an export or a data set.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

@@ -51,23 +51,23 @@ def running_total(rows: DataFrame, name: str, amount: Column | str, group: Seque
     Groups may be of any size. A hot group is summed slice by slice, each slice starting from the
     total of those before it. The `group` columns must not be null.
     """
+    ordinary, hot = split_hot_groups(rows, group, order)
+    totals = ordinary.withColumn(name, _summed(amount, group, order))
+    return totals if hot is None else totals.unionByName(total_along_slices(hot, name, amount, group, order))
 
-    def summed(values: Column | str, within: Sequence[str], along: Order) -> Column:
-        window = Window.partitionBy(*within).orderBy(*along)
-        return F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    ordinary, hot = split_hot_groups(rows, group, order)
-    totals = ordinary.withColumn(name, summed(amount, group, order))
-    if hot is None:
-        return totals
+def total_along_slices(
+    sliced: DataFrame, name: str, amount: Column | str, group: Sequence[str], order: Order
+) -> DataFrame:
+    """As `running_total`, for rows that `cut_into_slices` has cut by the same group and order."""
     piece = [*group, SLICE]
     carried = (
-        hot.groupBy(piece)
+        sliced.groupBy(piece)
         .agg(F.sum(amount).alias("carried"))
-        .withColumn("carried", summed("carried", group, [SLICE]) - F.col("carried"))
+        .withColumn("carried", _summed("carried", group, [SLICE]) - F.col("carried"))
     )
-    hot_totals = join_slices(hot, carried, group).withColumn(name, F.col("carried") + summed(amount, piece, order))
-    return totals.unionByName(hot_totals.drop("carried", SLICE))
+    totals = join_slices(sliced, carried, group).withColumn(name, F.col("carried") + _summed(amount, piece, order))
+    return totals.drop("carried", SLICE)
 
 
 def number_within(rows: DataFrame, name: str, group: Sequence[str], order: Order) -> DataFrame:
@@ -89,3 +89,8 @@ def top_within(rows: DataFrame, name: str, group: Sequence[str], order: Order, k
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     best = rows.withColumn(name, place).where(F.col(name) <= k)
     return best.withColumn(name, F.col(name).cast("bigint"))
+
+
+def _summed(values: Column | str, within: Sequence[str], along: Order) -> Column:
+    window = Window.partitionBy(*within).orderBy(*along)
+    return F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))

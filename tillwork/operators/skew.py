@@ -91,15 +91,22 @@ def split_hot_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary groups from those of hot groups, or None if there are none.
 
-    Hot groups are cut into slices that follow `order` and that fit a task. The column `SLICE`
-    rises along a group; the cut is stored, so every later step sees the same slices.
+    The hot groups come as `cut_into_slices` returns them.
     """
     fingerprints = list(hot_keys(rows, group))
     if not fingerprints:
         return rows, None
     is_hot = F.xxhash64(*group).isin(fingerprints)
-    hot = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
-    return rows.where(~is_hot), materialise(hot.withColumn(SLICE, F.spark_partition_id()))
+    return rows.where(~is_hot), cut_into_slices(rows.where(is_hot), group, order)
+
+
+def cut_into_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Cut groups into slices that follow `order` and that fit a task.
+
+    The column `SLICE` rises along a group. The cut is stored, so every later step sees the same slices.
+    """
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
+    return materialise(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def join_slices(hot: DataFrame, per_slice: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -136,7 +136,7 @@ class DataSet:
             {**before.last_ids, **change.last_ids},
             {**before.progress, **change.progress},
         )
-        if not self._versions.publish_text(f"{self.version + 1:012d}.json", listing.to_json()):
+        if not self._versions.publish(f"{self.version + 1:012d}.json", listing.to_json().encode()):
             raise ConflictingWrite(f"{self.root} changed while this job ran; run the job again")
         self.version, self._listing = self.version + 1, listing
         log.info("published version %d of %s", self.version, self.root)

@@ -40,7 +40,7 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, contents: bytes) -> bool:
         """Make a small file appear whole. Returns False if that name is already taken."""
         target = self._to_path(self._path, name)
         if self._system.exists(target):
@@ -48,7 +48,7 @@ class Folder:
         draft = self._to_path(self._path, f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(contents))
         finally:
             stream.close()
         return self._system.rename(draft, target)
