@@ -29,6 +29,11 @@ def valid_quantity(column: Column | str) -> Column:
     return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
+def ascii_lower(column: Column | str) -> Column:
+    """The text with A-Z lower-cased, and all else as it is."""
+    return F.translate(column, ascii_uppercase, ascii_lowercase)
+
+
 def matches(column: Column | str, text: str) -> Column:
     """Whether the search `text` occurs anywhere in the column.
 
@@ -37,7 +42,7 @@ def matches(column: Column | str, text: str) -> Column:
     """
     pattern = text.strip(WHITE_SPACE).translate(_ASCII_TO_LOWER).replace("\\", "\\\\")
     if any(character in ascii_lowercase for character in pattern):
-        column = F.translate(column, ascii_uppercase, ascii_lowercase)
+        column = ascii_lower(column)
     return F.like(column, F.lit(f"%{pattern}%"))
 
 

@@ -4,6 +4,7 @@ Which keys count as hot changes only how work is spread, never a result.
 """
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ _BYTES_PER_ROW = 10
 # Salts fall on tasks at random, so it takes several per task to load the tasks evenly.
 _SALTS_PER_TASK = 16
 
+# The steps of a plan that are too costly to run a second time, only to count keys.
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Deduplicate|Window|Sort|\w+InArrow)\b", re.MULTILINE)
+
 SLICE = "slice_no"
 _SALT = "salt"
 
@@ -35,6 +39,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_scan(rows: DataFrame) -> bool:
+    """Whether `rows` are stored rows, at most filtered or reshaped, and so cheap to read again."""
+    return not _COSTLY_STEP.search(rows._jdf.queryExecution().analyzed().treeString())
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The xxhash64 of each hot key, with the number of average tasks that its rows would fill.
 
@@ -62,13 +71,15 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be very uneven, to a `table` with one row per key.
 
-    A small table is broadcast. Otherwise the rows of hot keys are salted in proportion to their
-    number, and only those keys' table rows are copied. `how` is inner, left, left_semi or left_anti.
+    A small table is broadcast. Otherwise the hot keys of stored rows are found from their key
+    columns and salted in proportion, and only those keys' table rows are copied. Computed rows are
+    left to Spark's adaptive skew join, which sees their sizes in the shuffle, so nothing is computed
+    twice. `how` is inner, left, left_semi or left_anti.
     """
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if is_scan(rows) else {}
     if not hot:
         return rows.join(table, key, how)
     fingerprint = F.xxhash64(*key)
@@ -91,8 +102,9 @@ def split_hot_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary groups from those of hot groups, or None if there are none.
 
-    The hot groups come as `cut_into_slices` returns them.
+    The hot groups come as `cut_into_slices` returns them. Computed rows are stored first.
     """
+    rows = rows if is_scan(rows) else materialise(rows)
     fingerprints = list(hot_keys(rows, group))
     if not fingerprints:
         return rows, None
