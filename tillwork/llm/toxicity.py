@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.calibration import Calibration, calibrate
@@ -29,6 +29,7 @@ from tillwork.runtime import materialise
 _STEM_BYTES = (4, 6)
 _ANY_OTHER_WORD = 1
 _COPY_SHINGLE_WORDS = 5
+_SKETCH_HASHES = 7
 
 
 class ToxicityModel(NamedTuple):
@@ -39,7 +40,7 @@ class ToxicityModel(NamedTuple):
 
     def score(self) -> Column:
         """From 0 to 1, the chance that the column `text` is toxic. It is 0 for null or without words."""
-        return self.calibration.probability(_log_ratio(self.models, text_bytes()))
+        return self.calibration.probability(_log_ratio(self.models, _lowered()))
 
 
 def fit_toxicity(
@@ -58,8 +59,8 @@ def fit_toxicity(
     Null ids and labels teach nothing, and of conflicting labels toxic wins. Without examples of both
     classes, every score is 0.
     """
-    if not 0 < max_grams < 2**SYMBOL_BITS - _ANY_OTHER_WORD:
-        raise ValueError(f"max_grams must be positive and fit {SYMBOL_BITS} bits")
+    if min_lift <= 0 or not 0 < max_grams < 2**SYMBOL_BITS - _ANY_OTHER_WORD:
+        raise ValueError(f"min_lift and max_grams must be positive, and max_grams must fit {SYMBOL_BITS} bits")
     context = docs.sparkSession.sparkContext
     prepare_workers(docs.sparkSession)
     examples = _examples(docs, labels, max_examples)
@@ -86,21 +87,39 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score() < threshold)
 
 
+def _lowered() -> Column:
+    return F.lower(text_bytes().cast("string")).cast("binary")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """(text, toxic). Copies, known by their MinHash, count once, or their every word would lean one way."""
+    """(text, toxic), without copies, whose every word would otherwise lean towards their class.
 
-    @F.arrow_udf("bigint")
-    def min_hash(texts: pa.Array) -> pa.Array:
+    A text counts as a copy if earlier ones of its class hold most of its smallest shingle hashes.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def sketch(texts: pa.Array) -> pa.Array:
         hashes = (shingle_hashes(text, _COPY_SHINGLE_WORDS).view(np.int64) for text in texts.to_pylist())
-        return pa.array([found.min(initial=2**63 - 1) for found in hashes], pa.int64())
+        return pa.array([np.sort(found)[:_SKETCH_HASHES].tolist() for found in hashes], pa.list_(pa.int64()))
 
     known = labels.selectExpr("doc_id", "boolean(toxic) AS toxic").dropna()
     merged = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = merged.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-    place = F.row_number().over(Window.partitionBy("family", "toxic").orderBy("doc_id", "text"))
-    ranked = labelled.withColumn("family", min_hash("text")).withColumn("place", place)
-    return materialise(ranked.where("place = 1").select("text", "toxic"))
+    joined = docs.select("doc_id", _lowered().alias("text")).join(F.broadcast(chosen), "doc_id")
+    labelled = materialise(joined.withColumn("sketch", sketch("text")))
+    originals = (
+        labelled.selectExpr("toxic", "struct(doc_id, size(sketch) AS hashes) AS holder", "explode(sketch) AS hash")
+        .groupBy("toxic", "hash", "holder")
+        .count()
+        .groupBy("toxic", "hash")
+        .agg(F.expr("min(struct(holder, count)) AS first"))
+        .groupBy("first.holder")
+        .agg(F.sum("first.count").alias("own"))
+        .where("2 * own > holder.hashes")
+        .select("holder.doc_id")
+        .distinct()
+    )
+    return labelled.join(F.broadcast(materialise(originals)), "doc_id", "left_semi").select("text", "toxic")
 
 
 def _count_by_class(examples: DataFrame, occurrences: Callable[[Pieces], tuple], name: str, kind: str) -> DataFrame:
