@@ -27,7 +27,7 @@ PHONES = ["099-77", "099 77", "(099)77", "", "-", "011-2", "1234", "12-34", *(f"
 TYPED_PHONES = [*PHONES, *(f"097-{no}" for no in range(25)), " 099-77\t", "\N{IDEOGRAPHIC SPACE}097-1", " ", None]
 QUANTITIES = [
     *"1111222346", "+2", "007", " 3\n", "\N{NO-BREAK SPACE}1", "0", "-1", "3.0", "1e2", "1_0", "３", "", None,
-    str(2**40), str(2**63),
+    str(2**40), str(2**63 - 1), str(2**63),
 ]
 WRITTEN_TIMES = [*["2025-03-09 02:30:00", "2025-01-02 03:04:05"] * 9, "2025-02-30 10:00:00", "2025-1-2", ""]
 MOMENTS = [

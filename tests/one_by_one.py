@@ -1,7 +1,9 @@
 """The workflows done the obvious way, one request at a time, to compare the set-based jobs with."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+LARGEST = 2**63 - 1
 
 
 def text(typed):
@@ -38,6 +40,20 @@ class Chain:
                 self.journal.append((request_id, request["kind"], *getattr(self, f"_{request['kind']}")(request)))
         return self
 
+    def reorder(self, now, threshold=10, target=40):
+        """Place the automatic orders, and return them."""
+        received = {receipt[1] for receipt in self.receipts}
+        on_order = {(order[1], line[0]) for no, order in self.orders.items() if no not in received for line in order[4]}
+        wanted = defaultdict(list)
+        for (store, barcode), stock in self.stock.items():
+            offers = [(prices[barcode], supplier) for supplier, prices in self.offers.items() if barcode in prices]
+            if stock <= threshold and (store, barcode) not in on_order and offers:
+                wanted[store, min(offers)[1]].append((barcode, target - stock))
+        by_urgency = sorted(wanted, key=lambda key: (key[0], -max(units for _, units in wanted[key]), key[1]))
+        placed = [(no, *key, now, wanted[key]) for no, key in enumerate(by_urgency, max(self.orders, default=0) + 1)]
+        self.orders.update((order[0], order) for order in placed)
+        return placed
+
     def tables(self):
         return {
             "store_inventory": [(*shelf, stock, self.prices[shelf]) for shelf, stock in self.stock.items()],
@@ -62,11 +78,14 @@ class Chain:
         if store not in self.stores:
             return "unknown_store", None, None
         for barcode, quantity in entries(request):
-            if quantity and quantity <= self.stock.get((store, barcode), 0):
-                self.stock[store, barcode] -= quantity
+            if quantity and quantity <= self.stock.get((store, barcode), 0) - basket[barcode]:
                 basket[barcode] += quantity
         if not basket:
             return "empty_cart", None, None
+        if sum(units * self.prices[store, barcode] for barcode, units in basket.items()) > LARGEST:
+            return "too_large", None, None
+        for barcode, units in basket.items():
+            self.stock[store, barcode] -= units
         customer, is_new = self._account(request) if text(request["phone"]) else (None, False)
         if is_new and text(request["enroll"]) in ("y", "Y"):
             self.members[customer] = [text(request["member_name"]), 0]
@@ -90,6 +109,8 @@ class Chain:
                 lines[barcode] += quantity
         if not lines:
             return "empty_order", None, None
+        if lines.total() > LARGEST:
+            return "too_large", None, None
         order_id = max(self.orders, default=0) + 1
         self.orders[order_id] = (order_id, store, supplier, request["requested_at"], list(lines.items()))
         return "created", order_id, None
@@ -104,6 +125,9 @@ class Chain:
             return "no_lines", None, None
         counted = dict(reversed(list(entries(request))))
         lines = [(barcode, counted.get(barcode) or ordered) for barcode, ordered in order[4]]
+        levels = [self.stock.get((order[1], barcode), 0) + units for barcode, units in lines]
+        if max(*levels, sum(units for _, units in lines)) > LARGEST:
+            return "too_large", None, None
         for barcode, units in lines:
             if (order[1], barcode) in self.stock:
                 self.stock[order[1], barcode] += units

@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -19,6 +20,22 @@ from tillwork.tables import Tables
 
 STRAINED = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}
 
+NOON = datetime(2025, 7, 2, 12)
+
+SHOP = {
+    "store": [(1, "state", "city", "street", "1", "00:00", "24:00")],
+    "product": [(code, f"product {code}", None, None, 1, "brand") for code in "abc"],
+    "store_inventory": [(1, "a", 10, 25)],
+    "supplier_catalog": [(1, "one", None, [("a", 5), ("b", 5)]), (2, "two", None, [])],
+}
+
+
+def request(request_id, kind, *entries, **fields):
+    """A row of the request log, by default for the `SHOP`."""
+    usual = {"requested_at": NOON, "store_id": 1, "phone": None}
+    typed = [{"barcode_number": barcode, "quantity": quantity} for barcode, quantity in entries]
+    return {"request_id": request_id, "kind": kind, "entries": typed, **usual, **fields}
+
 
 @contextmanager
 def settings(spark, values):
@@ -79,6 +96,10 @@ def rows(frame):
     return ordered(frame.collect())
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_tables(spark, dataset, expected):
     """The data set in that folder holds exactly the `expected` rows in each of those tables."""
     tables = DataSet(spark, dataset).tables

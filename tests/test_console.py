@@ -65,3 +65,17 @@ def test_a_faulty_query_is_an_error_rather_than_a_refusal(console, statement):
 def test_a_script_goes_on_after_a_query_fails_while_running(spark, awkward):
     report = adhoc_sql(spark, awkward, statements=["SELECT raise_error(city) FROM store", "SELECT * FROM store"])
     assert rows(report) == [(1, "error", None), (2, "ok", 8)]
+
+
+def test_comments_and_slips_dont_make_a_query_something_else(spark, awkward):
+    statuses = {
+        "SELECT from_json(city,'a int',map('mode','FAILFAST')) FROM store": "error",
+        "SELECT * FROM store; -- all": "ok",
+        "WITH t AS (SELECT * FROM store) SELECT * FROM t WHERE (": "error",
+        "/* it's; */ SELECT '--;' /* a /* nested */ one */": "ok",
+        "-- why\nSELECT ';', 'insert' FROM (": "error",
+        "SHOW TABLES; /* all */ ;": "ok",
+        "WITH t AS (SELECT 1) INSERT INTO (": "refused",
+        "SELECT 1; -- first\nDROP VIEW sale": "refused",
+    }
+    assert [row[1] for row in rows(adhoc_sql(spark, awkward, statements=list(statuses)))] == list(statuses.values())

@@ -1,19 +1,22 @@
 """Data sets change all at once or not at all, and are checked when loaded and opened."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows, tables_of
+from tests.support import NOON, SHOP, assert_tables, request, rows, tables_of, write_export
 from tillwork import Change, DataSet, open_tables
 from tillwork.errors import BrokenRules, ConflictingWrite, MissingTables
 from tillwork.model import MODEL, REQUIRED_TABLES
 from tillwork.plans.upkeep.loading import compact_dataset, dataset_status, load_dataset, open_dataset
 from tillwork.plans.upkeep.quality import check_dataset
+from tillwork.plans.workflows.selling import checkout_batch
 from tillwork.runtime import concurrently, materialise, shared_folder, temporary_steps
 from tillwork.sources.files import Folder
+from tillwork.streaming.takings import DAILY_SALES, merge_daily_sales
 
 
 def brands(spark, *ids):
@@ -88,7 +91,7 @@ def test_a_load_replaces_the_tables_unless_it_breaks_a_rule(spark, dataset):
 
 def test_a_check_lists_the_broken_rules(spark):
     assert rows(check_dataset(spark, tables_of(spark, non_member=[(1,)]))) == [
-        ("non_member.customer_id is not in customer", 1)
+        ("records", "non_member", "foreign_key", "customer_id", 1)
     ]
 
 
@@ -137,6 +140,64 @@ def test_opening_names_every_missing_table_and_changes_nothing(spark, dataset):
     assert DataSet(spark, dataset).version == 1
 
 
+def test_opening_looks_at_the_storage_rather_than_the_listing(spark, tmp_path, dataset):
+    def copy_without(folder, *names):
+        return str(shutil.copytree(folder, tmp_path / names[0], ignore=shutil.ignore_patterns(*names)))
+
+    publish_empty(spark, dataset, MODEL)
+    broken = copy_without(dataset, "member", "sale_detail", "supply_record")
+    for opener in (open_dataset, open_tables, check_dataset, checkout_batch):
+        with pytest.raises(MissingTables, match=": member, sale_detail$"):
+            opener(spark, broken)
+    lacking = dataset_status(spark, broken).where("status <> 'present'")
+    assert [row[1] for row in rows(lacking)] == ["missing", "missing", "absent"]
+
+    legacy = dataset_status(spark, copy_without(dataset, "product_type", "supply_record")).where("status <> 'present'")
+    assert rows(legacy) == [("product_type", "absent", None), ("supply_record", "created", 0)]
+
+    export = copy_without(write_export(tmp_path / "export"), "sale.parquet", "product.parquet", "supply_record.parquet")
+    for opener in (open_dataset, load_dataset):
+        with pytest.raises(MissingTables, match=": brand, product, sale$"):
+            opener(spark, export)
+
+
+def test_the_latest_patch_of_a_row_holds_until_compacting_folds_it_in(spark, dataset):
+    publish_empty(spark, dataset, MODEL)
+    stored = DataSet(spark, dataset)
+    stored.commit(Change(append={"brand": brands(spark, 1, 2, 3)}))
+    for name, removed in (("first", "brand_id = 2"), ("second", "brand_id = 3")):
+        patch = brands(spark, 2, 3, 4).selectExpr("brand_id", f"'{name}' AS brand_name", f"{removed} AS removed")
+        stored.commit(Change(patch={"brand": patch}))
+    expected = {"brand": [(1, "brand 1"), (2, "second"), (4, "second")]}
+    assert_tables(spark, dataset, expected)
+    assert stored.unlisted_folders() == []
+
+    compact_dataset(spark, dataset, tables=["brand"])
+    assert_tables(spark, dataset, expected)
+    assert len(DataSet(spark, dataset).tables.brand.inputFiles()) == 1
+
+
+def test_a_reloaded_data_set_sells_no_cart_twice_and_reuses_no_id(spark, tmp_path, dataset):
+    log = [request(1, "sale", ("a", "4")), request(2, "sale", ("a", "1"))]
+    checkout_batch(spark, write_export(tmp_path / "shop", **SHOP, request_log=log[:1]), dataset=dataset)
+    DataSet(spark, dataset).commit(Change(last_ids={"sale": 8}))
+    copy = str(tmp_path / "copy")
+    load_dataset(spark, dataset, dataset=copy, strict=True)
+    checkout_batch(spark, write_export(tmp_path / "inbox", request_log=log), dataset=copy)
+    sold = [(1, "a", 4, 25), (9, "a", 1, 25)]
+    assert_tables(spark, copy, {"sale_detail": sold, "store_inventory": [(1, "a", 5, 25)]})
+
+
+def test_a_compacted_summary_keeps_its_periods(spark, dataset):
+    publish_empty(spark, dataset, MODEL)
+    sales = [(1, 1, None, NOON, 10), (2, 1, None, datetime(2025, 1, 1), 10), (3, 1, None, NOON, 10)]
+    merge_daily_sales(DataSet(spark, dataset), tables_of(spark, sale=sales[:2]).sale)
+    assert any(DAILY_SALES in row[0] for row in rows(compact_dataset(spark, dataset)))
+    merge_daily_sales(DataSet(spark, dataset), tables_of(spark, sale=sales).sale)
+    summary = DataSet(spark, dataset).tables[DAILY_SALES]
+    assert rows(summary.selectExpr("month(sale_day)", "total_sales")) == [(1, 10), (7, 20)]
+
+
 def test_a_folder_that_isnt_there_is_an_error(spark, dataset):
     with pytest.raises(FileNotFoundError, match=dataset):
         open_dataset(spark, dataset)

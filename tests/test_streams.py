@@ -9,7 +9,17 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.one_by_one import Chain
-from tests.support import assert_matches_plain_sql, assert_tables, rows, tables_of, write_records
+from tests.support import (
+    NOON,
+    SHOP,
+    assert_matches_plain_sql,
+    assert_tables,
+    request,
+    rows,
+    tables_of,
+    write_export,
+    write_records,
+)
 from tillwork import Change, DataSet
 from tillwork.errors import TillworkError
 from tillwork.streaming.best_sellers import best_sellers_stream
@@ -117,3 +127,33 @@ def test_daily_sales_count_a_repeated_batch_once_and_leave_other_days_alone(spar
     days = rows(summary.selectExpr("day(sale_day)", "sale_count", "total_sales"))
     assert days == [(1, 1, 10), (2, 2, 20), (3, 1, 10)]
     assert len(first_day_files) == 1 and first_day_files[0] in summary.inputFiles()
+
+
+def test_daily_sales_take_a_new_sale_below_the_highest_id_merged(spark, dataset, either_way):
+    for ids in ([5], [3, 5]):
+        merge_daily_sales(DataSet(spark, dataset), tables_of(spark, sale=[(no, 1, None, NOON, no) for no in ids]).sale)
+    assert rows(DataSet(spark, dataset).tables[DAILY_SALES].select("sale_count", "total_sales")) == [(2, 8)]
+
+
+def test_a_stream_refuses_to_follow_a_data_set(spark, awkward, dataset):
+    loaded = DataSet(spark, dataset)
+    loaded.start_from(awkward)
+    loaded.commit(Change())
+    with pytest.raises(ValueError, match="is a data set"):
+        store_takings_stream(spark, dataset)
+
+
+def test_requests_that_land_out_of_order_stop_the_stream_until_accepted(spark, tmp_path, dataset):
+    started = DataSet(spark, dataset)
+    started.start_from(write_export(tmp_path / "shop", **SHOP))
+    started.commit(Change())
+    for age, typed in enumerate([request(2, "sale", ("a", "7")), request(1, "sale", ("a", "2"))]):
+        path = tmp_path / "inbox" / "request_log.parquet" / f"{age}.parquet"
+        write_records(path, "request_log", [typed])
+        os.utime(path, (10**9 + age, 10**9 + age))
+
+    inbox = str(tmp_path / "inbox")
+    with pytest.raises(Exception, match="request 1 has arrived after request 2"):
+        checkout_stream(spark, inbox, dataset=dataset, pace=Pace(files_per_batch=1))
+    assert_tables(spark, dataset, {"store_inventory": [(1, "a", 3, 25)]})
+    assert rows(checkout_stream(spark, inbox, dataset=dataset, pace=Pace(accept_late=True))) == [(1, "a", 2, 9, 225, 1)]

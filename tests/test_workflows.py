@@ -1,14 +1,14 @@
 """The workflows leave the tables that applying requests one by one would, and never apply one twice."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime, time, timedelta
 
 import pytest
 
 from tests.awkward import LAST_ORDER_ID, awkward_tables
-from tests.one_by_one import Chain
-from tests.support import assert_tables, ordered, rows, write_export
-from tillwork import DataSet
+from tests.one_by_one import LARGEST, Chain
+from tests.support import NOON, SHOP, assert_tables, ordered, request, rows, tables_of, write_export
+from tillwork import Change, DataSet
 from tillwork.operators.checkout import REFUSED_CART_ENTRIES
 from tillwork.operators.integrity import count_violations
 from tillwork.operators.merging import IMPORTED_CUSTOMER_IDS
@@ -16,7 +16,9 @@ from tillwork.operators.ordering import SKIPPED_ORDER_ENTRIES
 from tillwork.operators.receiving import DELIVERED_LINES
 from tillwork.plans.reports.purchasing import pending_orders
 from tillwork.plans.upkeep.merging import merge_duplicate_customers, merge_imported_customers
+from tillwork.plans.workflows.closing import close_trading_days
 from tillwork.plans.workflows.membership import register_members, register_non_members
+from tillwork.plans.workflows.previews import allocate_stock, restock
 from tillwork.plans.workflows.purchasing import (
     auto_reorder,
     create_purchase_orders,
@@ -25,25 +27,34 @@ from tillwork.plans.workflows.purchasing import (
 )
 from tillwork.plans.workflows.replaying import replay_request_log, replay_stock_requests
 from tillwork.plans.workflows.selling import accrue_points, checkout_batch, recompute_sale_totals
-
-NOON = datetime(2025, 7, 2, 12)
-
-SHOP = {
-    "store": [(1, "state", "city", "street", "1", "00:00", "24:00")],
-    "product": [(code, f"product {code}", None, None, 1, "brand") for code in "abc"],
-    "store_inventory": [(1, "a", 10, 25)],
-    "supplier_catalog": [(1, "one", None, [("a", 5), ("b", 5)]), (2, "two", None, [])],
+from tillwork.sources.export import SCHEMAS
+from tillwork.streaming.requests import receive_orders_stream
+
+HALF = str(2**62)
+
+OVERSIZED = {
+    **dict.fromkeys(SCHEMAS, []),
+    **SHOP,
+    "purchase_order": [(no, 1, 1, NOON, [("a", 1), ("b", 1)][: 1 + (no == 4)]) for no in (1, 2, 3, 4)],
+    "request_log": [
+        request(1, "order", ("a", str(LARGEST)), ("b", "1"), supplier_id=1),
+        request(2, "order", ("a", str(LARGEST)), supplier_id=1),
+        request(3, "receipt", ("a", str(LARGEST)), supplier_id=1, order_id=1),
+        request(4, "receipt", ("a", HALF), supplier_id=1, order_id=1),
+        request(5, "receipt", ("a", HALF), supplier_id=1, order_id=2),
+        request(6, "receipt", supplier_id=1, order_id=3),
+        request(7, "receipt", ("b", str(LARGEST)), supplier_id=1, order_id=4),
+        request(8, "sale", ("a", HALF)),
+        request(9, "sale", ("a", "12")),
+    ],
 }
 
 
-def request(request_id, kind, *entries, **fields):
-    return {"request_id": request_id, "kind": kind, "requested_at": NOON, "store_id": 1, "entries": entries, **fields}
-
-
 def test_replay_equals_one_by_one(spark, awkward, dataset, either_way):
     records = awkward_tables()
     expected = Chain(records).apply(records["request_log"])
-    assert len({row[1:3] for row in expected.journal}) == 18, "the log must provoke every outcome"
+    outcomes = {row[1:3] for row in expected.journal if row[2] != "too_large"}
+    assert len(outcomes) == 18, "the log must provoke every ordinary outcome"
     assert any(receipt[1] > LAST_ORDER_ID for receipt in expected.receipts), "and receive an order that it placed"
 
     assert rows(replay_request_log(spark, awkward, dataset=dataset)) == ordered(expected.journal)
@@ -181,3 +192,93 @@ def test_importing_customers_again_adds_no_points(spark, awkward, dataset):
     assert rows(merge_imported_customers(spark, awkward, dataset=dataset)) == merged
     id_map = DataSet(spark, dataset).tables[IMPORTED_CUSTOMER_IDS].select("customer_id", "phone_number")
     assert rows(id_map) == [row[:2] for row in merged if row[2] != "existing"] != []
+
+
+def test_an_oversized_order_or_delivery_fails_alone(spark, tmp_path):
+    shop = write_export(tmp_path, **OVERSIZED)
+    assert rows(create_purchase_orders(spark, shop)) == [
+        (1, "too_large", None, 2, None, 0, 0),
+        (2, "created", 5, 1, LARGEST, 0, 0),
+    ]
+    assert [row[:3] for row in rows(receive_orders(spark, shop))] == [
+        (3, "too_large", None),
+        (4, "received", 1),
+        (5, "too_large", None),
+        (6, "received", 2),
+        (7, "too_large", None),
+    ]
+    assert rows(restock(spark, shop)) == [(1, "a", 10, 2**62 + 11)]
+    streamed = receive_orders_stream(spark, shop)
+    assert rows(streamed) == [(1, "a", 4, 1, 2**62, 2**62 + 10), (2, "a", 6, 3, 1, 2**62 + 11)]
+
+
+def test_replays_refuse_oversized_requests_of_every_kind(spark, tmp_path, dataset):
+    shop = write_export(tmp_path / "shop", **OVERSIZED)
+    expected = Chain(OVERSIZED).apply(OVERSIZED["request_log"])
+    assert [row[0] for row in expected.journal if row[2] == "too_large"] == [1, 3, 5, 7, 8]
+
+    assert rows(replay_request_log(spark, shop, dataset=dataset)) == expected.journal
+    assert_tables(spark, dataset, expected.tables())
+    assert rows(replay_stock_requests(spark, shop)) == [(1, "a", 12, 2**62 + 1, 0, 2**62 - 1)]
+
+
+def test_a_replay_logs_the_delivered_lines_that_arent_stocked(spark, tmp_path, dataset):
+    log = [request(1, "sale", ("a", "3")), request(2, "receipt", supplier_id=1, order_id=4)]
+    replay_request_log(spark, write_export(tmp_path / "shop", **{**OVERSIZED, "request_log": log}), dataset=dataset)
+    delivered = DataSet(spark, dataset).tables[DELIVERED_LINES].select("barcode_number", "not_stocked", "stock_after")
+    assert rows(delivered) == [("a", False, 8), ("b", True, None)]
+
+
+def test_a_preview_sees_the_stock_that_a_checkout_left(spark, tmp_path, dataset):
+    log = [request(1, "sale", ("a", "6")), request(2, "sale", ("a", "6"), ("a", "3"))]
+    checkout_batch(spark, write_export(tmp_path / "shop", **SHOP, request_log=log[:1]), dataset=dataset)
+    allocated = allocate_stock(spark, write_export(tmp_path / "inbox", request_log=log), dataset=dataset)
+    assert rows(allocated) == [(2, 1, "insufficient_stock", 25, 4), (2, 2, "admitted", 25, 1)]
+    assert DataSet(spark, dataset).version == 1
+
+
+def test_a_sale_loaded_late_with_a_lower_id_still_earns_its_points(spark, tmp_path, dataset):
+    member = [(1, "m", True, "name", 0, False)]
+    shop = write_export(tmp_path / "shop", **SHOP, customer_account=member, sale=[(5, 1, 1, NOON, 100)])
+    accrue_points(spark, shop, dataset=dataset)
+    DataSet(spark, dataset).commit(Change(append={"sale": tables_of(spark, sale=[(3, 1, 1, NOON, 700)]).sale}))
+    assert rows(accrue_points(spark, shop, dataset=dataset)) == [(1, 1, 1, 7, 8)]
+
+
+def test_trading_days_close_one_by_one_and_resume_after_a_stop(spark, tmp_path, dataset, monkeypatch):
+    records = awkward_tables()
+    log = sorted({typed["request_id"]: typed for typed in records["request_log"]}.items())
+    days = {date(2025, 7, 1): log[:150], date(2025, 7, 4): log[150:300], date(2025, 7, 5): log[300:]}
+    chain, expected = Chain(records), []
+    for day, requests in days.items():
+        first_handled = next(no for no, typed in requests if typed["kind"] != "SALE")
+        for no, typed in requests:
+            shift = 9 if typed["kind"] == "SALE" else 0 if no == first_handled else -(no % 3)
+            typed["requested_at"] = datetime.combine(day + timedelta(shift), time(12))
+        sales, receipts = len(chain.sales), len(chain.receipts)
+        placed = chain.apply(typed for _, typed in requests).reorder(datetime.combine(day, time(23, 59, 59)))
+        for store in chain.stores:
+            totals = [sale[4] for sale in chain.sales[sales:] if sale[1] == store]
+            lines = [line for got in chain.receipts[receipts:] if chain.orders[got[1]][1] == store for line in got[4]]
+            orders = [sum(units for _, units in order[4]) for order in placed if order[1] == store]
+            restocked = sum(units for barcode, units in lines if (store, barcode) in chain.stock)
+            value = sum(stock * chain.prices[shelf] for shelf, stock in chain.stock.items() if shelf[0] == store)
+            figures = (len(totals), sum(totals), restocked, value, len(orders), sum(orders))
+            expected.append((day, store, *(figure if figure <= LARGEST else None for figure in figures)))
+
+    commit = DataSet.commit
+
+    def dying_on_the_second_day(self, change):
+        if self.version == 1:
+            raise OSError("power cut")
+        commit(self, change)
+
+    export = write_export(tmp_path / "export", **records)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(DataSet, "commit", dying_on_the_second_day)
+        close_trading_days(spark, export, dataset=dataset)
+    assert rows(close_trading_days(spark, export, dataset=dataset)) == ordered(expected)
+    assert rows(close_trading_days(spark, export, dataset=dataset)) == ordered(expected)
+    assert DataSet(spark, dataset).version == 3
+    assert_tables(spark, dataset, chain.tables())
+    assert rows(close_trading_days(spark, write_export(tmp_path / "empty"))) == []

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.errors import TillworkError
 from tillwork.jobs import Job, all_jobs
+from tillwork.model import MODEL
 from tillwork.plans.upkeep.loading import dataset_status, open_dataset
 from tillwork.runtime import build_session
-from tillwork.sources.catalog import CATALOG_PREFIX
-from tillwork.sources.dataset import DataSet
-from tillwork.sources.files import Folder
+from tillwork.sources.dataset import DataSet, is_folder, stored_tables
 from tillwork.streaming.runner import Pace
 
 # How a job's parameter is given, by its type. Parameters of other types are given as JSON.
@@ -62,10 +61,11 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
 
 
 def _run(spark: SparkSession, job: Job, source: str, options: dict) -> DataFrame:
-    if not source.startswith(CATALOG_PREFIX):
-        if not Folder(spark, source).exists():
-            raise FileNotFoundError(f"there is no folder {source}")
-        if job is not dataset_status and DataSet(spark, source).version:
+    if is_folder(source) and job is not dataset_status:
+        given = stored_tables(spark, source)
+        # A folder of feeds or of database files has no tables, and an inbox of a started data set needs none.
+        is_inbox = "dataset" in options and DataSet(spark, options["dataset"]).version
+        if given.version or (any(map(given.holds, MODEL)) and not is_inbox):
             open_dataset(spark, source)
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation is DataFrame:

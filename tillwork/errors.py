@@ -24,6 +24,18 @@ class BrokenRules(TillworkError):
         self.counts = dict(counts)
 
 
+class ClashingKeys(TillworkError):
+    """Database files disagree. Each clash is a table, its number of such keys, the first, and two files with it."""
+
+    def __init__(self, clashes: Sequence[tuple[str, int, str, Sequence[str]]]):
+        told = (f"{table} ({count}), first {key} in {' and '.join(files)}" for table, count, key, files in clashes)
+        super().__init__(f"clashing keys: {'; '.join(told)}")
+
+
+class RequestsOutOfOrder(TillworkError):
+    """A new request has reached a stream after later ones were applied."""
+
+
 class ConflictingWrite(TillworkError):
     """Another job published to the data set after this one opened it."""
 

@@ -12,6 +12,8 @@ NUMBER = "bigint"
 TEXT = "string"
 TIME = "timestamp_ntz"
 
+LARGEST_NUMBER = 2**63 - 1
+
 # Stands for the moment of loading in a column's default.
 NOW = "now"
 
@@ -181,6 +183,7 @@ MODEL = {
 CATEGORY_TABLES = ("product_type", "product_type_assignment")
 SUPPLY_TABLES = ("supply_record", "supply_record_detail")
 REQUIRED_TABLES = tuple(name for name in MODEL if name not in CATEGORY_TABLES + SUPPLY_TABLES)
+SERIAL_TABLES = tuple(name for name, table in MODEL.items() if table.serial)
 
 # A column name has one type, whichever table it stands in.
 COLUMN_TYPES = {field.name: field.type for table in MODEL.values() for field in table.fields}

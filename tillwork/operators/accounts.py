@@ -12,7 +12,7 @@ from tillwork.functions.retail import points_for_sale
 from tillwork.operators.sequencing import assign_ids
 from tillwork.operators.skew import lookup
 from tillwork.sources.requests import MEMBER, NON_MEMBER, SALE
-from tillwork.tables import Change, Tables
+from tillwork.tables import REMOVED, Change, Tables
 
 REGISTRATION_OUTCOMES = "registration_outcomes"
 
@@ -59,8 +59,9 @@ def resolve_accounts(tables: Tables, visits: DataFrame) -> DataFrame:
         F.expr("min_by(member_name, request_id) AS first_name"),
         F.expr(f"min_by(member_name, IF(kind = '{MEMBER}', request_id, NULL)) AS signup_name"),
     )
+    known = tables.accounts_for(visits.selectExpr("phone AS phone_number"))
     phones = (
-        firsts.join(tables.accounts.withColumnRenamed("phone_number", "phone"), "phone", "left")
+        firsts.join(known.withColumnRenamed("phone_number", "phone"), "phone", "left")
         .selectExpr("*", f"{_JOINED_BY} AS joined_by")
         .selectExpr(
             "phone",
@@ -79,21 +80,16 @@ def resolve_accounts(tables: Tables, visits: DataFrame) -> DataFrame:
     return numbered.rows.withColumn("customer_id", F.coalesce("customer_id", "new_id")).drop("new_id")
 
 
-def update_accounts(tables: Tables, resolved: DataFrame, earned: DataFrame | None = None) -> Change:
+def update_accounts(resolved: DataFrame, earned: DataFrame | None = None) -> Change:
     """Enter resolved accounts in the customer tables, and credit the points `earned`, if any."""
     created = resolved.where("created_by IS NOT NULL").selectExpr("customer_id", "phone AS phone_number")
-    joined = resolved.where("joined_by IS NOT NULL").select("customer_id", "member_name", "point")
-    listed = resolved.where("listed_by IS NOT NULL AND joined_by IS NULL").select("customer_id")
-    converted = resolved.where("was_non_member AND joined_by IS NOT NULL")
-    change = Change(append={"customer": created})
-    if converted.isEmpty():
-        change |= Change(append={"non_member": listed})
-    else:
-        staying = tables.non_member.join(converted, "customer_id", "left_anti")
-        change |= Change(replace={"non_member": staying.unionByName(listed)})
+    listings = resolved.where("IF(joined_by IS NULL, listed_by IS NOT NULL, was_non_member)")
     if earned is None:
-        return change | Change(append={"member": joined})
-    return change | Change(replace={"member": credit_points(tables.member.unionByName(joined), earned)})
+        members = resolved.where("joined_by IS NOT NULL")
+    else:
+        members = credit_points(resolved.where("was_member OR joined_by IS NOT NULL"), earned)
+    non_members = listings.selectExpr("customer_id", f"joined_by IS NOT NULL AS {REMOVED}")
+    return Change(append={"customer": created}, patch={"member": members, "non_member": non_members})
 
 
 def credit_points(members: DataFrame, earned: DataFrame) -> DataFrame:
@@ -134,4 +130,4 @@ def register(tables: Tables, requests: DataFrame) -> Change:
     """Apply member sign-ups and non-member registrations, each seeing the earlier ones."""
     resolved = resolve_accounts(tables, requests)
     outcomes = registration_outcomes(requests, resolved)
-    return update_accounts(tables, resolved) | Change(append={REGISTRATION_OUTCOMES: outcomes})
+    return update_accounts(resolved) | Change(append={REGISTRATION_OUTCOMES: outcomes})

@@ -90,7 +90,7 @@ def count_pairs(ordinary: DataFrame, wide: DataFrame | None = None, min_count: i
     recurring = lines.join(recurring_items, "item", "left_semi")
     occasional = lines.join(recurring_items, "item", "left_anti")
     in_wide_baskets = [
-        _occurrences(_strips(_gather(recurring))),
+        _occurrences(strips(recurring)),
         _find_in_baskets(known, occasional, "a", lines, "b"),
         _find_in_baskets(known, occasional, "b", recurring, "a"),
     ]
@@ -109,6 +109,18 @@ def frequent_pairs(items: DataFrame, baskets: Baskets, min_count: int) -> DataFr
     return pairs
 
 
+def strips(wide_lines: DataFrame) -> DataFrame:
+    """Spread wide baskets over the cluster, as one tail for every `WIDE_BASKET` of their items.
+
+    The column `own` says how many of a tail's first items are that strip's to combine with later ones.
+    """
+    baskets = _gather(wide_lines)
+    starts = f"explode(sequence(1, size, {WIDE_BASKET})) AS start"
+    tails = (f"slice({column}, start, size) AS {column}" for column in ("items", "units") if column in baskets.columns)
+    cut = baskets.selectExpr("*", starts).selectExpr(*tails, f"{WIDE_BASKET} AS own")
+    return cut.repartition(shuffle_partitions(baskets.sparkSession))
+
+
 def _gather(lines: DataFrame) -> DataFrame:
     if "units" not in lines.columns:
         baskets = lines.groupBy("sale_id").agg(F.expr("sort_array(collect_list(item)) AS items"))
@@ -117,13 +129,6 @@ def _gather(lines: DataFrame) -> DataFrame:
     return baskets.selectExpr("sale_id", "lines.item AS items", "lines.units AS units", "size(lines) AS size")
 
 
-def _strips(baskets: DataFrame) -> DataFrame:
-    """Spread wide baskets over the cluster, as one tail for every `WIDE_BASKET` of their items."""
-    starts = f"explode(sequence(1, size, {WIDE_BASKET})) AS start"
-    tails = (f"slice({column}, start, size) AS {column}" for column in ("items", "units") if column in baskets.columns)
-    return baskets.selectExpr("*", starts).selectExpr(*tails).repartition(shuffle_partitions(baskets.sparkSession))
-
-
 def _occurrences(baskets: DataFrame) -> DataFrame:
     """Pair each of a row's first `WIDE_BASKET` items with those after it.
 

@@ -69,6 +69,12 @@ def rekey_rows(tables: Tables, name: str, mapping: DataFrame) -> Change:
     return Change(replace=changed, last_ids={name: max(highest, tables.last_id(name))})
 
 
+def unlink(children: DataFrame, gone: DataFrame, column: str) -> DataFrame:
+    """Set `column` to null where it holds one of the keys `gone`, and flag those rows as parent_gone."""
+    flagged = with_match_flag(children, gone, column, "parent_gone")
+    return flagged.withColumn(column, F.expr(f"IF(parent_gone, NULL, {column})"))
+
+
 class _Sweep:
     """The tables that a series of deletions has changed so far, and the rows it has refused."""
 
@@ -122,11 +128,7 @@ class _Sweep:
         for child, field in children_of(table.name):
             gone = doomed.toDF(field.name)
             if field.on_delete is SET_NULL:
-                self.remaining[child.name] = (
-                    with_match_flag(self._rows(child), gone, field.name, "parent_gone")
-                    .withColumn(field.name, F.expr(f"IF(parent_gone, NULL, {field.name})"))
-                    .drop("parent_gone")
-                )
+                self.remaining[child.name] = unlink(self._rows(child), gone, field.name).drop("parent_gone")
             elif field.on_delete is CASCADE:
                 rows = self._rows(child)
                 self.remaining[child.name] = lookup(rows, gone, field.name, "left_anti")

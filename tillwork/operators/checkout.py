@@ -1,5 +1,7 @@
 """The till, for a whole batch of carts: the result equals ringing them up one by one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,71 +9,43 @@ from tillwork.functions.retail import line_value, points_for_sale
 from tillwork.model import SHELF
 from tillwork.operators.accounts import VISIT_COLUMNS, resolve_accounts, update_accounts
 from tillwork.operators.sequencing import Numbered, assign_ids
+from tillwork.operators.settlement import IS_DELIVERY, settle_requests
 from tillwork.operators.skew import lookup, with_match_flag
-from tillwork.operators.stock import adjust_stock, settle_movements
-from tillwork.runtime import materialise
+from tillwork.runtime import concurrently
 from tillwork.sources.requests import entries_of
 from tillwork.tables import Change, Tables
 
 CART_OUTCOMES = "cart_outcomes"
 REFUSED_CART_ENTRIES = "refused_cart_entries"
 
-_ENTRY_COLUMNS = ["request_id", "line_no", *SHELF, "quantity", "unit_price"]
-
-
-def check_stores(tables: Tables, carts: DataFrame) -> DataFrame:
-    """Add the flag known_store to each cart."""
-    return with_match_flag(carts, tables.store, "store_id", "known_store")
-
 
-def price_entries(inventory: DataFrame, carts: DataFrame) -> DataFrame:
-    """Each entry of carts that have known_store, with its shelf's price and opening stock.
-
-    outcome is unknown_store, not_stocked or bad_quantity, whichever applies first, else priced.
-    """
-    entries = entries_of(carts, "store_id", "known_store")
-    return lookup(entries, inventory, SHELF).selectExpr(
+def cart_steps(tables: Tables, carts: DataFrame) -> DataFrame:
+    """Each entry as a step to settle. Its fault is the first of unknown_store, not_stocked and bad_quantity."""
+    shelves = tables.rows_for("store_inventory", entries_of(carts, "store_id").select(SHELF))
+    return lookup(entries_of(_check_stores(tables, carts), "store_id", "known_store"), shelves, SHELF).selectExpr(
         "request_id",
         "line_no",
         *SHELF,
-        "quantity",
-        "IF(known_store, selling_price, NULL) AS unit_price",
         "stock_quantity",
+        "IF(known_store, selling_price, NULL) AS selling_price",
+        "quantity",
         """CASE WHEN NOT known_store THEN 'unknown_store'
                 WHEN stock_quantity IS NULL THEN 'not_stocked'
-                WHEN quantity IS NULL THEN 'bad_quantity'
-                ELSE 'priced' END AS outcome""",
+                WHEN quantity IS NULL THEN 'bad_quantity' END AS fault""",
     )
 
 
-def demands(inventory: DataFrame, carts: DataFrame, *carried: str) -> DataFrame:
-    """Only the entries that ask a shelf for a valid quantity, shaped for `settle_movements`."""
-    entries = entries_of(carts, "store_id", *carried).withColumn("units", -F.col("quantity"))
-    stock = inventory.select(*SHELF, "stock_quantity")
-    return lookup(entries.where("units < 0").drop("quantity"), stock, SHELF, "inner")
-
-
-def decide_entries(inventory: DataFrame, carts: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
-    """Like `price_entries`, with priced turned into admitted or insufficient_stock, and stock_after.
-
-    `deliveries`, shaped as for `settle_movements`, refill shelves between the carts.
-    """
-    priced = materialise(price_entries(inventory, carts))
-    movements = priced.where("outcome = 'priced'").selectExpr(*_ENTRY_COLUMNS, "stock_quantity", "-quantity AS units")
-    if deliveries is not None:
-        movements = movements.unionByName(deliveries, allowMissingColumns=True)
-    decided = (
-        settle_movements(movements)
-        .where("units < 0")
-        .selectExpr(*_ENTRY_COLUMNS, "IF(accepted, 'admitted', 'insufficient_stock') AS outcome", "stock_after")
+def decided_entries(settled: DataFrame) -> DataFrame:
+    """The cart entries among settled steps. The outcome is their fault, admitted or insufficient_stock."""
+    return settled.where(f"NOT {IS_DELIVERY}").selectExpr(
+        "request_id",
+        "line_no",
+        *SHELF,
+        "quantity",
+        "selling_price AS unit_price",
+        "coalesce(fault, IF(accepted, 'admitted', 'insufficient_stock')) AS outcome",
+        "stock_after",
     )
-    refused = priced.where("outcome <> 'priced'").drop("stock_quantity")
-    return decided.unionByName(refused, allowMissingColumns=True)
-
-
-def sold_movements(entries: DataFrame) -> DataFrame:
-    """The admitted entries as negative units per shelf."""
-    return entries.where("outcome = 'admitted'").selectExpr(*SHELF, "-quantity AS units")
 
 
 def buying_visits(carts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -80,8 +54,8 @@ def buying_visits(carts: DataFrame, entries: DataFrame) -> DataFrame:
     return carts.where("phone <> ''").select(VISIT_COLUMNS).join(admitted, "request_id", "left_semi")
 
 
-def ring_up(carts: DataFrame, entries: DataFrame, resolved: DataFrame, last_sale_id: int) -> Numbered:
-    """One row per cart, with its outcome and, if sold, its sale id, customer, total and points."""
+def ring_up(tables: Tables, carts: DataFrame, entries: DataFrame) -> Numbered:
+    """One row per cart, with its outcome and, if sold, its sale id and total."""
     totals = (
         entries.where("outcome = 'admitted'")
         .groupBy("request_id")
@@ -89,27 +63,20 @@ def ring_up(carts: DataFrame, entries: DataFrame, resolved: DataFrame, last_sale
             F.expr("CAST(size(collect_set(barcode_number)) AS bigint) AS line_count"),
             F.sum(line_value()).alias("total_amount"),
         )
-        .withColumn("points", points_for_sale())
     )
-    buyers = resolved.where("phone <> ''").select("phone", "customer_id", "was_member", "joined_by")
-    headers = carts.select("request_id", "requested_at", "store_id", "known_store", "phone")
-    outcomes = (
-        lookup(headers, buyers, "phone")
-        .join(totals, "request_id", "left")
-        .selectExpr(
-            "request_id",
-            "requested_at",
-            "store_id",
-            """CASE WHEN NOT known_store THEN 'unknown_store'
-                    WHEN line_count IS NULL THEN 'empty_cart'
-                    ELSE 'sold' END AS outcome""",
-            "IF(line_count IS NULL, NULL, customer_id) AS customer_id",
-            "line_count",
-            "total_amount",
-            "points * IF(was_member OR joined_by <= request_id, 1, 0) AS points_earned",
-        )
+    outcomes = _check_stores(tables, carts).join(totals, "request_id", "left").selectExpr(
+        "request_id",
+        "requested_at",
+        "store_id",
+        "phone",
+        """CASE WHEN NOT known_store THEN 'unknown_store'
+                WHEN too_large THEN 'too_large'
+                WHEN line_count IS NULL THEN 'empty_cart'
+                ELSE 'sold' END AS outcome""",
+        "line_count",
+        "total_amount",
     )
-    return assign_ids(outcomes, "sale_id", ["request_id"], last_sale_id, "outcome = 'sold'")
+    return assign_ids(outcomes, "sale_id", ["request_id"], tables.last_id("sale"), "outcome = 'sold'")
 
 
 def sale_lines(outcomes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -123,32 +90,41 @@ def sale_lines(outcomes: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def book_sales(rung_up: Numbered, entries: DataFrame) -> Change:
-    """Append the sales and their lines, and log every cart's outcome and every refused entry."""
-    outcomes = rung_up.rows
-    sales = outcomes.where("outcome = 'sold'").selectExpr(
-        "sale_id", "store_id", "customer_id", "requested_at AS sale_date", "total_amount"
+def book_sales(tables: Tables, carts: DataFrame, entries: DataFrame, visits: DataFrame) -> tuple[Change, DataFrame]:
+    """The sales with their lines, accounts, points and logs, and the `resolve_accounts` of `visits`."""
+    steps = {"sales": partial(ring_up, tables, carts, entries), "accounts": partial(resolve_accounts, tables, visits)}
+    (rung_up, last_id), resolved = concurrently(tables.spark, steps).values()
+    buyers = resolved.where("phone <> ''").select("phone", "customer_id", "was_member", "joined_by")
+    outcomes = lookup(rung_up, buyers, "phone").select(
+        "request_id",
+        "requested_at",
+        "store_id",
+        "outcome",
+        F.expr("IF(sale_id IS NULL, NULL, customer_id) AS customer_id"),
+        "line_count",
+        "total_amount",
+        (points_for_sale() * F.expr("IF(was_member OR joined_by <= request_id, 1, 0)")).alias("points_earned"),
+        "sale_id",
     )
-    return Change(
+    sales = Change(
         append={
-            "sale": sales,
-            "sale_detail": sale_lines(outcomes, entries),
+            "sale": outcomes.where("outcome = 'sold'").withColumnRenamed("requested_at", "sale_date"),
+            "sale_detail": sale_lines(rung_up, entries),
             CART_OUTCOMES: outcomes,
             REFUSED_CART_ENTRIES: entries.where("outcome <> 'admitted'"),
         },
-        last_ids={"sale": rung_up.last_id},
+        last_ids={"sale": last_id},
     )
+    return sales | update_accounts(resolved, earned=outcomes), resolved
 
 
 def checkout(tables: Tables, requests: DataFrame) -> Change:
     """Sell a batch of carts: sales, lines, stock, new customers and points, as one change."""
-    carts = check_stores(tables, requests)
-    entries = materialise(decide_entries(tables.store_inventory, carts))
-    resolved = resolve_accounts(tables, buying_visits(carts, entries))
-    rung_up = ring_up(carts, entries, resolved, tables.last_id("sale"))
-    inventory = adjust_stock(tables.store_inventory, sold_movements(entries))
-    return (
-        book_sales(rung_up, entries)
-        | update_accounts(tables, resolved, earned=rung_up.rows)
-        | Change(replace={"store_inventory": inventory})
-    )
+    settlement = settle_requests(requests, partial(cart_steps, tables))
+    carts, entries = settlement.requests, decided_entries(settlement.steps)
+    sales, _ = book_sales(tables, carts, entries, buying_visits(carts, entries))
+    return sales | settlement.stock_change
+
+
+def _check_stores(tables: Tables, carts: DataFrame) -> DataFrame:
+    return with_match_flag(carts, tables.rows_for("store", carts.select("store_id")), "store_id", "known_store")

@@ -15,6 +15,14 @@ from tillwork.tables import Tables
 _LIST_TABLES = re.compile(r"show\s+tables", re.IGNORECASE)
 _DESCRIBE_TABLE = re.compile(r"desc(?:ribe)?\s+(?:table\s+)?\w+", re.IGNORECASE)
 
+_QUOTED_OR_COMMENT = re.compile(r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`)|--[^\r\n]*|/\*.*?\*/""", re.DOTALL)
+
+# How a single statement that Spark can't parse must look to count as a faulty query rather than as something else.
+_MEANT_AS_QUERY = re.compile(
+    r"[\s(]*(?:select|table|values|(?!.*\b(?:insert|update|delete|merge)\b)(?:with|from))\b[^;]*",
+    re.IGNORECASE | re.DOTALL,
+)
+
 # Parts of a query through which it could run a program or a JVM method, and so change data.
 _ESCAPE_HATCHES = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
 
@@ -37,7 +45,8 @@ class Console:
         `args` fills the query's `:name` or `?` markers. Anything else raises `StatementRefused`
         before it has any effect. A faulty query raises Spark's own error.
         """
-        text = statement.strip(WHITE_SPACE + ";")
+        outline = _outline(statement).rstrip(WHITE_SPACE + ";")
+        text = statement[len(outline) - len(outline.lstrip(WHITE_SPACE + ";")) : len(outline)]
         if _LIST_TABLES.fullmatch(text):
             return small_frame(self._spark, [(name,) for name in MODEL], "table_name string")
         if _DESCRIBE_TABLE.fullmatch(text):
@@ -54,6 +63,11 @@ class Console:
         try:
             parser.parseQuery(text)
         except ParseException as error:
-            if re.match(r"select\b[^;]*\Z", text, re.IGNORECASE):
+            if _MEANT_AS_QUERY.fullmatch(_outline(text)):
                 raise
             raise StatementRefused(f"only read-only queries are allowed: {text}") from error
+
+
+def _outline(statement: str) -> str:
+    """The statement at its own length, with comments blanked and quoted text masked."""
+    return _QUOTED_OR_COMMENT.sub(lambda found: ("?" if found[1] else " ") * len(found[0]), statement)

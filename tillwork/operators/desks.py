@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillwork.operators import accounts, checkout, ordering, receiving
-from tillwork.operators.frames import history_of, union_all
+from tillwork.operators.frames import union_all, unseen
 from tillwork.runtime import materialise
 from tillwork.sources import requests
 from tillwork.tables import Change, Tables
@@ -15,9 +15,7 @@ from tillwork.tables import Change, Tables
 def not_yet_applied(batch: DataFrame, tables: Tables, *outcome_tables: str) -> DataFrame:
     """Drop the requests that already have an outcome, so that reruns and resends do nothing."""
     applied = [tables[name].select("request_id") for name in outcome_tables if name in tables]
-    if not applied:
-        return batch
-    return batch.join(history_of(union_all(applied), batch, "request_id"), "request_id", "left_anti")
+    return unseen(batch, union_all(applied), "request_id") if applied else batch
 
 
 class Desk(NamedTuple):
@@ -41,3 +39,9 @@ PURCHASING = Desk((requests.ORDER,), ordering.ORDER_OUTCOMES, ordering.place_ord
 GOODS_IN = Desk((requests.RECEIPT,), receiving.RECEIPT_OUTCOMES, receiving.receive)
 MEMBERSHIP = Desk((requests.MEMBER, requests.NON_MEMBER), accounts.REGISTRATION_OUTCOMES, accounts.register)
 DESKS = (TILL, PURCHASING, GOODS_IN, MEMBERSHIP)
+ALL_KINDS = tuple(kind for desk in DESKS for kind in desk.kinds)
+
+
+def all_open_requests(tables: Tables, log: DataFrame) -> DataFrame:
+    """The requests in `log`, for any desk, that have no outcome yet."""
+    return not_yet_applied(requests.requests_of(log, *ALL_KINDS), tables, *(desk.outcome_table for desk in DESKS))

@@ -1,11 +1,16 @@
 """Small conveniences for putting DataFrames together."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.operators.skew import fits_broadcast
+
+_KEY_RANGES = 32
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames that have the same columns."""
@@ -18,12 +23,33 @@ def first_per(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*key).agg(F.min_by(F.struct(*others), order).alias("first")).select(*key, "first.*")
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the `rows` that match one of `keys` in its columns, for a join that follows.
+
+    If the keys are few and the rows many, the others are dropped where they lie, before any shuffle.
+    """
+    if fits_broadcast(rows) or not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi").select(rows.columns)
+
+
 def history_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a long `history` whose numeric `key` occurs in a `batch`.
+    """At least the rows of a long `history` whose numeric `key` occurs in a `batch`.
 
-    The batch's range of keys lets the scan skip most files, and a small batch spares the rest
-    a shuffle.
+    The batch's keys are described by a few ranges, which lets the scan skip most files. One old key
+    gets a range of its own, and doesn't stretch that of the recent ones.
     """
-    keys = batch.select(key).distinct()
+    if fits_broadcast(history):
+        return history
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).between(F.lit(lowest), F.lit(highest))).join(keys, key, "left_semi")
+    if lowest is None:
+        return history.limit(0)
+    stretch = F.width_bucket(F.col(key).cast("double"), F.lit(float(lowest)), F.lit(float(highest)), _KEY_RANGES)
+    ranges = batch.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    inside = reduce(operator.or_, (F.col(key).between(first, last) for _, first, last in ranges))
+    return history.where(inside).join(batch.select(key).distinct(), key, "left_semi")
+
+
+def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows of `batch` whose numeric `key` isn't in `history`."""
+    return batch.join(history_of(history.select(key), batch, key), key, "left_anti")

@@ -6,7 +6,7 @@ Unlike a frequent-pattern tree, this never needs all baskets of an item in one t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.baskets import Baskets, count_pairs
+from tillwork.operators.baskets import Baskets, count_pairs, lines_of, strips
 from tillwork.operators.frames import union_all
 from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
@@ -17,12 +17,16 @@ def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
 
     A *branch* is a frequent set, its prefix, together with those later items of a basket that are
     known to extend it frequently. Equal branches merge into one with a weight. Numbering items from
-    rare to common keeps the branches short.
+    rare to common keeps the branches short. Wide baskets lose the items that are in no frequent pair,
+    and start out in strips.
     """
     pairs = count_pairs(baskets.ordinary, baskets.wide, min_count).where(f"pair_count >= {min_count:d}")
     level = materialise(pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "pair_count AS basket_count"))
-    whole = baskets.ordinary if baskets.wide is None else baskets.ordinary.unionByName(baskets.wide)
-    branches = whole.selectExpr("CAST(array() AS array<int>) AS prefix", "items", "1L AS weight")
+    roots = baskets.ordinary.selectExpr("items", "size AS own")
+    if baskets.wide is not None:
+        paired = level.selectExpr("explode(array_append(prefix, item)) AS item").distinct()
+        roots = roots.unionByName(strips(lines_of(baskets.wide).join(paired, "item", "left_semi")))
+    branches = roots.selectExpr("CAST(array() AS array<int>) AS prefix", "*", "1L AS weight")
     levels = [level]
     while not level.isEmpty():
         extensions = level.groupBy("prefix").agg(F.expr("collect_list(item) AS extensions"))
@@ -45,9 +49,15 @@ def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
 
 
 def _grow(branches: DataFrame, keep: int) -> DataFrame:
-    """Move each item of a branch into its prefix in turn, if at least `keep` items follow it."""
+    """Move each item of a branch into its prefix in turn, if at least `keep` items follow it.
+
+    A strip moves only its `own` first items.
+    """
+    movable = f"greatest(size(items) - {keep}, 0)"
+    if "own" in branches.columns:
+        movable = f"least({movable}, own)"
     return (
-        branches.selectExpr("*", f"posexplode(slice(items, 1, greatest(size(items) - {keep}, 0))) AS (place, item)")
+        branches.selectExpr("*", f"posexplode(slice(items, 1, {movable})) AS (place, item)")
         .withColumn("items", F.expr("slice(items, place + 2, size(items))"))
         .selectExpr("array_append(prefix, item) AS prefix", "items", "weight")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.clock import lead_hours, moment_sql
-from tillwork.model import SHELF
+from tillwork.model import LARGEST_NUMBER, SHELF
 from tillwork.operators.sequencing import assign_ids
 from tillwork.operators.skew import lookup, with_match_flag
 from tillwork.runtime import materialise
@@ -31,10 +31,12 @@ def unreceived(rows: DataFrame, tables: Tables) -> DataFrame:
     return rows.join(tables.supply_record.select("order_id").distinct(), "order_id", "left_anti")
 
 
-def pending_units(tables: Tables) -> DataFrame:
-    """The units on pending orders, per shelf."""
-    lines = unreceived(tables.order_lines, tables)
-    return lines.groupBy(SHELF).agg(F.sum("order_quantity").alias("pending_units"))
+def with_pending_units(shelves: DataFrame, tables: Tables) -> DataFrame:
+    """Add each shelf's pending_units: those on pending orders, 0 if none, and null beyond 64 bits."""
+    lines = unreceived(tables.order_lines, tables).groupBy(SHELF)
+    pending = lines.agg(F.struct(F.try_sum("order_quantity").alias("units")).alias("pending_units"))
+    units = F.expr("IF(pending_units IS NULL, 0, pending_units.units)")
+    return shelves.join(pending, SHELF, "left").withColumn("pending_units", units)
 
 
 def with_lead_times(tables: Tables) -> DataFrame:
@@ -57,9 +59,11 @@ def cheapest_offers(tables: Tables) -> DataFrame:
 def place_orders(tables: Tables, requests: DataFrame) -> Change:
     """Turn typed order requests into purchase orders, logging what is refused or skipped.
 
-    A store may order what it doesn't stock, but only what the supplier offers.
+    A store may order what it doesn't stock, but only what the supplier offers. A request whose
+    quantities add up beyond 64 bits is refused as too_large.
     """
-    checked = with_match_flag(requests, tables.store, "store_id", "known_store")
+    stores = tables.rows_for("store", requests.select("store_id"))
+    checked = with_match_flag(requests, stores, "store_id", "known_store")
     checked = with_match_flag(checked, tables.supplier, "supplier_id", "known_supplier")
     typed = entries_of(checked.where("known_store AND known_supplier"), "supplier_id")
     entries = materialise(
@@ -75,7 +79,7 @@ def place_orders(tables: Tables, requests: DataFrame) -> Change:
     )
     tallies = entries.groupBy("request_id").agg(
         F.expr("size(collect_set(IF(reason IS NULL, barcode_number, NULL))) AS line_count"),
-        F.expr("sum(IF(reason IS NULL, quantity, 0)) AS total_quantity"),
+        F.expr("sum(CAST(IF(reason IS NULL, quantity, 0) AS decimal(20))) AS total_quantity"),
         F.expr("count_if(reason = 'not_supplied') AS not_supplied_count"),
         F.expr("count_if(reason = 'bad_quantity') AS bad_quantity_count"),
     )
@@ -84,12 +88,13 @@ def place_orders(tables: Tables, requests: DataFrame) -> Change:
         "requested_at",
         "store_id",
         "supplier_id",
-        """CASE WHEN NOT known_store THEN 'unknown_store'
-                WHEN NOT known_supplier THEN 'unknown_supplier'
-                WHEN line_count > 0 THEN 'created'
-                ELSE 'empty_order' END AS outcome""",
+        f"""CASE WHEN NOT known_store THEN 'unknown_store'
+                 WHEN NOT known_supplier THEN 'unknown_supplier'
+                 WHEN total_quantity > {LARGEST_NUMBER} THEN 'too_large'
+                 WHEN line_count > 0 THEN 'created'
+                 ELSE 'empty_order' END AS outcome""",
         *(
-            f"IF(known_store AND known_supplier, coalesce({tally}, 0L), NULL) AS {tally}"
+            f"IF(known_store AND known_supplier, try_cast(coalesce({tally}, 0) AS bigint), NULL) AS {tally}"
             for tally in tallies.columns[1:]
         ),
     )
@@ -118,7 +123,8 @@ def place_orders(tables: Tables, requests: DataFrame) -> Change:
 def shelves_to_reorder(tables: Tables, threshold: int) -> DataFrame:
     """Shelves at or below `threshold` that no pending order lists, with their stock_quantity."""
     low = tables.store_inventory.where(F.col("stock_quantity") <= threshold)
-    return low.select(*SHELF, "stock_quantity").join(pending_units(tables), SHELF, "left_anti")
+    on_order = unreceived(tables.order_lines, tables).select(SHELF).distinct()
+    return low.select(*SHELF, "stock_quantity").join(on_order, SHELF, "left_anti")
 
 
 def require_useful_target(threshold: int, target: int) -> None:

@@ -1,7 +1,7 @@
 """Booking deliveries against pending purchase orders."""
 
 from datetime import datetime
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillwork.functions.clock import moment
 from tillwork.model import SHELF
 from tillwork.operators.ordering import unreceived
-from tillwork.operators.sequencing import assign_ids, running_total
+from tillwork.operators.sequencing import assign_ids
+from tillwork.operators.settlement import IS_DELIVERY, settle_requests
 from tillwork.operators.skew import lookup, with_match_flag
-from tillwork.operators.stock import adjust_stock
 from tillwork.runtime import materialise
 from tillwork.sources.requests import entries_of
 from tillwork.tables import Change, Tables
@@ -22,119 +22,116 @@ DELIVERED_LINES = "delivered_lines"
 _CLAIM = ["order_id", "supplier_id"]
 
 
-class Deliveries(NamedTuple):
-    """The decisions on a batch of receipt requests.
+def claimed_lines(tables: Tables, requests: DataFrame) -> DataFrame:
+    """The stored lines of the pending orders that the requests name, each with the right supplier.
 
-    outcomes: one row per request, with its outcome and, if received, its receipt_id.
-    lines: one row per line of a received order, with supplied_quantity, and the shelf's
-        stock_quantity before the batch, which is null if the store doesn't stock the product.
+    An order without lines has one row, with a null barcode. This is all of the history that a batch needs.
     """
-
-    outcomes: DataFrame
-    lines: DataFrame
-    last_id: int
-
-    @property
-    def movements(self) -> DataFrame:
-        """The lines that reach a shelf, shaped as for `settle_movements`."""
-        return self.lines.where("stock_quantity IS NOT NULL").selectExpr(
-            "request_id", "0L AS line_no", *SHELF, "stock_quantity", "supplied_quantity AS units"
-        )
+    order_ids = requests.select("order_id")
+    received = tables.rows_for("supply_record", order_ids).select("order_id").distinct()
+    return materialise(
+        tables.rows_for("purchase_order", order_ids)
+        .join(requests.select(_CLAIM).distinct(), _CLAIM, "left_semi")
+        .join(received, "order_id", "left_anti")
+        .join(tables.rows_for("purchase_order_detail", order_ids), "order_id", "left")
+        .drop("order_date")
+    )
 
 
-def decide_deliveries(tables: Tables, requests: DataFrame) -> Deliveries:
-    """Give each pending order to the first request from its own supplier, and refuse the rest.
+def delivery_steps(tables: Tables, claimed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Give each of the `claimed_lines` to the first request for its order, as a step to settle.
 
-    Every ordered line is supplied. Its quantity is that of the first entry with its barcode, or
-    the ordered one if there is no such entry or its quantity isn't valid.
+    Its quantity is that of the request's first entry with its barcode, or the ordered one if there
+    is no such entry or its quantity isn't valid.
     """
-    first_claims = requests.groupBy(_CLAIM).agg(F.min("request_id").alias("first_claim"))
-    claimed = tables.purchase_order.select(_CLAIM).join(first_claims, _CLAIM)
-    with_lines = tables.purchase_order_detail.selectExpr("order_id", "true AS has_lines").distinct()
-    receivable = unreceived(claimed, tables).join(with_lines, "order_id", "left")
-    headers = requests.select("request_id", "requested_at", *_CLAIM)
-    checked = with_match_flag(headers, tables.supplier, "supplier_id", "known_supplier")
-    decided = lookup(checked, receivable, _CLAIM).selectExpr(
-        *headers.columns,
-        """CASE WHEN NOT known_supplier THEN 'unknown_supplier'
-                WHEN first_claim IS NOT NULL AND has_lines IS NULL THEN 'no_lines'
-                WHEN first_claim = request_id THEN 'received'
-                ELSE 'not_receivable' END AS outcome""",
-    )
-    outcomes, last_id = assign_ids(
-        decided, "receipt_id", ["request_id"], tables.last_id("supply_record"), "outcome = 'received'"
-    )
+    first_claims = requests.groupBy(_CLAIM).agg(F.min("request_id").alias("request_id"))
     counted = (
         entries_of(requests)
         .groupBy("request_id", "barcode_number")
         .agg(F.min_by("quantity", "line_no").alias("quantity"))
     )
     lines = (
-        outcomes.where("outcome = 'received'")
-        .select("receipt_id", "request_id", "order_id")
-        .join(tables.order_lines, "order_id")
+        claimed.where("barcode_number IS NOT NULL")
+        .join(first_claims, _CLAIM)
         .join(counted, ["request_id", "barcode_number"], "left")
-        .selectExpr(
-            "receipt_id",
-            "request_id",
-            "order_id",
-            *SHELF,
-            "coalesce(quantity, order_quantity) AS supplied_quantity",
-        )
+        .withColumn("quantity", F.coalesce("quantity", "order_quantity"))
     )
-    stock = tables.store_inventory.select(*SHELF, "stock_quantity")
-    return Deliveries(outcomes, materialise(lookup(lines, stock, SHELF)), last_id)
+    return _as_steps(lines, tables.rows_for("store_inventory", claimed.select(SHELF)))
+
 
+def book_receipts(tables: Tables, claimed: DataFrame, requests: DataFrame, settled: DataFrame) -> Change:
+    """Append the receipts and their lines, and log every request's outcome.
 
-def book_receipts(deliveries: Deliveries) -> Change:
-    """Append the receipts and their lines, and log every request's outcome."""
-    outcomes, lines, last_id = deliveries
-    tallies = lines.groupBy("request_id").agg(
+    `DELIVERED_LINES` logs every line with the stock it leaves, and flags those not stocked.
+    """
+    steps = settled.where(IS_DELIVERY)
+    tallies = steps.groupBy("request_id").agg(
         F.expr("count(*) AS line_count"),
-        F.expr("sum(supplied_quantity) AS supplied_units"),
-        F.expr("sum(IF(stock_quantity IS NULL, 0, supplied_quantity)) AS restocked_units"),
+        F.expr("sum(quantity) AS supplied_units"),
+        F.expr("sum(IF(accepted, quantity, 0)) AS restocked_units"),
     )
-    return Change(
-        append={
-            "supply_record": outcomes.where("outcome = 'received'").selectExpr(
-                "receipt_id", "order_id", "supplier_id", "requested_at AS supplied_at"
-            ),
-            "supply_record_detail": lines.select("receipt_id", "barcode_number", "supplied_quantity"),
-            RECEIPT_OUTCOMES: outcomes.join(tallies, "request_id", "left"),
-        },
-        last_ids={"supply_record": last_id},
+    checked = with_match_flag(requests, tables.supplier, "supplier_id", "known_supplier")
+    checked = with_match_flag(checked, claimed.where("barcode_number IS NULL"), _CLAIM, "no_lines")
+    decided = checked.join(tallies, "request_id", "left").selectExpr(
+        "request_id",
+        "requested_at",
+        *_CLAIM,
+        """CASE WHEN NOT known_supplier THEN 'unknown_supplier'
+                WHEN no_lines THEN 'no_lines'
+                WHEN too_large THEN 'too_large'
+                WHEN line_count > 0 THEN 'received'
+                ELSE 'not_receivable' END AS outcome""",
+        *tallies.columns[1:],
     )
+    outcomes, last_id = assign_ids(
+        decided, "receipt_id", ["request_id"], tables.last_id("supply_record"), "outcome = 'received'"
+    )
+    receipts = outcomes.where("outcome = 'received'").withColumnRenamed("requested_at", "supplied_at")
+    lines = steps.join(receipts, "request_id").selectExpr(
+        "receipt_id",
+        "request_id",
+        "order_id",
+        *SHELF,
+        "quantity AS supplied_quantity",
+        "fault IS NOT NULL AS not_stocked",
+        "stock_after",
+    )
+    records = {"supply_record": receipts, "supply_record_detail": lines}
+    logs = {RECEIPT_OUTCOMES: outcomes, DELIVERED_LINES: lines}
+    return Change(append=records | logs, last_ids={"supply_record": last_id})
 
 
 def receive(tables: Tables, requests: DataFrame) -> Change:
-    """Book a batch of deliveries and restock the shelves, as one change.
-
-    `DELIVERED_LINES` logs every line with the stock it leaves, and flags those not stocked.
-    """
-    deliveries = decide_deliveries(tables, requests)
-    logged = (
-        running_total(deliveries.lines, "so_far", "supplied_quantity", SHELF, ["request_id"])
-        .selectExpr("*", "stock_quantity IS NULL AS not_stocked", "stock_quantity + so_far AS stock_after")
-        .drop("stock_quantity", "so_far")
-    )
-    inventory = adjust_stock(tables.store_inventory, deliveries.movements)
-    return book_receipts(deliveries) | Change(append={DELIVERED_LINES: logged}, replace={"store_inventory": inventory})
+    """Book a batch of deliveries and restock the shelves, as one change."""
+    claimed = claimed_lines(tables, requests)
+    settlement = settle_requests(requests, partial(delivery_steps, tables, claimed))
+    return book_receipts(tables, claimed, *settlement) | settlement.stock_change
 
 
 def receive_all_pending(tables: Tables, now: datetime) -> Change:
-    """Receive every pending order that has lines, in full and in order of its id."""
+    """Receive every pending order that has lines, in full and in order of its id, unless it is too large."""
     lines = materialise(unreceived(tables.order_lines, tables))
-    receipts, last_id = assign_ids(
-        lines.select(_CLAIM).distinct(), "receipt_id", ["order_id"], tables.last_id("supply_record")
-    )
-    delivered = lines.selectExpr(*SHELF, "order_quantity AS units")
-    return Change(
+    requests = lines.selectExpr("order_id AS request_id", *SHELF, "order_quantity AS quantity")
+    settlement = settle_requests(requests, partial(_as_steps, shelves=tables.store_inventory))
+    delivered = settlement.steps.selectExpr("request_id AS order_id", "barcode_number", "quantity AS supplied_quantity")
+    orders = lines.select(_CLAIM).distinct().join(delivered, "order_id", "left_semi")
+    receipts, last_id = assign_ids(orders, "receipt_id", ["order_id"], tables.last_id("supply_record"))
+    return settlement.stock_change | Change(
         append={
             "supply_record": receipts.withColumn("supplied_at", moment(now)),
-            "supply_record_detail": lines.join(receipts, _CLAIM).selectExpr(
-                "receipt_id", "barcode_number", "order_quantity AS supplied_quantity"
-            ),
+            "supply_record_detail": delivered.join(receipts, "order_id"),
         },
-        replace={"store_inventory": adjust_stock(tables.store_inventory, delivered)},
         last_ids={"supply_record": last_id},
     )
+
+
+def _as_steps(lines: DataFrame, shelves: DataFrame) -> DataFrame:
+    return lookup(lines, shelves, SHELF).selectExpr(
+        "request_id",
+        "0L AS line_no",
+        *SHELF,
+        "stock_quantity",
+        "selling_price",
+        "quantity",
+        "IF(stock_quantity IS NULL, 'not_stocked', NULL) AS fault",
+    )

@@ -2,65 +2,68 @@
 
 Effects flow one way only: orders make receipts possible, receipts refill the shelves that carts
 draw on, sold carts and registrations make customers, and membership decides points. So the log
-is settled in five set-based steps, with request ids deciding what came first.
+is settled in a few set-based steps, with request ids deciding what came first.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators import accounts, checkout, ordering, receiving
+from tillwork.operators.settlement import Settlement, settle_requests
 from tillwork.operators.skew import lookup
-from tillwork.operators.stock import adjust_stock, settle_movements
-from tillwork.runtime import materialise
+from tillwork.runtime import concurrently, materialise
 from tillwork.sources.requests import MEMBER, NON_MEMBER, ORDER, RECEIPT, SALE
 from tillwork.tables import Change, Tables
 
 
 def replay(tables: Tables, requests: DataFrame) -> Change:
     """The one change that the whole batch of mixed requests amounts to."""
+    orders = ordering.place_orders(tables, _of_kind(requests, ORDER))
+    moving = _forget_future_orders(_of_kind(requests, SALE, RECEIPT), orders.append[ordering.ORDER_OUTCOMES])
+    claimed, settlement = _move_stock(tables.after(orders), materialise(moving))
 
-    def of_kind(*kinds: str) -> DataFrame:
-        return requests.where(F.col("kind").isin(*kinds))
+    carts, receipts = _of_kind(settlement.requests, SALE), _of_kind(settlement.requests, RECEIPT)
+    entries = checkout.decided_entries(settlement.steps)
+    registrations = _of_kind(requests, MEMBER, NON_MEMBER).select(accounts.VISIT_COLUMNS)
+    visits = checkout.buying_visits(carts, entries).unionByName(registrations)
+    bookings = {
+        "sales": partial(checkout.book_sales, tables, carts, entries, visits),
+        "receipts": partial(receiving.book_receipts, tables, claimed, receipts, settlement.steps),
+    }
+    (sold, resolved), received = concurrently(tables.spark, bookings).values()
+    registered = {accounts.REGISTRATION_OUTCOMES: accounts.registration_outcomes(registrations, resolved)}
+    return orders | received | sold | settlement.stock_change | Change(append=registered)
 
-    orders = ordering.place_orders(tables, of_kind(ORDER))
-    receipts = _forget_future_orders(of_kind(RECEIPT), orders.append[ordering.ORDER_OUTCOMES])
-    deliveries = receiving.decide_deliveries(tables.after(orders), receipts)
 
-    carts = checkout.check_stores(tables, of_kind(SALE))
-    entries = materialise(checkout.decide_entries(tables.store_inventory, carts, deliveries.movements))
-    movements = checkout.sold_movements(entries).unionByName(deliveries.movements, allowMissingColumns=True)
+def replay_stock(tables: Tables, requests: DataFrame) -> tuple[DataFrame, Change]:
+    """The settled steps of carts and deliveries, and the change that moves stock and closes delivered orders."""
+    claimed, settlement = _move_stock(tables, requests)
+    received = receiving.book_receipts(tables, claimed, _of_kind(settlement.requests, RECEIPT), settlement.steps)
+    return settlement.steps, received | settlement.stock_change
 
-    registrations = of_kind(MEMBER, NON_MEMBER).select(accounts.VISIT_COLUMNS)
-    visits = checkout.buying_visits(carts, entries).unionByName(registrations)
-    resolved = accounts.resolve_accounts(tables, visits)
-    rung_up = checkout.ring_up(carts, entries, resolved, tables.last_id("sale"))
 
-    registered = accounts.registration_outcomes(registrations, resolved)
-    return (
-        orders
-        | receiving.book_receipts(deliveries)
-        | checkout.book_sales(rung_up, entries)
-        | accounts.update_accounts(tables, resolved, earned=rung_up.rows)
-        | Change(
-            append={accounts.REGISTRATION_OUTCOMES: registered},
-            replace={"store_inventory": adjust_stock(tables.store_inventory, movements)},
-        )
-    )
+def _of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
+    return requests.where(F.col("kind").isin(*kinds))
 
 
-def replay_stock(tables: Tables, requests: DataFrame) -> tuple[DataFrame, Change]:
-    """The settled movements of carts and deliveries, and the change that closes delivered orders."""
-    deliveries = receiving.decide_deliveries(tables, requests.where(F.col("kind") == RECEIPT))
-    wanted = checkout.demands(tables.store_inventory, requests.where(F.col("kind") == SALE))
-    movements = settle_movements(materialise(wanted).unionByName(deliveries.movements))
-    return movements, receiving.book_receipts(deliveries)
+def _move_stock(tables: Tables, requests: DataFrame) -> tuple[DataFrame, Settlement]:
+    """The lines that the receipts claim, and the settlement of those together with the carts."""
+    claimed = receiving.claimed_lines(tables, _of_kind(requests, RECEIPT))
+
+    def steps_of(sound: DataFrame) -> DataFrame:
+        delivered = receiving.delivery_steps(tables, claimed, _of_kind(sound, RECEIPT))
+        return checkout.cart_steps(tables, _of_kind(sound, SALE)).unionByName(delivered)
+
+    return claimed, settle_requests(requests, steps_of)
 
 
-def _forget_future_orders(receipts: DataFrame, order_outcomes: DataFrame) -> DataFrame:
-    """Blank the order_id of receipts that name an order which only a later request places."""
+def _forget_future_orders(requests: DataFrame, order_outcomes: DataFrame) -> DataFrame:
+    """Blank the order_id of requests that name an order which only a later request places."""
     placed = order_outcomes.where("order_id IS NOT NULL").selectExpr("order_id", "request_id AS placed_by")
     return (
-        lookup(receipts, placed, "order_id")
+        lookup(requests, placed, "order_id")
         .withColumn("order_id", F.expr("IF(placed_by > request_id, NULL, order_id)"))
         .drop("placed_by")
     )

@@ -1,11 +1,12 @@
-"""Moving stock: first-come-first-served demand, deliveries, and the resulting inventory."""
+"""Moving stock: first-come-first-served demand, deliveries, and the resulting inventory.
 
-from collections.abc import Iterator, Sequence
+Stock is added up in wide decimals, since a single typed quantity may fill 64 bits.
+"""
+
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwork.model import SHELF
 from tillwork.operators.skew import SLICE, join_slices, split_hot_groups
@@ -13,16 +14,19 @@ from tillwork.runtime import materialise
 
 TURN = ["request_id", "line_no"]
 
+_WIDE = "decimal(38, 0)"
 _SHELF_SLICE = [*SHELF, SLICE]
 
+_AFTER_MOVEMENT = "IF(stock + item.units >= 0, stock + item.units, stock)"
+
 # The closing stock of a slice that opens with `stock`, judged from a walk that opened with
-# `tried.opening`. That walk's decisions stand, and the answer is exact, as long as less stock
+# `item.opening`. That walk's decisions stand, and the answer is exact, as long as less stock
 # undercuts no accepted demand and more stock reaches no refused one. Beyond that, the shelf is
 # expected to run dry within the slice and so to forget how it opened.
-_EXPECTED_CLOSING = """
-    CASE WHEN {stock} <= tried.opening THEN tried.closing - least(tried.opening - {stock}, tried.lowest)
-         WHEN {stock} - tried.opening >= tried.nearest_miss THEN tried.closing
-         ELSE tried.closing + ({stock} - tried.opening) END
+_AFTER_SLICE = """
+    CASE WHEN stock <= item.opening THEN item.closing - least(item.opening - stock, item.lowest)
+         WHEN stock - item.opening >= item.nearest_miss THEN item.closing
+         ELSE item.closing + (stock - item.opening) END
 """
 
 
@@ -32,46 +36,76 @@ def settle_movements(movements: DataFrame) -> DataFrame:
     `movements` has a shelf, its opening stock_quantity, a unique (request_id, line_no) per shelf,
     and units: positive for a delivery, negative for a demand. A demand is accepted only if all of
     it fits. A refusal doesn't stop later demands, so this is no running sum: stock 10 and demands
-    6, 6, 4 accept the first and the third.
+    6, 6, 4 accept the first and the third. stock_after is null where it exceeds 64 bits.
     """
     ordinary, hot = split_hot_groups(movements, SHELF, TURN)
     settled = _walk(ordinary, SHELF, "stock_quantity")
-    return settled if hot is None else settled.unionByName(_settle_hot_shelves(hot))
+    if hot is not None:
+        settled = settled.unionByName(_settle_hot_shelves(hot))
+    return settled.selectExpr(*movements.columns, "accepted", "try_cast(stock_after AS bigint) AS stock_after")
+
+
+def moved_shelves(settled: DataFrame) -> DataFrame:
+    """The new inventory rows of just those shelves that settled movements, with a selling_price, change."""
+    shelves = settled.where("accepted").groupBy(*SHELF, "selling_price")
+    return shelves.agg(F.expr(f"BIGINT(min(stock_quantity) + sum(CAST(units AS {_WIDE}))) AS stock_quantity"))
 
 
-def adjust_stock(inventory: DataFrame, movements: DataFrame) -> DataFrame:
-    """The inventory after adding the movements' signed units. No shelf is created."""
-    net = movements.groupBy(SHELF).agg(F.sum("units").alias("net_units"))
+def settle_uncontested(movements: DataFrame, run: Sequence[str], opening: str) -> DataFrame:
+    """Settle each run of movements by running sums, as far as those can. Adds `stock` and `contested`.
+
+    A demand beyond the `opening` stock and all deliveries so far can never fit. The others all fit
+    until their sum first overdraws the shelf. Only the movements from there on are contested.
+    `stock`, that before the movement, is right for all others and for the first contested one.
+    """
+    so_far = Window.partitionBy(*run).orderBy(*TURN).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    supplied = F.col(opening) + F.expr(f"sum(CAST(greatest(units, 0) AS {_WIDE}))").over(so_far)
     return (
-        inventory.join(net, SHELF, "left")
-        .withColumn("stock_quantity", F.expr("stock_quantity + coalesce(net_units, 0)"))
-        .drop("net_units")
+        movements.withColumn("hoped", F.when(supplied + F.col("units") >= 0, F.col("units")).otherwise(0).cast(_WIDE))
+        .withColumn("left_over", F.col(opening) + F.sum("hoped").over(so_far))
+        .withColumn("stock", F.expr("left_over - hoped"))
+        .withColumn("contested", F.bool_or(F.col("left_over") < 0).over(so_far))
+        .drop("hoped", "left_over")
     )
 
 
 def _walk(movements: DataFrame, run: Sequence[str], opening: str) -> DataFrame:
-    """Walk every run of movements from its `opening` stock, one Arrow batch at a time."""
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stock = 0
-        for batch in batches:
-            accepted, stock_after = [], []
-            steps = (batch[name].to_numpy().tolist() for name in ("step_no", opening, "units"))
-            for step_no, opening_stock, units in zip(*steps):
-                if step_no == 1:
-                    stock = opening_stock
-                fits = units > 0 or stock + units >= 0
-                if fits:
-                    stock += units
-                accepted.append(fits)
-                stock_after.append(stock)
-            batch = batch.append_column("accepted", pa.array(accepted, pa.bool_()))
-            yield batch.append_column("stock_after", pa.array(stock_after, pa.int64()))
-
-    step_no = F.row_number().over(Window.partitionBy(*run).orderBy(*TURN))
-    steps = movements.withColumn("step_no", step_no).sortWithinPartitions(*run, *TURN)
-    schema = StructType(list(steps.schema)).add("accepted", "boolean").add("stock_after", "long")
-    return steps.mapInArrow(decide, schema).drop("step_no")
+    """Settle runs that each fit a task. Only the contested rest of a run is taken step by step."""
+    summed = settle_uncontested(movements, run, opening)
+    others = [column for column in movements.columns if column not in (*run, *TURN)]
+    rests = (
+        summed.where("contested")
+        .groupBy(*run)
+        .agg(F.sort_array(F.collect_list(F.struct(*TURN, *others, "stock"))).alias("items"))
+        .withColumn("stock", F.expr("items[0].stock"))
+    )
+    stepped = _fold(rests, run, _AFTER_MOVEMENT).select(*run, *(f"item.{name}" for name in (*TURN, *others)), "stock")
+    return (
+        summed.where("NOT contested")
+        .drop("contested")
+        .unionByName(stepped)
+        .selectExpr("*", "stock + units >= 0 AS accepted", "IF(accepted, stock + units, stock) AS stock_after")
+        .drop("stock")
+    )
+
+
+def _fold(runs: DataFrame, run: Sequence[str], step: str) -> DataFrame:
+    """From rows with a list of `items` and a starting `stock`: each `item`, with the `stock` before it.
+
+    `step` is SQL for the stock after an item. Listing the stocks copies the list at every step, so
+    the items are folded block by block first, and then within each block.
+    """
+
+    def unrolled(rows: DataFrame, name: str, after: str) -> DataFrame:
+        following = f"transform(slice(stocks, -1, 1), stock -> CAST({after} AS {_WIDE}))"
+        stocks = f"aggregate(items, array(CAST(stock AS {_WIDE})), (stocks, {name}) -> concat(stocks, {following}))"
+        return rows.selectExpr(*run, f"inline(arrays_zip(items, slice({stocks}, 1, size(items)))) AS ({name}, stock)")
+
+    length = "INT(16 + cbrt(size(items)))"
+    blocks = f"transform(sequence(1, size(items), {length}), start -> slice(items, start, {length}))"
+    after_block = f"aggregate(block, stock, (stock, item) -> CAST({step} AS {_WIDE}))"
+    by_block = unrolled(runs.withColumn("items", F.expr(blocks)), "block", after_block)
+    return unrolled(by_block.withColumnRenamed("block", "items"), "item", step)
 
 
 def _settle_hot_shelves(movements: DataFrame) -> DataFrame:
@@ -85,41 +119,30 @@ def _settle_hot_shelves(movements: DataFrame) -> DataFrame:
     """
 
     def walk_from(openings: DataFrame) -> DataFrame:
-        return _walk(join_slices(movements, openings, SHELF), _SHELF_SLICE, "opening")
+        return _walk(join_slices(movements, openings.toDF(*_SHELF_SLICE, "opening"), SHELF), _SHELF_SLICE, "opening")
 
-    guesses = movements.selectExpr(*_SHELF_SLICE, "stock_quantity AS opening").distinct()
-    walks = _summarise(walk_from(guesses))
+    walks = _summarise(walk_from(movements.select(*_SHELF_SLICE, "stock_quantity").distinct()))
     while True:
         slices = materialise(_chain(walks))
-        wrong = slices.where("opening <> tried.opening").select(*_SHELF_SLICE, "opening")
+        wrong = slices.where("stock <> item.opening").select(*SHELF, f"item.{SLICE}", "stock")
         if wrong.isEmpty():
-            return walk_from(slices.select(*_SHELF_SLICE, "opening")).drop(SLICE, "opening")
-        right = slices.where("opening = tried.opening").drop("opening")
-        walks = right.unionByName(_summarise(walk_from(wrong)))
+            return walk_from(slices.select(*SHELF, f"item.{SLICE}", "stock")).drop(SLICE, "opening")
+        walks = slices.where("stock = item.opening").drop("stock").unionByName(_summarise(walk_from(wrong)))
 
 
 def _summarise(walked: DataFrame) -> DataFrame:
-    """One row per slice, with what its walk showed in the struct `tried`."""
-    tried = """struct(
-        min(opening) AS opening,
-        min(opening) + sum(IF(accepted, units, 0)) AS closing,
-        greatest(min(stock_after), 0) AS lowest,
+    """One row per slice, with what its walk showed in the struct `item`."""
+    showed = f"""struct(
+        {SLICE},
+        CAST(min(opening) AS {_WIDE}) AS opening,
+        min(opening) + sum(CAST(IF(accepted, units, 0) AS {_WIDE})) AS closing,
+        min(stock_after) AS lowest,
         min(IF(accepted, NULL, -units - stock_after)) AS nearest_miss)"""
-    return walked.groupBy(*_SHELF_SLICE, "stock_quantity").agg(F.expr(tried).alias("tried"))
+    return walked.groupBy(*_SHELF_SLICE, "stock_quantity").agg(F.expr(showed).alias("item")).drop(SLICE)
 
 
 def _chain(walks: DataFrame) -> DataFrame:
-    """Add each slice's expected `opening`. A shelf has at most one slice per shuffle task."""
-    closing = _EXPECTED_CLOSING.format(stock="element_at(stocks, -1)")
-    openings = (
-        "aggregate(slices.tried, array(stock_quantity), "
-        f"(stocks, tried) -> array_append(stocks, {closing}))"
-    )
-    return (
-        walks.groupBy(*SHELF, "stock_quantity")
-        .agg(F.sort_array(F.collect_list(F.struct(SLICE, "tried"))).alias("slices"))
-        .selectExpr(*SHELF, "stock_quantity", "slices", f"{openings} AS openings")
-        .selectExpr(*SHELF, "stock_quantity", "inline(arrays_zip(slices, openings)) AS (part, opening)")
-        .where("part IS NOT NULL")
-        .select(*SHELF, "stock_quantity", "part.*", "opening")
-    )
+    """Add the `stock` that each slice is expected to open with. A shelf has at most one slice per task."""
+    shelf = [*SHELF, "stock_quantity"]
+    chains = walks.groupBy(shelf).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return _fold(chains.withColumn("stock", F.col("stock_quantity")), shelf, _AFTER_SLICE)

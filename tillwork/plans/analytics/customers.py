@@ -1,10 +1,11 @@
-"""How much each customer is worth to the chain."""
+"""How much customers are worth to the chain, and how long they stay."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwork.functions.clock import month_start
 from tillwork.operators.habits import buying_habits
 from tillwork.operators.sequencing import assign_ids
 from tillwork.runtime import concurrently, materialise
@@ -31,6 +32,40 @@ def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
     return customers.selectExpr("*", *scores)
 
 
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Follow each month's first-time buyers through every month up to that of the chain's latest sale.
+
+    A customer has returned if they buy in a later month without having bought in the one before.
+    """
+    tables = open_tables(spark, source)
+    # Summing per month first leaves even a house account one row per calendar month in the window.
+    own_months = Window.partitionBy("customer_id").orderBy("sale_month")
+    months = (
+        tables.sale.where("customer_id IS NOT NULL")
+        .groupBy("customer_id", month_start("sale_date").alias("sale_month"))
+        .agg(F.sum("total_amount").alias("spent"))
+        .withColumn("cohort_month", F.first("sale_month").over(own_months))
+        .withColumn("pause", F.months_between("sale_month", F.lag("sale_month").over(own_months)))
+        .groupBy("cohort_month", F.expr("BIGINT(months_between(sale_month, cohort_month)) AS month_no"))
+        .agg(F.expr("struct(count(*) AS active, count_if(pause > 1) AS returned, sum(spent) AS spent) AS figures"))
+    )
+    last_month = F.months_between(F.trunc(F.lit(tables.latest_sale_day()).cast("date"), "month"), "cohort_month")
+    return (
+        months.groupBy("cohort_month")
+        .agg(F.expr("map_from_entries(collect_list(struct(month_no, figures))) AS months"))
+        .withColumn("month_no", F.explode(F.sequence(F.lit(0), last_month.cast("bigint"))))
+        .selectExpr(
+            "cohort_month",
+            "month_no",
+            "months[0].active AS cohort_size",
+            "coalesce(months[month_no].active, 0) AS active_customers",
+            "coalesce(months[month_no].returned, 0) AS returned_customers",
+            "coalesce(months[month_no].spent, 0) AS total_sales",
+            "active_customers / cohort_size AS retention",
+        )
+    )
+
+
 def _bars(customers: DataFrame, measure: str) -> list[int]:
     """The values to beat for the grades above the lowest: those that complete each fifth."""
     values = customers.selectExpr("customer_id", f"{measure} AS value")

@@ -1,9 +1,13 @@
 """Avoiding empty shelves: when to reorder, and what could be moved instead."""
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.model import SHELF
+from tillwork.functions.clock import moment
+from tillwork.model import DEFAULT_NOW, SHELF
+from tillwork.operators.frames import history_of
 from tillwork.operators.ordering import (
     REORDER_TARGET,
     REORDER_THRESHOLD,
@@ -27,7 +31,9 @@ def reorder_points(spark: SparkSession, source: Source, *, days: int = 28, safet
     deviations of it, judged from the last `days` days. It is null where no lead time is known.
     """
     tables = open_tables(spark, source)
-    recent = tables.sale_lines.where(F.datediff(F.lit(tables.latest_sale_day()), F.to_date("sale_date")) < days)
+    today = tables.latest_sale_day() or DEFAULT_NOW.date()
+    sales = tables.sale.where(F.col("sale_date") >= moment(datetime.combine(today - timedelta(days - 1), time.min)))
+    recent = history_of(tables.sale_detail, sales, "sale_id").join(sales, "sale_id")
     demand = (
         recent.groupBy(*SHELF, F.to_date("sale_date"))
         .agg(F.expr("sum(quantity) AS units"))

@@ -1,10 +1,13 @@
-"""How stock flows: supplier performance, stock history and cover."""
+"""How stock flows: supplier performance, stock history, age and cover."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwork.model import SHELF
-from tillwork.operators.ordering import pending_units, with_lead_times
+from tillwork.model import DEFAULT_NOW, SHELF
+from tillwork.operators.ordering import with_lead_times, with_pending_units
+from tillwork.operators.sequencing import number_within, running_total
 from tillwork.operators.skew import lookup
 from tillwork.sources.dataset import Source, open_tables
 
@@ -88,15 +91,45 @@ def days_of_cover(spark: SparkSession, source: Source, *, days: int = 28) -> Dat
         F.sum(F.when(is_recent, F.col("quantity"))).alias("recent_units"), F.max("sale_date").alias("last_sold_at")
     )
     return (
-        tables.store_inventory.join(sold, SHELF, "left")
-        .join(pending_units(tables), SHELF, "left")
-        .fillna(0, ["recent_units", "pending_units"])
+        with_pending_units(tables.store_inventory.join(sold, SHELF, "left"), tables)
+        .fillna(0, "recent_units")
         .selectExpr(
             *SHELF,
             "stock_quantity",
             "pending_units",
             "recent_units",
-            f"try_divide((stock_quantity + pending_units) * {days:d}D, recent_units) AS cover_days",
+            f"try_divide((DOUBLE(stock_quantity) + pending_units) * {days:d}, recent_units) AS cover_days",
             "last_sold_at",
         )
     )
+
+
+def stock_ageing(spark: SparkSession, source: Source, *, today: date = DEFAULT_NOW.date()) -> DataFrame:
+    """Trace each shelf's stock back to its deliveries, to show how old the goods are and what they are worth.
+
+    The oldest units sell first, so lots are numbered from the newest delivery. Stock that no delivery
+    explains forms a last lot, without a receipt or an age.
+    """
+    tables = open_tables(spark, source)
+    shelves = tables.store_inventory.where("stock_quantity > 0")
+    delivered = lookup(tables.receipt_lines, tables.purchase_order.select("order_id", "store_id"), "order_id", "inner")
+    lots = (
+        lookup(delivered, shelves, SHELF, "inner")
+        .selectExpr(*shelves.columns, "supplied_quantity AS units", "receipt_id", "supplied_at")
+        .unionByName(shelves.selectExpr("*", "stock_quantity AS units"), allowMissingColumns=True)
+    )
+    newest_first = [F.desc_nulls_last("supplied_at"), F.desc("receipt_id")]
+    remaining = (
+        running_total(lots, "reached", F.col("units").cast("decimal(20)"), SHELF, newest_first)
+        .where("reached - units < stock_quantity")
+        .withColumn("units", F.expr("BIGINT(least(units, stock_quantity - reached + units))"))
+        .drop("reached", "stock_quantity")
+    )
+    return number_within(remaining, "lot_no", SHELF, newest_first).select(
+        *SHELF,
+        "lot_no",
+        "receipt_id",
+        F.col("units").alias("remaining_units"),
+        F.datediff(F.lit(today), F.to_date("supplied_at")).cast("bigint").alias("age_days"),
+        F.expr("units * selling_price AS stock_value"),
+    )

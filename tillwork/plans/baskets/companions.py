@@ -1,6 +1,6 @@
 """The products most often found beside another one."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.text import matches, or_default
@@ -37,15 +37,15 @@ def co_purchase_pairs(spark: SparkSession, source: Source, *, text: str = DEFAUL
     """
     tables = open_tables(spark, source)
     is_match = matches("product_name", or_default(text, DEFAULT_TEXT))
-    flags = tables.product.select("barcode_number", is_match.cast("int").alias("is_match"))
-    partners = F.sum("is_match").over(Window.partitionBy("sale_id")) - F.col("is_match")
+    lines = tables.sale_detail.select("sale_id", "barcode_number")
+    matched = lookup(lines, tables.product_names.where(is_match), "barcode_number", "left_semi")
     return (
-        lookup(tables.sale_detail.select("sale_id", "barcode_number"), flags, "barcode_number", "inner")
-        .withColumn("partners", partners)
-        .where("partners > 0")
+        lines.join(matched.groupBy("sale_id").agg(F.count("*").alias("matches")), "sale_id")
         .groupBy("barcode_number")
-        .agg(F.sum("partners").alias("co_purchase_count"))
+        .agg(F.sum("matches").alias("matches"), F.count("*").alias("lines"))
         .join(tables.product_names, "barcode_number")
+        .withColumn("co_purchase_count", F.col("matches") - is_match.cast("int") * F.col("lines"))
+        .where("co_purchase_count > 0")
         .select("barcode_number", "product_name", "co_purchase_count")
         .orderBy(F.desc("co_purchase_count"), "barcode_number")
         .limit(k)

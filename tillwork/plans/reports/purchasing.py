@@ -14,11 +14,9 @@ from tillwork.tables import Tables
 def purchase_order_status(spark: SparkSession, source: Source) -> DataFrame:
     """Every order with its store and supplier: `Pending`, or `Supplied` once per receipt."""
     tables = open_tables(spark, source)
-    receipts = tables.supply_record.select("order_id", "receipt_id")
-    supplied = lookup(receipts, tables.purchase_order, "order_id", "inner")
-    orders = supplied.unionByName(unreceived(tables.purchase_order, tables), allowMissingColumns=True)
     return (
-        _with_supplier_name(tables, _with_city(tables, orders))
+        _with_supplier_name(tables, _with_city(tables, tables.purchase_order))
+        .join(tables.supply_record.select("order_id", "receipt_id"), "order_id", "left")
         .withColumn("supply_status", F.expr("IF(receipt_id IS NULL, 'Pending', 'Supplied')"))
         .orderBy("order_id", "receipt_id")
         .select("order_id", "store_id", "city", "supplier_id", "supplier_name", "order_date", "supply_status")

@@ -11,7 +11,7 @@ from tillwork.operators.frames import first_per
 from tillwork.operators.screening import LOADED, screen_rows
 from tillwork.operators.sequencing import assign_ids
 from tillwork.operators.skew import lookup
-from tillwork.runtime import materialise
+from tillwork.runtime import materialise, temporary_steps
 from tillwork.sources.dataset import target_dataset, working_dataset
 from tillwork.sources.export import read_export
 from tillwork.sources.raw_rows import parse_rows, readable_rows, typed
@@ -30,15 +30,18 @@ def import_raw_export(
     row raises `BrokenRules` instead, and nothing is published.
     """
     raw = read_export(spark, source, "import_row")
-    # Sorted like this, each table's write can skip the pages that hold the other tables' rows.
-    rows = materialise(screen_rows(parse_rows(raw, now)).sortWithinPartitions("table_name"))
-    rejected = rows.where(F.col("outcome") != LOADED).selectExpr("row_id", "outcome AS reason")
-    if strict and (reasons := dict(rejected.groupBy("reason").count().collect())):
-        raise BrokenRules(reasons)
-    loaded = rows.where(F.col("outcome") == LOADED)
-    tables = {name: typed(loaded, name) for name in MODEL} | {QUARANTINE: raw.join(rejected, "row_id")}
-    target_dataset(spark, dataset).commit(Change(replace=tables), afresh=True)
-    return rows.selectExpr("row_id", "table_name AS target_table", "outcome")
+    target = target_dataset(spark, dataset)
+    with temporary_steps(spark):
+        # Sorted like this, each table's write can skip the pages that hold the other tables' rows.
+        rows = materialise(screen_rows(parse_rows(raw, now)).sortWithinPartitions("table_name"))
+        rejected = rows.where(F.col("outcome") != LOADED).selectExpr("row_id", "outcome AS reason")
+        if strict and (reasons := dict(rejected.groupBy("reason").count().collect())):
+            raise BrokenRules(reasons)
+        loaded = rows.where(F.col("outcome") == LOADED)
+        tables = {name: typed(loaded, name) for name in MODEL} | {QUARANTINE: raw.join(rejected, "row_id")}
+        target.commit(Change(replace=tables), afresh=True)
+    judged = raw.join(target.tables[QUARANTINE].select("row_id", "reason"), "row_id", "left")
+    return judged.selectExpr("row_id", "target_table", f"coalesce(reason, '{LOADED}') AS outcome")
 
 
 def apply_defaults(spark: SparkSession, source: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -59,15 +62,16 @@ def assign_sale_ids(
     target = working_dataset(spark, source, dataset)
     tables = ["sale", "sale_detail"]
     parsed = typed(readable_rows(read_export(spark, source, "import_row"), now, tables), *tables)
-    rows = materialise(parsed.selectExpr("row_id", "table_name", "sale_id AS old_sale_id", "sale_date"))
-    headers, last_id = assign_ids(
-        first_per(rows.where("table_name = 'sale' AND old_sale_id IS NOT NULL"), ["old_sale_id"], "row_id"),
-        "new_sale_id",
-        [F.asc_nulls_last("sale_date"), "old_sale_id"],
-        target.tables.last_id("sale"),
-    )
-    new_ids = headers.select("old_sale_id", "new_sale_id")
-    lines = lookup(rows.where("table_name = 'sale_detail'"), new_ids, "old_sale_id", "inner")
-    assigned = headers.unionByName(lines).select("row_id", "table_name", *new_ids.columns)
-    target.commit(Change(replace={IMPORTED_SALE_IDS: assigned}, last_ids={"sale": last_id}))
+    with temporary_steps(spark):
+        rows = materialise(parsed.selectExpr("row_id", "table_name", "sale_id AS old_sale_id", "sale_date"))
+        headers, last_id = assign_ids(
+            first_per(rows.where("table_name = 'sale' AND old_sale_id IS NOT NULL"), ["old_sale_id"], "row_id"),
+            "new_sale_id",
+            [F.asc_nulls_last("sale_date"), "old_sale_id"],
+            target.tables.last_id("sale"),
+        )
+        new_ids = headers.select("old_sale_id", "new_sale_id")
+        lines = lookup(rows.where("table_name = 'sale_detail'"), new_ids, "old_sale_id", "inner")
+        assigned = headers.unionByName(lines).select("row_id", "table_name", *new_ids.columns)
+        target.commit(Change(replace={IMPORTED_SALE_IDS: assigned}, last_ids={"sale": last_id}))
     return target.tables[IMPORTED_SALE_IDS]

@@ -6,14 +6,12 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.errors import BrokenRules, MissingTables
-from tillwork.model import MODEL, REQUIRED_TABLES, SUPPLY_TABLES
+from tillwork.model import CATEGORY_TABLES, MODEL, SUPPLY_TABLES
 from tillwork.operators.frames import union_all
 from tillwork.operators.integrity import count_violations
 from tillwork.runtime import shuffle_partitions, small_frame
 from tillwork.sources.catalog import catalog_tables, save_to_catalog
-from tillwork.sources.dataset import DataSet, Source, open_tables, target_dataset
-from tillwork.sources.files import Folder
-from tillwork.sources.sqlite import read_databases
+from tillwork.sources.dataset import DataSet, Source, is_folder, open_tables, stored_tables, target_dataset
 from tillwork.tables import Change, Tables
 
 log = logging.getLogger(__name__)
@@ -23,7 +21,7 @@ _COUNT_SCHEMA = "table_name string, row_count bigint"
 
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in each of the 17 model tables."""
-    return _row_counts(open_tables(spark, source), MODEL)
+    return row_counts(open_tables(spark, source), MODEL)
 
 
 def load_dataset(spark: SparkSession, source: Source, *, dataset: str | None = None, strict: bool = False) -> DataFrame:
@@ -31,29 +29,37 @@ def load_dataset(spark: SparkSession, source: Source, *, dataset: str | None = N
 
     If the tables break a rule of the model, nothing is published: the broken rules are logged and
     every row_count is null, or, if `strict`, `BrokenRules` is raised.
+
+    A data set is copied with its logs, id counters and progress, so the copy repeats no request.
     """
-    tables = open_tables(spark, source)
+    if is_folder(source):
+        origin = stored_tables(spark, source)
+        origin.require_model()
+        tables, carried = origin.tables, origin.rewritten(name for name in origin.names if name not in MODEL)
+    else:
+        tables, carried = open_tables(spark, source), Change()
     if broken := count_violations(tables):
         if strict:
             raise BrokenRules(broken)
         log.error("nothing was loaded: %s", BrokenRules(broken))
         return small_frame(spark, [(name, None) for name in MODEL], _COUNT_SCHEMA)
     target = target_dataset(spark, dataset)
-    target.commit(Change(replace={name: tables[name] for name in MODEL}), afresh=True)
-    return _row_counts(target.tables, MODEL)
+    target.commit(Change(replace={name: tables[name] for name in MODEL}) | carried, afresh=True)
+    return row_counts(target.tables, MODEL)
 
 
 def open_dataset(spark: SparkSession, folder: str) -> DataSet:
-    """The start-up check. Refuses a data set that lacks required tables, naming them all.
+    """The start-up check. Refuses a data set or export whose storage lacks required tables, naming them all.
 
-    Data sets from before deliveries were recorded get their two supply tables, empty.
+    Data sets from before deliveries were recorded get their two supply tables, empty. An export is
+    never written to.
     """
-    if not Folder(spark, folder).exists():
-        raise FileNotFoundError(f"there is no data set at {folder}")
-    dataset = DataSet(spark, folder)
+    dataset = stored_tables(spark, folder)
     dataset.require_model()
-    if lacking := [name for name in SUPPLY_TABLES if name not in dataset]:
-        dataset.commit(Change(replace={name: dataset.tables[name] for name in lacking}))
+    empty = {name: small_frame(spark, [], MODEL[name].ddl) for name in SUPPLY_TABLES if not dataset.holds(name)}
+    gone = [name for name in CATEGORY_TABLES if name in dataset and not dataset.holds(name)]
+    if dataset.version and (empty or gone):
+        dataset.commit(Change(replace=empty), without=gone)
     return dataset
 
 
@@ -62,27 +68,28 @@ def dataset_status(spark: SparkSession, source: str) -> DataFrame:
 
     A data set with a missing table is refused: it stays unchanged, and no rows are counted.
     """
-    before = after = DataSet(spark, source)
+    dataset = stored_tables(spark, source)
+    statuses = {name: "present" if dataset.holds(name) else "absent" for name in MODEL}
     counted = []
     try:
-        after = open_dataset(spark, source)
-        counted = [name for name in MODEL if name in after]
+        dataset = open_dataset(spark, source)
+        counted = [name for name in MODEL if dataset.holds(name)]
+        statuses |= {name: "created" for name in counted if statuses[name] == "absent"}
     except MissingTables as refusal:
         log.error("%s", refusal)
+        statuses |= dict.fromkeys(refusal.tables, "missing")
+    listed = small_frame(spark, list(statuses.items()), "table_name string, status string")
+    return listed.join(row_counts(dataset.tables, counted), "table_name", "left")
 
-    def status(name: str) -> str:
-        if name in after:
-            return "present" if name in before else "created"
-        return "missing" if name in REQUIRED_TABLES else "absent"
-
-    statuses = small_frame(spark, [(name, status(name)) for name in MODEL], "table_name string, status string")
-    return statuses.join(_row_counts(after.tables, counted), "table_name", "left")
 
-
-def compact_dataset(spark: SparkSession, source: str, *, tables: Sequence[str] = tuple(MODEL)) -> DataFrame:
-    """Rewrite `tables`, which many appends have scattered, and list the folders no longer in use."""
+def compact_dataset(spark: SparkSession, source: str, *, tables: Sequence[str] | None = None) -> DataFrame:
+    """Fold the appends and patches of `tables`, by default of all, and list the folders no longer in use."""
     dataset = open_dataset(spark, source)
-    dataset.commit(Change(replace={name: dataset.tables[name].hint("rebalance") for name in tables}))
+    if not dataset.version:
+        raise ValueError(f"{source} is an export, not a data set")
+    if unknown := sorted(set(tables or ()) - set(dataset.names)):
+        raise ValueError(f"{source} has no table {', '.join(unknown)}")
+    dataset.commit(dataset.rewritten(tables or dataset.names))
     return small_frame(spark, [(folder,) for folder in dataset.unlisted_folders()], "unused_folder string")
 
 
@@ -92,29 +99,11 @@ def copy_to_catalog(spark: SparkSession, source: Source, *, database: str, bucke
     Jobs that only read can then take the source `catalog:<database>`.
     """
     save_to_catalog(open_tables(spark, source), database, buckets or shuffle_partitions(spark))
-    return _row_counts(catalog_tables(spark, database), MODEL)
-
-
-def ingest_databases(
-    spark: SparkSession, paths: Sequence[str], dataset: str | None = None, tables: Sequence[str] = tuple(MODEL)
-) -> DataSet:
-    """Replace a data set with the rows of `tables` from all the SQLite files in `paths`."""
-    target = target_dataset(spark, dataset)
-    target.commit(Change(replace=read_databases(spark, paths, tables)), afresh=True)
-    return target
-
-
-def ingest_database_folder(
-    spark: SparkSession, source: str, *, dataset: str | None = None, tables: Sequence[str] = tuple(MODEL)
-) -> DataFrame:
-    """Make a data set from the `*.db` files in a folder, and count the rows that were written."""
-    paths = [f"{source}/{name}" for name in Folder(spark, source).names() if name.endswith(".db")]
-    if not paths:
-        raise FileNotFoundError(f"there are no database files in {source}")
-    return _row_counts(ingest_databases(spark, paths, dataset, tables).tables, tables)
+    return row_counts(catalog_tables(spark, database), MODEL)
 
 
-def _row_counts(tables: Tables, names: Collection[str]) -> DataFrame:
+def row_counts(tables: Tables, names: Collection[str]) -> DataFrame:
+    """(table_name, row_count) for each of these tables."""
     zeros = small_frame(tables.spark, [(name, 0) for name in names], _COUNT_SCHEMA)
     ones = (tables[name].selectExpr(f"'{name}' AS table_name", "1L AS row_count") for name in names)
     return union_all([zeros, *ones]).groupBy("table_name").sum().toDF(*zeros.columns)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.clock import moment_sql
 from tillwork.model import MODEL, SET_NULL
-from tillwork.operators.cascades import REFUSED_DELETES, Deletion, delete_rows
+from tillwork.operators.cascades import REFUSED_DELETES, Deletion, delete_rows, unlink
 from tillwork.operators.frames import union_all
-from tillwork.runtime import small_frame
+from tillwork.runtime import materialise, small_frame, temporary_steps
 from tillwork.sources.dataset import DataSet, working_dataset
 from tillwork.tables import Tables
 
@@ -53,17 +53,16 @@ def erase_lapsed_customers(
     target = working_dataset(spark, source, dataset)
     before = target.tables
     active = before.sale.where(f"sale_date >= {moment_sql(since)}").select("customer_id").distinct()
-    lapsed = before.customer.join(active, "customer_id", "left_anti")
-    target.commit(delete_rows(before, [Deletion("customer", lapsed)]))
-    was_known = before.sale.selectExpr("sale_id", "customer_id IS NOT NULL AS was_known")
-    return target.tables.sale.join(was_known, "sale_id").selectExpr(
-        *MODEL["sale"].columns, "was_known AND customer_id IS NULL AS anonymised"
-    )
+    lapsed = materialise(before.customer.select("customer_id").join(active, "customer_id", "left_anti"))
+    with temporary_steps(spark):
+        target.commit(delete_rows(before, [Deletion("customer", lapsed)]))
+    return unlink(before.sale, lapsed, "customer_id").selectExpr(*MODEL["sale"].columns, "parent_gone AS anonymised")
 
 
 def _purge(target: DataSet, deletions: Sequence[Deletion]) -> DataFrame:
     before = target.tables
-    target.commit(delete_rows(before, deletions))
+    with temporary_steps(target.spark):
+        target.commit(delete_rows(before, deletions))
     return _account_for_deletes(before, target.tables)
 
 

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.retail import line_value
+from tillwork.model import MODEL
 from tillwork.operators import raw_checks
 from tillwork.operators.frames import union_all
-from tillwork.operators.integrity import count_violations
+from tillwork.operators.integrity import find_violations
 from tillwork.operators.skew import lookup
-from tillwork.runtime import materialise, small_frame
-from tillwork.sources.dataset import Source, open_tables
-from tillwork.sources.export import read_export
-from tillwork.sources.raw_rows import readable_rows
+from tillwork.runtime import materialise, small_frame, temporary_steps
+from tillwork.sources.dataset import Source, is_folder, open_tables, stored_tables
+from tillwork.sources.export import export_path, read_export
+from tillwork.sources.files import Folder
+from tillwork.sources.raw_rows import readable_rows, typed
+from tillwork.tables import Tables
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
@@ -42,9 +45,21 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_dataset(spark: SparkSession, source: Source) -> DataFrame:
-    """The rules of the model that typed tables break, with the number of rows; none if they are sound."""
-    broken = count_violations(open_tables(spark, source))
-    return small_frame(spark, sorted(broken.items()), "rule string, row_count bigint")
+    """The rules of the model that typed tables break, with the number of rows; none if they are sound.
+
+    The model tables are checked as the dataset `records`. If the folder also has a raw export, its
+    readable rows are checked on their own, as `import`. Tables missing from storage are refused.
+    """
+    checked = {"records": open_tables(spark, source)}
+    with temporary_steps(spark):
+        if is_folder(source):
+            stored_tables(spark, source).require_model()
+            if Folder(spark, export_path(source, "import_row")).exists():
+                rows = materialise(_readable(spark, source), by="table_name")
+                checked["import"] = Tables.of(spark, {name: typed(rows, name) for name in MODEL})
+        found = [(label, *broken) for label, tables in checked.items() for broken in find_violations(tables)]
+    schema = "dataset string, table_name string, rule string, column_name string, complaint string, row_count bigint"
+    return small_frame(spark, found, schema).drop("complaint")
 
 
 def audit_business_rules(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,8 +54,9 @@ def adhoc_sql(spark: SparkSession, source: str, *, statements: Sequence[str] = A
         except StatementRefused as refusal:
             log.warning("statement %d: %s", number, refusal)
             report.append((number, "refused", None))
-        except PySparkException as error:
-            log.warning("statement %d failed: %s", number, error.getCondition())
+        except (PySparkException, Py4JJavaError) as error:
+            reason = error.getCondition() if isinstance(error, PySparkException) else error.java_exception.getMessage()
+            log.warning("statement %d failed: %s", number, reason)
             report.append((number, "error", None))
     return small_frame(spark, report, "statement_no bigint, status string, row_count bigint")
 

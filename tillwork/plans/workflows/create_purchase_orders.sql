@@ -9,7 +9,7 @@ checked AS (
 ),
 tallies AS (
     SELECT request_id, count(DISTINCT barcode_number) FILTER (offered AND quantity IS NOT NULL) AS line_count,
-           coalesce(sum(quantity) FILTER (offered), 0)::BIGINT AS total_quantity,
+           TRY_CAST(coalesce(sum(quantity) FILTER (offered), 0) AS BIGINT) AS total_quantity,
            count(*) FILTER (NOT offered) AS not_supplied_count,
            count(*) FILTER (offered AND quantity IS NULL) AS bad_quantity_count
     FROM checked LEFT JOIN (
@@ -18,8 +18,10 @@ tallies AS (
     WHERE refusal IS NULL
     GROUP BY request_id
 )
-SELECT request_id, coalesce(refusal, if(line_count > 0, 'created', 'empty_order')) AS outcome,
-       if(line_count > 0, (SELECT coalesce(max(order_id), 0) FROM purchase_order)
-                          + count(*) FILTER (line_count > 0) OVER (ORDER BY request_id), NULL) AS order_id,
+SELECT request_id,
+       CASE WHEN refusal IS NOT NULL THEN refusal WHEN total_quantity IS NULL THEN 'too_large'
+            WHEN line_count > 0 THEN 'created' ELSE 'empty_order' END AS outcome,
+       if(total_quantity > 0, (SELECT coalesce(max(order_id), 0) FROM purchase_order)
+                              + count(*) FILTER (total_quantity > 0) OVER (ORDER BY request_id), NULL) AS order_id,
        line_count, total_quantity, not_supplied_count, bad_quantity_count
 FROM checked LEFT JOIN tallies USING (request_id)

@@ -1,4 +1,10 @@
-"""What the requests that are still open would do, stage by stage. These jobs publish nothing."""
+"""What the requests that are still open would do, stage by stage. These jobs publish nothing.
+
+They take the request log from `source`. The tables come from `dataset` if that has been started,
+and so show what earlier batches have left; otherwise they come from `source` too.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,35 +12,39 @@ from pyspark.sql import functions as F
 from tillwork.model import SHELF
 from tillwork.operators import checkout
 from tillwork.operators.accounts import resolve_accounts
-from tillwork.operators.desks import GOODS_IN, TILL
-from tillwork.operators.receiving import decide_deliveries
-from tillwork.operators.stock import adjust_stock, settle_movements
+from tillwork.operators.desks import GOODS_IN, TILL, Desk
+from tillwork.operators.receiving import claimed_lines, delivery_steps
+from tillwork.operators.settlement import Settlement, settle_requests, settle_steps
+from tillwork.operators.stock import moved_shelves
 from tillwork.runtime import materialise
-from tillwork.sources.dataset import open_tables
+from tillwork.sources.dataset import working_dataset
 from tillwork.sources.export import read_export
 from tillwork.tables import Tables
 
 
-def price_cart_lines(spark: SparkSession, source: str) -> DataFrame:
+def price_cart_lines(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """Quote every cart entry at its store's price, or say why it can't be sold at all."""
-    tables, carts = _open_carts(spark, source)
-    return checkout.price_entries(tables.store_inventory, carts).drop("stock_quantity")
+    return checkout.cart_steps(*_open_requests(TILL, spark, source, dataset)).selectExpr(
+        "request_id",
+        "line_no",
+        *SHELF,
+        "quantity",
+        "selling_price AS unit_price",
+        "coalesce(fault, 'priced') AS outcome",
+    )
 
 
-def allocate_stock(spark: SparkSession, source: str) -> DataFrame:
+def allocate_stock(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """Decide, first come first served, which cart entries the stock covers."""
-    tables, carts = _open_carts(spark, source)
-    entries = checkout.decide_entries(tables.store_inventory, carts)
-    return entries.select("request_id", "line_no", "outcome", "unit_price", "stock_after")
+    return _allocated(spark, source, dataset).select("request_id", "line_no", "outcome", "unit_price", "stock_after")
 
 
-def lost_sales(spark: SparkSession, source: str) -> DataFrame:
+def lost_sales(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """The demand that each shelf has to turn away for lack of stock, from which cart on, and its worth.
 
     Refused quantities can be of any size, so their sums are doubles.
     """
-    tables, carts = _open_carts(spark, source)
-    refused = checkout.decide_entries(tables.store_inventory, carts).where("outcome = 'insufficient_stock'")
+    refused = _allocated(spark, source, dataset).where("outcome = 'insufficient_stock'")
     return refused.groupBy(SHELF).agg(
         F.expr("count(*) AS refused_entries"),
         F.expr("min(request_id) AS first_request_id"),
@@ -43,11 +53,10 @@ def lost_sales(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def resolve_customers(spark: SparkSession, source: str) -> DataFrame:
+def resolve_customers(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """The account that each phone on a sellable cart has or would get, and the cart creating it."""
-    tables, carts = _open_carts(spark, source)
-    entries = checkout.decide_entries(tables.store_inventory, carts)
-    return resolve_accounts(tables, checkout.buying_visits(carts, entries)).selectExpr(
+    tables, (carts, steps) = _settled_carts(spark, source, dataset)
+    return resolve_accounts(tables, checkout.buying_visits(carts, checkout.decided_entries(steps))).selectExpr(
         "phone AS phone_number",
         "customer_id",
         """CASE WHEN created_by IS NULL THEN 'known'
@@ -57,33 +66,40 @@ def resolve_customers(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def post_sales(spark: SparkSession, source: str) -> DataFrame:
+def post_sales(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """The sale lines that checking out the carts would post."""
-    tables = open_tables(spark, source)
-    return TILL.handle(tables, read_export(spark, source, "request_log")).append["sale_detail"]
+    tables, (carts, steps) = _settled_carts(spark, source, dataset)
+    entries = checkout.decided_entries(steps)
+    return checkout.sale_lines(checkout.ring_up(tables, carts, entries).rows, entries)
 
 
-def deplete_stock(spark: SparkSession, source: str) -> DataFrame:
+def deplete_stock(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """Every shelf's stock now, and as the carts would leave it."""
-    tables = open_tables(spark, source)
-    carts = TILL.open_requests(tables, read_export(spark, source, "request_log"))
-    settled = settle_movements(materialise(checkout.demands(tables.store_inventory, carts)))
-    return _stock_before_and_after(tables, settled.where("accepted"))
+    return _stock_before_and_after(*_settled_carts(spark, source, dataset))
 
 
-def restock(spark: SparkSession, source: str) -> DataFrame:
+def restock(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """Every shelf's stock now, and as the deliveries would leave it."""
-    tables = open_tables(spark, source)
-    receipts = GOODS_IN.open_requests(tables, read_export(spark, source, "request_log"))
-    return _stock_before_and_after(tables, decide_deliveries(tables, materialise(receipts)).movements)
+    tables, receipts = _open_requests(GOODS_IN, spark, source, dataset)
+    steps_of = partial(delivery_steps, tables, claimed_lines(tables, receipts))
+    return _stock_before_and_after(tables, settle_requests(receipts, steps_of))
+
+
+def _open_requests(desk: Desk, spark: SparkSession, source: str, dataset: str | None) -> tuple[Tables, DataFrame]:
+    tables = working_dataset(spark, source, dataset).tables
+    return tables, materialise(desk.open_requests(tables, read_export(spark, source, "request_log")))
+
+
+def _allocated(spark: SparkSession, source: str, dataset: str | None) -> DataFrame:
+    return checkout.decided_entries(settle_steps(checkout.cart_steps(*_open_requests(TILL, spark, source, dataset))))
 
 
-def _open_carts(spark: SparkSession, source: str) -> tuple[Tables, DataFrame]:
-    tables = open_tables(spark, source)
-    requests = TILL.open_requests(tables, read_export(spark, source, "request_log"))
-    return tables, checkout.check_stores(tables, requests)
+def _settled_carts(spark: SparkSession, source: str, dataset: str | None) -> tuple[Tables, Settlement]:
+    tables, carts = _open_requests(TILL, spark, source, dataset)
+    return tables, settle_requests(carts, partial(checkout.cart_steps, tables))
 
 
-def _stock_before_and_after(tables: Tables, movements: DataFrame) -> DataFrame:
-    shelves = tables.store_inventory.selectExpr(*SHELF, "stock_quantity AS stock_before", "stock_quantity")
-    return adjust_stock(shelves, movements).withColumnRenamed("stock_quantity", "stock_after")
+def _stock_before_and_after(tables: Tables, settlement: Settlement) -> DataFrame:
+    before = tables.store_inventory.selectExpr(*SHELF, "stock_quantity AS stock_before")
+    shelves = before.join(moved_shelves(settlement.steps), SHELF, "left")
+    return shelves.selectExpr(*before.columns, "coalesce(stock_quantity, stock_before) AS stock_after")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.model import DEFAULT_NOW, SHELF
 from tillwork.operators.desks import GOODS_IN, PURCHASING
-from tillwork.operators.ordering import LATEST_REORDER, REORDER_TARGET, REORDER_THRESHOLD, pending_units, reorder
+from tillwork.operators.ordering import LATEST_REORDER, REORDER_TARGET, REORDER_THRESHOLD, reorder, with_pending_units
 from tillwork.operators.receiving import receive_all_pending
 from tillwork.operators.skew import lookup
 from tillwork.plans.workflows.batches import run_desk
+from tillwork.runtime import temporary_steps
 from tillwork.sources.dataset import working_dataset
 
 log = logging.getLogger(__name__)
@@ -19,7 +20,7 @@ log = logging.getLogger(__name__)
 def create_purchase_orders(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """Turn the log's order requests into purchase orders.
 
-    Returns each request's outcome: unknown_store, unknown_supplier, empty_order or created.
+    Returns each request's outcome: unknown_store, unknown_supplier, too_large, empty_order or created.
     """
     return run_desk(PURCHASING, spark, source, dataset)[PURCHASING.outcome_table].select(
         "request_id", "outcome", "order_id", "line_count", "total_quantity", "not_supplied_count", "bad_quantity_count"
@@ -41,8 +42,9 @@ def auto_reorder(
     """
     state = working_dataset(spark, source, dataset)
     before = state.tables
-    change = reorder(before, threshold, target, now)
-    state.commit(change)
+    with temporary_steps(spark):
+        change = reorder(before, threshold, target, now)
+        state.commit(change)
     log.info("created %d purchase orders", change.last_ids["purchase_order"] - before.last_id("purchase_order"))
     return lookup(state.tables[LATEST_REORDER], before.product_names, "barcode_number", "inner").select(
         *SHELF, "product_name", "stock_quantity", "outcome", "supplier_id", "order_quantity", "order_id"
@@ -52,7 +54,7 @@ def auto_reorder(
 def receive_orders(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """Book the log's deliveries against pending orders, and restock the stores.
 
-    Returns each request's outcome: unknown_supplier, not_receivable, no_lines or received.
+    Returns each request's outcome: unknown_supplier, not_receivable, no_lines, too_large or received.
     """
     return run_desk(GOODS_IN, spark, source, dataset)[GOODS_IN.outcome_table].select(
         "request_id", "outcome", "receipt_id", "line_count", "supplied_units", "restocked_units"
@@ -74,13 +76,13 @@ def replenishment_cycle(
     """
     state = working_dataset(spark, source, dataset)
     before = state.tables
-    ordered = reorder(before, threshold, target, now)
-    state.commit(ordered | receive_all_pending(before.after(ordered), now))
+    with temporary_steps(spark):
+        ordered = reorder(before, threshold, target, now)
+        state.commit(ordered | receive_all_pending(before.after(ordered), now))
     after = state.tables
     return (
-        before.store_inventory.selectExpr(*SHELF, "stock_quantity AS stock_before")
-        .join(pending_units(before), SHELF, "left")
+        with_pending_units(before.store_inventory.selectExpr(*SHELF, "stock_quantity AS stock_before"), before)
         .join(after[LATEST_REORDER].selectExpr(*SHELF, "order_quantity AS reordered_units"), SHELF, "left")
         .join(after.store_inventory.selectExpr(*SHELF, "stock_quantity AS stock_after"), SHELF)
-        .fillna(0, ["pending_units", "reordered_units"])
+        .fillna(0, "reordered_units")
     )

@@ -14,10 +14,11 @@ empty_orders AS (
 )
 SELECT request_id,
        CASE WHEN supplier_name IS NULL THEN 'unknown_supplier' WHEN receipt_id IS NOT NULL THEN 'received'
-            WHEN is_empty THEN 'no_lines' ELSE 'not_receivable' END AS outcome,
+            WHEN is_empty THEN 'no_lines' WHEN too_large THEN 'too_large' ELSE 'not_receivable' END AS outcome,
        receipt_id, line_count, supplied_units, restocked_units
 FROM requests
 LEFT JOIN supplier_catalog USING (supplier_id)
 LEFT JOIN empty_orders USING (order_id, supplier_id)
 LEFT JOIN received USING (request_id)
+LEFT JOIN oversized USING (request_id)
 WHERE kind = 'receipt'

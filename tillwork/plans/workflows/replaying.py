@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.model import SHELF
-from tillwork.operators.desks import DESKS, GOODS_IN, MEMBERSHIP, PURCHASING, TILL, not_yet_applied
+from tillwork.operators.desks import GOODS_IN, MEMBERSHIP, PURCHASING, TILL, all_open_requests, not_yet_applied
 from tillwork.operators.frames import union_all
 from tillwork.operators.replay import replay, replay_stock
 from tillwork.runtime import materialise, temporary_steps
@@ -14,6 +14,7 @@ from tillwork.sources.requests import ORDER, RECEIPT, SALE, requests_of
 from tillwork.tables import Change
 
 REPLAYED_STOCK_REQUESTS = "replayed_stock_requests"
+LATEST_STOCK_REPLAY = "latest_stock_replay"
 
 # Where each desk's outcome table keeps a request's kind, record_id and customer_id.
 _JOURNAL_COLUMNS = {
@@ -33,9 +34,7 @@ def replay_request_log(spark: SparkSession, source: str, *, dataset: str | None
     """
     target = working_dataset(spark, source, dataset)
     tables = target.tables
-    kinds = (kind for desk in DESKS for kind in desk.kinds)
-    requests = requests_of(read_export(spark, source, "request_log"), *kinds)
-    requests = not_yet_applied(requests, tables, *(desk.outcome_table for desk in DESKS))
+    requests = all_open_requests(tables, read_export(spark, source, "request_log"))
     with temporary_steps(spark):
         target.commit(replay(tables, materialise(requests)))
     published = target.tables
@@ -52,24 +51,23 @@ def replay_stock_requests(spark: SparkSession, source: str, *, dataset: str | No
 
     A delivery refills the shelf for the carts after it, but rescues none before it. Returns every
     shelf with what this run sold, received and refused there. No sale is posted, so this job takes
-    the place of a checkout, in a data set that only follows stock.
+    the place of a checkout, in a data set that only follows stock. A sum beyond 64 bits is null.
     """
     target = working_dataset(spark, source, dataset)
     tables = target.tables
     typed = requests_of(read_export(spark, source, "request_log"), SALE, RECEIPT)
     applied_by = (REPLAYED_STOCK_REQUESTS, TILL.outcome_table, GOODS_IN.outcome_table)
-    requests = materialise(not_yet_applied(typed, tables, *applied_by))
-    movements, receipts = replay_stock(tables, requests)
-    tallies = movements.groupBy(SHELF).agg(
-        F.expr("sum(IF(accepted AND units < 0, -units, 0)) AS sold_units"),
-        F.expr("sum(greatest(units, 0)) AS received_units"),
-        F.expr("count_if(NOT accepted) AS refused_entries"),
-    )
-    shelves = materialise(
-        tables.store_inventory.join(tallies, SHELF, "left")
-        .fillna(0, ["sold_units", "received_units", "refused_entries"])
-        .withColumn("stock_quantity", F.expr("stock_quantity + received_units - sold_units"))
-    )
-    done = {REPLAYED_STOCK_REQUESTS: requests.select("request_id")}
-    target.commit(receipts | Change(replace={"store_inventory": shelves}, append=done))
-    return shelves.select(*tallies.columns, "stock_quantity")
+    with temporary_steps(spark):
+        requests = materialise(not_yet_applied(typed, tables, *applied_by))
+        steps, moved = replay_stock(tables, requests)
+        tallies = steps.where("fault IS NULL").groupBy(SHELF).agg(
+            F.expr("try_sum(IF(accepted AND units < 0, -units, 0)) AS sold_units"),
+            F.expr("try_sum(greatest(units, 0)) AS received_units"),
+            F.expr("count_if(NOT accepted) AS refused_entries"),
+        )
+        done = {REPLAYED_STOCK_REQUESTS: requests.select("request_id")}
+        target.commit(moved | Change(append=done, replace={LATEST_STOCK_REPLAY: tallies}))
+    published = target.tables
+    figures = (f"IF(refused_entries IS NULL, 0, {name}) AS {name}" for name in tallies.columns[len(SHELF) :])
+    shelves = published.store_inventory.join(published[LATEST_STOCK_REPLAY], SHELF, "left")
+    return shelves.selectExpr(*SHELF, *figures, "stock_quantity")

@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 from tillwork.functions.retail import line_value
 from tillwork.operators.accounts import points_statement
 from tillwork.operators.desks import TILL
+from tillwork.operators.frames import unseen
 from tillwork.plans.workflows.batches import run_desk
-from tillwork.runtime import materialise
+from tillwork.runtime import materialise, temporary_steps
 from tillwork.sources.dataset import working_dataset
 from tillwork.tables import Change
 
 POINTS_STATEMENT = "points_statement"
-
-# The progress mark that holds the largest sale_id whose points have been credited.
-_CREDITED_UP_TO = "accrue_points"
+CREDITED_SALES = "credited_sales"
+CORRECTED_TOTALS = "corrected_totals"
 
 
 def checkout_batch(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """Ring up the log's carts: post sales, reduce stock, create customers and credit points.
 
-    Returns each cart's outcome: unknown_store, empty_cart or sold.
+    Returns each cart's outcome: unknown_store, too_large, empty_cart or sold.
     """
     return run_desk(TILL, spark, source, dataset)[TILL.outcome_table].select(
         "request_id", "outcome", "sale_id", "customer_id", "line_count", "total_amount", "points_earned"
@@ -30,35 +30,36 @@ def checkout_batch(spark: SparkSession, source: str, *, dataset: str | None = No
 def accrue_points(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
     """Credit members 1% of each loaded sale, and return every member's statement.
 
-    Sales that an earlier run or the checkout has credited earn nothing more. If there are no
-    newer sales, the last statement is returned again.
+    Sales that an earlier run or the checkout has credited earn nothing more; all others do, whatever
+    their id. If there are no new sales, the last statement is returned again.
     """
     target = working_dataset(spark, source, dataset)
     tables = target.tables
-    credited_up_to = target.progress.get(_CREDITED_UP_TO)
-    newest = tables.sale.agg(F.max("sale_id")).first()[0] or 0
-    if credited_up_to is None or newest > credited_up_to:
-        sales = tables.sale if credited_up_to is None else tables.sale.where(f"sale_id > {credited_up_to}")
-        if TILL.outcome_table in tables:
-            rung_up = tables[TILL.outcome_table].where("sale_id IS NOT NULL")
-            sales = sales.join(rung_up, "sale_id", "left_anti")
-        statement = materialise(points_statement(tables.member, sales))
-        members = statement.selectExpr("customer_id", "member_name", "point_after AS point")
-        target.commit(
-            Change(replace={"member": members, POINTS_STATEMENT: statement}, progress={_CREDITED_UP_TO: newest})
-        )
+    with temporary_steps(spark):
+        sales = tables.sale
+        if CREDITED_SALES in tables:
+            sales = materialise(unseen(sales, tables[CREDITED_SALES], "sale_id"))
+        if POINTS_STATEMENT not in tables or not sales.isEmpty():
+            credited = Change(append={CREDITED_SALES: sales.select("sale_id")})
+            if TILL.outcome_table in tables:
+                sales = sales.join(tables[TILL.outcome_table].where("sale_id IS NOT NULL"), "sale_id", "left_anti")
+            statement = materialise(points_statement(tables.member, sales))
+            members = statement.selectExpr("customer_id", "member_name", "point_after AS point")
+            target.commit(credited | Change(replace={"member": members, POINTS_STATEMENT: statement}))
     return target.tables[POINTS_STATEMENT].drop("member_name")
 
 
 def recompute_sale_totals(spark: SparkSession, source: str, *, dataset: str | None = None) -> DataFrame:
-    """Set each sale's total from its lines, and show which totals were wrong."""
+    """Set each sale's total from its lines, and show which totals were wrong. Only those are written."""
     target = working_dataset(spark, source, dataset)
     tables = target.tables
+    booked = tables.sale.withColumnRenamed("total_amount", "old_total")
     totals = tables.sale_detail.groupBy("sale_id").agg(F.sum(line_value()).alias("total_amount"))
-    sales = materialise(
-        tables.sale.withColumnRenamed("total_amount", "old_total")
-        .join(totals, "sale_id", "left")
-        .fillna(0, "total_amount")
+    with temporary_steps(spark):
+        compared = booked.join(totals, "sale_id", "left").fillna(0, "total_amount")
+        wrong = materialise(compared.where("old_total IS DISTINCT FROM total_amount"))
+        corrections = wrong.select("sale_id", "old_total", "total_amount")
+        target.commit(Change(patch={"sale": wrong}, replace={CORRECTED_TOTALS: corrections}))
+    return booked.join(target.tables[CORRECTED_TOTALS].drop("old_total"), "sale_id", "left").selectExpr(
+        "sale_id", "old_total", "nvl(total_amount, old_total) AS total_amount", "total_amount IS NOT NULL AS changed"
     )
-    target.commit(Change(replace={"sale": sales}))
-    return sales.selectExpr("sale_id", "old_total", "total_amount", "old_total <> total_amount AS changed")

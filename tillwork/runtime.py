@@ -70,16 +70,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillwork-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def materialise(rows: DataFrame, options: Mapping[str, str] | None = None, by: str | None = None) -> DataFrame:
     """Compute `rows` once, into a Parquet table in the shared folder, and read that table.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     table is compressed, can be read column by column, and tells Spark its true size. `options`
-    go to the Parquet writer.
+    go to the Parquet writer, and each value of the column `by` gets files of its own.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.options(**(options or {})).parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder, partitionBy=by)
     _temporary_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -5,8 +5,9 @@
 
 A job writes its rows to new folders and then publishes one small file that lists the folders of
 every table. Readers follow the newest list, so a job that stops half way has changed nothing.
-Nothing is overwritten or removed, and an append doesn't rewrite the rows before it. A data set
-has one writer at a time.
+Nothing is overwritten or removed. New rows are appended, and changed rows are written as a patch
+that readers lay over the table, so a batch writes only what it touches. Compacting folds both in.
+A data set has one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,22 +15,23 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import partial
 from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwork.errors import ConflictingWrite, MissingTables
 from tillwork.model import MODEL, REQUIRED_TABLES
 from tillwork.runtime import concurrently, scratch_folder, small_frame
 from tillwork.sources.catalog import CATALOG_PREFIX, catalog_tables
-from tillwork.sources.export import export_tables
+from tillwork.sources.export import HOLDERS, export_path, export_tables
 from tillwork.sources.files import Folder
-from tillwork.tables import PERIOD, Change, Tables, conformed
+from tillwork.tables import PERIOD, REMOVED, Change, Tables, conformed, conformed_patch
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,11 @@ class _Stored(NamedTuple):
     schema: dict
     folders: list[str]
     extends_export: bool = False
+    patches: Sequence[str] = ()
+
+    @property
+    def is_kept_by_period(self) -> bool:
+        return not self.extends_export and all(basename(folder).startswith(PERIOD) for folder in self.folders)
 
 
 class _Listing(NamedTuple):
@@ -58,6 +65,9 @@ class _Listing(NamedTuple):
         listing = cls(**json.loads(text))
         return listing._replace(tables={name: _Stored(**stored) for name, stored in listing.tables.items()})
 
+    def stored(self, name: str) -> _Stored:
+        return self.tables.get(name, _Stored({}, [], name in MODEL and self.export is not None))
+
     def to_json(self) -> str:
         tables = {name: stored._asdict() for name, stored in self.tables.items()}
         return json.dumps(self._asdict() | {"tables": tables})
@@ -81,6 +91,11 @@ class DataSet:
     def __contains__(self, table: str) -> bool:
         return table in self._listing.tables or (table in MODEL and self._listing.export is not None)
 
+    @property
+    def names(self) -> list[str]:
+        """All tables of this version, logs and summaries included."""
+        return [name for name in {**MODEL, **self._listing.tables} if name in self]
+
     @property
     def progress(self) -> dict[str, int]:
         """How far each resumable job has come."""
@@ -92,11 +107,15 @@ class DataSet:
         listing = self._listing
         base = export_tables(self.spark, listing.export) if listing.export else Tables(self.spark, {})
 
-        def read(name: str) -> DataFrame:
-            rows = self._scan(listing.tables[name])
-            return base[name].unionByName(rows) if listing.tables[name].extends_export else rows
+        def read(name: str, stored: _Stored) -> DataFrame:
+            if not stored.extends_export:
+                return self._scan(stored)
+            return base[name].unionByName(self._scan(stored)) if stored.folders else base[name]
 
-        return base.overlay({name: partial(read, name) for name in listing.tables}, listing.last_ids)
+        readers = {name: partial(read, name, stored) for name, stored in listing.tables.items()}
+        patched = {name: stored.patches for name, stored in listing.tables.items() if stored.patches}
+        patches = {name: partial(self._latest_patches, name, folders) for name, folders in patched.items()}
+        return base.overlay(readers, listing.last_ids, patches)
 
     def periods(self, table: str, periods: Collection[date]) -> DataFrame:
         """Only the given periods of a table that is kept period by period."""
@@ -104,11 +123,30 @@ class DataSet:
         wanted = {f"{PERIOD}={period}" for period in periods}
         return self._scan(stored._replace(folders=[path for path in stored.folders if basename(path) in wanted]))
 
+    def holds(self, table: str) -> bool:
+        """Whether the table is listed, and all its folders are really in storage."""
+        return table in self and all(self._found(table))
+
     def require_model(self) -> None:
-        """Refuse a data set that lacks required tables, naming all of them."""
-        if missing := [name for name in REQUIRED_TABLES if name not in self]:
+        """Refuse a data set whose storage lacks required tables, or part of any model table, naming all."""
+
+        def is_missing(name: str) -> bool:
+            return not self.holds(name) and (name in REQUIRED_TABLES or any(self._found(name)))
+
+        if missing := [name for name in MODEL if is_missing(name)]:
             raise MissingTables(self.root, missing)
 
+    def rewritten(self, names: Iterable[str]) -> Change:
+        """The change that writes these tables anew, in few files, with the data set's counters and marks."""
+        tables, whole, by_period = self.tables, {}, {}
+        for name in names:
+            if name in MODEL or not self._listing.tables[name].is_kept_by_period:
+                whole[name] = tables[name].hint("rebalance")
+            else:
+                period = F.regexp_extract(F.input_file_name(), f"/{PERIOD}=([^/]+)/[^/]+$", 1)
+                by_period[name] = tables[name].withColumn(PERIOD, period.cast("date"))
+        return Change(replace=whole, replace_periods=by_period, last_ids=self._listing.last_ids, progress=self.progress)
+
     def start_from(self, source: str) -> None:
         """Begin with the tables of an export or of another data set, without copying them.
 
@@ -116,7 +154,9 @@ class DataSet:
         """
         origin = DataSet(self.spark, Folder(self.spark, source).uri)
         shared = {
-            name: stored._replace(folders=[origin._locate(folder) for folder in stored.folders])
+            name: stored._replace(
+                folders=list(map(origin._locate, stored.folders)), patches=list(map(origin._locate, stored.patches))
+            )
             for name, stored in origin._listing.tables.items()
         }
         export = origin._listing.export if origin.version else origin.root
@@ -146,7 +186,7 @@ class DataSet:
 
         They are the administrator's to remove, once no job or other data set reads older versions.
         """
-        folders = (folder for stored in self._listing.tables.values() for folder in stored.folders)
+        folders = (path for stored in self._listing.tables.values() for path in (*stored.folders, *stored.patches))
         listed = {folder.partition(f"/{PERIOD}=")[0] for folder in folders}
         tables = (name for name in Folder(self.spark, self.root).names() if not name.startswith("_"))
         runs = (f"./{table}/{run}" for table in tables for run in Folder(self.spark, f"{self.root}/{table}").names())
@@ -161,22 +201,56 @@ class DataSet:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self._locate, stored.folders))
 
+    def _latest_patches(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The newest patch row for each key."""
+        table = MODEL[name]
+        schema = f"{table.ddl}, {REMOVED} boolean, patch_no int"
+        rows = self.spark.read.schema(schema).parquet(*map(self._locate, folders))
+        values = [column for column in (*table.columns, REMOVED) if column not in table.key]
+        return rows.groupBy(table.key).agg(*(F.max_by(column, "patch_no").alias(column) for column in values))
+
+    def _found(self, name: str) -> list[bool]:
+        """For each place that the table's rows should be in, whether anything is there."""
+        stored = self._listing.stored(name)
+        exported = [export_path(self._listing.export, HOLDERS[name])] if stored.extends_export else []
+        places = (*exported, *stored.folders, *stored.patches)
+        return [Folder(self.spark, self._locate(place)).has_contents() for place in places]
+
     def _write(self, name: str, change: Change, before: _Listing) -> _Stored:
         """Write the change's rows for one table, and tell where all its rows are afterwards."""
         rows = conformed(name, change.frames[name])
         folder = f"./{name}/{uuid.uuid4().hex}"
         path = self._locate(folder)
-        earlier = before.tables.get(name, _Stored({}, [], name in MODEL and before.export is not None))
+        earlier = before.stored(name)._replace(schema=rows.schema.jsonValue())
         if name in change.replace_periods:
             # Rebalancing gives each period few files, and splits a period that is too big for a task.
             rows.hint("rebalance", PERIOD).write.partitionBy(PERIOD).parquet(path)
             renewed = [part for part in Folder(self.spark, path).names() if part.startswith(PERIOD)]
             kept = [old for old in earlier.folders if basename(old) not in renewed]
             return _Stored(rows.drop(PERIOD).schema.jsonValue(), kept + [f"{folder}/{part}" for part in renewed])
+        if name in change.patch:
+            patch = conformed_patch(name, change.patch[name])
+            patch.withColumn("patch_no", F.lit(len(earlier.patches))).write.parquet(path)
+            return earlier._replace(patches=[*earlier.patches, folder])
         rows.write.parquet(path)
         if name in change.append:
-            return _Stored(rows.schema.jsonValue(), [*earlier.folders, folder], earlier.extends_export)
-        return _Stored(rows.schema.jsonValue(), [folder])
+            return earlier._replace(folders=[*earlier.folders, folder])
+        return _Stored(earlier.schema, [folder])
+
+
+def stored_tables(spark: SparkSession, folder: str) -> DataSet:
+    """The data set in `folder`; for an export, an unpublished one that shows its tables. Nothing is checked."""
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
+    dataset = DataSet(spark, folder)
+    if not dataset.version:
+        dataset.start_from(folder)
+    return dataset
+
+
+def is_folder(source: Source) -> bool:
+    """Whether `source` names an export or a data set."""
+    return not isinstance(source, Tables) and not str(source).startswith(CATALOG_PREFIX)
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
@@ -205,5 +279,7 @@ def working_dataset(spark: SparkSession, source: str, folder: str | None) -> Dat
     dataset = target_dataset(spark, folder)
     if not dataset.version:
         dataset.start_from(source)
-    dataset.require_model()
+    # A job may be given an export of only the tables that it uses.
+    if dataset.version or DataSet(spark, source).version:
+        dataset.require_model()
     return dataset

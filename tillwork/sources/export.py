@@ -7,7 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.model import MODEL
+from tillwork.model import MODEL, REQUIRED_TABLES
+from tillwork.runtime import small_frame
+from tillwork.sources.files import Folder
 from tillwork.tables import Tables
 
 SCHEMAS = {
@@ -31,10 +33,29 @@ SCHEMAS = {
     "import_row": "row_id bigint, target_table string, payload string",
 }
 
+# The record table that holds each model table.
+HOLDERS = {name: name for name in MODEL} | {
+    "brand": "product",
+    "product_type_assignment": "product_type",
+    "customer": "customer_account",
+    "member": "customer_account",
+    "non_member": "customer_account",
+    "supplier": "supplier_catalog",
+    "product_supplier": "supplier_catalog",
+    "purchase_order_detail": "purchase_order",
+    "supply_record_detail": "supply_record",
+}
+_OPTIONAL = {holder for name, holder in HOLDERS.items() if name not in REQUIRED_TABLES}
+
+
+def export_path(folder: str, name: str) -> str:
+    """Where an export keeps one record table or feed."""
+    return f"{folder}/{name}.parquet"
+
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One record table or feed, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(export_path(folder, name))
 
 
 def stream_export(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,8 +68,16 @@ def stream_export(spark: SparkSession, folder: str, name: str, files_per_batch:
 
 
 def export_tables(spark: SparkSession, folder: str) -> Tables:
-    """The export unfolded into the model tables. Only the files that a job uses are opened."""
-    record = partial(read_export, spark, folder)
+    """The export unfolded into the model tables. Only the files that a job uses are opened.
+
+    An export may lack the categories and the deliveries; those tables are then empty.
+    """
+
+    def record(name: str) -> DataFrame:
+        is_left_out = name in _OPTIONAL and not Folder(spark, export_path(folder, name)).exists()
+        if is_left_out and Folder(spark, folder).exists():
+            return small_frame(spark, [], SCHEMAS[name])
+        return read_export(spark, folder, name)
 
     def unfolded(name: str, elements: str) -> DataFrame:
         return record(name).selectExpr("*", f"inline({elements})").drop(elements)
@@ -60,22 +89,20 @@ def export_tables(spark: SparkSession, folder: str) -> Tables:
         "order_lines": partial(unfolded, "purchase_order", "details"),
         "receipt_lines": partial(unfolded, "supply_record", "details"),
     }
-    held_elsewhere = {
+    folded = {
         "brand": lambda: record("product").select("brand_id", "brand_name").distinct(),
         "product_type_assignment": lambda: record("product_type").selectExpr(
             "type_id", "explode(barcodes) AS barcode_number"
         ),
-        "customer": views["accounts"],
         "member": lambda: record("customer_account").where("is_member"),
         "non_member": lambda: record("customer_account").where("is_non_member"),
-        "supplier": partial(record, "supplier_catalog"),
         "product_supplier": views["offers"],
         "purchase_order_detail": views["order_lines"],
         "supply_record_detail": views["receipt_lines"],
     }
 
     def table(name: str) -> DataFrame:
-        holder = held_elsewhere[name]() if name in held_elsewhere else record(name)
+        holder = folded[name]() if name in folded else record(HOLDERS[name])
         return holder.select(MODEL[name].columns)
 
     return Tables(spark, {name: partial(table, name) for name in MODEL} | views)

@@ -22,6 +22,10 @@ class Folder:
         """Whether the folder is there."""
         return self._system.exists(self._path)
 
+    def has_contents(self) -> bool:
+        """Whether the path is a file, or a folder that isn't empty."""
+        return self.exists() and self._system.listStatusIterator(self._path).hasNext()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder is missing."""
         if not self.exists():
@@ -52,3 +56,9 @@ class Folder:
         finally:
             stream.close()
         return self._system.rename(draft, target)
+
+    def publish_as(self, path: str) -> bool:
+        """Give a folder that this run has made its final name. Returns False if that is already taken."""
+        target = self._to_path(path)
+        self._system.mkdirs(self._path)
+        return not self._system.exists(target) and self._system.rename(self._path, target)

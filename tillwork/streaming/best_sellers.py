@@ -12,8 +12,7 @@ from tillwork.operators.rankings import rank_product_names
 from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
 from tillwork.sources.dataset import DataSet, working_dataset
-from tillwork.sources.export import stream_export
-from tillwork.streaming.runner import CATCH_UP, Pace, run_stream
+from tillwork.streaming.runner import CATCH_UP, Pace, follow, run_stream
 from tillwork.streaming.summaries import merge_summary
 from tillwork.tables import PERIOD, Change
 
@@ -35,8 +34,8 @@ def best_sellers_stream(
     weeks that a batch touches are ranked again.
     """
     target = working_dataset(spark, source, dataset)
-    sales = stream_export(spark, source, "sale", pace.files_per_batch).select("sale_id", "store_id", "sale_date")
-    lines = stream_export(spark, source, "sale_detail", pace.files_per_batch).select(
+    sales = follow(spark, source, "sale", pace).select("sale_id", "store_id", "sale_date")
+    lines = follow(spark, source, "sale_detail", pace).select(
         "sale_id", "barcode_number", F.expr("quantity AS total_quantity"), line_value().alias("total_sales")
     )
     both = sales.unionByName(lines, allowMissingColumns=True)
@@ -50,15 +49,22 @@ def _refresh_ranking(k: int, dataset: DataSet, batch: DataFrame) -> Change:
     sales = new_sales = materialise(placed.select("sale_id", "state", week_start("sale_date").alias("week_start")))
     lines = batch.where("barcode_number IS NOT NULL").select("sale_id", "barcode_number", *_MEASURES)
     if PLACED_SALES in tables:
-        lines = lines.unionByName(tables[WAITING_LINES])
+        # A waiting line's sale wasn't among the earlier ones, so only the new lines look there.
         sales = sales.unionByName(history_of(tables[PLACED_SALES], lines, "sale_id"))
+        lines = lines.unionByName(tables[WAITING_LINES])
 
-    figures = lines.join(sales, "sale_id").drop("sale_id")
+    # Lines that have found their sale are summed at once. The others keep its id, and wait.
+    matched = materialise(
+        lines.join(sales, "sale_id", "left")
+        .groupBy(F.expr("IF(week_start IS NULL, sale_id, NULL) AS sale_id"), "barcode_number", *_LEAGUE)
+        .agg(*(F.sum(measure).alias(measure) for measure in _MEASURES))
+    )
+    figures = matched.where("week_start IS NOT NULL").drop("sale_id")
     combine = dict.fromkeys(_MEASURES, "sum")
     weeks = materialise(merge_summary(dataset, WEEKLY_PRODUCT_SALES, figures, combine, F.col("week_start")))
     ranking = rank_product_names(weeks.join(tables.product_names, "barcode_number"), [*_LEAGUE, PERIOD], k)
     return Change(
         append={PLACED_SALES: new_sales},
-        replace={WAITING_LINES: lines.join(sales, "sale_id", "left_anti")},
+        replace={WAITING_LINES: matched.where("week_start IS NULL").drop(*_LEAGUE)},
         replace_periods={WEEKLY_PRODUCT_SALES: weeks, WEEKLY_BEST_SELLERS: ranking},
     )

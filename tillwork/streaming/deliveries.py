@@ -9,8 +9,7 @@ from tillwork.functions.clock import week_start
 from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
 from tillwork.sources.dataset import DataSet, working_dataset
-from tillwork.sources.export import stream_export
-from tillwork.streaming.runner import CATCH_UP, Pace, run_stream
+from tillwork.streaming.runner import CATCH_UP, Pace, follow, run_stream
 from tillwork.streaming.summaries import periods_of
 from tillwork.tables import PERIOD, Change
 
@@ -30,8 +29,8 @@ def order_delivery_stream(
     Either may arrive first, by any time. Returns the status with the earliest timely receipt.
     """
     target = working_dataset(spark, source, dataset)
-    orders = stream_export(spark, source, "purchase_order", pace.files_per_batch).select(_ORDER)
-    receipts = stream_export(spark, source, "supply_record", pace.files_per_batch).select(_RECEIPT)
+    orders = follow(spark, source, "purchase_order", pace).select(_ORDER)
+    receipts = follow(spark, source, "supply_record", pace).select(_RECEIPT)
     run_stream(target, "order_delivery_stream", orders.unionByName(receipts, allowMissingColumns=True), _match, pace)
     return target.tables[DELIVERY_STATUS].drop("order_date")
 

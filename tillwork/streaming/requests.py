@@ -1,22 +1,27 @@
-"""The tills and desks as streams of the request log. Its files must land in request order."""
+"""The tills and desks as streams of the request log.
+
+Its files must land in request order, though resent requests may come at any time. A new request
+that arrives after later ones stops the stream, since it can no longer take its turn. Nothing of that
+batch is published; start the stream with `accept_late` to apply it out of turn.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.errors import RequestsOutOfOrder
 from tillwork.functions.retail import line_value
 from tillwork.model import SHELF
-from tillwork.operators.checkout import demands
-from tillwork.operators.desks import GOODS_IN, MEMBERSHIP, TILL, Desk, not_yet_applied
+from tillwork.operators.desks import GOODS_IN, MEMBERSHIP, TILL, Desk
 from tillwork.operators.ordering import REORDER_THRESHOLD
 from tillwork.operators.receiving import DELIVERED_LINES
-from tillwork.operators.stock import adjust_stock, settle_movements
+from tillwork.operators.skew import lookup
+from tillwork.operators.stock import settle_movements
 from tillwork.runtime import materialise
 from tillwork.sources.dataset import DataSet, working_dataset
-from tillwork.sources.export import stream_export
-from tillwork.sources.requests import SALE, requests_of
-from tillwork.streaming.runner import CATCH_UP, Pace, run_stream
+from tillwork.sources.requests import SALE, entries_of
+from tillwork.streaming.runner import CATCH_UP, Pace, follow, run_stream
 from tillwork.tables import Change, Tables
 
 STOCK_ALERTS = "stock_alerts"
@@ -41,8 +46,8 @@ def checkout_stream(
         .groupBy(SHELF)
         .agg(
             F.count("*").alias("sale_count"),
-            F.sum("quantity").alias("sold_units"),
-            F.sum(line_value()).alias("revenue"),
+            F.try_sum("quantity").alias("sold_units"),
+            F.try_sum(line_value()).alias("revenue"),
         )
     )
     return (
@@ -83,30 +88,50 @@ def low_stock_alert_stream(
 ) -> DataFrame:
     """Raise `low` at the cart that takes a shelf to `threshold`, and `sold_out` at the last unit.
 
-    The stream counts stock down in a table of its own and sells nothing. Returns all alerts.
+    The stream sells nothing. It counts stock down in a table of its own, starting each shelf from the
+    inventory when a cart first takes from it. Returns all alerts.
     """
-    target = working_dataset(spark, source, dataset)
-    carts = stream_export(spark, source, "request_log", pace.files_per_batch).where(F.col("kind") == SALE)
-    run_stream(target, "low_stock_alert_stream", carts, partial(_watch_stock, threshold), pace)
-    return target.tables[STOCK_ALERTS]
+    watch = Desk((SALE,), WATCHED_CARTS, partial(_watch_stock, threshold))
+    return _follow_desk(spark, source, dataset, pace, "low_stock_alert_stream", watch)[STOCK_ALERTS]
 
 
 def _follow_desk(spark: SparkSession, source: str, dataset: str | None, pace: Pace, name: str, desk: Desk) -> Tables:
+    mark = f"{name} applied up to"
+
+    def step(state: DataSet, batch: DataFrame) -> Change:
+        tables = state.tables
+        requests = materialise(desk.open_requests(tables, batch))
+        lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
+        if lowest is None:
+            return Change() if desk.outcome_table in tables else desk.operator(tables, requests)
+        applied = state.progress.get(mark, lowest)
+        if lowest < applied and not pace.accept_late:
+            raise RequestsOutOfOrder(f"request {lowest} has arrived after request {applied} was applied")
+        return desk.operator(tables, requests) | Change(progress={mark: max(highest, applied)})
+
     target = working_dataset(spark, source, dataset)
-    log = stream_export(spark, source, "request_log", pace.files_per_batch).where(F.col("kind").isin(*desk.kinds))
-    run_stream(target, name, log, lambda state, batch: desk.handle(state.tables, batch), pace)
+    log = follow(spark, source, "request_log", pace).where(F.col("kind").isin(*desk.kinds))
+    run_stream(target, name, log, step, pace)
     return target.tables
 
 
-def _watch_stock(threshold: int, dataset: DataSet, batch: DataFrame) -> Change:
-    tables = dataset.tables
-    stock = tables[WATCHED_STOCK if WATCHED_STOCK in tables else "store_inventory"].select(*SHELF, "stock_quantity")
-    carts = materialise(not_yet_applied(requests_of(batch, SALE), tables, WATCHED_CARTS))
-    taken = materialise(settle_movements(demands(stock, carts, "requested_at")).where("accepted"))
-    low = f"IF(stock_after <= {threshold:d} AND stock_after - units > {threshold:d}, 'low', NULL)"
+def _watch_stock(threshold: int, tables: Tables, carts: DataFrame) -> Change:
+    """Watched stock only falls, so each batch appends what it leaves, and the lowest figure is the latest."""
+    entries = entries_of(carts, "store_id", "requested_at").where("quantity IS NOT NULL")
+    stock = tables.rows_for("store_inventory", entries.select(SHELF)).drop("selling_price")
+    if WATCHED_STOCK in tables:
+        watched = tables.rows_for(WATCHED_STOCK, entries.select(SHELF)).groupBy(SHELF)
+        stock = stock.join(watched.agg(F.min("stock_quantity").alias("latest")), SHELF, "left")
+        stock = stock.selectExpr(*SHELF, "coalesce(latest, stock_quantity) AS stock_quantity")
+    demands = lookup(entries.withColumn("units", -F.col("quantity")), stock, SHELF, "inner")
+    taken = materialise(settle_movements(demands).where("accepted"))
+    low = f"IF(stock_after <= {threshold:d} AND stock_after + quantity > {threshold:d}, 'low', NULL)"
     raised = f"explode(array({low}, IF(stock_after = 0, 'sold_out', NULL))) AS alert"
     alerts = taken.selectExpr(*SHELF, raised, "request_id", "requested_at", "stock_after")
     return Change(
-        append={STOCK_ALERTS: alerts.where("alert IS NOT NULL"), WATCHED_CARTS: carts.select("request_id")},
-        replace={WATCHED_STOCK: adjust_stock(stock, taken)},
+        append={
+            STOCK_ALERTS: alerts.where("alert IS NOT NULL"),
+            WATCHED_STOCK: taken.groupBy(SHELF).agg(F.min("stock_after").alias("stock_quantity")),
+            WATCHED_CARTS: carts.select("request_id"),
+        }
     )

@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.errors import TillworkError
 from tillwork.runtime import small_frame, temporary_steps
 from tillwork.sources.dataset import DataSet
+from tillwork.sources.export import export_path, stream_export
 from tillwork.sources.files import Folder
 from tillwork.tables import Change
 
@@ -18,15 +19,27 @@ class Pace(NamedTuple):
     files_per_batch: at most this many files make a batch; otherwise all that have arrived.
     interval: keep running and look for files this often, such as "1 minute"; otherwise stop once
         all that had arrived is done.
+    accept_late: apply a request that arrives after later ones, out of turn, rather than stopping.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    accept_late: bool = False
 
 
 CATCH_UP = Pace()
 
 
+def follow(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
+    """The stream of the files that land in `<folder>/<name>.parquet`, which needn't be there yet.
+
+    A data set keeps its rows elsewhere, so following one would find nothing; that is refused.
+    """
+    if DataSet(spark, folder).version and not Folder(spark, export_path(folder, name)).exists():
+        raise ValueError(f"a stream follows the files of an export, but {folder} is a data set without {name}.parquet")
+    return stream_export(spark, folder, name, pace.files_per_batch)
+
+
 def run_stream(
     dataset: DataSet, name: str, stream: DataFrame, step: Callable[[DataSet, DataFrame], Change], pace: Pace
 ) -> None:

@@ -4,29 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.clock import hour_start, week_start
+from tillwork.operators.frames import unseen
 from tillwork.operators.skew import with_match_flag
+from tillwork.runtime import materialise, temporary_steps
 from tillwork.sources.dataset import DataSet, open_tables, working_dataset
-from tillwork.sources.export import stream_export
-from tillwork.streaming.runner import CATCH_UP, Pace, run_stream
+from tillwork.streaming.runner import CATCH_UP, Pace, follow, run_stream
 from tillwork.streaming.summaries import merge_summary
 from tillwork.tables import Change
 
 DAILY_SALES = "daily_sales"
+MERGED_SALES = "merged_sales"
 HOURLY_TAKINGS = "hourly_takings"
 
 
 def merge_daily_sales(dataset: DataSet, sales: DataFrame) -> None:
     """Merge a batch of sales into the stored `DAILY_SALES`, rewriting only the days it touches.
 
-    Batches must come in order of sale_id. The largest id merged is published with the figures,
-    so sales that are delivered again count once.
+    The ids merged are published with the figures. So a sale that is delivered again counts once,
+    and a new one counts however late it comes.
     """
-    if DAILY_SALES in dataset.progress:
-        sales = sales.where(f"sale_id > {dataset.progress[DAILY_SALES]}")
-    newest = sales.agg(F.max("sale_id")).first()[0]
-    if newest is None and DAILY_SALES in dataset:
-        return
     figures = sales.selectExpr(
+        "sale_id",
         "store_id",
         "to_date(sale_date) AS sale_day",
         "1L AS sale_count",
@@ -35,9 +33,13 @@ def merge_daily_sales(dataset: DataSet, sales: DataFrame) -> None:
         "sale_date AS last_sale_at",
     )
     combine = {"sale_count": "sum", "anonymous_count": "sum", "total_sales": "sum", "last_sale_at": "max"}
-    days = merge_summary(dataset, DAILY_SALES, figures, combine, F.col("sale_day"))
-    progress = {} if newest is None else {DAILY_SALES: newest}
-    dataset.commit(Change(replace_periods={DAILY_SALES: days}, progress=progress))
+    with temporary_steps(dataset.spark):
+        if MERGED_SALES in dataset:
+            figures = materialise(unseen(figures, dataset.tables[MERGED_SALES], "sale_id"))
+            if figures.isEmpty():
+                return
+        days = merge_summary(dataset, DAILY_SALES, figures.drop("sale_id"), combine, F.col("sale_day"))
+        dataset.commit(Change(append={MERGED_SALES: figures.select("sale_id")}, replace_periods={DAILY_SALES: days}))
 
 
 def daily_sales_upsert(spark: SparkSession, source: str, *, dataset: str | None = None, batches: int = 3) -> DataFrame:
@@ -51,6 +53,7 @@ def daily_sales_upsert(spark: SparkSession, source: str, *, dataset: str | None
     cuts = sales.agg(F.percentile_approx("sale_id", shares, 100)).first()[0] or []
     for cut in cuts[:-1]:
         merge_daily_sales(target, sales.where(f"sale_id <= {cut}"))
+        sales = sales.where(f"sale_id > {cut}")
     merge_daily_sales(target, sales)
     return target.tables[DAILY_SALES]
 
@@ -60,7 +63,7 @@ def store_takings_stream(
 ) -> DataFrame:
     """Keep hourly takings per store, with the members' part. Late sales correct their own hour."""
     target = working_dataset(spark, source, dataset)
-    sales = stream_export(spark, source, "sale", pace.files_per_batch)
+    sales = follow(spark, source, "sale", pace)
     run_stream(target, "store_takings_stream", sales, _merge_hours, pace)
     return target.tables[HOURLY_TAKINGS]
 

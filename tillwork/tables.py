@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.model import MODEL
-from tillwork.runtime import small_frame
+from tillwork.operators.frames import narrowed
+from tillwork.operators.skew import is_scan
+from tillwork.runtime import materialise, small_frame
 
 # The column that names a row's period, a date, in `Change.replace_periods`.
 PERIOD = "period"
 
+# The optional column that marks a row of `Change.patch` as deleted.
+REMOVED = "removed"
+
 # Joins that most jobs need, with the model tables behind each. A source that stores one ready
 # made may offer it under this name, which saves the join.
 VIEW_SOURCES = {
@@ -26,19 +31,27 @@ VIEW_SOURCES = {
     "receipt_lines": {"supply_record", "supply_record_detail"},
 }
 
+Readers = Mapping[str, Callable[[], DataFrame]]
+
 
-def conformed(name: str, rows: DataFrame) -> DataFrame:
-    """Rows for the table `name`, with exactly the model's columns and types if it is a model table."""
+def conformed(name: str, rows: DataFrame, *also: str) -> DataFrame:
+    """Rows for the table `name`: if it is a model table, with exactly its columns and types, and `also`."""
     if name not in MODEL:
         return rows
-    return rows.selectExpr(*(f"CAST({column.name} AS {column.type}) AS {column.name}" for column in MODEL[name].fields))
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in MODEL[name].fields), *also)
+
+
+def conformed_patch(name: str, rows: DataFrame) -> DataFrame:
+    """Rows of `Change.patch`, with the model table's columns and `REMOVED`."""
+    return conformed(name, rows, REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}")
 
 
 @dataclass(frozen=True)
 class Change:
     """Everything that one run of a job alters, to be published together or not at all.
 
-    append: rows to add, by table.
+    append: rows with new keys to add, by table.
+    patch: rows of model tables, one per key, that take the place of any row with that key.
     replace: whole new contents, by table.
     replace_periods: new contents of only those periods that occur in the `PERIOD` column.
     last_ids: the largest id handed out so far, by table.
@@ -46,6 +59,7 @@ class Change:
     """
 
     append: Mapping[str, DataFrame] = field(default_factory=dict)
+    patch: Mapping[str, DataFrame] = field(default_factory=dict)
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     replace_periods: Mapping[str, DataFrame] = field(default_factory=dict)
     last_ids: Mapping[str, int] = field(default_factory=dict)
@@ -54,13 +68,17 @@ class Change:
     @property
     def frames(self) -> dict[str, DataFrame]:
         """The rows to write, by table."""
-        return {**self.append, **self.replace, **self.replace_periods}
+        return {**self.append, **self.patch, **self.replace, **self.replace_periods}
 
     def __or__(self, other: Change) -> Change:
-        """Both changes as one. They must touch different tables."""
-        if shared := self.frames.keys() & other.frames.keys():
+        """Both changes as one. They may share only tables that both append to."""
+        appended = self.append.keys() & other.append.keys()
+        if shared := (self.frames.keys() & other.frames.keys()) - appended:
             raise ValueError(f"both changes touch {', '.join(sorted(shared))}")
-        return Change(**{part: {**own, **getattr(other, part)} for part, own in vars(self).items()})
+        parts = {part: {**own, **getattr(other, part)} for part, own in vars(self).items()}
+        for name in appended:
+            parts["append"][name] = conformed(name, self.append[name]).unionByName(conformed(name, other.append[name]))
+        return Change(**parts)
 
 
 class Tables:
@@ -73,12 +91,14 @@ class Tables:
     def __init__(
         self,
         spark: SparkSession,
-        readers: Mapping[str, Callable[[], DataFrame]],
+        readers: Readers,
         last_ids: Mapping[str, int] | None = None,
+        patches: Readers | None = None,
     ):
         self.spark = spark
         self._readers = dict(readers)
         self._last_ids = dict(last_ids or {})
+        self._patches = dict(patches or {})
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
@@ -91,8 +111,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            reader = self._readers.get(name)
-            self._frames[name] = reader() if reader else small_frame(self.spark, [], MODEL[name].ddl)
+            self._frames[name] = self._read(name, lambda rows: rows)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -100,20 +119,25 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def rows_for(self, name: str, keys: DataFrame) -> DataFrame:
+        """The table `narrowed` to a batch's `keys`, so that joining it costs what the batch holds."""
+        if name in self._patches:
+            return self._read(name, partial(narrowed, keys=keys))
+        return narrowed(self[name], keys)
+
     @property
     def accounts(self) -> DataFrame:
         """Every customer with is_member, member_name, point and is_non_member."""
+        return self["accounts"] if "accounts" in self else _accounts(self.customer, self.member, self.non_member)
+
+    def accounts_for(self, phones: DataFrame) -> DataFrame:
+        """As `rows_for`: at least the `accounts` that have one of these phone_numbers."""
         if "accounts" in self:
-            return self["accounts"]
-        return (
-            self.customer.join(
-                self.member.selectExpr("customer_id", "true AS is_member", "member_name", "point"),
-                "customer_id",
-                "left",
-            )
-            .join(self.non_member.selectExpr("*", "true AS is_non_member"), "customer_id", "left")
-            .fillna(False, ["is_member", "is_non_member"])
-        )
+            return self.rows_for("accounts", phones)
+        customers = self.rows_for("customer", phones)
+        customers = customers if is_scan(customers) else materialise(customers)
+        ids = customers.select("customer_id")
+        return _accounts(customers, self.rows_for("member", ids), self.rows_for("non_member", ids))
 
     @property
     def catalog(self) -> DataFrame:
@@ -156,22 +180,43 @@ class Tables:
         """The date of the chain's latest sale, which analyses take for today."""
         return self.sale.selectExpr("to_date(max(sale_date))").first()[0]
 
-    def overlay(self, readers: Mapping[str, Callable[[], DataFrame]], last_ids: Mapping[str, int]) -> Tables:
-        """A bundle in which `readers` stand in for this one's tables of the same names."""
+    def overlay(self, readers: Readers, last_ids: Mapping[str, int], patches: Readers) -> Tables:
+        """A bundle in which `readers`, some with `patches`, stand in for this one's tables of the same names."""
         stale = {view for view, sources in VIEW_SOURCES.items() if sources & readers.keys()}
         kept = {name: reader for name, reader in self._readers.items() if name not in stale}
+        kept_patches = {name: patch for name, patch in self._patches.items() if name not in readers}
         counters = {name: last for name, last in self._last_ids.items() if MODEL[name].serial}
-        return Tables(self.spark, {**kept, **readers}, {**counters, **last_ids})
+        return Tables(self.spark, {**kept, **readers}, {**counters, **last_ids}, {**kept_patches, **patches})
 
     def after(self, change: Change) -> Tables:
-        """The bundle with `change`'s appends and replacements applied. Nothing is written."""
+        """The bundle with `change`'s appends, patches and replacements applied. Nothing is written."""
 
         def read(name: str) -> DataFrame:
+            if name in change.patch:
+                return self[name]
             rows = conformed(name, change.frames[name])
             return self[name].unionByName(rows) if name in change.append and name in self else rows
 
-        changed = [*change.append, *change.replace]
-        return self.overlay({name: partial(read, name) for name in changed}, change.last_ids)
+        readers = {name: partial(read, name) for name in (*change.append, *change.patch, *change.replace)}
+        patches = {name: partial(conformed_patch, name, rows) for name, rows in change.patch.items()}
+        return self.overlay(readers, change.last_ids, patches)
+
+    def _read(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        reader = self._readers.get(name)
+        rows = narrow(reader() if reader else small_frame(self.spark, [], MODEL[name].ddl))
+        if name not in self._patches:
+            return rows
+        patch = narrow(self._patches[name]())
+        return rows.join(patch, MODEL[name].key, "left_anti").unionByName(patch.where(f"NOT {REMOVED}").drop(REMOVED))
 
     def _view(self, name: str, child: str, parent: str, key: str) -> DataFrame:
         return self[name] if name in self else self[child].join(self[parent], key)
+
+
+def _accounts(customers: DataFrame, members: DataFrame, non_members: DataFrame) -> DataFrame:
+    flagged = members.selectExpr("customer_id", "true AS is_member", "member_name", "point")
+    return (
+        customers.join(flagged, "customer_id", "left")
+        .join(non_members.selectExpr("*", "true AS is_non_member"), "customer_id", "left")
+        .fillna(False, ["is_member", "is_non_member"])
+    )
