@@ -40,23 +40,28 @@ def long_history(tmp_path_factory):
     )
 
 
-def shuffled_bytes(spark):
-    """All that this session has written to shuffles so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-
-def test_one_request_neither_shuffles_nor_rewrites_the_history(spark, long_history, dataset):
-    before = shuffled_bytes(spark)
-    open_tables(spark, long_history).non_member.repartition("customer_id").collect()
-    smallest_table = shuffled_bytes(spark) - before
-
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+def first_steps_above(plan, scan):
+    """For each line of the plan that matches `scan`, the nearest join or shuffle that reads it."""
+    above = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [step for step in above if step[0] < depth]
+        if re.search(scan, line):
+            yield above[-1][1]
+        elif re.match(r"\w*(Join|Exchange)", line[depth:]):
+            above.append((depth, line[depth:]))
+
+
+def test_one_request_neither_shuffles_nor_rewrites_the_history(spark, long_history, dataset, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: plans.append(plan_of(frame)) or writer(frame)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.maxMetadataStringLength": "5000"}):
         for job in (low_stock_alert_stream, checkout_batch, receive_orders, register_members):
-            before = shuffled_bytes(spark)
             job(spark, long_history, dataset=dataset)
-            assert 0 < shuffled_bytes(spark) - before < smallest_table / 20, job.__name__
+    for table in ("store_inventory", "customer_account", "purchase_order", "supply_record"):
+        steps = [step for plan in plans for step in first_steps_above(plan, f"FileScan.*/{table}.parquet")]
+        assert steps and all(re.match("BroadcastHashJoin .* LeftSemi", step) for step in steps), table
     written = {table.name: pyarrow.dataset.dataset(table).count_rows() for table in Path(dataset).glob("[!_]*")}
     assert written.keys() > {"store_inventory", "member", "non_member", "watched_stock"} and max(written.values()) == 2
 

@@ -113,6 +113,15 @@ def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, awkward, datase
         store_takings_stream(spark, awkward, dataset=dataset)
 
 
+def test_a_stream_refuses_the_checkpoint_of_tables_that_were_replaced(spark, awkward, dataset):
+    store_takings_stream(spark, awkward, dataset=dataset)
+    replaced = DataSet(spark, dataset)
+    replaced.start_from(awkward)
+    replaced.commit(Change())
+    with pytest.raises(TillworkError, match="have been replaced"):
+        store_takings_stream(spark, awkward, dataset=dataset)
+
+
 def test_daily_sales_count_a_repeated_batch_once_and_leave_other_days_alone(spark, dataset):
     def sales(*days_by_id):
         return tables_of(spark, sale=[(no, 1, None, datetime(2025, 5, day), 10) for no, day in days_by_id]).sale

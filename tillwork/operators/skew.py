@@ -50,9 +50,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     A key is hot if it has more rows than an average task of a shuffle gets, so there are fewer hot
     keys than tasks. Null is a key like any other.
     """
-    spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    least = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    tasks, least = shuffle_partitions(rows.sparkSession), _hot_key_rows(rows)
     if estimated_bytes(rows) < least * _BYTES_PER_ROW:
         return {}
     # All light keys are pooled in one row, so that the same pass also tells the total.
@@ -102,9 +100,13 @@ def split_hot_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary groups from those of hot groups, or None if there are none.
 
-    The hot groups come as `cut_into_slices` returns them. Computed rows are stored first.
+    The hot groups come as `cut_into_slices` returns them. Computed rows are stored first, unless all
+    their input is too small to hold a hot key.
     """
-    rows = rows if is_scan(rows) else materialise(rows)
+    if not is_scan(rows):
+        if _input_bytes(rows) < _hot_key_rows(rows) * _BYTES_PER_ROW:
+            return rows, None
+        rows = materialise(rows)
     fingerprints = list(hot_keys(rows, group))
     if not fingerprints:
         return rows, None
@@ -129,3 +131,12 @@ def join_slices(hot: DataFrame, per_slice: DataFrame, group: Sequence[str]) -> D
     """
     joined = hot.join(F.broadcast(per_slice), [*group, SLICE])
     return joined.repartitionById(shuffle_partitions(hot.sparkSession), F.col(SLICE))
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(inputs.apply(no).stats().sizeInBytes())) for no in range(inputs.size()))

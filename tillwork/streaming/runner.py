@@ -51,6 +51,8 @@ def run_stream(
     checkpoint = f"{dataset.root}/_streams/{name}"
     if dataset.progress.get(name, -1) >= 0 and not Folder(dataset.spark, checkpoint).exists():
         raise TillworkError(f"{name} has run on these tables before, but {checkpoint} is missing")
+    if name not in dataset.progress and Folder(dataset.spark, f"{checkpoint}/commits").names():
+        raise TillworkError(f"{checkpoint} is from tables that have been replaced; remove it to start {name} afresh")
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         if name not in dataset.progress or batch_no > dataset.progress[name]:
