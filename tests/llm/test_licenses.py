@@ -1,7 +1,7 @@
 """Licences are told apart by their sentences, however those are wrapped. The holders named are made up."""
 
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, assert_native, documents
-from tests.support import rows
+from tests.support import plan_of, rows
 from tillwork.llm.license_rules import LicenseRule
 from tillwork.llm.licenses import scan_licenses
 
@@ -44,7 +44,8 @@ CASES = {
     "Some prose. ALL RIGHTS RESERVED. More prose.": (["All-Rights-Reserved"], "proprietary"),
     "Licensed under the Nobody Community Terms.": (["Unknown"], "unknown"),
     "Shared under CC BY-ND 3.0. Released under the MIT License. " * 2: (["CC-BY-ND-3.0", "MIT"], "no_derivatives"),
-    LONG_TEXT.replace("\n", ". Right.\n") + "Released under the MIT License.": (["MIT"], "permissive"),
+    LONG_TEXT.replace("\n", ". Rights.\n") + "Released under the MIT License.": (["MIT"], "permissive"),
+    "rights without a stop " * 10_000 + "governed by the Apache License 2.0": (["Apache-2.0"], "permissive"),
     "This is not licensed under the MIT License.": ([], "none"),
     "They compared the MIT License with a driving licence under the bridge.": ([], "none"),
 }
@@ -66,4 +67,4 @@ def test_odd_rows_have_no_licence_and_nothing_is_shuffled(spark, samples):
     assert [row[1:] for row in rows(scan_licenses(documents(spark, ODD_DOCS)))] == [([], "none", [])] * len(ODD_DOCS)
     scanned = scan_licenses(spark.read.parquet(str(samples / "sf0.001/documents.parquet")))
     assert_native(scanned)
-    assert "Exchange" not in scanned._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan_of(scanned)

@@ -7,15 +7,15 @@ runs of letters or digits, "licence" spelt "license", and no "version" or "v" be
 
 from typing import NamedTuple
 
-# Every known sentence holds one of these, so sentences and texts without any need no closer look.
-CUES = ("licen", "under", "right", "permi", "redistribut", "warrant", "domain", "governed", "endorse", "advertis")
+# In every known sentence some word begins with one of these. Other sentences and texts need no closer look.
+CUES = ("licen", "under", "rights", "permission", "redistribut", "warrant", "domain", "endorse", "advertis")
 
 # The ways of saying that a work is under a licence, as opposed to merely naming one.
 _GRANT = (
     "(?:(?<!not )(?<!never )(?<!no longer )"
     "(?:licensed|released|distributed|published|available|provided|offered|shared|modify it) (?:to you )?under"
     "(?: the terms (?:and conditions )?of)?"
-    "|(?=.*licen)(?:governed by|subject to the terms of)|spdx license identifier|^license)(?: the| an?)?"
+    "|(?:governed by|subject to the terms of)(?=.{0,60} licen)|spdx license identifier|^license)(?: the| an?)?"
 )
 _FROM_FSF = "(?: as published by the free software foundation)?(?: either)?"
 _GPL = f"{_GRANT} (?:gnu )?(?:general public license|gpl){_FROM_FSF}"

@@ -34,7 +34,7 @@ _SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[^\n\p{L}\p{N}]*+\n"
 def sentence_ids(text: Column) -> Column:
     """The identifiers of the text's sentences, each followed by a space. A run of prose counts once.
 
-    Sentences without letters, such as the numbers of a list, get none.
+    `text` is in lower case. Sentences without letters, such as the numbers of a list, get none.
     """
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}"))
     legal = F.transform(sentences, lambda sentence: F.when(_has_cue(sentence), _normalised(sentence)))
@@ -73,7 +73,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
 
 
 def _has_cue(text: Column) -> Column:
-    return reduce(operator.or_, (text.contains(cue) for cue in CUES))
+    """A plain search, which rules out nearly all text, and only then a look at where the word begins."""
+    return reduce(operator.or_, (text.contains(cue) & text.rlike(rf"{cue}(?<!\p{{L}}{cue})") for cue in CUES))
 
 
 def _normalised(sentence: Column) -> Column:
