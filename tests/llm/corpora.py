@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tests.support import plan_of
 from tillwork.runtime import small_frame
 
 LONG_TEXT = " ".join(f"word{no % 9973}" + "\n" * (no % 50 == 49) for no in range(150_000))
@@ -49,8 +50,7 @@ def assert_untouched(result, given):
 
 
 def assert_native(frame):
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan)
+    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan_of(frame))
 
 
 def prose(seed, length, vocabulary=3000):

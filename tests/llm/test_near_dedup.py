@@ -15,12 +15,13 @@ from tests.llm.corpora import (
     signed,
     smallest_reachable,
 )
-from tests.support import ordered, rows
+from tests.support import ordered, plan_of, rows
 from tillwork.llm import pivots
 from tillwork.llm.buckets import pigeonholes
 from tillwork.llm.components import component_roots
 from tillwork.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from tillwork.runtime import small_frame
+from tillwork.llm.rows import one_per_key, packed, row_key
+from tillwork.runtime import materialise, small_frame
 
 
 def plain_simhash(text):
@@ -70,6 +71,12 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert rows(groups) == ordered((doc_id, value, first_id(value)) for doc_id, value in hashed)
 
 
+def test_documents_meet_their_decisions_in_one_shuffle(spark, strained):
+    docs = materialise(documents(spark, ODD_DOCS[:3]))
+    joined = one_per_key(packed(docs)).join(materialise(docs.select(row_key())), "key")
+    assert plan_of(joined).count("Exchange") == 2, "one for each side"
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = documents(spark, [*ODD_DOCS, *((no, "the very same text") for no in range(300, 0, -1))])
     kept = drop_near_duplicates(docs)

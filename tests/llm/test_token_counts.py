@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_DOCS, documents
-from tests.support import ordered, rows
+from tests.support import ordered, plan_of, rows
 from tillwork.llm.queries import read_table
 from tillwork.llm.token_counts import ByteLevelBpe, LengthTable, SentencePieceBpe, TokenCounter, count_tokens
 from tillwork.llm.workers import tokenizer_file
@@ -50,7 +50,7 @@ def test_counts_dont_depend_on_the_table(spark, samples, tokenizer, table_entrie
     docs = documents(spark, records)
     counted = count_tokens(docs, TokenCounter.prepare(docs, name, table_entries))
     assert rows(counted) == ordered((no, len((text or "").encode()), count(text or "")) for no, text in records)
-    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan_of(counted)
 
 
 def test_a_tokenizer_that_normalises_is_refused(spark):

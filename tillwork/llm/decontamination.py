@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.llm.postings import KEY_TYPE, Phrases, build_index, indexed_documents, search_segment
-from tillwork.llm.rows import packed, text_bytes
+from tillwork.llm.postings import Phrases, build_index, indexed_documents, search_segment
+from tillwork.llm.rows import KEY_TYPE, packed, text_bytes
 from tillwork.llm.workers import prepare_workers
 from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise

@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from tillwork.llm.buckets import with_parts
 from tillwork.llm.perfect_hash import PerfectHash
-from tillwork.llm.rows import row_key, text_bytes
+from tillwork.llm.rows import KEY_TYPE, row_key, text_bytes
 from tillwork.llm.workers import prepare_workers
 from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
@@ -35,7 +35,7 @@ _LAST_ID = 2**63 - 1
 
 _SHARD = """shard bigint, bits array<bigint>, level_sizes array<bigint>,
     fingerprints array<bigint>, counts array<int>, owners array<bigint>"""
-_KEY = "key struct<doc_id: bigint, content: bigint>"
+_KEY = f"key {KEY_TYPE}"
 _CLEANED = "struct<text: binary, n_lines: bigint, n_dropped: bigint>"
 
 

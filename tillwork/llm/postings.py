@@ -14,12 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillwork.llm.pieces import ranges, words
-from tillwork.llm.rows import row_key, text_bytes
+from tillwork.llm.rows import KEY_TYPE, row_key, text_bytes
 from tillwork.llm.workers import prepare_workers
 from tillwork.runtime import materialise
 
-KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
-
 # Documents are listed in `keys` and `sizes`, and positions count words from the segment's beginning.
 # `positions` holds the list of each of the `terms` in turn, with the lengths in `frequencies`.
 SEGMENT = f"""keys array<{KEY_TYPE}>, sizes array<bigint>,

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A fresh key has the very type of a stored one. Else a join would cast it, and so shuffle its rows again.
+KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
+
 
 def row_key(*also: str) -> Column:
     """The column `key`: doc_id with a hash of the text and of the columns `also`.
 
     It tells apart rows that share an id or have none. As a struct it joins on null ids too.
     """
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text", *also).alias("content")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text", *also)).cast(KEY_TYPE).alias("key")
 
 
 def text_bytes() -> Column:
