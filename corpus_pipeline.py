@@ -1,8 +1,11 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All return the columns that they were given; the last adds `epoch`. Null and empty texts pass every
-filter, except that they are near copies of each other.
+All return the columns that they were given, whatever their names; the last adds `epoch`.
+
+Null and empty texts are neither toxic nor contaminated, but are near copies of each other, so one of
+them stays. So does one of a repeated row. A null doc_id comes after all others, and a null source is
+a source of its own. Texts of any length are read whole, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
