@@ -3,6 +3,7 @@
 import random
 import re
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
@@ -32,6 +33,12 @@ CLASHING = (
 ).split()
 
 
+def trials(count):
+    """The same `count` generated cases on every run, however busy the machine is."""
+    unhurried = {"deadline": None, "suppress_health_check": [HealthCheck.too_slow]}
+    return settings(max_examples=count, derandomize=True, database=None, **unhurried)
+
+
 def documents(spark, records):
     """(doc_id, text) in three partitions, with all the clashing columns."""
     return with_clashes(small_frame(spark, records, "doc_id bigint, text string").coalesce(3))

@@ -3,10 +3,10 @@
 import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import trials, with_clashes
 from tests.support import rows
 from tillwork.llm.chat import CONTROLS, ChatCodec, escape, format_chats, read_back, unescape
 from tillwork.runtime import small_frame
@@ -24,14 +24,14 @@ def conversations(spark, records):
     return with_clashes(small_frame(spark, records, "conv_id bigint, turn bigint, role string, text string"))
 
 
-@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@trials(200)
 @given(TEXTS)
 def test_escaping_leaves_no_control_string_and_can_be_undone(text):
     assert not any(control in escape(text) for control in CONTROLS)
     assert unescape(escape(text)) == text
 
 
-@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@trials(100)
 @given(TURNS)
 def test_ids_and_string_hold_the_same_markers_and_the_mask_just_the_answers(codec, turns):
     ids = codec.encode(turns, begins=True)

@@ -5,10 +5,10 @@ import re
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings as trials
+from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import LONG_TEXT, ODD_DOCS, assert_untouched, documents, prose
+from tests.llm.corpora import LONG_TEXT, ODD_DOCS, assert_untouched, documents, prose, trials
 from tests.support import ordered, rows, settings
 from tillwork.llm.decontamination import drop_contaminated, find_passages, measure_contamination
 from tillwork.llm.postings import Phrases, build_index, build_segment, search_segment
@@ -36,7 +36,7 @@ def benchmark(spark, items):
     return small_frame(spark, items, "item_id bigint, text string")
 
 
-@trials(max_examples=400, deadline=None, derandomize=True, database=None)
+@trials(400)
 @given(TEXTS.filter(len), TEXTS, st.integers(1, 4), st.integers(0, 2))
 def test_a_segment_answers_as_a_sliding_window_does(texts, items, width, slop):
     batch = pa.record_batch({"key": list(range(len(texts))), "text": pa.array(texts, pa.binary())})

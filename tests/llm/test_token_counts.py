@@ -2,12 +2,12 @@
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import ODD_DOCS, documents
+from tests.llm.corpora import ODD_DOCS, documents, trials
 from tests.support import ordered, plan_of, rows
 from tillwork.llm.queries import read_table
 from tillwork.llm.token_counts import ByteLevelBpe, LengthTable, SentencePieceBpe, TokenCounter, count_tokens
@@ -28,7 +28,7 @@ def tokenizer(request):
     return request.param, ByteLevelBpe(path.read_bytes()), lambda text: len(model.encode(text, None, False, False))
 
 
-@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@trials(500)
 @given(TEXTS)
 def test_pre_tokens_add_up_to_the_whole_text(tokenizer, texts):
     _, model, count = tokenizer
