@@ -1,6 +1,7 @@
 """The pivot table finds the groups that comparing all pairs would."""
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -48,6 +49,18 @@ def test_links_connect_what_all_pairs_do(spark, monkeypatch, max_distance, part_
     assert smallest_reachable(values, lambda a, b: {a, b} in links) == expected
 
 
+def test_a_dense_group_is_not_compared_with_itself_and_its_outliers_stay_apart(spark, strained, monkeypatch):
+    dense = [sum(1 << 4 * no for no in bits) for count in range(5) for bits in combinations(range(15), count)]
+    # Odd bits, which the group lacks: three leave one neighbour in it, and four leave none.
+    attached, apart = dense[-1] | 0b101010, dense[500] | 0b10101010 << 8
+    link, tile_rows = pivots._links, []
+    monkeypatch.setattr(pivots, "_links", lambda tiles, bits: tile_rows.append(tiles.count()) or link(tiles, bits))
+    table = small_frame(spark, [(value,) for value in (*dense, attached, apart)], "fingerprint bigint")
+    roots = component_roots(pivots.near_links(table, 3, part_rows=8))
+    assert rows(roots) == [(value, 0) for value in sorted([*dense[1:], attached])]
+    assert sum(tile_rows) < 10 * len(dense), "pairing all parts would copy each row over a hundred times"
+
+
 def test_a_chain_and_a_hub_contract_to_their_smallest_nodes(spark, strained):
     chain = [(no * 7 % 23, (no + 1) * 7 % 23) for no in range(22)]
     hub = [(999, no) for no in range(100, 400)]

@@ -8,6 +8,10 @@ The table also says which pairs to look at. References come as twins that differ
 their own, and a fingerprint's *lean* is the difference of its distances to two twins. Flipping a
 bit changes one lean only, so near fingerprints agree in all but r leans. Rows are dealt into cells
 by blocks of leans, and every near pair meets in some cell.
+
+A large group of near copies fills a few cells, and nearly all its pairs are connected anyway. So such
+a cell is first linked in short runs, and its largest component is then never compared with itself
+(Sutton, Ben-Nun and Barak, "Optimizing parallel graph connectivity computation via subgraph sampling", 2018).
 """
 
 import math
@@ -20,8 +24,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillwork.llm.buckets import pigeonholes, with_parts
-from tillwork.llm.components import unite
+from tillwork.llm.components import component_roots, unite
 from tillwork.llm.workers import prepare_workers
+from tillwork.operators.sequencing import number_within
+from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise, shuffle_partitions
 
 _TWINS = 32
@@ -32,6 +38,8 @@ REFERENCES = np.array([*_ELDERS, *(elder ^ 3 << 2 * no for no, elder in enumerat
 _BITS_PER_LEAN = -math.log2(3 / 8)
 _CELL_ROWS = 128
 _BATCH_ROWS = 20_000
+# Up to this many parts, pairing them all is cheaper than looking for a cell's largest component.
+_FEW_PARTS = 4
 
 
 def distance_table(fingerprints: DataFrame) -> DataFrame:
@@ -44,45 +52,99 @@ def near_links(fingerprints: DataFrame, max_distance: int, part_rows: int = 512)
     """Edges (a, b) with the same connected components as all pairs within `max_distance` bits.
 
     `fingerprints` must be distinct. A cell with more than `part_rows` rows, as a large group of near
-    copies makes, is cut into parts, and every two parts form a tile of their own. A tile gives at
-    most one edge per row, however many of its pairs are near.
+    copies makes, is cut into parts. Every two parts form a tile of their own, unless both are already
+    known to lie in one component. A tile gives at most one edge per row, however many of its pairs
+    are near.
     """
-    spark = fingerprints.sparkSession
-    prepare_workers(spark)
+    prepare_workers(fingerprints.sparkSession)
+    cells = with_parts(_cells(fingerprints, max_distance), "cell", "fingerprint", part_rows)
+    is_dense = F.col("parts") > _FEW_PARTS
+    links = _links(_tiles(cells.where(~is_dense).withColumn("loose_parts", F.col("parts"))), max_distance)
+    dense = materialise(cells.where(is_dense).drop("parts", "part"))
+    if dense.isEmpty():
+        return links
+    roots = component_roots(links.union(_links(_runs(dense, part_rows), max_distance)))
+    return roots.toDF("a", "b").union(_links(_tiles(_around_cores(dense, roots, part_rows)), max_distance))
+
+
+def _cells(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, distances, cell), once for each choice of blocks."""
     table = materialise(distance_table(fingerprints))
-    rows = table.count()
-    blocks, choices = pigeonholes(_TWINS, _BITS_PER_LEAN, max_distance, rows, _CELL_ROWS)
+    blocks, choices = pigeonholes(_TWINS, _BITS_PER_LEAN, max_distance, table.count(), _CELL_ROWS)
     leans = [", ".join(f"distances[{no}] - distances[{no + _TWINS}]" for no in block) for block in blocks]
     keys = [F.xxhash64(F.lit(no), *(f"block_{block}" for block in choice)) for no, choice in enumerate(choices)]
     # A twin discards next to nothing that its elder doesn't, so only the elders' columns travel.
-    cells = table.selectExpr("*", *(f"xxhash64({block}) AS block_{no}" for no, block in enumerate(leans))).select(
+    return table.selectExpr("*", *(f"xxhash64({block}) AS block_{no}" for no, block in enumerate(leans))).select(
         "fingerprint", F.slice("distances", 1, _TWINS).alias("distances"), F.explode(F.array(*keys)).alias("cell")
     )
-    tiles = (
-        with_parts(cells, "cell", "fingerprint", part_rows)
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
+
+
+def _runs(cells: DataFrame, run_rows: int) -> DataFrame:
+    """Tiles of rows that sort together. Each cell sorts from another bit, so that the runs of cells cross."""
+    turn = "int(pmod(cell, 64))"
+    rotated = F.expr(f"shiftleft(fingerprint, {turn}) | shiftrightunsigned(fingerprint, 64 - {turn})")
+    placed = number_within(cells, "place", ["cell"], [rotated])
+    tile = f"xxhash64(cell, place DIV {run_rows:d}) AS tile"
+    return placed.selectExpr("fingerprint", "distances", "true AS loose", tile)
+
+
+def _around_cores(cells: DataFrame, roots: DataFrame, part_rows: int) -> DataFrame:
+    """Cut each cell into parts of its core, the largest component so far, and before them `loose_parts` of the rest.
+
+    A cell that is all core has nothing left to link.
+    """
+    known = lookup(cells, roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    rooted = materialise(known.withColumn("root", F.coalesce("root", "fingerprint")))
+    sizes = rooted.groupBy("cell", "root").count()
+    cores = sizes.groupBy("cell").agg(
+        F.expr("max(struct(count, root)).root AS core"),
+        F.expr(f"int(ceil(max(count) / {part_rows:d})) AS core_parts"),
+        F.expr(f"int(ceil((sum(count) - max(count)) / {part_rows:d})) AS loose_parts"),
+    )
+    return lookup(rooted, materialise(cores.where("loose_parts > 0")), "cell", "inner").selectExpr(
+        "*",
+        "loose_parts + core_parts AS parts",
+        """IF(root = core, loose_parts + pmod(hash(fingerprint), core_parts), pmod(hash(fingerprint), loose_parts))
+           AS part""",
+    )
+
+
+def _tiles(cells: DataFrame) -> DataFrame:
+    """(fingerprint, distances, loose, tile). Each of a cell's first `loose_parts` meets every other part."""
+    tile = "xxhash64(cell, least(part, other), greatest(part, other)) AS tile"
+    return (
+        cells.withColumn("loose", F.expr("part < loose_parts"))
+        .selectExpr("*", "explode(sequence(0, IF(loose, parts, loose_parts) - 1)) AS other")
         .where("parts = 1 OR other <> part")
-        .selectExpr("fingerprint", "distances", "xxhash64(cell, least(part, other), greatest(part, other)) AS tile")
+        .selectExpr("fingerprint", "distances", "loose", tile)
     )
-    batches = max(4 * shuffle_partitions(spark), tiles.count() // _BATCH_ROWS)
+
+
+def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    batches = max(4 * shuffle_partitions(tiles.sparkSession), tiles.count() // _BATCH_ROWS)
     dealt = tiles.withColumn("batch", F.pmod("tile", F.lit(batches))).groupBy("batch")
     return dealt.applyInArrow(lambda batch: _link_tiles(batch, max_distance), "a bigint, b bigint")
 
 
 def _link_tiles(batch: pa.Table, max_distance: int) -> pa.Table:
-    """Hold each row against the next one of its tile, then against the second next, and so on."""
-    batch = batch.sort_by("tile")
+    """Hold each loose row against the next row of its tile, then against the second next, and so on."""
+    batch = batch.sort_by([("tile", "ascending"), ("loose", "descending")])
     tiles, fingerprints = batch["tile"].to_numpy(), batch["fingerprint"].to_numpy()
     distances = batch["distances"].combine_chunks().flatten().to_numpy().reshape(len(batch), -1)
-    left, roots = np.arange(len(batch)), np.arange(len(batch))
-    followers = np.searchsorted(tiles, tiles, side="right") - left - 1
+    left, roots = np.flatnonzero(batch["loose"].to_numpy()), np.arange(len(batch))
+    followers = np.searchsorted(tiles, tiles, side="right") - np.arange(len(batch)) - 1
     for gap in count(1):
         left = left[followers[left] >= gap]
         if not len(left):
             break
-        survivors = left[np.abs(distances[left] - distances[left + gap]).max(axis=1) <= max_distance]
+        survivors = left[_all_within(distances.take(left, 0) - distances.take(left + gap, 0), max_distance)]
         differing = (fingerprints[survivors] ^ fingerprints[survivors + gap]).view(np.uint64)
         near = survivors[np.bitwise_count(differing) <= max_distance]
         unite(roots, near, near + gap)
     linked = np.flatnonzero(roots != np.arange(len(batch)))
     return pa.table({"a": fingerprints[linked], "b": fingerprints[roots[linked]]})
+
+
+def _all_within(differences: np.ndarray, limit: int) -> np.ndarray:
+    """Whether none of a row's 32 coordinate differences exceeds `limit`. Packing beats a maximum per row."""
+    return np.packbits(np.abs(differences) > limit).view(np.uint32) == 0
