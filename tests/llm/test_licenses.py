@@ -1,9 +1,11 @@
 """Licences are told apart by their sentences, however those are wrapped. The holders named are made up."""
 
-from tests.llm.corpora import LONG_TEXT, ODD_DOCS, assert_native, documents
+import pytest
+
+from tests.llm.corpora import LONG_TEXT, ODD_DOCS, assert_native, assert_untouched, documents
 from tests.support import plan_of, rows
 from tillwork.llm.license_rules import LicenseRule
-from tillwork.llm.licenses import scan_licenses
+from tillwork.llm.licenses import keep_licensed, scan_licenses
 
 BSD = """/* Copyright (c) 2020 Nobody, Inc. All rights reserved.
  *
@@ -24,6 +26,8 @@ MIT_TERMS = "# The above copyright notice and this permission notice shall be\n#
 GPL = """This program is free software; you can redistribute it and/or modify it under the terms of the
 GNU General Public License as published by the Free Software Foundation; either version 2 of the
 License, or (at your option) any later version."""
+GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+GNU Free Documentation License, Version 1.3 or any later version."""
 
 CASES = {
     BSD: (["BSD-2-Clause"], "permissive"),
@@ -35,6 +39,16 @@ CASES = {
     GPL: (["GPL-2.0-or-later"], "copyleft"),
     "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
     "// SPDX-License-Identifier: LGPL-2.1+": (["LGPL-2.1-or-later"], "copyleft"),
+    "Released under the GNU General Public License.": (["GPL"], "copyleft"),
+    "Released under the GPL\n2020 Nobody": (["GPL"], "copyleft"),
+    "Available under the GPL licence, version 2.": (["GPL-2.0-only"], "copyleft"),
+    "Distributed under the GNU Library General Public License, version 2.": (["LGPL"], "copyleft"),
+    "SPDX-License-Identifier: AGPL-3.0-or-later": (["AGPL-3.0-or-later"], "copyleft"),
+    GFDL: (["GFDL-1.3-or-later"], "copyleft"),
+    "Published under the Mozilla Public License 1.1.": (["MPL"], "copyleft"),
+    "The map is made available under the Open Database License.": (["ODbL-1.0"], "copyleft"),
+    "Use of this source code is governed by a BSD-style license.": (["BSD"], "permissive"),
+    "Released under the Apache License.": (["Apache"], "permissive"),
     "Distributed under GPLv3": (["GPL-3.0-only"], "copyleft"),
     "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If not, ask.": (["MPL-2.0"], "copyleft"),
     "a | menu | line |\nLicensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
@@ -68,3 +82,15 @@ def test_odd_rows_have_no_licence_and_nothing_is_shuffled(spark, samples):
     scanned = scan_licenses(spark.read.parquet(str(samples / "sf0.001/documents.parquet")))
     assert_native(scanned)
     assert "Exchange" not in plan_of(scanned)
+
+
+def test_the_filter_goes_by_the_strictest_licence_and_scans_each_text_once(spark):
+    docs = documents(spark, [(1, BSD), (2, f"{BSD}\n{GPL}"), (None, "Licence: CC0"), (1, BSD), (3, None), (4, "")])
+    kept = keep_licensed(docs)
+    assert rows(kept.select("doc_id")) == [(1,), (1,), (None,)]
+    assert rows(keep_licensed(docs, ["copyleft", "none"]).select("doc_id")) == [(2,), (3,), (4,)]
+    assert rows(keep_licensed(docs, [])) == rows(keep_licensed(docs.limit(0))) == []
+    assert_untouched(kept, docs)
+    assert plan_of(kept).count("split(") == 1
+    with pytest.raises(ValueError, match="liberal"):
+        keep_licensed(docs, ["liberal"])

@@ -17,9 +17,13 @@ _GRANT = (
     "(?: the terms (?:and conditions )?of)?"
     "|(?:governed by|subject to the terms of)(?=.{0,60} licen)|spdx license identifier|^license)(?: the| an?)?"
 )
-_FROM_FSF = "(?: as published by the free software foundation)?(?: either)?"
+_FROM_FSF = "(?: license)?+(?: as published by the free software foundation)?+(?: either)?+"
 _GPL = f"{_GRANT} (?:gnu )?(?:general public license|gpl){_FROM_FSF}"
 _LGPL = f"{_GRANT} (?:gnu )?(?:(?:lesser|library) general public license|lgpl){_FROM_FSF}"
+_AGPL = f"{_GRANT} (?:gnu )?(?:affero general public license|agpl){_FROM_FSF}"
+_GFDL = f"(?:{_GRANT}|modify this document under the terms of the) (?:gnu )?(?:free documentation license|g?fdl)"
+_MPL = f"{_GRANT} (?:mozilla public license|mpl)"
+_EPL = f"{_GRANT} (?:eclipse public license|epl)"
 _CC_BY = f"{_GRANT} (?:cc|creative commons) (?:by|attribution)"
 _NC, _ND, _SA = "(?:nc|non ?commercial)", "(?:nd|no ?deriv(?:ative)?s?(?: works)?)", "(?:sa|share ?alike)"
 _CC_TERMS = f"{_CC_BY}(?: {_NC})?(?: {_ND}| {_SA})?"
@@ -29,17 +33,29 @@ SENTENCES = {
     "reserved": "all rights reserved",
     "mit": f"{_GRANT} (?:mit|expat)",
     "apache": f"{_GRANT} apache(?: software)?(?: license)? 2",
-    "mpl": f"{_GRANT} (?:mozilla public license|mpl) 2",
-    "epl": f"{_GRANT} (?:eclipse public license|epl) 2",
+    "apache_any": rf"{_GRANT} apache(?: software)? license(?! 2\b)",
+    "mpl": f"{_MPL} 2",
+    "mpl_any": rf"{_MPL}(?! 2\b)",
+    "epl": f"{_EPL} 2",
+    "epl_any": rf"{_EPL}(?! 2\b)",
+    "eupl": f"{_GRANT} (?:european union public license|eupl)",
+    "cddl": f"{_GRANT} (?:common development and distribution license|cddl)",
+    "odbl": f"{_GRANT} (?:open data commons )?(?:open database license|odbl)",
     "isc": f"{_GRANT} isc",
     "boost": f"{_GRANT} (?:boost software license|bsl 1 0)",
     "bsd2": f"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd3": f"{_GRANT} (?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
+    "bsd_any": f"{_GRANT} bsd(?! [23] clause)",
     "gpl2": f"{_GPL} 2",
     "gpl3": f"{_GPL} 3",
+    "gpl_any": rf"{_GPL}(?! [23]\b)",
     "lgpl21": f"{_LGPL} 2 1",
     "lgpl3": f"{_LGPL} 3",
-    "agpl3": f"{_GRANT} (?:gnu )?(?:affero general public license|agpl){_FROM_FSF} 3",
+    "lgpl_any": rf"{_LGPL}(?! (?:2 1|3)\b)",
+    "agpl3": f"{_AGPL} 3",
+    "agpl_any": rf"{_AGPL}(?! 3\b)",
+    "gfdl13": f"{_GFDL} 1 3",
+    "gfdl_any": rf"{_GFDL}(?! 1 3\b)",
     "later": "[0-9](?: of the license)? or (?:at your option )?(?:any )?later",
     "cc_by": _CC_BY,
     "cc_nc": f"{_CC_BY} {_NC}",
@@ -117,6 +133,19 @@ RULES = (
     *_gnu_rules("LGPL-2.1", "lgpl21"),
     *_gnu_rules("GPL-3.0", "gpl3"),
     *_gnu_rules("GPL-2.0", "gpl2"),
+    *_gnu_rules("GFDL-1.3", "gfdl13"),
+    LicenseRule("ODbL-1.0", "copyleft", "odbl "),
+    # A family's name alone stands for a grant with no version, or with one that isn't listed above.
+    LicenseRule("AGPL", "copyleft", "agpl_any "),
+    LicenseRule("LGPL", "copyleft", "lgpl_any "),
+    LicenseRule("GPL", "copyleft", "gpl_any "),
+    LicenseRule("GFDL", "copyleft", "gfdl_any "),
+    LicenseRule("MPL", "copyleft", "mpl_any "),
+    LicenseRule("EPL", "copyleft", "epl_any "),
+    LicenseRule("EUPL", "copyleft", "eupl "),
+    LicenseRule("CDDL", "copyleft", "cddl "),
+    LicenseRule("Apache", "permissive", "apache_any "),
+    LicenseRule("BSD", "permissive", "bsd_any "),
     *_creative_commons_rules("CC-BY-NC-ND", "non_commercial", "cc_by cc_nc cc_nd"),
     *_creative_commons_rules("CC-BY-NC-SA", "non_commercial", "cc_by cc_nc cc_sa"),
     *_creative_commons_rules("CC-BY-NC", "non_commercial", "cc_by cc_nc"),

@@ -9,7 +9,7 @@ It is all built-in functions on one row at a time: no shuffle, and no Python on
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,9 @@ from tillwork.llm.license_rules import (
     LicenseRule,
 )
 
+# The category of a text that states no licence.
+NO_LICENSE = "none"
+
 # A sentence ends at its stop, unless that abbreviates "version", or at a line without letters or
 # digits. Other line ends don't count, since licences are usually wrapped and set in comments.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[^\n\p{L}\p{N}]*+\n"
@@ -51,8 +54,26 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
     A text without any, such as a null or empty one, has empty lists and the category `none`. Merely
     naming a licence, or denying it, isn't a match.
     """
-    lowered = docs.select("doc_id", F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"))
-    identified = lowered.select("doc_id", sentence_ids(F.col("text")).alias("ids"))
+    return _scanned(docs, F.col("doc_id"), rules).withColumnRenamed("row", "doc_id")
+
+
+def keep_licensed(
+    docs: DataFrame, categories: Collection[str] = ("public_domain", "permissive"), rules: Sequence[LicenseRule] = RULES
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose `scan_licenses` category is one of `categories`.
+
+    Texts that state no licence, such as null and empty ones, stay only if `none` is among those.
+    """
+    if unknown := set(categories) - {*CATEGORIES, NO_LICENSE}:
+        raise ValueError(f"there is no licence category {', '.join(sorted(unknown))}")
+    # A plain filter would be pushed below the scan's steps, and repeat them wherever their results are used.
+    once_if_wanted = F.when(F.col("category").isin(*categories), F.array("row"))
+    return _scanned(docs, F.struct("*"), rules).select(F.inline(once_if_wanted))
+
+
+def _scanned(docs: DataFrame, row: Column, rules: Sequence[LicenseRule]) -> DataFrame:
+    lowered = docs.select(row.alias("row"), F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"))
+    identified = lowered.select("row", sentence_ids(F.col("text")).alias("ids"))
 
     # Each match is replaced by its rule's number in angle brackets.
     rewritten = F.col("ids")
@@ -65,9 +86,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
     ranks = F.lit([CATEGORIES.index(rule.category) for rule in rules]).cast("array<int>")
     strictest = F.array_max(F.transform("numbers", lambda number: ranks[number]))
     return matched.select(
-        "doc_id",
+        "row",
         F.transform("numbers", lambda number: names[number]).alias("licenses"),
-        F.coalesce(F.get(F.lit(list(CATEGORIES)), strictest), F.lit("none")).alias("category"),
+        F.coalesce(F.get(F.lit(list(CATEGORIES)), strictest), F.lit(NO_LICENSE)).alias("category"),
         F.array_remove(F.regexp_extract_all("ids", F.lit("[^ ]+"), 0), PROSE).alias("sentences"),
     )
 
