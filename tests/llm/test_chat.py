@@ -70,3 +70,15 @@ def test_a_huge_conversation_comes_whole_in_bounded_parts(spark, codec, either_w
     assert "".join(part[2] for part in parts) == "".join(text for role, text in said if role == "assistant")
     assert [part[3].startswith("<s>") for part in parts] == [True] + [False] * (len(parts) - 1)
     assert max(len(part[1]) for part in parts) < 70
+
+
+def test_only_a_full_part_has_another_after_it(spark, codec):
+    # With its role and markers, each of these turns counts 25 bytes.
+    records = [(count, no, "user", "hello") for count in (1, 2, 3) for no in range(count)]
+    chats = format_chats(conversations(spark, records), codec, part_bytes=50)
+    assert rows(chats.select("conv_id", "part", "is_full")) == [
+        (1, 0, False),
+        (2, 0, True),
+        (3, 0, True),
+        (3, 1, False),
+    ]

@@ -103,11 +103,12 @@ class ChatCodec(NamedTuple):
 def format_chats(
     turns: DataFrame, codec: ChatCodec, part_bytes: int = 2**17, learn_to_stop: bool = False
 ) -> DataFrame:
-    """From (conv_id, turn, role, text): conv_id, part, input_ids, loss_mask and formatted, the ids as text.
+    """From (conv_id, turn, role, text): conv_id, part, is_full, input_ids, loss_mask and formatted, the ids as text.
 
     A conversation is cut between turns into parts of about `part_bytes`, so that none has to fit a
     task. `part` starts at 0 and rises, and the parts in that order make up the whole. Nearly every
-    conversation has just one. No turn is cut or left out.
+    conversation has just one: only a part that `is_full` can have another after it. No turn is cut or
+    left out.
 
     Turns go by their number, null last, and ties by role and text. Repeated rows are repeated turns.
     A null text or role is empty. Rows with a null conv_id are one conversation.
@@ -136,9 +137,10 @@ def format_chats(
     size = F.expr("bigint(octet_length(said.role)) + octet_length(said.text) + 16")
     placed = running_total(spoken, "reached", size, ["chat"], ["said"])
     parts = placed.groupBy("chat", F.floor((F.col("reached") - size) / part_bytes).alias("part"))
-    gathered = parts.agg(F.sort_array(F.collect_list("said")).alias("said"))
-    assembled = gathered.select("chat.conv_id", "part", assemble("part", "said.role", "said.text").alias("tokens"))
-    return assembled.select("conv_id", "part", "tokens.*")
+    gathered = parts.agg(F.sort_array(F.collect_list("said")).alias("said"), F.max("reached").alias("reached"))
+    assembled = gathered.withColumn("tokens", assemble("part", "said.role", "said.text"))
+    is_full = F.floor(F.col("reached") / part_bytes) > F.col("part")
+    return assembled.select("chat.conv_id", "part", is_full.alias("is_full"), "tokens.*")
 
 
 def read_back(chats: DataFrame, codec: ChatCodec) -> DataFrame:
