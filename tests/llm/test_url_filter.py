@@ -82,6 +82,16 @@ def test_ratios_follow_witten_bell_with_rare_strings_pruned(spark, examples, mod
     assert [row[5] for row in judged] == pytest.approx([1 / (1 + math.exp(-ratio)) for ratio in ratios])
 
 
+def test_neither_model_nor_scores_depend_on_how_much_is_broadcast(spark, examples, model, strained):
+    given = small_frame(spark, examples, "url string, rejected boolean")
+    frugal = fit_url_model(given, max_context=2, broadcast_rows=5)
+    assert rows(frugal.table.select("known")) == rows(model.table.select("known"))
+    assert frugal.calibration == pytest.approx(model.calibration)
+    fresh = pages(spark, [None, *(url for url, _ in labelled_urls(3, 50))])
+    chances = [[row[5] for row in rows(judge_urls(fresh, [], fitted))] for fitted in (frugal, model)]
+    assert chances[0] == pytest.approx(chances[1])
+
+
 def test_new_and_very_long_urls_are_filtered_like_their_kind(spark, model, strained):
     fresh = labelled_urls(2, 100) + [("https://casino.test/" + "777-bonus" * 20_000, True)]
     fresh += [("https://city-news.test/1", False)] * 100

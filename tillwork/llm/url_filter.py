@@ -2,7 +2,8 @@
 
 Two character-level Markov models are fitted, one to accepted and one to rejected URLs. Each predicts
 a character from the longest context that it knows, interpolated with all shorter ones (Witten-Bell).
-The difference of their log-likelihoods per character is calibrated on held-out examples.
+The difference of their log-likelihoods per character is calibrated on held-out examples. The models
+are a stored table that grows with the examples, and need not fit one machine.
 
 Everything is built-in DataFrame functions; no Python runs on the executors.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.text import ascii_lower
-from tillwork.llm.calibration import Calibration, calibrate
+from tillwork.llm.calibration import NEVER, Calibration, calibrate
 from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
 
@@ -26,6 +27,8 @@ _BEGIN, _END = "\x02", "\x03"
 _UNKNOWN_CHARACTER = 1 / 256
 # One in so many examples is left out of the counts, to calibrate on.
 _CALIBRATION_FOLDS = 5
+# Rounded to multiples of this, a URL's log ratios add up exactly, and so alike in any order.
+_RATIO_STEP = 2.0**-30
 
 
 class Rule(NamedTuple):
@@ -44,12 +47,14 @@ class UrlModel(NamedTuple):
 
     `table` has a row for each known string. `own_accepted` and `own_rejected` are the probability
     that its last character gets directly after the rest; `escape_accepted` and `escape_rejected` are
-    what it leaves, as a context, to the next shorter one.
+    what it leaves, as a context, to the next shorter one. `broadcast_rows` bounds what scoring sends
+    to every executor, and never changes a score.
     """
 
     table: DataFrame
     max_context: int
-    calibration: Calibration
+    broadcast_rows: int
+    calibration: Calibration = NEVER
 
 
 def host_of(url: Column) -> Column:
@@ -74,12 +79,13 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def fit_url_model(examples: DataFrame, max_context: int = 4, min_count: int = 2, max_grams: int = 100_000) -> UrlModel:
+def fit_url_model(
+    examples: DataFrame, max_context: int = 4, min_count: int = 2, broadcast_rows: int = 20_000
+) -> UrlModel:
     """Learn from all rows of (url, rejected). Repeated rows count once, and those with a null not at all.
 
     The order varies: a character keeps a context, of up to `max_context` characters, only if the two
-    occur together `min_count` times and are among the `max_grams` most frequent such strings. So the
-    table has at most twice `max_grams` rows. What is pruned adds to its context's escape.
+    occur together `min_count` times. Every such string is kept; the others add to their context's escape.
     """
     distinct = materialise(examples.select("url", "rejected").dropna().distinct())
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
@@ -98,18 +104,15 @@ def fit_url_model(examples: DataFrame, max_context: int = 4, min_count: int = 2,
     )
     # Witten and Bell count each new kind of follower as one more event, the escape.
     events = counts.groupBy("context").agg(*_per_class("greatest(sum({0}) + count_if({0} > 0), 1) AS events_{0}"))
-    seen = F.expr("accepted + rejected")
-    frequent = counts.where(seen >= min_count).orderBy(seen.desc(), F.length("gram"), "gram").limit(max_grams)
-    kept = events.join(F.broadcast(frequent), "context").select(
-        "gram", "context", *_per_class("{0}"), *_per_class("events_{0}")
-    )
+    # No context has more followers than there are characters, so this join has no hot key.
+    kept = counts.where(F.expr("accepted + rejected") >= min_count).join(events, "context")
     own = kept.select(F.col("gram").alias("known"), *_per_class("{0} / events_{0} AS own_{0}"))
     contexts = kept.groupBy(F.col("context").alias("known"))
     escapes = contexts.agg(*_per_class("1 - sum({0}) / max(events_{0}) AS escape_{0}"))
-    table = materialise(own.join(escapes, "known", "full"))
+    model = UrlModel(materialise(own.join(escapes, "known", "full")), max_context, broadcast_rows)
 
     held_out = distinct.where(is_held_out).select("url", F.col("rejected").alias("positive"))
-    return UrlModel(table, max_context, calibrate(_log_ratios(held_out, table, max_context)))
+    return model._replace(calibration=calibrate(_log_ratios(held_out, model)))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None) -> DataFrame:
@@ -139,9 +142,9 @@ def _judged(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None) ->
         .withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
     )
     model = model or fit_url_model(ruled.select("url", (F.col("fit.verdict") == BLOCK).alias("rejected")))
-    undecided = ruled.where("fit IS NULL").select("url").distinct()
+    undecided = materialise(ruled.where("fit IS NULL").select("url").distinct())
     chance = model.calibration.probability(F.col("ratio")).alias("reject_chance")
-    chances = materialise(_log_ratios(undecided, model.table, model.max_context).select("digest", chance))
+    chances = materialise(_log_ratios(undecided, model).select("digest", chance))
     by_model = F.when(F.col("reject_chance") >= 0.5, BLOCK).otherwise(ALLOW)
     joined = lookup(ruled.withColumn("digest", _digest(F.col("url"))).drop("url"), chances, "digest")
     return joined.withColumns({"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", by_model)})
@@ -161,26 +164,40 @@ def _grams(url: Column, max_context: int) -> Column:
     return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{max_context + 1}}}))."), 1)
 
 
-def _log_ratios(urls: DataFrame, table: DataFrame, max_context: int) -> DataFrame:
-    """For distinct rows: the URL's digest, their other columns, and ratio, the log-likelihood gap per character.
+def _log_ratios(urls: DataFrame, model: UrlModel) -> DataFrame:
+    """For stored, distinct rows: the URL's digest, their other columns, and ratio, the mean of its `_gram_ratios`.
 
-    The bounded table is broadcast, so characters are looked up and summed where their URL lies.
+    Each distinct gram is scored once. The commonest are looked up and summed where their URL lies.
     """
-    group = ["digest", *(name for name in urls.columns if name != "url")]
-    chances = (
-        urls.withColumn("digest", _digest(F.col("url")))
-        .select(*group, F.explode(_grams(F.col("url"), max_context)).alias("gram"))
-        .select("*", *_per_class(f"{_UNKNOWN_CHARACTER}D AS {{0}}"))
-    )
-    escapes = F.broadcast(table.select("known", *_per_class("escape_{0}")).dropna())
-    own = F.broadcast(table.select("known", *_per_class("own_{0}")).dropna())
-    for length in range(max_context + 1):
-        start = max_context - length + 1
-        chances = (
-            chances.withColumn("known", F.substring("gram", start, length))
-            .join(escapes, "known", "left")
-            .withColumn("known", F.substring("gram", start, length + 1))
-            .join(own, "known", "left")
-            .select(*group, "gram", *_per_class("coalesce(own_{0}, 0) + coalesce(escape_{0}, 1) * {0} AS {0}"))
-        )
-    return chances.groupBy(group).agg(F.expr("avg(ln(rejected / accepted)) AS ratio"))
+    others = [name for name in urls.columns if name != "url"]
+    url = F.col("url")
+    grams = urls.select(_digest(url).alias("digest"), *others, F.explode(_grams(url, model.max_context)).alias("gram"))
+    scored = materialise(_gram_ratios(grams.groupBy("gram").count(), model))
+    met = _in_two_tiers(grams, scored, "gram", F.desc("count"), model.broadcast_rows)
+    return met.groupBy("digest", *others).agg(F.avg("ratio").alias("ratio"))
+
+
+def _gram_ratios(grams: DataFrame, model: UrlModel) -> DataFrame:
+    """Add ratio to distinct grams: the log of how much likelier the last character is in a rejected URL.
+
+    Going from the empty context to the longest, the chance so far is scaled by the context's escape,
+    and the character's own chance after that context is added.
+    """
+    strings, chance = [], f"{_UNKNOWN_CHARACTER}D"
+    for length in range(model.max_context + 1):
+        start = model.max_context - length + 1
+        escape = f"coalesce(max(escape_{{0}}) FILTER (WHERE place = {len(strings)}), 1)"
+        own = f"coalesce(max(own_{{0}}) FILTER (WHERE place = {len(strings) + 1}), 0)"
+        strings += [F.substring("gram", start, length), F.substring("gram", start, length + 1)]
+        chance = f"({own} + {escape} * {chance})"
+    accepted, rejected = _per_class(chance)
+    wanted = grams.select("*", F.posexplode(F.array(*strings)).alias("place", "known"))
+    found = _in_two_tiers(wanted, model.table, "known", F.length("known"), model.broadcast_rows)
+    ratio = F.rint(F.log(rejected / accepted) / _RATIO_STEP) * _RATIO_STEP
+    return found.groupBy(grams.columns).agg(ratio.alias("ratio"))
+
+
+def _in_two_tiers(rows: DataFrame, table: DataFrame, key: str, busiest_first: Column, broadcast_rows: int) -> DataFrame:
+    """A left join in which the table's busiest rows are broadcast, and only rows with other keys are shuffled."""
+    busiest = F.broadcast(table.orderBy(busiest_first, key).limit(broadcast_rows))
+    return rows.join(busiest, key).unionByName(rows.join(busiest, key, "left_anti").join(table, key, "left"))
