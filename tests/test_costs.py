@@ -9,7 +9,7 @@ import pytest
 from tests.support import NOON, SHOP, assert_tables, plan_of, request, rows, settings, write_export
 from tillwork import DataSet, open_tables, runtime
 from tillwork.operators import skew
-from tillwork.operators.frames import history_of
+from tillwork.operators.frames import history_of, narrowed
 from tillwork.operators.stock import settle_movements, settle_uncontested
 from tillwork.plans.analytics.planning import reorder_points
 from tillwork.plans.analytics.takings import regional_sales_rollup
@@ -21,6 +21,13 @@ from tillwork.streaming.requests import low_stock_alert_stream
 
 HISTORY = 60_000
 
+# Under these settings a batch can be broadcast, while reading the history takes several tasks.
+MANY_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "20k",
+    "spark.sql.files.maxPartitionBytes": "64k",
+    "spark.sql.maxMetadataStringLength": "5000",
+}
+
 
 @pytest.fixture(scope="module")
 def long_history(tmp_path_factory):
@@ -73,6 +80,27 @@ def test_one_request_neither_shuffles_nor_rewrites_the_history(spark, long_histo
     ]
 
 
+def test_a_receipt_reads_only_its_range_of_the_order_history(spark, long_history, dataset, monkeypatch):
+    expected = rows(receive_orders(spark, long_history))
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: plans.append(plan_of(frame)) or writer(frame)))
+    with settings(spark, MANY_TASKS):
+        assert rows(receive_orders(spark, long_history, dataset=dataset)) == expected
+    for table in ("purchase_order", "supply_record"):
+        pushed = re.findall(rf"FileScan.*/{table}.parquet.*PushedFilters: \[(.*?)\]", "\n".join(plans))
+        assert pushed and all("LessThanOrEqual(order_id,0)" in filters for filters in pushed), table
+    assert rows(DataSet(spark, dataset).tables.store_inventory.where("stock_quantity <> 20")) == [(1, "0", 25, 100)]
+
+
+@pytest.mark.parametrize("ids", [[], [None], [7, 7], [3, None, 59_998, 59_999, HISTORY], [-(2**63), 5, 900, 2**63 - 1]])
+def test_ranges_lose_no_row_that_a_batch_names(spark, long_history, ids):
+    keys = runtime.small_frame(spark, [(no,) for no in ids], "order_id bigint")
+    with settings(spark, MANY_TASKS):
+        found = rows(narrowed(open_tables(spark, long_history).purchase_order, keys).select("order_id"))
+    assert found == [(no,) for no in sorted(set(ids) & set(range(HISTORY)))]
+
+
 def test_only_the_rest_of_a_contested_shelf_is_walked_and_never_in_python(spark):
     demands = {"plenty": [-1, -9], "hopeless": [-11, -4, -(2**63 - 1), 5, -11], "contested": [-6, -6, -4]}
     movements = runtime.small_frame(

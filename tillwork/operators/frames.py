@@ -4,10 +4,10 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.skew import fits_broadcast
+from tillwork.operators.skew import fits_broadcast, fits_one_task
 
 _KEY_RANGES = 32
 
@@ -27,29 +27,39 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the `rows` that match one of `keys` in its columns, for a join that follows.
 
     If the keys are few and the rows many, the others are dropped where they lie, before any shuffle.
+    A scan of several tasks also gets the ranges of the ids, and skips the files that lie outside them.
     """
     if fits_broadcast(rows) or not fits_broadcast(keys):
         return rows
+    if not fits_one_task(rows):
+        for key in (name for name, kind in keys.dtypes if kind == "bigint"):
+            rows = rows.where(_within_ranges_of(keys, key))
     return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi").select(rows.columns)
 
 
 def history_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """At least the rows of a long `history` whose numeric `key` occurs in a `batch`.
 
-    The batch's keys are described by a few ranges, which lets the scan skip most files. One old key
-    gets a range of its own, and doesn't stretch that of the recent ones.
+    The batch's keys are described by a few ranges, which lets the scan skip most files.
     """
     if fits_broadcast(history):
         return history
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
-        return history.limit(0)
-    stretch = F.width_bucket(F.col(key).cast("double"), F.lit(float(lowest)), F.lit(float(highest)), _KEY_RANGES)
-    ranges = batch.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-    inside = reduce(operator.or_, (F.col(key).between(first, last) for _, first, last in ranges))
-    return history.where(inside).join(batch.select(key).distinct(), key, "left_semi")
+    return history.where(_within_ranges_of(batch, key)).join(batch.select(key).distinct(), key, "left_semi")
 
 
 def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The rows of `batch` whose numeric `key` isn't in `history`."""
     return batch.join(history_of(history.select(key), batch, key), key, "left_anti")
+
+
+def _within_ranges_of(batch: DataFrame, key: str) -> Column:
+    """Whether `key` lies in one of a few ranges that cover the batch's keys; null is in none.
+
+    One old key gets a range of its own, and doesn't stretch that of the recent ones.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.width_bucket(F.col(key).cast("double"), F.lit(float(lowest)), F.lit(float(highest)), _KEY_RANGES)
+    ranges = batch.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(operator.or_, (F.col(key).between(first, last) for _, first, last in ranges))

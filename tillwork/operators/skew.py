@@ -39,6 +39,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether `rows` are within what the session lets one task read from files."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def is_scan(rows: DataFrame) -> bool:
     """Whether `rows` are stored rows, at most filtered or reshaped, and so cheap to read again."""
     return not _COSTLY_STEP.search(rows._jdf.queryExecution().analyzed().treeString())
