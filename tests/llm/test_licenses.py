@@ -70,6 +70,29 @@ def test_each_text_gets_its_licences(spark):
     assert [row[1:3] for row in rows(scanned)] == list(CASES.values())
 
 
+def test_a_loose_grant_counts_wherever_its_sentence_speaks_of_a_licence(spark):
+    names = {
+        "Attribution": (["CC-BY-4.0"], "permissive"),
+        "Attribution-ShareAlike": (["CC-BY-SA-4.0"], "copyleft"),
+        "Attribution-NonCommercial": (["CC-BY-NC-4.0"], "non_commercial"),
+        "Attribution-NoDerivatives": (["CC-BY-ND-4.0"], "no_derivatives"),
+        "Attribution-NonCommercial-ShareAlike": (["CC-BY-NC-SA-4.0"], "non_commercial"),
+        "Attribution-NonCommercial-NoDerivatives": (["CC-BY-NC-ND-4.0"], "non_commercial"),
+    }
+    notice = "This dataset is {} the Creative Commons {} 4.0 International License.".format
+    cases = {notice(grant, name): names[name] for grant in ("governed by", "subject to the terms of") for name in names}
+    mixed = f"Released under the MIT License. {notice('governed by', 'Attribution-NonCommercial')}"
+    cases |= {
+        mixed: (["MIT", "CC-BY-NC-4.0"], "non_commercial"),
+        "As for its licence, the map is governed by CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
+        "governed by the GPL " + "and governed by custom " * 10_000 + "as its licence": (["GPL"], "copyleft"),
+        "The code is governed by the Unlicense.": (["Unlicense"], "public_domain"),
+        "Your rights are governed by MIT policy. Bring a driving licence.": ([], "none"),
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(cases))))
+    assert [row[1:3] for row in rows(scanned)] == list(cases.values())
+
+
 def test_rules_are_tried_in_order_and_use_up_their_sentences(spark):
     rules = [LicenseRule("first", "copyleft", "bsd_source "), LicenseRule("second", "unknown", "bsd_grant bsd_source ")]
     assert rows(scan_licenses(documents(spark, [(1, BSD)]), rules)) == [

@@ -8,14 +8,17 @@ runs of letters or digits, "licence" spelt "license", and no "version" or "v" be
 from typing import NamedTuple
 
 # In every known sentence some word begins with one of these. Other sentences and texts need no closer look.
-CUES = ("licen", "under", "rights", "permission", "redistribut", "warrant", "domain", "endorse", "advertis")
+CUES = ("licen", "unlicen", "under", "rights", "permission", "redistribut", "warrant", "domain", "endorse", "advertis")
+
+# These are also said of laws and contracts, so they grant only in a sentence that speaks of a licence somewhere.
+LOOSE_GRANT = "governed by|subject to the terms of"
 
 # The ways of saying that a work is under a licence, as opposed to merely naming one.
 _GRANT = (
     "(?:(?<!not )(?<!never )(?<!no longer )"
     "(?:licensed|released|distributed|published|available|provided|offered|shared|modify it) (?:to you )?under"
     "(?: the terms (?:and conditions )?of)?"
-    "|(?:governed by|subject to the terms of)(?=.{0,60} licen)|spdx license identifier|^license)(?: the| an?)?"
+    f"|{LOOSE_GRANT}|spdx license identifier|^license)(?: the| an?)?"
 )
 _FROM_FSF = "(?: license)?+(?: as published by the free software foundation)?+(?: either)?+"
 _GPL = f"{_GRANT} (?:gnu )?(?:general public license|gpl){_FROM_FSF}"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillwork.llm.license_rules import (
     CATEGORIES,
     CUES,
+    LOOSE_GRANT,
     PROSE,
     RULES,
     SENTENCES,
@@ -41,7 +42,8 @@ def sentence_ids(text: Column) -> Column:
     """
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}"))
     legal = F.transform(sentences, lambda sentence: F.when(_has_cue(sentence), _normalised(sentence)))
-    found = F.transform(legal, lambda sentence: F.when(sentence.isNotNull(), _identified(sentence)))
+    meant = F.transform(legal, _without_false_grants)
+    found = F.transform(meant, lambda sentence: F.when(sentence.isNotNull(), _identified(sentence)))
     joined = F.concat(F.array_join(found, " ", PROSE), F.lit(" "))
     return F.when(_has_cue(text), F.regexp_replace(joined, f"{PROSE} (?={PROSE} )", "")).otherwise("")
 
@@ -110,6 +112,11 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(sentence)
 
 
+def _without_false_grants(sentence: Column) -> Column:
+    """Strike out the loose grants of a sentence that speaks of no licence. One search serves them all."""
+    return F.when(sentence.contains("licen"), sentence).otherwise(F.regexp_replace(sentence, LOOSE_GRANT, "-"))
+
+
 def _identified(sentence: Column) -> Column:
     """The identifiers of a normalised sentence, joined by spaces; null if it is prose."""
     tried = [
