@@ -93,6 +93,24 @@ def test_a_loose_grant_counts_wherever_its_sentence_speaks_of_a_licence(spark):
     assert [row[1:3] for row in rows(scanned)] == list(cases.values())
 
 
+def test_every_grant_of_a_sentence_counts(spark):
+    two = "Text licensed under {}, images licensed under {}.".format
+    tags = "// SPDX-License-Identifier: GPL-2.0+\n// SPDX-License-Identifier: LGPL-2.1+"
+    cases = {
+        two("CC BY 4.0", "CC BY-NC 4.0"): (["CC-BY-4.0", "CC-BY-NC-4.0"], "non_commercial"),
+        two("CC BY-NC 3.0", "CC BY-NC-SA 3.0"): (["CC-BY-NC-3.0", "CC-BY-NC-SA-3.0"], "non_commercial"),
+        two("CC BY", "CC BY-ND 4.0"): (["CC-BY", "CC-BY-ND-4.0"], "no_derivatives"),
+        two("the MIT License", "the Nobody Community Terms"): (["MIT", "Unknown"], "unknown"),
+        tags: (["GPL-2.0-or-later", "LGPL-2.1-or-later"], "copyleft"),
+        "shared under CC BY 4.0\n" * 5_000 + "shared under CC BY-SA 4.0": (["CC-BY-4.0", "CC-BY-SA-4.0"], "copyleft"),
+    }
+    docs = documents(spark, list(enumerate(cases)))
+    scanned = rows(scan_licenses(docs))
+    assert [row[1:3] for row in scanned] == list(cases.values())
+    assert scanned[0][3] == ["cc_by", "cc_4", "cc_by", "cc_nc", "cc_4"]
+    assert rows(keep_licensed(docs)) == []
+
+
 def test_rules_are_tried_in_order_and_use_up_their_sentences(spark):
     rules = [LicenseRule("first", "copyleft", "bsd_source "), LicenseRule("second", "unknown", "bsd_grant bsd_source ")]
     assert rows(scan_licenses(documents(spark, [(1, BSD)]), rules)) == [

@@ -31,7 +31,8 @@ _CC_BY = f"{_GRANT} (?:cc|creative commons) (?:by|attribution)"
 _NC, _ND, _SA = "(?:nc|non ?commercial)", "(?:nd|no ?deriv(?:ative)?s?(?: works)?)", "(?:sa|share ?alike)"
 _CC_TERMS = f"{_CC_BY}(?: {_NC})?(?: {_ND}| {_SA})?"
 
-# A sentence gets every identifier whose pattern it holds, by position and then in this order.
+# A sentence gets an identifier for every occurrence of its pattern, by position and then in this order.
+# The patterns must have no capturing groups.
 SENTENCES = {
     "reserved": "all rights reserved",
     "mit": f"{_GRANT} (?:mit|expat)",
@@ -82,7 +83,7 @@ SENTENCES = {
     "as_is": "provided (?:by .{0,80} )?as is .{0,80}warrant(?:y|ies)",
 }
 
-# The other identifiers: a sentence that grants some licence, but none of the above, and any other sentence.
+# The other identifiers: a grant of some licence, but none of the above, and a sentence without any identifier.
 UNKNOWN_GRANT, PROSE = "grant", "prose"
 UNKNOWN_GRANT_PATTERN = "(?<!not )(?<!never )(?<!no longer )licensed (?:to you )?under|spdx license identifier"
 

@@ -118,15 +118,24 @@ def _without_false_grants(sentence: Column) -> Column:
 
 
 def _identified(sentence: Column) -> Column:
-    """The identifiers of a normalised sentence, joined by spaces; null if it is prose."""
-    tried = [
-        F.struct(
-            F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("position"),
-            F.lit(number).alias("number"),
-            F.lit(name).alias("name"),
-        )
-        for number, (name, pattern) in enumerate(SENTENCES.items())
-    ]
-    held = F.sort_array(F.filter(F.array(*tried), lambda found: found.position > 0))
-    unknown = F.when(sentence.rlike(rf"\b(?:{UNKNOWN_GRANT_PATTERN})\b"), UNKNOWN_GRANT)
-    return F.coalesce(F.regexp_substr(F.array_join(held.getField("name"), " "), F.lit(".+")), unknown)
+    """The identifiers of a normalised sentence, joined by spaces.
+
+    Each place where some pattern begins is marked with a list of what every pattern matches there.
+    Looking ahead uses up no text, so patterns may overlap and recur.
+    """
+    patterns = [*SENTENCES.values(), UNKNOWN_GRANT_PATTERN]
+    place = rf"\b(?=(?:{'|'.join(patterns)})\b)" + "".join(rf"(?=({pattern})\b|)" for pattern in SENTENCES.values())
+    fields = "".join(f"${number + 1}," for number in range(len(SENTENCES)))
+    marks = F.regexp_extract_all(F.regexp_replace(sentence, place, f"<{fields}>"), F.lit("<([^>]*)>"), 1)
+    names = F.lit(list(SENTENCES))
+
+    def named(mark: Column) -> Column:
+        matches = F.regexp_extract_all(mark, F.lit("([^,]*),"), 1)
+        return _joined(F.zip_with(matches, names, lambda match, name: F.when(match != "", name)), UNKNOWN_GRANT)
+
+    return _joined(F.transform(marks, named), PROSE)
+
+
+def _joined(names: Column, default: str) -> Column:
+    """The names that aren't null, joined by spaces; `default` without any."""
+    return F.regexp_replace(F.array_join(names, " "), "^$", default)
