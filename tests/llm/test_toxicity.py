@@ -78,6 +78,25 @@ def test_a_pruned_model_still_sums_to_one(spark, class_counts):
         assert np.allclose(pair.probabilities(grams).sum(axis=0), 1)
 
 
+def test_n_grams_beyond_the_broadcast_bound_keep_their_own_counts(spark, class_counts):
+    grams = np.array([pack((a, b, c)) for a in range(SYMBOLS) for b in range(SYMBOLS) for c in range(1, SYMBOLS + 1)])
+    joined, collected = (fitted(spark, class_counts, bound) for bound in (4, 1000))
+    assert np.allclose(joined.probabilities(grams), collected.probabilities(grams))
+    assert joined.in_memory is None
+
+
+def test_the_broadcast_bound_changes_no_score(spark, strained):
+    records = [(no, (prose if no % 3 else insulting)(no, 80)) for no in range(90)]
+    labels = small_frame(spark, [(no, int(no % 3 == 0)) for no in range(75)], LABELS)
+    docs = documents(spark, records + records[:2] + ODD_DOCS)
+    joined, broadcast = fit_toxicity(docs, labels, max_grams=2), fit_toxicity(docs, labels)
+    found, expected = (sorted(rows(score_toxicity(docs, model).fillna(-1))) for model in (joined, broadcast))
+    assert np.allclose(found, expected)
+    kept = drop_toxic(docs, joined)
+    assert Counter(rows(kept.select("doc_id").fillna(-1))) == Counter(row[:1] for row in expected if not row[2])
+    assert_untouched(kept, docs)
+
+
 def test_new_texts_are_judged_whole_and_by_their_stems(spark, model):
     texts = {
         prose(1000, 300): 0,

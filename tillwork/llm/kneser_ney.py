@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.runtime import materialise
+from tillwork.operators.skew import lookup
+from tillwork.runtime import materialise, small_frame
 
 ORDER = 3
 SYMBOL_BITS = 21
@@ -39,49 +40,80 @@ class _Lookup(NamedTuple):
         return found
 
 
-class KneserNeyPair(NamedTuple):
+class InMemoryPair(NamedTuple):
     """For each order from 1 up: the n-grams' discounted probabilities, and what their contexts leave over."""
 
     shared: np.ndarray
     discounted: list[_Lookup]
     left_over: list[_Lookup]
 
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """For each trigram, the chance of its last symbol in the positive and in the negative class."""
+        chances = self.shared[grams & _mask(1), None]
+        for order, (discounted, left_over) in enumerate(zip(self.discounted, self.left_over), start=1):
+            ending = grams & _mask(order)
+            chances = discounted.get(ending, 0.0) + left_over.get(ending >> SYMBOL_BITS, 1.0) * chances
+        return chances
+
+    def log_ratios(self, grams: np.ndarray) -> np.ndarray:
+        """For each trigram, the log of how much likelier its last symbol is in the positive class."""
+        positive, negative = self.probabilities(grams).T
+        return np.log(positive / negative)
+
+
+class KneserNeyPair(NamedTuple):
+    """Both models as one stored table, which need not fit one machine, and as arrays if it is small.
+
+    `table` has a row for each n-gram: order, gram, its count in both classes together as `seen`, and
+    its discounted probability in each as `positive` and `negative`.
+    """
+
+    table: DataFrame
+    symbols: int
+    in_memory: InMemoryPair | None
+
     @classmethod
     def fit(cls, counts: DataFrame, symbols: int, max_grams: int) -> "KneserNeyPair":
         """From (gram, positive, negative): how often each class has each trigram of symbols up to `symbols`.
 
-        Each order keeps its `max_grams` most frequent n-grams, which bounds the model. The mass of
-        the others backs off, so that every distribution still sums to one.
+        Every n-gram is kept. They are also read into memory if no order has more than `max_grams`.
         """
         levels = {ORDER: materialise(counts.toDF("gram", *_CLASSES))}
         for order in range(ORDER - 1, 0, -1):
             shorter = levels[order + 1].groupBy(F.col("gram").bitwiseAND(_mask(order)).alias("gram"))
             levels[order] = shorter.agg(*(F.expr(f"count_if({side} > 0) AS {side}") for side in _CLASSES))
-        kept = reduce(DataFrame.union, (_most_frequent(level, order, max_grams) for order, level in levels.items()))
-        stored = kept.toArrow().sort_by("gram")
-        orders, grams, *numbers = (column.to_numpy() for column in stored.columns)
-        seen, totals = np.column_stack(numbers[:2]), np.column_stack(numbers[2:])
-        probabilities = np.maximum(seen - _DISCOUNT, 0) / np.maximum(totals, 1)
-
-        shared = np.ones(symbols + 1)
-        shared[START] = 0
-        shared[grams[orders == 1]] += seen[orders == 1].sum(axis=1)
-        discounted = [_Lookup(grams[orders == order], probabilities[orders == order]) for order in sorted(levels)]
-        return cls(shared / shared.sum(), discounted, [_left_over(level) for level in discounted])
+        table = materialise(reduce(DataFrame.union, (_discounted(level, order) for order, level in levels.items())))
+        is_small = all(size <= max_grams for _, size in table.groupBy("order").count().collect())
+        return cls(table, symbols, _collected(table, symbols) if is_small else None)
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each trigram, the chance of its last symbol in the positive and in the negative class."""
-        chances = self.shared[grams & _mask(1), None]
-        for order, (discounted, left_over) in enumerate(zip(self.discounted, self.left_over), start=1):
-            ending = grams & _mask(order)
-            chances = discounted.get(ending, 0.0) + left_over.get(ending >> SYMBOL_BITS, 1.0) * chances
-        return chances
-
-    def log_ratios(self, grams: np.ndarray) -> np.ndarray:
-        """For each trigram, the log of how much likelier its last symbol is in the positive class."""
-        distinct, places = np.unique(grams, return_inverse=True)
-        positive, negative = self.probabilities(distinct).T
-        return np.log(positive / negative)[places]
+        if self.in_memory:
+            return self.in_memory.probabilities(grams)
+        wanted = small_frame(self.table.sparkSession, list(enumerate(grams.tolist())), "place bigint, gram bigint")
+        found = self._with_probabilities(wanted).toArrow().sort_by("place")
+        return np.column_stack([found[side].to_numpy() for side in _CLASSES])
+
+    def with_log_ratios(self, grams: DataFrame) -> DataFrame:
+        """Add ratio to distinct rows: the log of how much likelier their gram's last symbol is if positive."""
+        return self._with_probabilities(grams).select(*grams.columns, F.expr("ln(positive / negative) AS ratio"))
+
+    def _with_probabilities(self, grams: DataFrame) -> DataFrame:
+        orders = range(1, ORDER + 1)
+        endings = F.array(*(F.col("gram").bitwiseAND(_mask(order)) for order in orders))
+        context = F.shiftright("ending", SYMBOL_BITS).alias("context")
+        wanted = grams.withColumn("order", F.explode(F.lit(list(orders))))
+        wanted = wanted.withColumn("ending", F.element_at(endings, F.col("order"))).select("*", context)
+        known = self.table.withColumnRenamed("gram", "ending")
+        left_over = known.groupBy("order", context).agg(*((1 - F.sum(side)).alias(f"left_{side}") for side in _CLASSES))
+        found = lookup(lookup(wanted, known, ["order", "ending"]), left_over, ["order", "context"])
+
+        events = (known.where(F.col("order") == 1).agg(F.sum("seen")).first()[0] or 0) + self.symbols
+        chance = f"(coalesce(max(seen) FILTER (WHERE `order` = 1), 0) + 1) / {events}D"
+        for order in orders:
+            own = f"coalesce(max({{0}}) FILTER (WHERE `order` = {order}), 0)"
+            chance = f"({own} + coalesce(max(left_{{0}}) FILTER (WHERE `order` = {order}), 1) * {chance})"
+        return found.groupBy(grams.columns).agg(*(F.expr(chance.format(side)).alias(side) for side in _CLASSES))
 
 
 def trigrams(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -96,13 +128,24 @@ def _mask(order: int) -> int:
     return (1 << SYMBOL_BITS * order) - 1
 
 
-def _most_frequent(level: DataFrame, order: int, max_grams: int) -> DataFrame:
-    """(order, gram, its two counts, its context's two totals), the totals being over all n-grams."""
+def _discounted(level: DataFrame, order: int) -> DataFrame:
+    """One order's rows of `KneserNeyPair.table`."""
     level = level.withColumn("context", F.shiftright("gram", SYMBOL_BITS))
     totals = level.groupBy("context").agg(F.sum("positive").alias("positives"), F.sum("negative").alias("negatives"))
-    kept = level.orderBy(F.expr("positive + negative").desc(), "gram").limit(max_grams)
-    joined = totals.join(F.broadcast(kept), "context")
-    return joined.select(F.lit(order).alias("order"), "gram", "positive", "negative", "positives", "negatives")
+    chances = (f"greatest({side} - {_DISCOUNT}D, 0) / greatest({side}s, 1) AS {side}" for side in _CLASSES)
+    # No context has more followers than there are symbols, which bounds the hottest key of this join.
+    joined = level.join(totals, "context")
+    return joined.selectExpr(f"{order} AS `order`", "gram", "positive + negative AS seen", *chances)
+
+
+def _collected(table: DataFrame, symbols: int) -> InMemoryPair:
+    orders, grams, seen, *sides = (column.to_numpy() for column in table.toArrow().sort_by("gram").columns)
+    probabilities = np.column_stack(sides)
+    shared = np.ones(symbols + 1)
+    shared[START] = 0
+    shared[grams[orders == 1]] += seen[orders == 1]
+    discounted = [_Lookup(grams[orders == order], probabilities[orders == order]) for order in range(1, ORDER + 1)]
+    return InMemoryPair(shared / shared.sum(), discounted, [_left_over(level) for level in discounted])
 
 
 def _left_over(discounted: _Lookup) -> _Lookup:

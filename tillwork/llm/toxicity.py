@@ -17,12 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.llm.calibration import Calibration, calibrate
+from tillwork.llm.calibration import NEVER, Calibration, calibrate
 from tillwork.llm.kneser_ney import SYMBOL_BITS, KneserNeyPair, trigrams
 from tillwork.llm.near_dedup import shingle_hashes
 from tillwork.llm.pieces import Pieces, words
 from tillwork.llm.rows import text_bytes
 from tillwork.llm.workers import prepare_workers
+from tillwork.operators.skew import lookup
 from tillwork.runtime import materialise
 
 # A stem is a word's first bytes and a star, which no word contains.
@@ -30,17 +31,37 @@ _STEM_BYTES = (4, 6)
 _ANY_OTHER_WORD = 1
 _COPY_SHINGLE_WORDS = 5
 _SKETCH_HASHES = 7
+# So many terms can be told apart within a packed trigram.
+_MAX_SYMBOLS = 2**SYMBOL_BITS - 1 - _ANY_OTHER_WORD
+_ROWS_PER_BATCH = 100_000
+# Rounded to multiples of this, joined log ratios add up exactly, and so alike in any order.
+_RATIO_STEP = 2.0**-30
+
+
+class _Part(NamedTuple):
+    """A table that adds a log ratio to each word of a text, by a thing such as the trigram that ends there.
+
+    `occurrences`, `name` and `kind` are as for `_count_by_class`. `with_log_ratios` adds ratio to a table
+    of distinct things. The value of `in_memory` has `log_ratios` for an array of them, if the part is small.
+    """
+
+    occurrences: Callable[[Pieces], tuple]
+    name: str
+    kind: str
+    with_log_ratios: Callable[[DataFrame], DataFrame]
+    in_memory: Broadcast | None
 
 
 class ToxicityModel(NamedTuple):
-    """The broadcast vocabulary with its `KneserNeyPair`, and the curve from their ratio to a score."""
+    """The parts of the log-likelihood ratio, the bound on their broadcasts, and the curve from ratio to score."""
 
-    models: Broadcast
-    calibration: Calibration
+    parts: list[_Part]
+    broadcast_rows: int
+    calibration: Calibration = NEVER
 
-    def score(self) -> Column:
-        """From 0 to 1, the chance that the column `text` is toxic. It is 0 for null or without words."""
-        return self.calibration.probability(_log_ratio(self.models, _lowered()))
+    def scored(self, docs: DataFrame) -> DataFrame:
+        """(row, score): all columns of `docs`, and the chance that their text is toxic; 0 for null or without words."""
+        return _log_ratios(docs, self).select("row", self.calibration.probability(F.col("ratio")).alias("score"))
 
 
 def fit_toxicity(
@@ -52,39 +73,41 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels`, a table of (doc_id, toxic), marks 0 or 1.
 
-    At most `max_examples` labels are used, chosen by a hash of the id. The vocabulary and each order
-    of the models hold at most `max_grams` entries. A word leans toxic if it is significantly more
-    than `min_lift` times as common in toxic text.
+    At most `max_examples` labels are used, chosen by a hash of the id. Every n-gram of theirs is kept.
+    `max_grams` bounds the entries per table that are broadcast; a larger table is joined instead, with
+    the same scores. A word leans toxic if it is significantly more than `min_lift` times as common in
+    toxic text.
 
     Null ids and labels teach nothing, and of conflicting labels toxic wins. Without examples of both
     classes, every score is 0.
     """
-    if min_lift <= 0 or not 0 < max_grams < 2**SYMBOL_BITS - _ANY_OTHER_WORD:
-        raise ValueError(f"min_lift and max_grams must be positive, and max_grams must fit {SYMBOL_BITS} bits")
+    if min_lift <= 0 or max_grams <= 0:
+        raise ValueError("min_lift and max_grams must be positive")
     context = docs.sparkSession.sparkContext
     prepare_workers(docs.sparkSession)
     examples = _examples(docs, labels, max_examples)
-    vocabulary = context.broadcast(_vocabulary(examples, min_lift, max_grams))
+    vocabulary = context.broadcast(_vocabulary(examples, min_lift))
 
     def count_trigrams(pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return *np.unique(_trigrams(pieces, vocabulary.value), return_inverse=True), pieces.rows
 
     counts = _count_by_class(examples, count_trigrams, "gram", "bigint")
     pair = KneserNeyPair.fit(counts, _ANY_OTHER_WORD + len(vocabulary.value), max_grams)
-    models = context.broadcast((vocabulary.value, pair))
-    scored = examples.select(_log_ratio(models, F.col("text")).alias("ratio"), F.col("toxic").alias("positive"))
-    return ToxicityModel(models, calibrate(scored))
+    in_memory = context.broadcast(pair.in_memory) if pair.in_memory else None
+    model = ToxicityModel([_Part(count_trigrams, "gram", "bigint", pair.with_log_ratios, in_memory)], max_grams)
+    scored = _log_ratios(examples, model)
+    return model._replace(calibration=calibrate(scored.select("ratio", F.col("row.toxic").alias("positive"))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """For each row: doc_id, the score of its whole text, and predicted: 1 from `threshold` on, else 0."""
-    scored = docs.select("doc_id", model.score().alias("score"))
+    scored = model.scored(docs.select("doc_id", "text")).select("row.doc_id", "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below `threshold`, which null and empty texts do. No row is shuffled."""
-    return docs.where(model.score() < threshold)
+    """The rows that score below `threshold`, which null and empty texts do. A broadcast model shuffles none."""
+    return model.scored(docs).where(F.col("score") < threshold).select("row.*")
 
 
 def _lowered() -> Column:
@@ -140,7 +163,7 @@ def _count_by_class(examples: DataFrame, occurrences: Callable[[Pieces], tuple],
     return counted.groupBy(name).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def _vocabulary(examples: DataFrame, min_lift: float, size: int) -> pa.Array:
+def _vocabulary(examples: DataFrame, min_lift: float) -> pa.Array:
     """The words and stems that lean toxic by a likelihood-ratio test at Schwarz's criterion, clearest first."""
 
     def once_per_document(pieces: Pieces) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -164,8 +187,10 @@ def _vocabulary(examples: DataFrame, min_lift: float, size: int) -> pa.Array:
             + coalesce(ordinary * ln(ordinary / (toxic + ordinary) / {1 - share}D), 0)"""
     )
     leaning = terms.where(f"toxic / (toxic + ordinary) > {share}D").where(evidence > np.log(toxic + ordinary) / 2)
-    chosen = leaning.orderBy(evidence.desc(), "term").limit(size).select("term")
-    return chosen.toArrow()["term"].combine_chunks().cast(pa.binary())
+    chosen = leaning.orderBy(evidence.desc(), "term").select("term").toArrow()
+    if len(chosen) > _MAX_SYMBOLS:
+        raise ValueError(f"{len(chosen)} terms lean toxic, but only {_MAX_SYMBOLS} symbols fit a trigram")
+    return chosen["term"].combine_chunks().cast(pa.binary())
 
 
 def _trigrams(pieces: Pieces, vocabulary: pa.Array) -> np.ndarray:
@@ -175,14 +200,55 @@ def _trigrams(pieces: Pieces, vocabulary: pa.Array) -> np.ndarray:
     return trigrams(symbols[pieces.codes], pieces.bounds)
 
 
-def _log_ratio(models: Broadcast, text: Column) -> Column:
-    """The toxic less the ordinary log-likelihood, per word; null without words."""
+def _log_ratios(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(row, ratio): all columns of `docs`, and the toxic less the ordinary log-likelihood per word, or null."""
+    at_hand = [(part.occurrences, part.in_memory) for part in model.parts if part.in_memory]
 
     @F.arrow_udf("double")
     def log_ratio(texts: pa.Array) -> pa.Array:
-        vocabulary, pair = models.value
         pieces = words(texts)
-        sums = pieces.totals(pair.log_ratios(_trigrams(pieces, vocabulary)))
+        sums = np.zeros(len(texts))
+        for occurrences, table in at_hand:
+            things, numbers, _ = occurrences(pieces)
+            sums += pieces.totals(table.value.log_ratios(things)[numbers])
         return pa.array(sums / np.maximum(pieces.sizes, 1), mask=pieces.sizes == 0)
 
-    return log_ratio(text)
+    rows = docs.select(F.struct("*").alias("row"), _lowered().alias("text"))
+    rows = rows.withColumn("digest", F.unhex(F.md5("text")))
+    scored = rows.select("row", "digest", (log_ratio("text") if at_hand else F.lit(0.0)).alias("ratio"))
+    for part in model.parts:
+        if not part.in_memory:
+            means = _joined_means(rows.select("digest", "text"), part, model.broadcast_rows)
+            scored = lookup(scored, means, "digest").select("row", "digest", F.expr("ratio + mean AS ratio"))
+    return scored.drop("digest")
+
+
+def _joined_means(texts: DataFrame, part: _Part, broadcast_rows: int) -> DataFrame:
+    """(digest, mean): the part's log ratio per word, for each distinct text that has words.
+
+    Each distinct thing is scored once. The commonest are looked up and summed where their text lies,
+    and only the others are shuffled.
+    """
+    occurrences, name = part.occurrences, part.name
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            things, numbers, rows = occurrences(words(batch["text"]))
+            pairs, times = np.unique(rows << 32 | numbers, return_counts=True)
+            for start in range(0, len(pairs), _ROWS_PER_BATCH):
+                some = slice(start, start + _ROWS_PER_BATCH)
+                columns = [batch["digest"].take(pairs[some] >> 32), things.take(pairs[some] & 0xFFFFFFFF), times[some]]
+                yield pa.record_batch(columns, ["digest", name, "times"])
+
+    held = texts.mapInArrow(count, f"digest binary, {name} {part.kind}, times bigint")
+    rounded = F.rint(F.col("ratio") / _RATIO_STEP) * _RATIO_STEP
+    scored = materialise(part.with_log_ratios(held.groupBy(name).count()).withColumn("ratio", rounded))
+    busiest = F.broadcast(scored.orderBy(F.desc("count"), name).limit(broadcast_rows))
+    partly = materialise(
+        held.join(busiest, name, "left")
+        .groupBy("digest", F.when(F.isnull("ratio"), F.col(name)).alias(name))
+        .agg(F.sum("times").alias("times"), F.expr("sum(times * ratio) AS total"))
+    )
+    others = lookup(partly.where("total IS NULL"), scored, name).selectExpr("digest", "times", "times * ratio AS total")
+    totals = partly.where("total IS NOT NULL").drop(name).unionByName(others)
+    return materialise(totals.groupBy("digest").agg(F.expr("sum(total) / sum(times) AS mean")))
