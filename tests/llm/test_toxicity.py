@@ -111,6 +111,27 @@ def test_new_texts_are_judged_whole_and_by_their_stems(spark, model):
     assert all(0 <= row[1] <= 1 for row in scored)
 
 
+def test_a_rare_insult_weighs_by_how_often_it_was_seen(spark):
+    # More made-up insults, which one, two and three toxic examples hold.
+    rare = {0: "zibble", 6: "quonk", 12: "quonk", 18: "flarp", 24: "flarp", 30: "flarp"}
+    records = [(no, f"{(prose if no % 6 else insulting)(no, 100)} {rare.get(no, '')}") for no in range(240)]
+    labels = small_frame(spark, [(no, int(no % 6 == 0)) for no, _ in records], LABELS)
+    model = fit_toxicity(documents(spark, records), labels)
+    texts = [f"{prose(1000, 10)} {word}" for word in ("teacup", "zibble", "quonk", "flarp")]
+    unseen, once, twice, thrice = rows(score_toxicity(documents(spark, list(enumerate(texts))), model))
+    assert unseen[1] < once[1] < twice[1] < thrice[1]
+    assert unseen[2] == once[2] == 0
+
+
+def test_insults_still_count_when_the_symbols_run_out(spark, monkeypatch):
+    monkeypatch.setattr("tillwork.llm.toxicity._MAX_SYMBOLS", 1)
+    records = [(no, (prose if no % 3 else insulting)(no, 80)) for no in range(90)]
+    labels = small_frame(spark, [(no, int(no % 3 == 0)) for no, _ in records], LABELS)
+    model = fit_toxicity(documents(spark, records), labels)
+    texts = [f"{prose(1000, 5)} {word}" for word in ("teacup", *INSULTS)]
+    assert [row[2] for row in rows(score_toxicity(documents(spark, list(enumerate(texts))), model))] == [0, 1, 1, 1, 1]
+
+
 def test_the_filter_keeps_odd_rows_and_drops_the_toxic_one(spark, model):
     docs = documents(spark, [*ODD_DOCS, (9004, insulting(7, 100))])
     kept = drop_toxic(docs, model)

@@ -22,7 +22,7 @@ SYMBOL_BITS = 21
 # The symbol that stands before the beginning of a text. Those of words count from 1.
 START = 0
 
-_DISCOUNT = 0.75
+DISCOUNT = 0.75
 _CLASSES = ("positive", "negative")
 
 
@@ -132,7 +132,7 @@ def _discounted(level: DataFrame, order: int) -> DataFrame:
     """One order's rows of `KneserNeyPair.table`."""
     level = level.withColumn("context", F.shiftright("gram", SYMBOL_BITS))
     totals = level.groupBy("context").agg(F.sum("positive").alias("positives"), F.sum("negative").alias("negatives"))
-    chances = (f"greatest({side} - {_DISCOUNT}D, 0) / greatest({side}s, 1) AS {side}" for side in _CLASSES)
+    chances = (f"greatest({side} - {DISCOUNT}D, 0) / greatest({side}s, 1) AS {side}" for side in _CLASSES)
     # No context has more followers than there are symbols, which bounds the hottest key of this join.
     joined = level.join(totals, "context")
     return joined.selectExpr(f"{order} AS `order`", "gram", "positive + negative AS seen", *chances)

@@ -4,7 +4,9 @@ Both are Kneser-Ney models over words. Most words say nothing about toxicity, an
 twice only adds noise, and a bias towards whichever language or topic the toxic examples favour. So a
 word has a symbol of its own only if the counts show that it leans toxic. Where they show it more
 clearly of its stem, the word shares the stem's symbol, and so its counts. All other words share one
-symbol, within which both classes would predict them alike, so that they cancel from the ratio.
+symbol. Within it, both classes predict alike those that don't lean toxic, which cancel from the ratio.
+Those that lean, but are too rare for the counts to be sure, are predicted from their own discounted
+counts, which back off to shared ones, and weigh as much as the evidence for them.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.calibration import NEVER, Calibration, calibrate
-from tillwork.llm.kneser_ney import SYMBOL_BITS, KneserNeyPair, trigrams
+from tillwork.llm.kneser_ney import DISCOUNT, SYMBOL_BITS, KneserNeyPair, trigrams
 from tillwork.llm.near_dedup import shingle_hashes
 from tillwork.llm.pieces import Pieces, words
 from tillwork.llm.rows import text_bytes
@@ -31,7 +33,7 @@ _STEM_BYTES = (4, 6)
 _ANY_OTHER_WORD = 1
 _COPY_SHINGLE_WORDS = 5
 _SKETCH_HASHES = 7
-# So many terms can be told apart within a packed trigram.
+# So many terms can be told apart within a packed trigram. Any more are scored like rare ones, but undamped.
 _MAX_SYMBOLS = 2**SYMBOL_BITS - 1 - _ANY_OTHER_WORD
 _ROWS_PER_BATCH = 100_000
 # Rounded to multiples of this, joined log ratios add up exactly, and so alike in any order.
@@ -52,6 +54,23 @@ class _Part(NamedTuple):
     in_memory: Broadcast | None
 
 
+class _Terms(NamedTuple):
+    """Words and stems, clearest first, each with a log ratio."""
+
+    terms: pa.Array
+    ratios: np.ndarray
+
+    @classmethod
+    def collect(cls, leaning: DataFrame) -> "_Terms":
+        table = leaning.select("term", "evidence", "ratio").toArrow()
+        table = table.sort_by([("evidence", "descending"), ("term", "ascending")])
+        return cls(table["term"].combine_chunks().cast(pa.binary()), table["ratio"].to_numpy())
+
+    def log_ratios(self, found: pa.Array) -> np.ndarray:
+        """For each word, the ratio of its clearest term; 0 without one."""
+        return np.append(self.ratios, 0.0)[_entries(found, self.terms)]
+
+
 class ToxicityModel(NamedTuple):
     """The parts of the log-likelihood ratio, the bound on their broadcasts, and the curve from ratio to score."""
 
@@ -75,8 +94,7 @@ def fit_toxicity(
 
     At most `max_examples` labels are used, chosen by a hash of the id. Every n-gram of theirs is kept.
     `max_grams` bounds the entries per table that are broadcast; a larger table is joined instead, with
-    the same scores. A word leans toxic if it is significantly more than `min_lift` times as common in
-    toxic text.
+    the same scores. A word leans toxic if it is more than `min_lift` times as common in toxic text.
 
     Null ids and labels teach nothing, and of conflicting labels toxic wins. Without examples of both
     classes, every score is 0.
@@ -86,7 +104,8 @@ def fit_toxicity(
     context = docs.sparkSession.sparkContext
     prepare_workers(docs.sparkSession)
     examples = _examples(docs, labels, max_examples)
-    vocabulary = context.broadcast(_vocabulary(examples, min_lift))
+    leaning = _leaning_terms(examples, min_lift)
+    vocabulary = context.broadcast(_Terms.collect(leaning.where("has_symbol")).terms)
 
     def count_trigrams(pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return *np.unique(_trigrams(pieces, vocabulary.value), return_inverse=True), pieces.rows
@@ -94,8 +113,15 @@ def fit_toxicity(
     counts = _count_by_class(examples, count_trigrams, "gram", "bigint")
     pair = KneserNeyPair.fit(counts, _ANY_OTHER_WORD + len(vocabulary.value), max_grams)
     in_memory = context.broadcast(pair.in_memory) if pair.in_memory else None
-    model = ToxicityModel([_Part(count_trigrams, "gram", "bigint", pair.with_log_ratios, in_memory)], max_grams)
-    scored = _log_ratios(examples, model)
+    grams = _Part(count_trigrams, "gram", "bigint", pair.with_log_ratios, in_memory)
+    model = ToxicityModel([grams, _rare_words(leaning, max_grams)], max_grams)
+
+    def as_if_new(side: str, ratio: str) -> DataFrame:
+        """An example's own count tips its rare words towards its class, so calibration goes without it."""
+        rare = _rare_words(leaning.withColumn("ratio", F.col(ratio)), max_grams)
+        return _log_ratios(examples.where(side), model._replace(parts=[grams, rare]))
+
+    scored = as_if_new("toxic", "less_toxic").union(as_if_new("NOT toxic", "less_ordinary"))
     return model._replace(calibration=calibrate(scored.select("ratio", F.col("row.toxic").alias("positive"))))
 
 
@@ -163,8 +189,13 @@ def _count_by_class(examples: DataFrame, occurrences: Callable[[Pieces], tuple],
     return counted.groupBy(name).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def _vocabulary(examples: DataFrame, min_lift: float) -> pa.Array:
-    """The words and stems that lean toxic by a likelihood-ratio test at Schwarz's criterion, clearest first."""
+def _leaning_terms(examples: DataFrame, min_lift: float) -> DataFrame:
+    """All words and stems that lean toxic: term, evidence, has_symbol, ratio, less_toxic and less_ordinary.
+
+    Those that pass a likelihood-ratio test at Schwarz's criterion get symbols, and a ratio of 0. Any
+    other has the log ratio of its smoothed counts, damped by the odds that its leaning is real, which
+    reach 1 at that criterion. The last two are what the ratio would be with one example fewer of that class.
+    """
 
     def once_per_document(pieces: Pieces) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         pairs = np.sort(pieces.rows << 32 | pieces.codes)
@@ -172,31 +203,76 @@ def _vocabulary(examples: DataFrame, min_lift: float) -> pa.Array:
         return pieces.terms, distinct & 0xFFFFFFFF, distinct >> 32
 
     counts = materialise(_count_by_class(examples, once_per_document, "word", "binary"))
-    toxic, ordinary = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    if not toxic or not ordinary:
-        return pa.array([], pa.binary())
-    stems = (F.concat(F.substring("word", 1, length), F.lit(b"*")) for length in _STEM_BYTES)
+    sums = counts.selectExpr("sum(toxic)", "sum(ordinary)", "count_if(toxic > 0)", "count_if(ordinary > 0)").first()
+    toxic, ordinary, toxic_words, ordinary_words = (total or 1 for total in sums)
     terms = (
-        counts.withColumn("term", F.explode(F.array_distinct(F.array("word", *stems))))
+        counts.withColumn("term", F.explode(_terms_of(F.col("word"))))
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     )
     share = min_lift * toxic / (min_lift * toxic + ordinary)
-    evidence = F.expr(
-        f"""toxic * ln(toxic / (toxic + ordinary) / {share}D)
-            + coalesce(ordinary * ln(ordinary / (toxic + ordinary) / {1 - share}D), 0)"""
-    )
-    leaning = terms.where(f"toxic / (toxic + ordinary) > {share}D").where(evidence > np.log(toxic + ordinary) / 2)
-    chosen = leaning.orderBy(evidence.desc(), "term").select("term").toArrow()
-    if len(chosen) > _MAX_SYMBOLS:
-        raise ValueError(f"{len(chosen)} terms lean toxic, but only {_MAX_SYMBOLS} symbols fit a trigram")
-    return chosen["term"].combine_chunks().cast(pa.binary())
+    criterion = np.log(toxic + ordinary) / 2
+    in_toxic, in_ordinary = F.col("toxic"), F.col("ordinary")
+
+    def evidence(pro: Column, contra: Column) -> Column:
+        """From a term's toxic and ordinary count; null unless it leans toxic."""
+        observed = F.try_divide(pro, pro + contra)
+        against = F.coalesce(contra * F.ln((1 - observed) / (1 - share)), F.lit(0.0))
+        return F.when(observed > share, pro * F.ln(observed / share) + against)
+
+    def ratio(pro: Column, contra: Column) -> Column:
+        shared = (pro + contra) / (toxic + ordinary)
+        if_toxic, if_ordinary = (
+            (F.greatest(own - DISCOUNT, F.lit(0.0)) + DISCOUNT * distinct * shared) / total
+            for own, distinct, total in ((pro, toxic_words, toxic), (contra, ordinary_words, ordinary))
+        )
+        odds = F.least(F.exp(evidence(pro, contra) - criterion), F.lit(1.0))
+        is_rare = evidence(pro, contra).isNotNull() & ~F.col("has_symbol")
+        return F.when(is_rare, odds * F.ln(if_toxic / if_ordinary)).otherwise(0.0)
+
+    weighed = terms.withColumn("evidence", evidence(in_toxic, in_ordinary))
+    leaning = weighed.where(F.isnotnull("evidence") & F.lit(all(sums)))
+    leaning = materialise(leaning.withColumn("has_symbol", F.col("evidence") > criterion))
+    if leaning.where("has_symbol").count() > _MAX_SYMBOLS:
+        clearest = leaning.orderBy(F.desc("evidence"), "term").limit(_MAX_SYMBOLS).select("term", "has_symbol")
+        leaning = materialise(leaning.drop("has_symbol").join(clearest, "term", "left").fillna(False))
+    ratios = {
+        "ratio": ratio(in_toxic, in_ordinary),
+        "less_toxic": ratio(in_toxic - 1, in_ordinary),
+        "less_ordinary": ratio(in_toxic, F.greatest(in_ordinary - 1, F.lit(0))),
+    }
+    return leaning.withColumns(ratios).drop("toxic", "ordinary")
+
+
+def _rare_words(leaning: DataFrame, broadcast_rows: int) -> _Part:
+    """What tells apart the words that share a symbol: the ratio of each one's clearest term."""
+
+    def occurrences(pieces: Pieces) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        return pieces.terms, pieces.codes, pieces.rows
+
+    def with_log_ratios(found: DataFrame) -> DataFrame:
+        terms = lookup(found.withColumn("term", F.explode(_terms_of(F.col("word")))), leaning, "term")
+        clearest = "min_by(ratio, struct(-evidence, term)) FILTER (WHERE evidence IS NOT NULL)"
+        return terms.groupBy(found.columns).agg(F.expr(f"coalesce({clearest}, 0) AS ratio"))
+
+    is_small = leaning.count() <= broadcast_rows
+    in_memory = leaning.sparkSession.sparkContext.broadcast(_Terms.collect(leaning)) if is_small else None
+    return _Part(occurrences, "word", "binary", with_log_ratios, in_memory)
+
+
+def _terms_of(word: Column) -> Column:
+    stems = (F.concat(F.substring(word, 1, length), F.lit(b"*")) for length in _STEM_BYTES)
+    return F.array_distinct(F.array(word, *stems))
+
+
+def _entries(found: pa.Array, terms: pa.Array) -> np.ndarray:
+    """For each word, the first place in `terms` of itself or a stem of it; -1 without one."""
+    stems = (pc.binary_replace_slice(found, length, 2**31, b"*") for length in _STEM_BYTES)
+    return pc.min_element_wise(*(pc.index_in(form, terms) for form in (found, *stems))).fill_null(-1).to_numpy()
 
 
 def _trigrams(pieces: Pieces, vocabulary: pa.Array) -> np.ndarray:
-    stems = (pc.binary_replace_slice(pieces.terms, length, 2**31, b"*") for length in _STEM_BYTES)
-    entries = pc.min_element_wise(*(pc.index_in(form, vocabulary) for form in (pieces.terms, *stems)))
-    symbols = entries.fill_null(-1).to_numpy() + 1 + _ANY_OTHER_WORD
+    symbols = _entries(pieces.terms, vocabulary) + 1 + _ANY_OTHER_WORD
     return trigrams(symbols[pieces.codes], pieces.bounds)
 
 
