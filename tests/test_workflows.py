@@ -1,13 +1,14 @@
 """The workflows leave the tables that applying requests one by one would, and never apply one twice."""
 
 import logging
+import re
 from datetime import date, datetime, time, timedelta
 
 import pytest
 
 from tests.awkward import LAST_ORDER_ID, awkward_tables
 from tests.one_by_one import LARGEST, Chain
-from tests.support import NOON, SHOP, assert_tables, ordered, request, rows, tables_of, write_export
+from tests.support import NOON, SHOP, assert_tables, ordered, plan_of, request, rows, tables_of, write_export
 from tillwork import Change, DataSet
 from tillwork.operators.checkout import REFUSED_CART_ENTRIES
 from tillwork.operators.integrity import count_violations
@@ -282,3 +283,20 @@ def test_trading_days_close_one_by_one_and_resume_after_a_stop(spark, tmp_path,
     assert DataSet(spark, dataset).version == 3
     assert_tables(spark, dataset, chain.tables())
     assert rows(close_trading_days(spark, write_export(tmp_path / "empty"))) == []
+
+
+def test_a_trading_day_closes_when_the_orders_are_too_many_to_broadcast(spark, tmp_path, strained, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: plans.append(plan_of(frame)) or writer(frame)))
+    export = write_export(
+        tmp_path / "shop",
+        **{**SHOP, "store_inventory": [(1, "a", 10, 25), (1, "b", 3, 10)]},
+        purchase_order=[(1, 1, 1, NOON, [("a", 5)]), (2, 1, 1, NOON, [("c", 5)])],
+        supply_record=[(1, 1, 1, NOON, [("a", 5)])],
+        request_log=[request(1, "sale", ("a", "2")), request(2, "order", ("b", "7"), supplier_id=1)],
+    )
+    assert rows(close_trading_days(spark, export)) == [(NOON.date(), 1, 1, 50, 0, 230, 1, 32)]
+    # A join that takes a union as it lies, without a shuffle, fails at some sizes of its parts.
+    assert not re.search(r"Sort \[order_id.*\n.*Union", "\n".join(plans))
+    assert spark.conf.get("spark.sql.unionOutputPartitioning") == "true"

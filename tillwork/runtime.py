@@ -37,6 +37,11 @@ ACTIONS_AT_ONCE = 8
 # Options of `materialise` for a step that is as large as the job's input.
 COMPACT = {"compression": "zstd"}
 
+# Where a join shuffles each part of a union by the same key, as it does with a table and the rows appended to it,
+# Spark 4.1 may plan the next join without a shuffle and then fail with "Can't zip RDDs with unequal numbers of
+# partitions". With this setting it shuffles the union, as earlier versions did.
+_PLAIN_UNIONS = {"spark.sql.unionOutputPartitioning": "false"}
+
 # The folders that `materialise` has made within the innermost `temporary_steps` block.
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
@@ -91,12 +96,14 @@ def materialise(rows: DataFrame, options: Mapping[str, str] | None = None, by: s
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """At the end of this block, remove the tables that `materialise` has made within it.
 
-    For work that has published its results by then, such as a batch of a stream.
+    For work that has published its results by then, such as a batch of a stream. Such work joins
+    tables that earlier batches have added to, so it is planned with `_PLAIN_UNIONS`.
     """
     made: list[str] = []
     outer = _temporary_folders.set(made)
     try:
-        yield
+        with _session_settings(spark, _PLAIN_UNIONS):
+            yield
     finally:
         _temporary_folders.reset(outer)
         for folder in made:
@@ -118,3 +125,19 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | Struct
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Use these settings within the block, and give the session its own back afterwards."""
+    before = {key: own for key, value in values.items() if (own := spark.conf.get(key, None)) != value}
+    for key in before:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key, own in before.items():
+            if own is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, own)
