@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.retail import line_value
 from tillwork.operators.sequencing import number_within, place_within
-from tillwork.operators.skew import lookup
+from tillwork.operators.skew import lookup, spread, tasks_for
 from tillwork.plans.reports.filters import only
 from tillwork.sources.dataset import Source, open_tables
 
@@ -32,14 +32,16 @@ def sale_line_report(spark: SparkSession, source: Source, *, sale_id: int | None
 def sale_digest(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale with the count, worth and first of its lines, to reconcile copies of the records."""
     tables = open_tables(spark, source)
-    lines = tables.sale_detail.groupBy("sale_id").agg(
+    tasks = tasks_for(tables.sale_detail)
+    lines = spread(tables.sale_detail, ["sale_id"], tasks).groupBy("sale_id").agg(
         F.count("*").alias("line_count"),
         F.sum(line_value()).alias("line_total"),
         F.min("barcode_number").alias("first_barcode"),
     )
     named = lookup(lines, tables.product_names.toDF("first_barcode", "first_product"), "first_barcode")
     return (
-        tables.sale.join(named, "sale_id", "left")
+        spread(tables.sale, ["sale_id"], tasks)
+        .join(named, "sale_id", "left")
         .select(*tables.sale.columns, "line_count", "line_total", "first_barcode", "first_product")
         .fillna(0, ["line_count", "line_total"])
     )

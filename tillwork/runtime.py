@@ -42,6 +42,11 @@ COMPACT = {"compression": "zstd"}
 # partitions". With this setting it shuffles the union, as earlier versions did.
 _PLAIN_UNIONS = {"spark.sql.unionOutputPartitioning": "false"}
 
+# A task that splits its rows by a column keeps a file open for each of a few values, and buffers this much
+# for each. Otherwise it would first sort all its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_OPEN_FILE_BYTES = 16 * 2**20
+
 # The folders that `materialise` has made within the innermost `temporary_steps` block.
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
@@ -87,7 +92,9 @@ def materialise(rows: DataFrame, options: Mapping[str, str] | None = None, by: s
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.options(**(options or {})).parquet(folder, partitionBy=by)
+    writer = rows.write.option("parquet.block.size", _OPEN_FILE_BYTES) if by else rows.write
+    with _session_settings(spark, _OPEN_FILES if by else {}):
+        writer.options(**(options or {})).parquet(folder, partitionBy=by)
     _temporary_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
