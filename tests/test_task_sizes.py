@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, SHOP, assert_matches_plain_sql, plan_of, settings, write_export
 from tillwork import runtime
+from tillwork.plans.baskets.associations import basket_pair_rules
+from tillwork.plans.baskets.companions import bought_together_all
 from tillwork.plans.reports.sales import sale_digest
 
 SALES = 400
@@ -52,3 +54,13 @@ def test_rows_are_split_by_table_as_they_come_without_a_sort(spark, tmp_path, mo
     stored = runtime.materialise(mixed.withColumn("begun", begun_tables("id")), by="table_name")
     assert tuple(stored.selectExpr("count(*)", "max(begun)").first()) == (300_000, 3)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("job", [bought_together_all, basket_pair_rules])
+def test_baskets_are_gathered_in_as_many_tasks_as_the_lines_fill(spark, tmp_path, monkeypatch, job):
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: plans.append(plan_of(frame)) or writer(frame)))
+    export = sales_export(tmp_path)
+    assert_matches_plain_sql(job, export, job(spark, export).toArrow())
+    assert re.search(LINES_IN_TWELVE_TASKS, "\n".join(plans))

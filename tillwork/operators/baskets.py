@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.frames import union_all
 from tillwork.operators.sequencing import Order, assign_ids
-from tillwork.operators.skew import lookup
+from tillwork.operators.skew import lookup, spread, tasks_for
 from tillwork.runtime import materialise, shuffle_partitions
 
 # A basket with more items than this is wide.
@@ -41,6 +41,12 @@ def number_items(labels: DataFrame, order: Order) -> DataFrame:
     return assign_ids(labels, "item", order).rows.withColumn("item", F.expr("INT(item)"))
 
 
+def by_sale(lines: DataFrame, sale_detail: DataFrame) -> DataFrame:
+    """Deal the `lines` that come from `sale_detail` out by sale, to as many tasks as their number calls for."""
+    tasks = tasks_for(sale_detail)
+    return spread(lines, ["sale_id"], tasks) if tasks > 1 else lines.repartition("sale_id")
+
+
 def gather_baskets(lines: DataFrame) -> Baskets:
     """The baskets of lines that have a unique (sale_id, item) and, optionally, units."""
     baskets = materialise(_gather(lines))
@@ -54,7 +60,7 @@ def barcode_baskets(sale_detail: DataFrame) -> tuple[DataFrame, Baskets]:
     counts = sale_detail.groupBy("barcode_number").agg(F.expr("count(*) AS basket_count"))
     items = number_items(counts, ["basket_count", "barcode_number"])
     lines = lookup(sale_detail.select("sale_id", "barcode_number"), items, "barcode_number", "inner")
-    return items, gather_baskets(lines.select("sale_id", "item"))
+    return items, gather_baskets(spread(lines.select("sale_id", "item"), ["sale_id"], tasks_for(sale_detail)))
 
 
 def without_rare_items(items: DataFrame, baskets: Baskets, min_count: int) -> Baskets:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.text import matches, or_default
-from tillwork.operators.baskets import count_pairs, gather_baskets, lines_of, number_items
+from tillwork.operators.baskets import by_sale, count_pairs, gather_baskets, lines_of, number_items
 from tillwork.operators.sequencing import top_within
 from tillwork.operators.skew import lookup
 from tillwork.sources.dataset import Source, open_tables
@@ -59,8 +59,7 @@ def bought_together_all(spark: SparkSession, source: Source, *, k: int = 3) -> D
     names = number_items(by_name, ["product_name"])
     codes = names.selectExpr("explode(barcodes) AS barcode_number", "item")
     lines = (
-        lookup(tables.sale_detail, codes, "barcode_number", "inner")
-        .repartition("sale_id")
+        by_sale(lookup(tables.sale_detail, codes, "barcode_number", "inner"), tables.sale_detail)
         .groupBy("sale_id", "item")
         .agg(F.sum("quantity").alias("units"))
     )
