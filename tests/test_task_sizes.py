@@ -6,11 +6,12 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, SHOP, assert_matches_plain_sql, plan_of, settings, write_export
+from tests.support import NOON, SHOP, assert_matches_plain_sql, plan_of, rows, settings, write_export
 from tillwork import runtime
 from tillwork.plans.baskets.associations import basket_pair_rules
 from tillwork.plans.baskets.companions import bought_together_all
 from tillwork.plans.reports.sales import sale_digest
+from tillwork.plans.upkeep.quality import check_dataset
 
 SALES = 400
 
@@ -64,3 +65,23 @@ def test_baskets_are_gathered_in_as_many_tasks_as_the_lines_fill(spark, tmp_path
     export = sales_export(tmp_path)
     assert_matches_plain_sql(job, export, job(spark, export).toArrow())
     assert re.search(LINES_IN_TWELVE_TASKS, "\n".join(plans))
+
+
+@pytest.fixture
+def collected_plans(spark, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda frame: plans.append(plan_of(frame)) or collect(frame))
+    return plans
+
+
+def test_keys_are_checked_in_as_many_tasks_as_the_rows_fill(spark, tmp_path, collected_plans, either_way):
+    orphan = (SALES, "a", 1, 5)
+    export = sales_export(tmp_path, (9, "a", 1, 5), orphan, orphan, (None, "b", 1, 5), (SALES + 1, None, 1, 5))
+    assert rows(check_dataset(spark, export).drop("dataset", "table_name")) == [
+        ("foreign_key", "sale_id", 3),
+        ("not_null", "barcode_number", 1),
+        ("not_null", "sale_id", 1),
+        ("primary_key", "sale_id|barcode_number", 4),
+    ]
+    assert re.search(LINES_IN_TWELVE_TASKS, "\n".join(collected_plans))
