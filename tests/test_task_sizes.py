@@ -11,6 +11,7 @@ from tillwork import runtime
 from tillwork.plans.baskets.associations import basket_pair_rules
 from tillwork.plans.baskets.companions import bought_together_all
 from tillwork.plans.reports.sales import sale_digest
+from tillwork.plans.upkeep.loading import load_dataset
 from tillwork.plans.upkeep.quality import check_dataset
 
 SALES = 400
@@ -85,3 +86,11 @@ def test_keys_are_checked_in_as_many_tasks_as_the_rows_fill(spark, tmp_path, col
         ("primary_key", "sale_id|barcode_number", 4),
     ]
     assert re.search(LINES_IN_TWELVE_TASKS, "\n".join(collected_plans))
+
+
+def test_a_load_checks_in_as_many_tasks_as_the_rows_fill(spark, tmp_path, collected_plans):
+    counts = dict(rows(load_dataset(spark, sales_export(tmp_path / "sound"))))
+    assert (counts["sale"], counts["sale_detail"]) == (SALES, 3 * SALES)
+    assert re.search(LINES_IN_TWELVE_TASKS, "\n".join(collected_plans))
+    refused = load_dataset(spark, sales_export(tmp_path / "repeated", (9, "a", 1, 5)))
+    assert dict(rows(refused)) == dict.fromkeys(counts)
