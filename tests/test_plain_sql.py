@@ -4,8 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import STRAINED, assert_matches_plain_sql, settings, write_export
+from tests.support import STRAINED, assert_matches_plain_sql, plan_of, settings, write_export
 from tillwork.jobs import all_jobs, plain_sql
+from tillwork.runtime import temporary_steps
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
@@ -31,3 +32,11 @@ def runs(request, spark, samples, awkward, tmp_path_factory):
 def test_job_returns_what_its_sql_states(runs, name):
     folder, results = runs
     assert_matches_plain_sql(JOBS[name], folder, results[name].result())
+
+
+def test_a_planned_stock_replay_can_be_read_while_another_job_runs(spark, awkward, strained):
+    job = JOBS["replay_stock_requests"]
+    shelves = job(spark, awkward)
+    plan_of(shelves)
+    with temporary_steps(spark):
+        assert_matches_plain_sql(job, awkward, shelves.toArrow())

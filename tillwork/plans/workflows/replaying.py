@@ -69,5 +69,7 @@ def replay_stock_requests(spark: SparkSession, source: str, *, dataset: str | No
         target.commit(moved | Change(append=done, replace={LATEST_STOCK_REPLAY: tallies}))
     published = target.tables
     figures = (f"IF(refused_entries IS NULL, 0, {name}) AS {name}" for name in tallies.columns[len(SHELF) :])
-    shelves = published.store_inventory.join(published[LATEST_STOCK_REPLAY], SHELF, "left")
+    # Patched stock is a union. Without a shuffle of its own, the join fails if another job enters
+    # `temporary_steps` between its planning and its run.
+    shelves = published.store_inventory.hint("rebalance", *SHELF).join(published[LATEST_STOCK_REPLAY], SHELF, "left")
     return shelves.selectExpr(*SHELF, *figures, "stock_quantity")
