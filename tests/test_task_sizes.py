@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, SHOP, assert_matches_plain_sql, plan_of, rows, settings, write_export
 from tillwork import runtime
+from tillwork.operators.integrity import count_violations
 from tillwork.plans.baskets.associations import basket_pair_rules
 from tillwork.plans.baskets.companions import bought_together_all
 from tillwork.plans.reports.sales import sale_digest
 from tillwork.plans.upkeep.loading import load_dataset
 from tillwork.plans.upkeep.quality import check_dataset
+from tillwork.sources.dataset import open_tables
+from tillwork.tables import Tables
 
 SALES = 400
 
@@ -94,3 +97,26 @@ def test_a_load_checks_in_as_many_tasks_as_the_rows_fill(spark, tmp_path, collec
     assert re.search(LINES_IN_TWELVE_TASKS, "\n".join(collected_plans))
     refused = load_dataset(spark, sales_export(tmp_path / "repeated", (9, "a", 1, 5)))
     assert dict(rows(refused)) == dict.fromkeys(counts)
+
+
+def test_loaded_lines_are_checked_a_stretch_of_their_file_at_a_time(spark, tmp_path, dataset):
+    sales = [(no, 1, None, NOON, 0) for no in range(4_000)]
+    export = write_export(tmp_path / "export", **SHOP, sale=sales, sale_detail=[(no, "a", 1, 5) for no, *_ in sales])
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert dict(rows(load_dataset(spark, export, dataset=dataset)))["sale_detail"] == len(sales)
+
+    # The low 33 bits number a task's rows, so each line after its first 1,500 gets a quantity out of range.
+    countdown = 1_500 - F.monotonically_increasing_id() % 2**33
+    lines = open_tables(spark, dataset).sale_detail.withColumn("quantity", countdown)
+    without_sales = Tables.of(spark, {"sale_detail": lines})
+    assert count_violations(without_sales, ["sale_detail"], parents=["sale"]) == {
+        "sale_detail.sale_id is not in sale": len(sales)
+    }
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+
+
+def test_orphans_are_counted_in_as_many_tasks_as_their_own_table_fills(spark, tmp_path, collected_plans, strained):
+    whole = open_tables(spark, sales_export(tmp_path))
+    halved = Tables.of(spark, {"sale": whole.sale.where("sale_id % 2 = 0"), "sale_detail": whole.sale_detail})
+    assert count_violations(halved, ["sale_detail"], parents=["sale"]) == {"sale_detail.sale_id is not in sale": 600}
+    assert set(re.findall(r"hashpartitioning\(sale_id#\d+L, (\d+)\)", "\n".join(collected_plans))) == {"12"}
